@@ -35,7 +35,8 @@ def parse_members(text: Column) -> Column:
 
     def unseal(parsed: Column) -> Column:
         first, found, last = (F.get(parsed["items"], index) for index in range(3))
-        intact = parsed["corrupt"].isNull() & (first["seal"] == seal) & (last["seal"] == seal)
+        is_object = parsed["corrupt"].isNull() & found.isNotNull()
+        intact = is_object & (first["seal"] == seal) & (last["seal"] == seal)
         names, texts = F.reverse(F.map_keys(found)), F.reverse(F.map_values(found))
         return F.when(intact, F.struct(names.alias("names"), texts.alias("texts")))
 

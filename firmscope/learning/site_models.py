@@ -1,7 +1,7 @@
 """Predicting result columns from a site's name and text.
 
 Every model is linear in the terms that a site has, which trains in a few passes and scores without
-a shuffle. A saved model takes the column ``terms``, made by its task's function in ``TERMS``.
+a shuffle. A saved model scores any sites that went through ``with_terms``.
 """
 
 from pyspark.ml.classification import LogisticRegression
@@ -26,18 +26,21 @@ from firmscope.sources.scratch import materialize, materialize_measured, scratch
 from firmscope.sources.settings import read_vocabulary
 from firmscope.sources.tables import read_table
 
-TERMS = {
-    "category": lambda: F.concat(terms.words(), terms.name_pieces(), terms.length_steps()),
-    "company_size": lambda: F.concat(terms.words(), terms.number_phrases(), terms.length_steps()),
-    "email_provider": lambda: F.concat(terms.words(), terms.name_pieces(), terms.length_steps()),
-    "website": lambda: F.concat(terms.words(), terms.length_steps()),
-}
-
 # These bound a model's size, whatever the size of the data.
 MAX_TERMS = 2**15
 MAX_LABELS = 200
 
 
+def with_terms(sites: DataFrame, field: str) -> DataFrame:
+    """Rows of ``domain`` and ``site_text`` with the ``terms`` that the model for ``field`` reads."""
+    found = [terms.words(), terms.length_steps()]
+    if field in ("category", "email_provider"):
+        found.append(terms.name_pieces())
+    if field == "company_size":
+        found.append(terms.number_phrases())
+    return sites.withColumn("terms", F.concat(*found))
+
+
 def train_category(fetch_log: DataFrame, reviews: DataFrame, model_path: str) -> Learned:
     """Learn the industry. ``score`` is the model's probability for its ``predicted`` label."""
     return _train_classifier(_examples(fetch_log, reviews, "category"), "category", model_path)
@@ -155,10 +158,10 @@ def _train_classifier(examples: DataFrame, field: str, model_path: str, ignored=
 def _fit_and_score(
     examples: DataFrame, field: str, target: Column, stages: list, n_rows: int, model_path: str
 ) -> DataFrame:
-    with_terms = examples.withColumn("terms", TERMS[field]())
-    training = with_terms.where(~F.col("held_out") & target.isNotNull())
+    sites = with_terms(examples, field)
+    training = sites.where(~F.col("held_out") & target.isNotNull())
     training = training.select("domain", "terms", target.cast("double").alias("target"))
     vectorizer = CountVectorizer(
         inputCol="terms", outputCol="features", vocabSize=MAX_TERMS, minDF=min(3, n_rows), binary=True
     )
-    return fit_and_save([vectorizer, *stages], training, n_rows, model_path).transform(with_terms)
+    return fit_and_save([vectorizer, *stages], training, n_rows, model_path).transform(sites)

@@ -71,15 +71,20 @@ def run_live_enrichment(
     profile: Profile = STANDARD,
     fetch_pace: Pace = Pace(),
     ask_pace: Pace = Pace(),
+    once_per_domain: bool = False,
 ) -> EnrichedList:
     """Enrich a list by calling the two providers for its pending rows.
 
-    Both logs are stored before they are resolved, and a restart reuses the calls they hold.
+    Both logs are stored before they are resolved, and a restart reuses the calls they hold. With
+    ``once_per_domain`` only a domain's first pending row is looked up, and the others share it.
     """
     started, todo = datetime.now(UTC), todo_rows(rows)
+    if once_per_domain:
+        todo = todo.groupBy("domain").agg(F.min("row_id").alias("row_id"))
     fetch_log = logs.fetch(todo, fetch, fetch_pace)
     reply_log = logs.ask(todo, fetch_log, profile, service, ask_pace)
-    enriched = enrich(rows, fetch_log, reply_log, profile, service.tries)
+    resolve = share_by_domain if once_per_domain else enrich
+    enriched = resolve(rows, fetch_log, reply_log, profile, service.tries)
     return write_enriched(enriched, rows, output, started)
 
 

@@ -79,10 +79,9 @@ def approx_heavy_domains(
         F.expr(f"approx_top_k_accumulate(domain, {counters})").alias("sketch"),
         F.count("*").alias("n_rows"),
     )
-    merged = partial.agg(
-        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most})").alias("top"),
-        F.sum("n_rows").alias("n_total"),
-    )
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most})")
+    # Grouped by a constant, since Spark fails to combine the sketches of an empty log.
+    merged = partial.groupBy(F.lit(True)).agg(top.alias("top"), F.sum("n_rows").alias("n_total"))
     candidates = merged.select(F.inline("top").alias("domain", "approx_rows"), "n_total")
     return candidates.where(F.col("approx_rows") >= (share - tolerance / 2) * F.col("n_total"))
 

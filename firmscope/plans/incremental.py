@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmscope.functions.urls import fold_domain
+from firmscope.operators.calls import DEFAULT_TRIES
 from firmscope.operators.enrichment import apply_records, finish_records, logged_lookups
 from firmscope.operators.lists import finished_rows, prepare, todo_rows
 from firmscope.operators.ordered import in_batches
@@ -37,6 +38,7 @@ class SavedRecords:
         fetch_log: DataFrame,
         reply_log: DataFrame,
         profile: Profile = STANDARD,
+        tries: int = DEFAULT_TRIES,
         batch_rows: int = 100_000_000,
         min_batches: int = 1,
     ) -> Iterator[int]:
@@ -48,7 +50,7 @@ class SavedRecords:
         saved = self.read()
         completed, last_run = saved.agg(F.count("*"), F.max("saved_in_run")).first()
         owed = todo_rows(rows).join(saved, "row_id", "left_anti")
-        lookups = logged_lookups(fetch_log, reply_log).join(owed, "row_id")
+        lookups = logged_lookups(fetch_log, reply_log, tries).join(owed, "row_id")
         records = finish_records(lookups, fetch_log, profile)
         records = records.withColumn("saved_in_run", F.lit((last_run or 0) + 1))
         for batch, n_rows in in_batches(records, batch_rows, min_batches):

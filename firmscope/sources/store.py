@@ -37,6 +37,10 @@ class BatchStore:
         """The folder of a batch."""
         return f"{self.root}/batch={number:06d}"
 
+    def has(self, number: int) -> bool:
+        """Whether that batch is complete."""
+        return folders.exists(self.spark, self.path(number))
+
     def current(self) -> str:
         """The folder of the newest complete batch."""
         numbers = self.numbers()
@@ -55,7 +59,7 @@ class BatchStore:
 
     def append(self, number: int | None = None, **tables: DataFrame) -> None:
         """Add the tables as one batch. A ``number`` that is already there is a replay and skipped."""
-        if number is not None and folders.exists(self.spark, self.path(number)):
+        if number is not None and self.has(number):
             return
         with self.new_batch(number) as folder:
             for name, rows in tables.items():

@@ -60,8 +60,11 @@ class StreamJob(ABC):
         finally:
             query.stop()
         for batch in query.recentProgress:
-            figures = {name: row.asDict() for name, row in batch.observedMetrics.items()}
-            logger.info("batch %d: %d rows arrived %s", batch.batchId, batch.numInputRows, figures or "")
+            figures = {"n_arrived": batch.numInputRows}
+            for observed in batch.observedMetrics.values():
+                figures |= observed.asDict()
+            report = " ".join(f"{name}={value}" for name, value in figures.items())
+            logger.info("batch %d: %s", batch.batchId, report)
 
     @classmethod
     def replay(cls, spark: SparkSession, data_dir: str, **settings) -> DataFrame:
@@ -84,10 +87,18 @@ class UpsertJob(StreamJob):
 
     def writer(self, *arrivals: DataFrame) -> DataStreamWriter:
         changes = self.aggregate(*arrivals).writeStream.outputMode("update")
-        return changes.foreachBatch(self._table().upsert)
+        return changes.foreachBatch(self._upsert)
 
     def read(self) -> DataFrame:
         return self._table().read()
 
+    def _upsert(self, changes: DataFrame, batch_no: int) -> None:
+        table = self._table()
+        if table.upserts.has(batch_no):
+            # The rows are stored, but Spark saves the batch's state only once it has been computed.
+            changes.write.format("noop").mode("append").save()
+        else:
+            table.upsert(changes, batch_no)
+
     def _table(self) -> KeyedTable:
         return KeyedTable(self.spark, self.output, self.schema, self.keys)
