@@ -1,87 +1,93 @@
 """Strict reading of JSON objects.
 
-``from_json`` into a struct forgives text after the object and cannot tell an absent key from a
-null, and ``parse_json`` rejects repeated keys. Here an object is read into its *members*: a struct
-of the arrays ``names`` and ``texts``, last member first, so that a search finds the last of
-repeated keys.
+``from_json`` alone forgives text after the object, cannot tell an absent key from a null, and reads
+``85`` and ``"85"`` alike, while ``parse_json`` rejects repeated keys. So an object is read by one
+``from_json``, and the other functions settle those questions for the few rows that raise them.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from firmscope.functions.binding import let
 from firmscope.functions.text import SPACE
 
+_CORRUPT = "_corrupt"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "corrupt",
+    "columnNameOfCorruptRecord": _CORRUPT,
 }
-_STRING_REST = r'(?:[^"\\]++|\\.)*+"'
+_STRING = r'"(?:[^"\\\x00-\x1f]+|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
 _INTEGER_TEXT = rf"^{SPACE}*+([+-]?[0-9]++(?:_[0-9]++)*+){SPACE}*+\z"
 
 
-def parse_members(text: Column) -> Column:
-    """The members of a text that is exactly one valid JSON object, else null.
+def parse_fields(text: Column, names: Iterable[str]) -> Column:
+    """A struct with the last value of each named top-level key. Check it with ``is_object``.
 
-    Strings are decoded, JSON null is null, and other values become compact JSON text.
+    Strings are decoded, other values become compact JSON text, and null stands for both a JSON null
+    and an absent key.
     """
-    # The text is parsed between two seals that carry its hash. Only a text that is one whole
-    # value leaves both in place, and it cannot bring its own.
+    return F.from_json(text, ", ".join(f"{name} string" for name in (*names, _CORRUPT)), _STRICT)
+
+
+def is_object(text: Column, fields: Column) -> Column:
+    """Whether the text that gave these ``parse_fields`` is exactly one valid JSON object."""
+    # Nothing can follow the object if the first closing brace is the last byte.
+    is_flat = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
+    # Otherwise nothing follows if the next list item is the text's own hash, which it cannot hold.
     seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(
-        F.lit('{"items":[{"seal":'), seal, F.lit("},"), text, F.lit(',{"seal":'), seal, F.lit("}]}")
+    next_item = F.get_json_object(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), "$[1]")
+    return (
+        F.when(fields.isNull() | fields[_CORRUPT].isNotNull(), False)
+        .when(is_flat, True)
+        .otherwise(next_item.eqNullSafe(seal))
     )
 
-    def unseal(parsed: Column) -> Column:
-        first, found, last = (F.get(parsed["items"], index) for index in range(3))
-        is_object = parsed["corrupt"].isNull() & found.isNotNull()
-        intact = is_object & (first["seal"] == seal) & (last["seal"] == seal)
-        names, texts = F.reverse(F.map_keys(found)), F.reverse(F.map_values(found))
-        return F.when(intact, F.struct(names.alias("names"), texts.alias("texts")))
 
-    return let(F.from_json(sealed, "items array<map<string,string>>, corrupt string", _STRICT), unseal)
+def has_key(valid_text: Column, name: str) -> Column:
+    """Whether the object has the top-level key, even with a null value."""
+    return F.array_contains(F.json_object_keys(valid_text), name)
 
 
-def parse_member_types(valid_text: Column) -> Column:
-    """The members of a valid JSON object, with the name of each value's type as its text."""
-    # With every string value emptied, the first character of a value tells its type.
-    key_or_value = rf'("{_STRING_REST}\s*+:)|("){_STRING_REST}'
-    emptied = parse_members(F.regexp_replace(valid_text, key_or_value, "$1$2$2"))
-    return let(emptied, lambda found: found.withField("texts", F.transform(found["texts"], _type_name)))
+def holds_string(valid_text: Column, name: str) -> Column:
+    """Whether the last value of the top-level key is a string."""
+    return parse_fields(outline(valid_text), [name])[name].eqNullSafe("")
 
 
-def has_member(members: Column, name: Column | str) -> Column:
-    """Whether the object has the key, even with a null value."""
-    return F.array_contains(members["names"], name)
+def outline(text: Column) -> Column:
+    """The text with its string values emptied. It is valid JSON exactly if the text is."""
+    return F.regexp_replace(text, rf'\G((?:[^"]+|{_STRING}\s*:)*+){_STRING}', '$1""')
 
 
-def member(members: Column, name: Column | str) -> Column:
-    """The text of the key's last value, null if the key is absent."""
-    return F.get(members["texts"], (F.array_position(members["names"], name) - 1).cast("int"))
+def key_types(valid_outline: Column) -> Column:
+    """The ``key`` and the name of the value's ``type`` for each member of an ``outline``, in order."""
 
+    def typed(member: Column) -> Column:
+        value = member["value"]
+        name = (
+            F.when(value.isNull(), "null")
+            .when(value == "", "string")
+            .when(value.startswith("{"), "object")
+            .when(value.startswith("["), "array")
+            .when(value.isin("true", "false"), "boolean")
+            .otherwise("number")
+        )
+        return F.struct(member["key"].alias("key"), name.alias("type"))
 
-def strict_int(text: Column, json_type: Column) -> Column:
-    """A member as a 64-bit integer, null if it is none.
+    return F.transform(F.map_entries(F.from_json(valid_outline, "map<string,string>", _STRICT)), typed)
 
-    Numbers are cut toward zero and booleans count as 1 and 0. A string must spell an integer, so
-    ``85.7`` gives 85 and ``"85.7"`` null. ``json_type`` is not evaluated for plain digits.
-    """
-    spelled = F.translate(F.regexp_extract(text, _INTEGER_TEXT, 1), "_", "")
-    return (
-        F.when(text.rlike(r"^-?[0-9]++\z"), text.try_cast("bigint"))
-        .when(json_type == "string", spelled.try_cast("bigint"))
-        .when(text.isin("true", "false"), (text == "true").cast("bigint"))
-        .otherwise(text.try_cast("decimal(38,18)").try_cast("bigint"))
-    )
 
+def strict_int(value: Column, is_string: Column) -> Column:
+    """A parsed field as a 64-bit integer, null if it is none.
 
-def _type_name(emptied: Column) -> Column:
+    Numbers are cut toward zero and booleans count as 1 and 0. A string must spell an integer, so
+    ``85.7`` gives 85 and ``"85.7"`` null. ``is_string`` is not evaluated for plain digits.
+    """
+    spelled = F.translate(F.regexp_extract(value, _INTEGER_TEXT, 1), "_", "")
     return (
-        F.when(emptied.isNull(), "null")
-        .when(emptied == "", "string")
-        .when(emptied.startswith("{"), "object")
-        .when(emptied.startswith("["), "array")
-        .when(emptied.isin("true", "false"), "boolean")
-        .otherwise("number")
+        F.when(value.isNull() | value.rlike(r"^-?[0-9]++\z"), value.try_cast("bigint"))
+        .when(is_string, spelled.try_cast("bigint"))
+        .when(value.isin("true", "false"), (value == "true").cast("bigint"))
+        .otherwise(value.try_cast("decimal(38,18)").try_cast("bigint"))
     )

@@ -6,13 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmscope.functions import replies
-from firmscope.functions.strict_json import (
-    has_member,
-    member,
-    parse_member_types,
-    parse_members,
-    strict_int,
-)
+from firmscope.functions.strict_json import has_key, holds_string, is_object, parse_fields, strict_int
 from firmscope.operators.groups import attempt_slots
 from firmscope.record import ANSWER_DEFAULTS
 
@@ -82,24 +76,22 @@ def parse_answers(calls: DataFrame) -> DataFrame:
     no answer, the answer is ``invalid_json`` or it has a ``bad_confidence``; then all six columns
     take their defaults. Values are not checked against the vocabulary.
     """
-    answer, span = F.col("answer"), F.col("json_span")
-    stated = strict_int(member(answer, "confidence"), member(parse_member_types(span), "confidence"))
+    answer, span, score = F.col("answer"), F.col("json_span"), F.col("score")
     failure = (
         F.when(F.col("outcome") != "ok", F.col("outcome"))
-        .when(answer.isNull(), "invalid_json")
-        .when(has_member(answer, "confidence") & F.col("score").isNull(), "bad_confidence")
+        .when(~is_object(span, answer), "invalid_json")
+        .when(score.isNull() & has_key(span, "confidence"), "bad_confidence")
     )
     parsed = (
-        calls.withColumn("answer", parse_members(span))
-        .withColumn("score", F.when(has_member(answer, "confidence"), stated))
+        calls.withColumn("answer", parse_fields(span, ANSWER_DEFAULTS))
+        .withColumn("score", strict_int(answer["confidence"], holds_string(span, "confidence")))
         .withColumn("failure", failure)
     )
-
     failed = F.col("failure").isNotNull()
 
     def field(name: str) -> Column:
-        value = F.col("score") if name == "confidence" else member(answer, name)
-        return F.when(~failed & has_member(answer, name), value).otherwise(ANSWER_DEFAULTS[name])
+        value, default = score if name == "confidence" else answer[name], ANSWER_DEFAULTS[name]
+        return F.when(failed, default).when(value.isNotNull() | has_key(span, name), value).otherwise(default)
 
     fields = [field(name).alias(name) for name in ANSWER_DEFAULTS]
     return parsed.select(*calls.columns, "failure", failed.alias("failed"), *fields)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmscope.functions.cells import is_pending
-from firmscope.functions.strict_json import has_member, member, parse_member_types, parse_members
+from firmscope.functions.strict_json import has_key, holds_string, is_object, key_types, outline, parse_fields
 from firmscope.functions.urls import drop_www, fold_domain
 from firmscope.operators.calls import (
     CALL_COLUMNS,
@@ -67,15 +67,16 @@ def failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reply_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run by run, which keys the valid answers have and with which types of value."""
-    span, types = F.col("json_span"), F.col("types")
     tries = route_tries(read_table(spark, data_dir, "reply_log"))
-    shape = F.when(parse_members(span).isNotNull(), parse_member_types(span))
-    # Answers come in few shapes, so they are counted before each is spread into its keys.
-    shapes = tries.select("reply_id", "run_name", shape.alias("types")).distinct()
-    shapes = shapes.groupBy("run_name", types).count()
-
-    keys = shapes.withColumn("json_key", F.explode(F.array_union(types["names"], F.lit(EXPECTED_KEYS))))
-    json_type = F.coalesce(member(types, F.col("json_key")), F.lit("absent"))
+    shape, types, key = F.col("shape"), F.col("types"), F.col("json_key")
+    # Answers come in few shapes, so they are counted first and only each shape is parsed.
+    shapes = tries.select("reply_id", "run_name", outline(F.col("json_span")).alias("shape")).distinct()
+    shapes = shapes.groupBy("run_name", shape).count()
+    typed = shapes.withColumn("types", F.when(is_object(shape, parse_fields(shape, [])), key_types(shape)))
+
+    keys = typed.withColumn("json_key", F.explode(F.array_union(types["key"], F.lit(EXPECTED_KEYS))))
+    last_member = F.try_element_at(F.filter(types, lambda member: member["key"] == key), F.lit(-1))
+    json_type = F.coalesce(last_member["type"], F.lit("absent"))
     counts = keys.groupBy("run_name", "json_key", json_type.alias("json_type"))
     counts = materialize(counts.agg(F.sum("count").alias("n_replies")))
     # Every answer is counted exactly once under each expected key.
@@ -93,24 +94,23 @@ def reply_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def echo_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted answers that do not name the domain they were asked about."""
     calls = resolve_calls(read_table(spark, data_dir, "reply_log"), carry=["json_span", "domain"])
-    span, domain = F.col("json_span"), F.col("domain")
-
-    def mismatch(answer):
-        echoed = member(answer, "domain")
-        is_text = member(parse_member_types(span), "domain") == "string"
-        kind = (
-            F.when(~has_member(answer, "domain"), "absent")
-            .when(~is_text, "not_text")
-            .when(answer.isNull() | (echoed == domain), None)
-            .when(drop_www(fold_domain(echoed)) == drop_www(fold_domain(domain)), "spelling")
-            .otherwise("different")
-        )
-        return F.struct(echoed.alias("echoed"), kind.alias("kind"))
-
-    # A generator, unlike a projection, is not copied into the filter, so answers are parsed once.
-    judged = calls.select("row_id", domain, F.inline(F.transform(F.array(parse_members(span)), mismatch)))
-    echoed = F.when(F.col("kind") != "not_text", F.col("echoed"))
-    return judged.where(F.col("kind").isNotNull()).withColumn("echoed", echoed)
+    span, answer, domain = F.col("json_span"), F.col("answer"), F.col("domain")
+    echoed, is_text = answer["domain"], holds_string(span, "domain")
+    # The usual case needs no second look: no value but a string reads as a letter and then a dot.
+    plainly_equal = (echoed == domain) & domain.rlike(r"^\p{L}.*\.")
+    kind = (
+        F.when(plainly_equal, None)
+        .when(~is_object(span, answer), None)
+        .when(~has_key(span, "domain"), "absent")
+        .when(~is_text, "not_text")
+        .when(echoed == domain, None)
+        .when(drop_www(fold_domain(echoed)) == drop_www(fold_domain(domain)), "spelling")
+        .otherwise("different")
+    )
+    # A generator, unlike a filter, is not copied below the projection, so answers are parsed once.
+    parsed = calls.withColumn("answer", parse_fields(span, ["domain"]))
+    judged = parsed.withColumn("kind", F.explode(F.array(kind))).where(F.col("kind").isNotNull())
+    return judged.select("row_id", domain, F.when(F.col("kind") != "not_text", echoed).alias("echoed"), "kind")
 
 
 def rerun_until_settled(spark: SparkSession, data_dir: str) -> DataFrame:

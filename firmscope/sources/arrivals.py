@@ -33,12 +33,15 @@ def split_by_arrival(rows: DataFrame, arrival: str, parts: int = 2) -> list[Data
 def replay_arrivals(
     spark: SparkSession, data_dir: str, names: list[str], inbox: str, deliveries: int = 2
 ) -> Iterator[int]:
-    """Deliver stored tables to an inbox in arrival order, pausing after each delivery."""
+    """Deliver stored tables to an inbox in arrival order, pausing after each delivery.
+
+    Page bodies, most of the fetch log's bytes, are left behind because no stream reads them.
+    """
     parts = {
         name: split_by_arrival(read_table(spark, data_dir, name), ARRIVAL_COLUMNS[name], deliveries)
         for name in names
     }
     for delivery in range(deliveries):
         for name in names:
-            parts[name][delivery].write.mode("append").parquet(table_path(inbox, name))
+            parts[name][delivery].drop("body").write.mode("append").parquet(table_path(inbox, name))
         yield delivery

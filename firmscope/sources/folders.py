@@ -1,11 +1,10 @@
 """The few folder operations that jobs need, on any file system that Spark can write to."""
 
-from pyspark.sql import SparkSession
-
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-def _locate(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+from pyspark import SparkContext
+from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -33,10 +32,31 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
-def make_temporary(spark: SparkSession, folder: str) -> None:
+def create_until_exit(context: SparkContext, folder: str) -> None:
     """Create a new folder that is removed again when the application ends."""
+    file_system, located = _create(context, folder)
+    file_system.deleteOnExit(located)
+
+
+@contextmanager
+def temporary(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Create a new folder that is removed again when the block ends."""
+    file_system, located = _create(spark, folder)
+    try:
+        yield folder
+    finally:
+        file_system.delete(located, True)
+
+
+def _create(spark: SparkSession | SparkContext, folder: str):
+    """Refuses an existing path, so that only folders made here are ever removed."""
     file_system, located = _locate(spark, folder)
     if file_system.exists(located):
         raise FileExistsError(folder)
     file_system.mkdirs(located)
-    file_system.deleteOnExit(located)
+    return file_system, located
+
+
+def _locate(spark: SparkSession | SparkContext, path: str):
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path

@@ -5,13 +5,19 @@ Nothing is kept on an executor's own disk or memory, so losing executors costs o
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from firmscope.sources import folders
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may leave it unset."""
@@ -27,8 +33,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder, which lasts until the application ends."""
-    return f"{_session_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder, which lasts until the application or the scope ends."""
+    parent = _scope.get() or _application_folder(spark.sparkContext, shared_folder(spark))
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made inside the block as it ends, for jobs that never stop."""
+    with folders.temporary(spark, scratch_path(spark, "scope")) as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def save(rows: DataFrame, path: str) -> DataFrame:
@@ -61,7 +79,7 @@ def freeze_partitions(rows: DataFrame) -> DataFrame:
 
 
 @cache
-def _session_folder(spark: SparkSession, parent: str) -> str:
+def _application_folder(context: SparkContext, parent: str) -> str:
     folder = f"{parent}/firmscope-{uuid.uuid4().hex}"
-    folders.make_temporary(spark, folder)
+    folders.create_until_exit(context, folder)
     return folder

@@ -1,5 +1,6 @@
 """Structured Streaming jobs over files that arrive in an inbox.
 
-Log entries can arrive days late and must still count, so no job sets a watermark by default. Their
-state has a fixed size per key and lives in RocksDB.
+Log entries can arrive days late and must still count, so no job sets a watermark. Jobs that keep one
+current row per key hold a state of fixed size per key in RocksDB. Jobs that must remember single
+entries keep those in Parquet instead.
 """

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from firmscope.functions.replies import KEY_REFUSED_ROUTES
 from firmscope.functions.times import MINUTE, interval_number, micros_between
 from firmscope.operators.calls import CALL_COLUMNS, resolve_calls, route_tries
 from firmscope.operators.sites import classify_attempts
-from firmscope.streaming.job import StreamJob, UpsertJob
+from firmscope.streaming.history import sight
+from firmscope.streaming.job import BatchJob, UpsertJob
 
 # How long after a site's response an answer may start and still be paired with it.
 PAIRING_SPAN = 10 * MINUTE
@@ -23,64 +23,84 @@ class ModelCalls(UpsertJob):
         row_id bigint, outcome string, tries_used int, rotations int, backoff_seconds int,
         json_span string"""
 
-    def aggregate(self, arrivals: DataFrame) -> DataFrame:
+    def plan(self, arrivals: DataFrame) -> DataFrame:
         return resolve_calls(arrivals).select("row_id", *CALL_COLUMNS)
 
 
-class QuotaWindows(UpsertJob):
-    """Each access key's tries in sliding windows, with an alert when most are refused."""
+class QuotaWindows(BatchJob):
+    """Each access key's tries in sliding windows, with an alert when most are refused.
+
+    A batch stores what its new tries add to their windows, however old those are.
+    """
 
     sources = ["reply_log"]
-    keys = ["key_name", "window_start"]
-    schema = """
-        key_name string, window_start timestamp, n_tries bigint, n_quota bigint, n_disabled bigint,
-        alert boolean"""
+    counts = ("n_tries", "n_quota", "n_disabled")
 
-    def aggregate(self, arrivals: DataFrame) -> DataFrame:
-        tries = route_tries(arrivals).select("reply_id", "key_name", "started", "route")
-        window = F.window("started", "10 minutes", "5 minutes")
-        counts = tries.dropDuplicates(["reply_id"]).groupBy("key_name", window).agg(
+    def plan(self, reply_log: DataFrame) -> DataFrame:
+        return route_tries(reply_log).select("reply_id", "key_name", "started", "route")
+
+    def tables_for(self, batch: DataFrame) -> dict[str, DataFrame]:
+        tries = sight(self.store, batch, ["reply_id"], "started")
+        added = tries.new.groupBy("key_name", F.window("started", "10 minutes", "5 minutes")).agg(
             F.count("*").alias("n_tries"),
             *[F.count_if(F.col("route") == name).alias(f"n_{name}") for name in KEY_REFUSED_ROUTES],
         )
-        return counts.select(
-            "key_name",
-            F.col("window.start").alias("window_start"),
-            "n_tries",
-            "n_quota",
-            "n_disabled",
-            (2 * (F.col("n_quota") + F.col("n_disabled")) > F.col("n_tries")).alias("alert"),
-        )
+        added = added.select("key_name", F.col("window.start").alias("window_start"), *self.counts)
+        return {"entries": tries.to_remember(), "additions": added}
+
+    def read(self) -> DataFrame:
+        schema = "key_name string, window_start timestamp, n_tries bigint, n_quota bigint, n_disabled bigint"
+        windows = self.store.read("additions", schema).groupBy("key_name", "window_start")
+        totals = windows.agg(*[F.sum(name).alias(name) for name in self.counts])
+        return totals.withColumn("alert", 2 * (F.col("n_quota") + F.col("n_disabled")) > F.col("n_tries"))
 
 
-class ResponseAnswerPairs(StreamJob):
-    """Site responses paired with the answers for the same row that began within ten minutes."""
+class ResponseAnswerPairs(BatchJob):
+    """Site responses paired with the answers for the same row that began within ten minutes.
+
+    A pair is stored by the batch that brings the later of its two entries.
+    """
 
     sources = ["fetch_log", "reply_log"]
     schema = """
         fetch_id bigint, reply_id bigint, row_id bigint, website_status string, json_span string,
         wait_micros bigint"""
 
-    def writer(self, *arrivals: DataFrame) -> DataStreamWriter:
-        fetch_log, reply_log = arrivals
+    def plan(self, fetch_log: DataFrame, reply_log: DataFrame) -> DataFrame:
         responses = classify_attempts(fetch_log).where("answered")
-        responses = responses.select("fetch_id", "row_id", "fetched_at", "website_status")
-        answers = route_tries(reply_log).where(F.col("json_span").isNotNull())
-        answers = answers.select("reply_id", "row_id", "started", "json_span")
+        responses = responses.select(F.lit(True), "fetch_id", "row_id", "fetched_at", "website_status")
+        answers = route_tries(reply_log).where(F.col("error_text").isNull())
+        answers = answers.select(F.lit(False), "reply_id", "row_id", "started", "json_span")
+        return responses.union(answers).toDF("is_response", "entry_id", "row_id", "at", "content")
+
+    def tables_for(self, batch: DataFrame) -> dict[str, DataFrame]:
+        entries = sight(self.store, batch, ["is_response", "entry_id"], "at")
+        earlier = entries.earlier.withColumn("is_new", F.lit(False))
+        both = entries.new.withColumn("is_new", F.lit(True)).unionByName(earlier)
+        both = both.where(F.col("content").isNotNull())
 
         # Joining on a time slot too keeps a row with many entries from meeting all of them.
-        slot = interval_number("fetched_at", PAIRING_SPAN)
-        responses = responses.dropDuplicates(["fetch_id"]).withColumn("slot", F.explode(F.array(slot, slot + 1)))
-        answers = answers.dropDuplicates(["reply_id"]).withColumn("slot", interval_number("started", PAIRING_SPAN))
-        wait = micros_between("fetched_at", "started")
-        pairs = responses.join(answers, ["row_id", "slot"]).where(wait.between(0, PAIRING_SPAN))
-        pairs = pairs.select(
-            "fetch_id", "reply_id", "row_id", "website_status", "json_span", wait.alias("wait_micros")
+        slot = interval_number("at", PAIRING_SPAN)
+        responses = both.where("is_response").withColumn("slot", F.explode(F.array(slot, slot + 1)))
+        answers = both.where(~F.col("is_response")).withColumn("slot", slot)
+        wait = micros_between("response.at", "answer.at")
+        pairs = (
+            responses.alias("response")
+            .join(answers.alias("answer"), ["row_id", "slot"])
+            .where(wait.between(0, PAIRING_SPAN) & (F.col("response.is_new") | F.col("answer.is_new")))
+            .select(
+                F.col("response.entry_id").alias("fetch_id"),
+                F.col("answer.entry_id").alias("reply_id"),
+                "row_id",
+                F.col("response.content").alias("website_status"),
+                F.col("answer.content").alias("json_span"),
+                wait.alias("wait_micros"),
+            )
         )
-        return pairs.writeStream.format("parquet").option("path", self.output)
+        return {"entries": entries.to_remember(), "pairs": pairs}
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.output)
+        return self.store.read("pairs", self.schema)
 
 
 def stream_model_calls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from firmscope.sources.arrivals import read_arrivals, replay_arrivals
-from firmscope.sources.scratch import scratch_path
-from firmscope.sources.store import KeyedTable
+from firmscope.sources.scratch import scratch_path, scratch_scope
+from firmscope.sources.store import BatchStore, KeyedTable
 
 logger = logging.getLogger(__name__)
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_SETTINGS = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class StreamJob(ABC):
@@ -32,8 +35,12 @@ class StreamJob(ABC):
         self.progress = f"{root}/progress"
 
     @abstractmethod
-    def writer(self, *arrivals: DataFrame) -> DataStreamWriter:
-        """The job's plan and sink, given one stream per source."""
+    def plan(self, *arrivals: DataFrame) -> DataFrame:
+        """The job's streaming plan, given one stream per source."""
+
+    @abstractmethod
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        """The writer of that plan with its output mode and destination."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -42,15 +49,16 @@ class StreamJob(ABC):
     def start(self, **trigger) -> StreamingQuery:
         """Start the job with a trigger such as ``processingTime="1 minute"``."""
         streams = [read_arrivals(self.spark, self.inbox, name) for name in self.sources]
-        writer = self.writer(*streams).option("checkpointLocation", self.progress).trigger(**trigger)
-        if self.spark.conf.get(_STATE_STORE, None):
-            return writer.start()
+        writer = self.sink(self.plan(*streams).writeStream).option("checkpointLocation", self.progress)
         # A query takes a copy of the settings as it starts, so the session can have its own back.
-        self.spark.conf.set(_STATE_STORE, _ROCKSDB)
+        unset = [name for name in _STATE_SETTINGS if self.spark.conf.get(name, None) is None]
         try:
-            return writer.start()
+            for name in unset:
+                self.spark.conf.set(name, _STATE_SETTINGS[name])
+            return writer.trigger(**trigger).start()
         finally:
-            self.spark.conf.unset(_STATE_STORE)
+            for name in unset:
+                self.spark.conf.unset(name)
 
     def catch_up(self) -> None:
         """Process all files that have arrived, report each batch, and stop."""
@@ -81,13 +89,8 @@ class UpsertJob(StreamJob):
     schema: ClassVar[str]
     keys: ClassVar[list[str]]
 
-    @abstractmethod
-    def aggregate(self, arrivals: DataFrame) -> DataFrame:
-        """The current row of every key."""
-
-    def writer(self, *arrivals: DataFrame) -> DataStreamWriter:
-        changes = self.aggregate(*arrivals).writeStream.outputMode("update")
-        return changes.foreachBatch(self._upsert)
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.outputMode("update").foreachBatch(self._upsert)
 
     def read(self) -> DataFrame:
         return self._table().read()
@@ -102,3 +105,23 @@ class UpsertJob(StreamJob):
 
     def _table(self) -> KeyedTable:
         return KeyedTable(self.spark, self.output, self.schema, self.keys)
+
+
+class BatchJob(StreamJob):
+    """A job whose memory is its own stored output, to which each batch adds a set of tables."""
+
+    def __init__(self, spark: SparkSession, inbox: str, root: str):
+        super().__init__(spark, inbox, root)
+        self.store = BatchStore(spark, self.output)
+
+    @abstractmethod
+    def tables_for(self, batch: DataFrame) -> dict[str, DataFrame]:
+        """The rows that this batch adds, by table."""
+
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.foreachBatch(self._append)
+
+    def _append(self, batch: DataFrame, batch_no: int) -> None:
+        if not self.store.has(batch_no):
+            with scratch_scope(self.spark):
+                self.store.append(batch_no, **self.tables_for(batch))

@@ -10,9 +10,8 @@ from firmscope.operators.lists import finished_rows, prepare
 from firmscope.profiles import GAPFILL, Profile
 from firmscope.record import RESULT_SCHEMA
 from firmscope.sources.scratch import materialize
-from firmscope.sources.store import BatchStore
 from firmscope.sources.tables import read_list, read_logs
-from firmscope.streaming.job import StreamJob
+from firmscope.streaming.job import BatchJob, StreamJob
 
 
 class EnrichedSignups(StreamJob):
@@ -34,16 +33,18 @@ class EnrichedSignups(StreamJob):
         lookups = logged_lookups(fetch_log, reply_log)
         self.records = materialize(finish_records(lookups, fetch_log, profile))
 
-    def writer(self, *arrivals: DataFrame) -> DataStreamWriter:
-        enriched = apply_records(prepare(arrivals[0].drop("signed_up_at")), self.records)
-        counted = enriched.observe("enrichment", F.count_if("processed").alias("n_processed"))
-        return counted.writeStream.format("parquet").option("path", self.output)
+    def plan(self, signups: DataFrame) -> DataFrame:
+        enriched = apply_records(prepare(signups.drop("signed_up_at")), self.records)
+        return enriched.observe("enrichment", F.count_if("processed").alias("n_processed"))
+
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.format("parquet").option("path", self.output)
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.output)
 
 
-class NewDomains(StreamJob):
+class NewDomains(BatchJob):
     """A lookup queue with each signup domain once, unless the domain list has a record for it.
 
     The queue is its own memory. Unlike a streaming ``dropDuplicates``, this combines the signups of
@@ -55,20 +56,18 @@ class NewDomains(StreamJob):
 
     def __init__(self, spark: SparkSession, inbox: str, root: str, domain_list: DataFrame):
         super().__init__(spark, inbox, root)
-        self.queue = BatchStore(spark, self.output)
         self.enriched_domains = finished_rows(domain_list).select("domain")
 
-    def writer(self, *arrivals: DataFrame) -> DataStreamWriter:
-        named = arrivals[0].where(~is_missing(F.col("domain"))).select("domain", "row_id")
-        return named.writeStream.foreachBatch(self._enqueue)
-
-    def read(self) -> DataFrame:
-        return self.queue.read("domains", self.schema)
+    def plan(self, signups: DataFrame) -> DataFrame:
+        return signups.where(~is_missing(F.col("domain"))).select("domain", "row_id")
 
-    def _enqueue(self, signups: DataFrame, batch_no: int) -> None:
+    def tables_for(self, batch: DataFrame) -> dict[str, DataFrame]:
         seen = self.enriched_domains.union(self.read().select("domain")).distinct()
-        domains = signups.groupBy("domain").agg(F.min("row_id").alias("row_id"))
-        self.queue.append(batch_no, domains=domains.join(seen, "domain", "left_anti"))
+        domains = batch.groupBy("domain").agg(F.min("row_id").alias("row_id"))
+        return {"queue": domains.join(seen, "domain", "left_anti")}
+
+    def read(self) -> DataFrame:
+        return self.store.read("queue", self.schema)
 
 
 def stream_enrich_signups(spark: SparkSession, data_dir: str) -> DataFrame:

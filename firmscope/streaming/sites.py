@@ -18,7 +18,7 @@ class SiteStatus(UpsertJob):
         row_id bigint, fetch_id bigint, attempt int, website_status string, website_reason string,
         n_attempts int"""
 
-    def aggregate(self, arrivals: DataFrame) -> DataFrame:
+    def plan(self, arrivals: DataFrame) -> DataFrame:
         n_attempts = F.size(F.array_remove("logged", False)).alias("n_attempts")
         return resolve_sites(arrivals).select("row_id", "fetch_id", "attempt", *SITE_COLUMNS, n_attempts)
 
@@ -32,7 +32,7 @@ class DomainStatus(UpsertJob):
         domain string, first_tried_at timestamp, last_tried_at timestamp, last_status_code int,
         last_url string, last_reachable_at timestamp"""
 
-    def aggregate(self, arrivals: DataFrame) -> DataFrame:
+    def plan(self, arrivals: DataFrame) -> DataFrame:
         response = F.struct("fetched_at", "fetch_id", "status_code", "url")
         newest = F.max(F.when(is_answered(), response))
         return arrivals.groupBy("domain").agg(
