@@ -74,6 +74,8 @@ def discover_other_industries(spark: SparkSession, data_dir: str, n_groups: int
     industry = F.nullif(squeeze(F.lower("other_industry_category")), F.lit("")).alias("industry")
     others = records.where(F.col("category") == OTHER).select("domain", industry)
     fetch_log = read_table(spark, data_dir, "fetch_log")
-    sites, found = materialize_measured(newest_reachable(fetch_log).join(others, "domain"), n_sites=F.count("*"))
-    worded = attach_site_text(sites, fetch_log).select("domain", "industry", words().alias("words"))
-    return describe_groups(group_sites(worded, found["n_sites"], n_groups), found["n_sites"])
+    sites = attach_site_text(newest_reachable(fetch_log).join(others, "domain"), fetch_log)
+    sites, found = materialize_measured(
+        sites.select("domain", "industry", words().alias("words")), n_sites=F.count("*")
+    )
+    return describe_groups(group_sites(sites, found["n_sites"], n_groups), found["n_sites"])

@@ -38,7 +38,7 @@ def with_terms(sites: DataFrame, field: str) -> DataFrame:
         found.append(terms.name_pieces())
     if field == "company_size":
         found.append(terms.number_phrases())
-    return sites.withColumn("terms", F.concat(*found))
+    return sites.withColumn("terms", F.array_distinct(F.concat(*found)))
 
 
 def train_category(fetch_log: DataFrame, reviews: DataFrame, model_path: str) -> Learned:
@@ -122,7 +122,7 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 def _examples(fetch_log: DataFrame, reviews: DataFrame, field: str) -> DataFrame:
     """``domain``, ``site_text``, ``label`` and ``held_out`` of every reachable domain, stored."""
     sites = newest_reachable(fetch_log).join(newest_labels(reviews, field), "domain", "left")
-    examples = attach_site_text(materialize(sites), fetch_log)
+    examples = attach_site_text(sites, fetch_log)
     return materialize(examples.select("domain", "site_text", "label", is_held_out().alias("held_out")))
 
 
@@ -136,7 +136,7 @@ def _training_counts(examples: DataFrame, label: Column) -> dict:
 
 
 def _classifier() -> LogisticRegression:
-    return LogisticRegression(labelCol="target", regParam=0.01, standardization=False, maxIter=25)
+    return LogisticRegression(labelCol="target", regParam=0.2, maxIter=10)
 
 
 def _train_classifier(examples: DataFrame, field: str, model_path: str, ignored=()) -> Learned:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 logger = logging.getLogger(__name__)
 
-TRAINING_ROWS_PER_TASK = 20_000
+FEWEST_ROWS_PER_TASK = 1_000
+MOST_ROWS_PER_TASK = 50_000
 # Ranking quality is computed from this many score levels, so that no task sorts all scores.
 SCORE_LEVELS = 100_000
 
@@ -44,7 +45,8 @@ def is_held_out() -> Column:
 @contextmanager
 def arranged(training: DataFrame, n_rows: int) -> Iterator[DataFrame]:
     """The domains cached in a layout that depends on them alone, which makes a fit repeatable."""
-    tasks = math.ceil(n_rows / TRAINING_ROWS_PER_TASK)
+    cores = training.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(n_rows / MOST_ROWS_PER_TASK), min(cores, n_rows // FEWEST_ROWS_PER_TASK))
     cached = training.repartition(tasks, "domain").sortWithinPartitions("domain").persist()
     try:
         yield cached

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from firmscope.functions.prompts import render_prompt
 from firmscope.functions.text import contains_any, snippet
 from firmscope.operators.calls import DEFAULT_TRIES, finished_answers
+from firmscope.operators.groups import salted_lookup
 from firmscope.operators.lists import column, needs_lookup, prepare, todo_rows
 from firmscope.operators.sites import attach_site_text, resolve_sites
 from firmscope.profiles import STANDARD, Profile
 from firmscope.record import ANSWER_COLUMNS, RESULT_COLUMNS, SITE_COLUMNS
-from firmscope.sources.scratch import materialize
 
 
 def enrich(
@@ -50,7 +50,7 @@ def finish_records(lookups: DataFrame, fetch_log: DataFrame, profile: Profile) -
 
 def audit_records(lookups: DataFrame, fetch_log: DataFrame, profile: Profile) -> DataFrame:
     """``finish_records`` with ``prompt`` and ``json_span``, for lookups that have ``domain``."""
-    records = materialize(settle_sizes(lookups, fetch_log, profile))
+    records = settle_sizes(lookups, fetch_log, profile)
     return attach_site_text(records, fetch_log).select(
         "row_id", *RESULT_COLUMNS, render_prompt(profile).alias("prompt"), "json_span"
     )
@@ -73,17 +73,18 @@ def settle_sizes(lookups: DataFrame, fetch_log: DataFrame, profile: Profile) ->
     if rules is None:
         return sized
 
-    sized = materialize(sized)
-    is_open = ~failed & size.isNotNull() & size.isin(*rules.unanswered)
+    is_open = ~failed & F.col("model_size").isin(*rules.unanswered).eqNullSafe(True)
     matches = [F.when(contains_any(F.col("words"), words), found) for found, words in rules.keywords]
-    guessed = (
-        attach_site_text(sized.where(is_open), fetch_log)
+    match = F.col("match")
+    source = F.when(match.isNotNull(), "keyword").when(is_open, "default").otherwise(F.col("size_source"))
+    return (
+        attach_site_text(sized, fetch_log, only=is_open)
         .withColumn("words", F.lower(snippet(F.col("site_text"), profile.snippet_len)))
         .withColumn("match", F.coalesce(*matches, F.lit(None).cast("string")))
-        .withColumn("company_size", F.coalesce("match", F.lit(rules.default)))
-        .withColumn("size_source", F.nvl2("match", F.lit("keyword"), F.lit("default")))
+        .withColumn("company_size", F.coalesce(match, F.when(is_open, rules.default), size))
+        .withColumn("size_source", source)
+        .select(*sized.columns)
     )
-    return sized.where(~is_open).unionByName(guessed.select(*sized.columns))
 
 
 def apply_records(listed: DataFrame, records: DataFrame) -> DataFrame:
@@ -114,15 +115,13 @@ def share_by_domain(
     best = F.min_by(record, F.struct("failed", "row_id")).alias("_record")
     sources = settle_sizes(lookups, fetch_log, profile).groupBy("domain").agg(best)
     listed = prepare(rows)
-    # Between two plain scans, adaptive execution can split the join of a hot domain.
-    joined = listed.join(materialize(sources), "domain", "left")
-    return _take_record(joined, listed.columns)
+    return _take_record(salted_lookup(listed, sources, "domain", "row_id"), listed.columns)
 
 
 def checked_rows(todo: DataFrame, fetch_log: DataFrame) -> DataFrame:
     """The ``todo`` rows that have a website check, with the columns that a prompt is made of."""
     sites = resolve_sites(fetch_log).select("row_id", "fetch_id", "website_status")
-    return attach_site_text(materialize(todo.join(sites, "row_id")), fetch_log)
+    return attach_site_text(todo.join(sites, "row_id"), fetch_log)
 
 
 def _take_record(joined: DataFrame, list_columns: list[str]) -> DataFrame:

@@ -44,11 +44,18 @@ def with_group_aggregates(
     is repeated only for the salts it uses, so small groups cost nothing extra and a hot one is
     joined in ``SALTS`` pieces. ``rows`` is read twice.
     """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
+    salted = _salted(rows, spread_by)
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    groups = salted.groupBy(*keys).agg(F.collect_set("salt").alias("salts"), *named)
-    per_salt = groups.select(*keys, *aggregates, F.explode("salts").alias("salt"))
-    return salted.join(per_salt, [*keys, "salt"]).drop("salt")
+    groups = salted.groupBy(*keys).agg(F.collect_set("_salt").alias("_salt"), *named)
+    return salted.join(groups.withColumn("_salt", F.explode("_salt")), [*keys, "_salt"]).drop("_salt")
+
+
+def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """A left join with a table of one row per ``key``, salted like ``with_group_aggregates``."""
+    salted = _salted(rows, spread_by)
+    in_use = salted.groupBy(key).agg(F.collect_set("_salt").alias("_salt"))
+    per_salt = lookup.join(in_use, key).withColumn("_salt", F.explode("_salt"))
+    return salted.join(per_salt, [key, "_salt"], "left").drop("_salt")
 
 
 def attempt_slots(
@@ -68,3 +75,7 @@ def attempt_slots(
     counted = log.where(F.col("attempt").between(1, attempts))
     entries = counted.select(*keys, "attempt", entry_id, entry.alias("entry"))
     return entries.groupBy(*keys).agg(*slots), [F.col(name) for name in names.values()]
+
+
+def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))

@@ -1,25 +1,35 @@
-"""Picking rows of a wide table by id without shuffling the table."""
+"""Picking rows of a wide table by id without shuffling the table.
 
-from pyspark.sql import DataFrame
+The wanted ids are packed into a bitmap of 64 ids per word, which keeps a range of a quarter of a
+billion ids small enough to broadcast.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A word is two 64-bit integers, so this bounds the broadcast at 128 MB of values.
-MAX_BROADCAST_WORDS = 8_000_000
+# A word is two 64-bit integers, so this bounds the broadcast at 64 MB of values.
+MAX_BROADCAST_WORDS = 4_000_000
+
+
+def most_words(ids: Column) -> Column:
+    """An aggregate that gives an upper bound on the words in the bitmap of the ids."""
+    return F.least(F.count(ids), _word(F.max(ids)) - _word(F.min(ids)) + 1)
 
 
-def keep_ids(
-    wide: DataFrame, wanted: DataFrame, id_column: str, max_words: int = MAX_BROADCAST_WORDS
-) -> DataFrame:
+def keep_ids(wide: DataFrame, wanted: DataFrame, id_column: str, n_words: int) -> DataFrame:
     """Exactly the rows of ``wide`` whose integer id occurs in ``wanted``.
 
-    The wanted ids are packed into a bitmap of 64 ids per word, which keeps up to half a billion
-    consecutive ids small enough to broadcast. A bitmap of more than ``max_words`` words is joined
-    by a shuffle instead.
+    ``n_words`` is ``most_words`` of the wanted ids. A bitmap that could be too large to broadcast
+    is joined by a shuffle instead.
     """
-    word = F.shiftright(id_column, 6).alias("id_word")
+    word = _word(F.col(id_column)).alias("id_word")
     place = F.col(id_column).bitwiseAND(63).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
     bitmap = wanted.groupBy(word).agg(F.bit_or(bit).alias("id_bits"))
-    bitmap = bitmap.hint("broadcast" if bitmap.count() <= max_words else "shuffle_hash")
+    bitmap = bitmap.hint("broadcast" if n_words <= MAX_BROADCAST_WORDS else "shuffle_hash")
     candidates = wide.select("*", word).join(bitmap, "id_word")
     return candidates.where(F.getbit("id_bits", place) == 1).drop("id_word", "id_bits")
+
+
+def _word(ids: Column) -> Column:
+    return F.shiftright(ids, 6)

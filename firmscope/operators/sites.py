@@ -10,9 +10,10 @@ from firmscope.functions.responses import is_answered, is_page, website_reason,
 from firmscope.functions.text import snippet
 from firmscope.functions.urls import URL_PREFIXES
 from firmscope.operators.groups import attempt_slots
-from firmscope.operators.id_sets import keep_ids
+from firmscope.operators.id_sets import keep_ids, most_words
 from firmscope.profiles import SITE_TEXT_LENGTH
 from firmscope.record import REACHABLE
+from firmscope.sources.scratch import materialize_measured
 
 
 def is_reachable() -> Column:
@@ -58,16 +59,20 @@ def resolve_sites_with_text(fetch_log: DataFrame) -> DataFrame:
     return resolve_sites(fetch_log.withColumn("site_text", text), ["domain", "site_text"])
 
 
-def attach_site_text(sites: DataFrame, fetch_log: DataFrame) -> DataFrame:
+def attach_site_text(sites: DataFrame, fetch_log: DataFrame, only: Column | None = None) -> DataFrame:
     """A selection of verdicts with ``site_text``, which is empty unless the site was reachable.
 
-    Only the pages of the selected ``fetch_id`` values are turned into text. ``sites`` is read
-    twice, so it should be a stored table.
+    The selection is stored first, and only the pages with its ``fetch_id`` values are turned into
+    text. Rows that fail the never-null condition ``only`` get null and cost nothing.
     """
-    pages = keep_ids(fetch_log.where(is_page()).select("fetch_id", "body"), sites, "fetch_id")
+    wanted = F.lit(True) if only is None else only
+    sites, found = materialize_measured(sites, n_words=most_words(F.when(wanted, F.col("fetch_id"))))
+    pages = fetch_log.where(is_page()).select("fetch_id", "body")
+    pages = keep_ids(pages, sites.where(wanted), "fetch_id", found["n_words"])
     texts = pages.select("fetch_id", _site_text().alias("site_text")).dropDuplicates(["fetch_id"])
     # Spark estimates a few bytes per string and would take the texts for a side to broadcast.
-    return sites.join(texts.hint("merge"), "fetch_id", "left").fillna({"site_text": ""})
+    with_text = sites.where(wanted).join(texts.hint("merge"), "fetch_id", "left").fillna({"site_text": ""})
+    return with_text.unionByName(sites.where(~wanted), allowMissingColumns=True)
 
 
 def newest_reachable(fetch_log: DataFrame) -> DataFrame:

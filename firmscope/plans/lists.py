@@ -7,6 +7,7 @@ from firmscope.functions.cells import is_missing, null_if_missing
 from firmscope.functions.csv_text import join_fields
 from firmscope.functions.text import is_blank, strip
 from firmscope.functions.urls import bare_domain, candidate_addresses, is_host_name
+from firmscope.operators.groups import salted_lookup
 from firmscope.operators.lists import prepare, repair, row_route, todo_rows
 from firmscope.operators.ordered import number_rows
 from firmscope.record import UNKNOWN
@@ -92,12 +93,13 @@ def audit_domain_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Domains typed as URLs, addresses or otherwise unusably, with the bare name to use instead."""
     first, second = (read_list(spark, data_dir, name).select("domain") for name in LIST_NAMES)
     domain, clean = F.col("domain"), F.col("clean_domain")
-    # Stored, so that adaptive execution can split the many spellings that clean up to one name.
-    typed = materialize(first.union(second).where(~is_missing(domain)).groupBy(domain).count())
-    cleaned = typed.withColumn("clean_domain", bare_domain(domain)).withColumn("usable", is_host_name(clean))
-    listed = typed.select(domain.alias("clean_domain"), F.lit(True).alias("listed"))
+    typed = first.union(second).where(~is_missing(domain)).groupBy(domain).count()
+    cleaned = typed.withColumn("clean_domain", bare_domain(domain))
+    cleaned = materialize(cleaned.withColumn("usable", is_host_name(clean)))
+    listed = cleaned.select(domain.alias("clean_domain"), F.lit(True).alias("listed"))
     suspect = cleaned.where((domain != clean) | ~F.col("usable"))
-    return suspect.join(listed, "clean_domain", "left").select(
+    # Salted, since all addresses at one mail host clean up to the same name.
+    return salted_lookup(suspect, listed, "clean_domain", "domain").select(
         domain,
         clean,
         "usable",

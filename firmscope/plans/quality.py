@@ -67,7 +67,6 @@ def publish(enriched: DataFrame, vocabulary: Vocabulary, output: str) -> DataFra
     The current batch of ``output`` becomes the table ``published``, divided by category, and the
     table ``quarantine``, whose rows list their ``problems``. Both change at the same instant.
     """
-    # Stored first: Spark would copy the filter's expressions into the join below it.
     settled = materialize(enriched).where(F.col("processed") | ~is_pending(F.col("category")))
     checked = settled.drop("processed").withColumn("problems", record_problems(vocabulary))
     passes = F.size("problems") == 0

@@ -160,7 +160,7 @@ def site_status_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 def placeholder_page_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Domains whose site text, apart from their own name, is also that of other domains."""
     fetch_log = read_table(spark, data_dir, "fetch_log")
-    texts = attach_site_text(materialize(newest_reachable(fetch_log)), fetch_log)
+    texts = attach_site_text(newest_reachable(fetch_log), fetch_log)
     masked = texts.select("domain", F.replace("site_text", "domain", F.lit("*")).alias("shared_text"))
     grouped = with_group_aggregates(
         materialize(masked.withColumn("digest", F.unhex(F.sha2("shared_text", 256)))),

@@ -13,12 +13,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names inside the folder, none if it does not exist."""
-    file_system, located = _locate(spark, folder)
-    if not file_system.exists(located):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(located))
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below the folder that match a glob pattern, none if the folder does not exist."""
+    file_system, located = _locate(spark, f"{folder}/{pattern}")
+    return [status.getPath().toString() for status in file_system.globStatus(located) or []]
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:

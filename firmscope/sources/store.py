@@ -28,10 +28,10 @@ class BatchStore:
     spark: SparkSession
     root: str
 
-    def numbers(self) -> list[int]:
-        """The numbers of the complete batches, ascending."""
-        names = folders.list_names(self.spark, self.root)
-        return sorted(int(name.removeprefix("batch=")) for name in names if name.startswith("batch="))
+    def numbers(self, table: str | None = None) -> list[int]:
+        """The numbers of the complete batches, or of those that hold ``table``, ascending."""
+        found = folders.find(self.spark, self.root, f"batch=*/table={table}" if table else "batch=*")
+        return sorted(int(path.rpartition("batch=")[2].partition("/")[0]) for path in found)
 
     def path(self, number: int) -> str:
         """The folder of a batch."""
@@ -75,9 +75,8 @@ class BatchStore:
     ) -> DataFrame:
         """The table's rows in the given batches or in all. ``schema`` may ask for ``batch``."""
         empty = self.spark.createDataFrame([], schema).limit(0)
-        batches = self.numbers() if numbers is None else numbers
+        batches = self.numbers(table) if numbers is None else numbers
         paths = [f"{self.path(number)}/table={table}" for number in batches]
-        paths = [path for path in paths if folders.exists(self.spark, path)]
         if not paths:
             return empty
         reader = self.spark.read.schema(schema).option("basePath", self.root)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from firmscope.operators.graph import connected_components, follow_chains
 from firmscope.operators.groups import with_group_aggregates
-from firmscope.operators.id_sets import keep_ids
+from firmscope.operators.id_sets import MAX_BROADCAST_WORDS, keep_ids, most_words
 from firmscope.operators.ordered import fill_forward, in_batches, number_rows, number_stretches
 from firmscope.operators.spelling import commonest_spellings
 from tests.support import rows_frame, tuples
@@ -81,14 +81,20 @@ def test_stretches(large_plans, up_weight):
     assert tuples(number_stretches(table, "key", ["id"], "value", "number")) == expected
 
 
-@pytest.mark.parametrize("max_words", [0, 100])
-def test_id_sets_are_exact_with_and_without_broadcast(spark, max_words):
+@pytest.mark.parametrize("n_words", [6, MAX_BROADCAST_WORDS + 1])
+def test_id_sets_are_exact_with_and_without_broadcast(spark, n_words):
     wanted = [-(2**63), -65, -64, -1, 0, 63, 64, 64, 2**63 - 1]
     wide = rows_frame(spark, [(n,) for n in [*range(-70, 70), 0, -(2**63), 2**63 - 1]], "id bigint")
-    kept = keep_ids(wide, rows_frame(spark, [(n,) for n in wanted], "id bigint"), "id", max_words)
+    kept = keep_ids(wide, rows_frame(spark, [(n,) for n in wanted], "id bigint"), "id", n_words)
     assert tuples(kept) == [(n,) for n in sorted([*set(wanted), 0])]
 
 
+@pytest.mark.parametrize(("ids", "bound"), [([], 0), (range(-1, 129), 4), ([-(2**63), 2**63 - 1], 2)])
+def test_the_bound_on_a_bitmap(spark, ids, bound):
+    table = rows_frame(spark, [(n,) for n in ids], "id bigint")
+    assert tuples(table.agg(most_words(F.col("id")).alias("bound"))) == [(bound,)]
+
+
 @pytest.mark.parametrize("max_hops", [0, 4, 30])
 def test_chains_end_exactly_at_the_limit(spark, max_hops):
     links = [(n, n - 1) for n in range(1, 36)] + [(100, None)] + [(n, n - 1) for n in range(101, 136)]
