@@ -91,7 +91,7 @@ def _enrich(spark: SparkSession, options: Options) -> None:
     saved = incremental.SavedRecords(spark, f"{options.output}/saved")
     for completed in saved.save_batches(rows, *logs, profile, options.tries, options.batch_rows):
         print(f"{completed} rows completed")
-    print(enrichment.write_enriched(saved.applied_to(rows), rows, options.output, started))
+    print(enrichment.write_enriched(saved.applied_to(rows), options.output, started))
 
 
 def _enrich_live(spark: SparkSession, options: Options) -> None:

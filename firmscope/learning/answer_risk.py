@@ -67,12 +67,13 @@ def train_answer_risk(rows: DataFrame, reviews: DataFrame, model_path: str) -> L
     risk = F.lit(None).cast("double")
     if all(counts.values()):
         signs = [name for name in features.columns if name not in ("domain", "row_id")]
+        n_rows = sum(counts.values())
         stages = [
             FeatureHasher(inputCols=signs, outputCol="features", numFeatures=HASHED_FEATURES),
-            LogisticRegression(labelCol="target", regParam=1 / sum(counts.values()), standardization=False, maxIter=25),
+            LogisticRegression(labelCol="target", regParam=1 / n_rows, standardization=False, maxIter=25),
         ]
         training = examples.where(~held_out & wrong.isNotNull()).withColumn("target", wrong.cast("double"))
-        examples = fit_and_save(stages, training, sum(counts.values()), model_path).transform(examples)
+        examples = fit_and_save(stages, training, n_rows, model_path).transform(examples)
         risk = probabilities()[1]
     scored = materialize(examples.select("domain", "row_id", wrong, held_out, risk.alias("risk")))
     return reported(scored, "ranking quality", ranking_quality(scored.where(held_out), wrong, F.col("risk")))

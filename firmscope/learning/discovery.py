@@ -63,14 +63,16 @@ def describe_groups(grouped: DataFrame, n_sites: int) -> DataFrame:
     usage = usage.withColumn("overall", F.sum("count").over(Window.partitionBy("word")) / n_sites)
     excess = F.col("count") / F.col("n_domains") - F.col("overall")
     place = F.row_number().over(Window.partitionBy("group_no").orderBy(excess.desc(), "word"))
-    telling = usage.join(groups, "group_no").withColumn("place", place).where(F.col("place") <= DESCRIBING_WORDS)
+    ranked = usage.join(groups, "group_no").withColumn("place", place)
+    telling = ranked.where(F.col("place") <= DESCRIBING_WORDS)
     top_words = F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("top_words")
     return groups.join(telling.groupBy("group_no").agg(top_words), "group_no", "left")
 
 
 def discover_other_industries(spark: SparkSession, data_dir: str, n_groups: int = 24) -> DataFrame:
     """Groups of similar sites among the domains whose newest record has category Other."""
-    records = newest_records(read_table(spark, data_dir, "domain_list"), "category", "other_industry_category")
+    rows = read_table(spark, data_dir, "domain_list")
+    records = newest_records(rows, "category", "other_industry_category")
     industry = F.nullif(squeeze(F.lower("other_industry_category")), F.lit("")).alias("industry")
     others = records.where(F.col("category") == OTHER).select("domain", industry)
     fetch_log = read_table(spark, data_dir, "fetch_log")

@@ -1,4 +1,4 @@
-"""What the learned jobs share: the held-out split, saving a model, and judging it."""
+"""What the learned jobs share: the held-out split, saving a model, and measuring it."""
 
 import logging
 import math
@@ -23,7 +23,7 @@ SCORE_LEVELS = 100_000
 class Learned:
     """All domains as scored by a saved model, and its ``quality`` on the held-out ones.
 
-    ``quality`` is ``None`` if there was nothing to train or to judge on.
+    ``quality`` is ``None`` if there was nothing to train on or to measure.
     """
 
     scored: DataFrame

@@ -135,7 +135,7 @@ def _take_record(joined: DataFrame, list_columns: list[str]) -> DataFrame:
         return F.when(processed, record[name]).otherwise(F.col(name)).alias(name)
 
     return joined.withColumn("processed", record.isNotNull() & needs_lookup()).select(
-        *map(updated, list_columns),
+        *[updated(name) for name in list_columns if name not in ("processed", *extras)],
         processed,
         *[F.when(processed, record[name]).alias(name) for name in extras],
     )

@@ -4,30 +4,33 @@ The wanted ids are packed into a bitmap of 64 ids per word, which keeps a range
 billion ids small enough to broadcast.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 # A word is two 64-bit integers, so this bounds the broadcast at 64 MB of values.
 MAX_BROADCAST_WORDS = 4_000_000
 
 
-def most_words(ids: Column) -> Column:
-    """An aggregate that gives an upper bound on the words in the bitmap of the ids."""
-    return F.least(F.count(ids), _word(F.max(ids)) - _word(F.min(ids)) + 1)
+def id_extent(ids: Column) -> Column:
+    """An aggregate of the ``lowest`` and ``highest`` id and the ``most_words`` of their bitmap."""
+    lowest, highest = F.min(ids), F.max(ids)
+    most_words = F.least(F.count(ids), _word(highest) - _word(lowest) + 1)
+    return F.struct(lowest.alias("lowest"), highest.alias("highest"), most_words.alias("most_words"))
 
 
-def keep_ids(wide: DataFrame, wanted: DataFrame, id_column: str, n_words: int) -> DataFrame:
-    """Exactly the rows of ``wide`` whose integer id occurs in ``wanted``.
+def keep_ids(wide: DataFrame, wanted: DataFrame, id_column: str, extent: Row) -> DataFrame:
+    """Exactly the rows of ``wide`` whose integer id occurs in ``wanted``, given its ``id_extent``.
 
-    ``n_words`` is ``most_words`` of the wanted ids. A bitmap that could be too large to broadcast
-    is joined by a shuffle instead.
+    Files outside the extent are skipped. A bitmap that could be too large to broadcast is joined by
+    a shuffle instead.
     """
-    word = _word(F.col(id_column)).alias("id_word")
-    place = F.col(id_column).bitwiseAND(63).cast("int")
+    ids = F.col(id_column)
+    word, place = _word(ids).alias("id_word"), ids.bitwiseAND(63).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
     bitmap = wanted.groupBy(word).agg(F.bit_or(bit).alias("id_bits"))
-    bitmap = bitmap.hint("broadcast" if n_words <= MAX_BROADCAST_WORDS else "shuffle_hash")
-    candidates = wide.select("*", word).join(bitmap, "id_word")
+    bitmap = bitmap.hint("broadcast" if extent.most_words <= MAX_BROADCAST_WORDS else "shuffle_hash")
+    within = wide.where(ids.between(extent.lowest, extent.highest))
+    candidates = within.select("*", word).join(bitmap, "id_word")
     return candidates.where(F.getbit("id_bits", place) == 1).drop("id_word", "id_bits")
 
 

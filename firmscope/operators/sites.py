@@ -10,7 +10,7 @@ from firmscope.functions.responses import is_answered, is_page, website_reason,
 from firmscope.functions.text import snippet
 from firmscope.functions.urls import URL_PREFIXES
 from firmscope.operators.groups import attempt_slots
-from firmscope.operators.id_sets import keep_ids, most_words
+from firmscope.operators.id_sets import id_extent, keep_ids
 from firmscope.profiles import SITE_TEXT_LENGTH
 from firmscope.record import REACHABLE
 from firmscope.sources.scratch import materialize_measured
@@ -66,9 +66,9 @@ def attach_site_text(sites: DataFrame, fetch_log: DataFrame, only: Column | None
     text. Rows that fail the never-null condition ``only`` get null and cost nothing.
     """
     wanted = F.lit(True) if only is None else only
-    sites, found = materialize_measured(sites, n_words=most_words(F.when(wanted, F.col("fetch_id"))))
+    sites, found = materialize_measured(sites, extent=id_extent(F.when(wanted, F.col("fetch_id"))))
     pages = fetch_log.where(is_page()).select("fetch_id", "body")
-    pages = keep_ids(pages, sites.where(wanted), "fetch_id", found["n_words"])
+    pages = keep_ids(pages, sites.where(wanted), "fetch_id", found["extent"])
     texts = pages.select("fetch_id", _site_text().alias("site_text")).dropDuplicates(["fetch_id"])
     # Spark estimates a few bytes per string and would take the texts for a side to broadcast.
     with_text = sites.where(wanted).join(texts.hint("merge"), "fetch_id", "left").fillna({"site_text": ""})

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from firmscope.operators.calls import DEFAULT_TRIES
 from firmscope.operators.enrichment import enrich, logged_lookups, settle_sizes, share_by_domain
-from firmscope.operators.lists import column, todo_rows
+from firmscope.operators.lists import todo_rows
 from firmscope.profiles import EVIDENCE, GAPFILL, STANDARD, Profile
 from firmscope.providers.asking import ModelService
 from firmscope.providers.fetching import Fetch
 from firmscope.providers.logs import CallLogs
 from firmscope.providers.tasks import Pace
-from firmscope.record import RESULT_COLUMNS
+from firmscope.record import RUN_COLUMNS
 from firmscope.sources.csv_files import write_csv_list
 from firmscope.sources.scratch import save_measured, scratch_path
 from firmscope.sources.settings import read_profiles
@@ -59,7 +59,7 @@ def run_enrichment(
 ) -> EnrichedList:
     """Enrich a list from the two logs and make it the current content of ``output``."""
     started = datetime.now(UTC)
-    return write_enriched(enrich(rows, fetch_log, reply_log, profile, tries), rows, output, started)
+    return write_enriched(enrich(rows, fetch_log, reply_log, profile, tries), output, started)
 
 
 def run_live_enrichment(
@@ -85,25 +85,21 @@ def run_live_enrichment(
     reply_log = logs.ask(todo, fetch_log, profile, service, ask_pace)
     resolve = share_by_domain if once_per_domain else enrich
     enriched = resolve(rows, fetch_log, reply_log, profile, service.tries)
-    return write_enriched(enriched, rows, output, started)
+    return write_enriched(enriched, output, started)
 
 
-def write_enriched(
-    enriched: DataFrame, original: DataFrame, output: str, started: datetime
-) -> EnrichedList:
+def write_enriched(enriched: DataFrame, output: str, started: datetime) -> EnrichedList:
     """Write an enriched list as ``parquet`` with all columns, and as ``csv`` in row order.
 
-    The CSV files hold the original list's columns without ``row_id``, then the result columns.
+    The CSV files hold the list's own columns without ``row_id``, then the result columns it lacked.
     """
     spark = enriched.sparkSession
     store = BatchStore(spark, output)
-    shown = [name for name in enriched.columns if name in (*original.columns, *RESULT_COLUMNS)]
     with store.new_batch() as folder:
         stored, counts = save_measured(
             enriched, f"{folder}/parquet", n_rows=F.count("*"), n_processed=F.count_if("processed")
         )
-        ordered = stored.orderBy("row_id").select(*map(column, shown)).drop("row_id")
-        write_csv_list(ordered, f"{folder}/csv")
+        write_csv_list(stored.orderBy("row_id").drop("row_id", *RUN_COLUMNS), f"{folder}/csv")
     folder = store.current()
     rows = spark.read.schema(enriched.schema).parquet(f"{folder}/parquet")
     result = EnrichedList(rows, folder, **counts, started=started, ended=datetime.now(UTC))

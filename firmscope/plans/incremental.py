@@ -15,7 +15,7 @@ from firmscope.operators.ordered import in_batches
 from firmscope.profiles import STANDARD, Profile
 from firmscope.record import RESULT_COLUMNS, RESULT_SCHEMA
 from firmscope.sources.arrivals import split_by_arrival
-from firmscope.sources.scratch import materialize_measured, scratch_path
+from firmscope.sources.scratch import materialize, materialize_measured, scratch_path
 from firmscope.sources.store import BatchStore, KeyedTable
 from firmscope.sources.tables import read_list, read_logs, read_table
 
@@ -124,7 +124,7 @@ class DomainDirectory:
         """Take in the finished ones of some list rows. Rows loaded before are not counted again."""
         loaded = self.table.upserts.read("loaded", "row_id bigint")
         finished = finished_rows(rows).withColumn("domain", fold_domain(F.col("domain")))
-        fresh = finished.where(F.col("domain") != "").join(loaded, "row_id", "left_anti")
+        fresh = materialize(finished.where(F.col("domain") != "").join(loaded, "row_id", "left_anti"))
         entries = fresh.select(
             "domain",
             "row_id",

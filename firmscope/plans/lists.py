@@ -11,7 +11,7 @@ from firmscope.operators.groups import salted_lookup
 from firmscope.operators.lists import prepare, repair, row_route, todo_rows
 from firmscope.operators.ordered import number_rows
 from firmscope.record import UNKNOWN
-from firmscope.sources.csv_files import write_csv_list, written_cell
+from firmscope.sources.csv_files import read_csv_list, write_csv_list, written_cell
 from firmscope.sources.scratch import materialize, scratch_path
 from firmscope.sources.store import BatchStore
 from firmscope.sources.tables import LIST_NAMES, read_list
@@ -54,6 +54,13 @@ def export_list_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_list(read_list(spark, data_dir, "domain_list"), scratch_path(spark, "export"))
 
 
+def reimport_list_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The domain list as the next run sees it after a trip through CSV, numbered by position."""
+    output = scratch_path(spark, "export")
+    export_list(read_list(spark, data_dir, "domain_list"), output)
+    return prepare(read_csv_list(spark, BatchStore(spark, output).current()))
+
+
 def column_completeness(rows: DataFrame) -> DataFrame:
     """Per text column of a list, how many cells are null, a mark, blank, Unknown or a value."""
     names = [name for name, data_type in rows.dtypes if data_type == "string"]

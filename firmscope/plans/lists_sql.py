@@ -46,6 +46,9 @@ SELECT row_id, row_number() OVER (ORDER BY row_id) - 1 AS record_no,
         ',') AS csv_record
 FROM ({REPAIRED_LIST})"""
 
+RENUMBERED_LIST = f"""
+SELECT * REPLACE (row_number() OVER (ORDER BY row_id) - 1 AS row_id) FROM ({REPAIRED_LIST})"""
+
 COLUMN_COMPLETENESS = f"""
 WITH cells AS (
     SELECT 'domain_list' AS list_name, column_name, cell FROM domain_list

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from firmscope.functions.cells import confidence_band, is_pending, names_that_hold
 from firmscope.functions.responses import is_page
 from firmscope.functions.rules import contradictions, record_problems, vocabulary_breaches
-from firmscope.operators.enrichment import enrich
-from firmscope.operators.lists import finished_rows, newest_records
+from firmscope.operators.enrichment import enrich, logged_lookups, settle_sizes
+from firmscope.operators.lists import finished_rows, newest_records, todo_rows
 from firmscope.operators.reviews import newest_labels
-from firmscope.record import CONFIDENCE_BANDS, UNKNOWN, UNREACHABLE, Vocabulary
+from firmscope.profiles import GAPFILL
+from firmscope.record import CHOICES, CONFIDENCE_BANDS, UNKNOWN, UNREACHABLE, Vocabulary
 from firmscope.sources.scratch import materialize, scratch_path
 from firmscope.sources.settings import read_vocabulary
 from firmscope.sources.store import BatchStore
@@ -61,6 +62,27 @@ def confidence_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def size_source_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How close the signups' sizes come to those that people gave, by where the size came from.
+
+    Tells whether the keyword rules and the two fixed fallback sizes deserve to be trusted. Each
+    domain counts once per source, by its first signup; ``mean_error`` is in size ranges.
+    """
+    fetch_log, reply_log = read_logs(spark, data_dir)
+    ranges = F.lit(list(CHOICES["company_size"]))
+    labels = newest_labels(read_table(spark, data_dir, "domain_reviews"), "company_size")
+    lookups = logged_lookups(fetch_log, reply_log).select("row_id", "fetch_id", "failed", "company_size")
+    own = lookups.join(todo_rows(read_list(spark, data_dir, "signups")), "row_id")
+    sizes = settle_sizes(own, fetch_log, GAPFILL).groupBy("domain", "size_source")
+    sizes = sizes.agg(F.min_by("company_size", "row_id").alias("company_size"))
+    given, true = (F.nullifzero(F.array_position(ranges, F.col(name))) for name in ("company_size", "label"))
+    return sizes.join(labels.where(true.isNotNull()), "domain").groupBy("size_source").agg(
+        F.count("*").alias("n_domains"),
+        (F.count_if(given == true) / F.count("*")).alias("accuracy"),
+        F.avg(F.abs(given - true)).alias("mean_error"),
+    )
+
+
 def publish(enriched: DataFrame, vocabulary: Vocabulary, output: str) -> DataFrame:
     """Check the processed and finished rows of an enriched list, and return them with the result.
 

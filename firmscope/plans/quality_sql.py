@@ -1,7 +1,7 @@
 """The results of ``quality`` in DuckDB SQL."""
 
 from firmscope.plans.common_sql import IS_PAGE, each, pending, present
-from firmscope.plans.enrichment_sql import ENRICHED_LIST
+from firmscope.plans.enrichment_sql import ENRICHED_LIST, FILLED_SIZES
 from firmscope.plans.lists_sql import FINISHED_ROWS, NEWEST_RECORDS
 from firmscope.record import CHOICES, TEXT_RESULT_COLUMNS
 
@@ -53,6 +53,17 @@ SELECT {_BAND} AS band, count(*) AS n_domains, count(*) FILTER (category = label
     avg(pow(confidence / 100 - if(category = label, 1, 0), 2)) AS squared_error
 FROM ({NEWEST_RECORDS}) JOIN ({newest_labels("category")}) USING (domain) GROUP BY band"""
 
+SIZE_ACCURACY = f"""
+WITH sizes AS (
+    SELECT domain, size_source, company_size, [{each("'@'", CHOICES["company_size"])}] AS ranges
+    FROM ({FILLED_SIZES}) JOIN signups USING (row_id) WHERE {present("domain")} IS NOT NULL
+    QUALIFY row_id = min(row_id) OVER (PARTITION BY domain, size_source)
+)
+SELECT size_source, count(*) AS n_domains, avg(if(company_size = label, 1, 0)) AS accuracy,
+    avg(abs(list_position(ranges, company_size) - list_position(ranges, label))) AS mean_error
+FROM sizes JOIN ({newest_labels("company_size")}) USING (domain)
+WHERE list_contains(ranges, label) GROUP BY size_source"""
+
 PUBLISHING_VERDICTS = f"""
 WITH settled AS (
     SELECT * FROM ({ENRICHED_LIST}) WHERE processed OR NOT {pending("category")}

@@ -18,7 +18,8 @@ def follow_redirects(spark: SparkSession, data_dir: str, max_hops: int = MAX_RED
     current = last_per_group(hops, ["from_url"], ["seen_at", "hop_id"], ["to_url"])
     chains = follow_chains(current.select("from_url", "to_url").toDF("source", "target"), max_hops)
     outcome = F.when(F.col("end").isNotNull(), "resolved").otherwise("too_many_redirects")
-    return chains.select("source", outcome, "end", "n_hops").toDF("from_url", "outcome", "final_url", "n_hops")
+    landed = chains.select("source", outcome.alias("outcome"), "end", "n_hops")
+    return landed.withColumnsRenamed({"source": "from_url", "end": "final_url"})
 
 
 def domain_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,11 +114,10 @@ def reuse_known_results(spark: SparkSession, data_dir: str) -> DataFrame:
         "confidence",
     )
     known = finished_rows(read_table(spark, data_dir, "domain_list")).select(
-        domain, F.col("added_at").alias("at"), F.lit(False).alias("is_signup"), "row_id", record.alias("record")
+        domain, F.col("added_at").alias("at"), "row_id", record.alias("record")
     )
-    signups = read_table(spark, data_dir, "signups").select(
-        domain, "signed_up_at", F.lit(True), "row_id", F.lit(None)
-    )
-    timeline = known.where(F.col("domain").isNotNull()).union(signups)
+    signups = read_table(spark, data_dir, "signups").select(domain, F.col("signed_up_at").alias("at"), "row_id")
+    timeline = known.where(F.col("domain").isNotNull()).unionByName(signups, allowMissingColumns=True)
+    timeline = timeline.withColumn("is_signup", F.col("record").isNull())
     filled = fill_forward(timeline, "domain", ["at", "is_signup", "row_id"], "record")
     return filled.where("is_signup").select("row_id", "domain", "record.*")

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from firmscope.functions.replies import ROUTES
+from firmscope.functions.replies import CLOSING_ROUTES, ROUTES
 from firmscope.functions.times import MINUTE, SECOND, interval_number, micros_between
 from firmscope.functions.urls import URL_PREFIXES
-from firmscope.operators.calls import is_finished, resolve_calls, route_tries
+from firmscope.operators.calls import DEFAULT_TRIES, is_finished, resolve_calls, route_tries
 from firmscope.operators.enrichment import logged_lookups
 from firmscope.operators.groups import top_rows, with_group_aggregates
 from firmscope.operators.lists import add_result_columns, row_route
@@ -76,6 +76,19 @@ def call_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return timed.withColumn("seconds", _rounded_ratio(micros_between("started", "ended"), F.lit(SECOND), 2))
 
 
+def retry_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how a call's first try failed, how often retrying got an answer and what waiting it took."""
+    calls = resolve_calls(read_table(spark, data_dir, "reply_log"), carry=[])
+    first_route, answered = F.col("first_try.route"), F.col("outcome") == "ok"
+    retried = calls.where(is_finished() & ~first_route.isin(*CLOSING_ROUTES))
+    return retried.groupBy(first_route.alias("first_route")).agg(
+        F.count("*").alias("n_calls"),
+        F.count_if(answered).alias("n_answered"),
+        F.count_if(answered & (F.col("tries_used") == DEFAULT_TRIES)).alias("n_answered_last"),
+        F.try_divide(F.sum("backoff_seconds"), F.count_if(answered)).alias("seconds_per_answer"),
+    )
+
+
 def run_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start, end, elapsed time and throughput of every run."""
     fetch_log, reply_log = read_logs(spark, data_dir)

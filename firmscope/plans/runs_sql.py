@@ -53,6 +53,15 @@ SELECT row_id, outcome, tries_used, started, ended,
     round((epoch_us(ended) - epoch_us(started)) * 0.000001, 2)::DOUBLE AS seconds
 FROM ({CALL_OUTCOMES}) JOIN spans USING (row_id) WHERE outcome <> 'waiting'"""
 
+RETRY_YIELDS = f"""
+SELECT first_route, count(*) AS n_calls, count(*) FILTER (outcome = 'ok') AS n_answered,
+    count(*) FILTER (outcome = 'ok' AND tries_used = 3) AS n_answered_last,
+    sum(backoff_seconds) / nullif(n_answered, 0) AS seconds_per_answer
+FROM ({CALL_OUTCOMES})
+JOIN (SELECT row_id, arg_min(route, attempt) AS first_route FROM ({USED_TRIES}) GROUP BY ALL)
+    USING (row_id)
+WHERE tries_used > 1 AND outcome <> 'waiting' GROUP BY first_route"""
+
 RUN_DURATIONS = f"""
 SELECT run_name, min(least(fetched_at, started, ended)) AS run_start,
     max(greatest(fetched_at, started, ended)) AS run_end,

@@ -22,6 +22,9 @@ RESULT_SCHEMA = ", ".join(
     f"{name} {'string' if name in TEXT_RESULT_COLUMNS else 'bigint'}" for name in RESULT_COLUMNS
 )
 
+# The columns that jobs add to a list to tell how a run treated each row.
+RUN_COLUMNS = ("processed", "prompt", "json_span", "source_row_id", "saved_in_run")
+
 # The choices the model is offered. Sizes and site ratings ascend.
 CHOICES = {
     "category": (

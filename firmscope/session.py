@@ -23,6 +23,9 @@ def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.files.openCostInBytes": "1m",
         "spark.ui.showConsoleProgress": "false",
+        # Small jobs spend their time compiling. These let all sessions share the compiled code.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     builder = SparkSession.builder.appName("firmscope").master(f"local[{cores}]")
     return builder.config(map=_SETTINGS | sizing).getOrCreate()

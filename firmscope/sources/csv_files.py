@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from firmscope.operators.lists import column
 from firmscope.operators.ordered import number_rows
-from firmscope.record import RESULT_COLUMNS, TEXT_RESULT_COLUMNS
+from firmscope.record import RESULT_COLUMNS, RUN_COLUMNS, TEXT_RESULT_COLUMNS
 
 # What a missing result text reads in a written list.
 MISSING_TEXT = "nan"
@@ -13,8 +13,6 @@ MISSING_TEXT = "nan"
 # More than a file that fits in one text value can have records.
 ROW_IDS_PER_UPLOAD = 2**31
 
-_ADDED_COLUMNS = ("row_id", "processed", "prompt", "json_span", "saved_in_run")
-
 _WRITE_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -77,5 +75,5 @@ def write_csv_list(ordered_rows: DataFrame, path: str) -> None:
 
 def _distinct_name(name: str) -> str:
     own = ("domain", *RESULT_COLUMNS)
-    clashes = name not in own and name.lower() in (*own, *_ADDED_COLUMNS)
+    clashes = name not in own and name.lower() in (*own, "row_id", *RUN_COLUMNS)
     return f"{name}_" if clashes else name

@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from firmscope.sources.arrivals import read_arrivals, replay_arrivals
 from firmscope.sources.scratch import scratch_path, scratch_scope
@@ -13,10 +13,10 @@ from firmscope.sources.store import BatchStore, KeyedTable
 
 logger = logging.getLogger(__name__)
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_SETTINGS = {
-    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -39,8 +39,8 @@ class StreamJob(ABC):
         """The job's streaming plan, given one stream per source."""
 
     @abstractmethod
-    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        """The writer of that plan with its output mode and destination."""
+    def save(self, batch: DataFrame, batch_no: int) -> None:
+        """Store one batch of the plan's new or changed rows. A batch may be given twice."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -49,7 +49,8 @@ class StreamJob(ABC):
     def start(self, **trigger) -> StreamingQuery:
         """Start the job with a trigger such as ``processingTime="1 minute"``."""
         streams = [read_arrivals(self.spark, self.inbox, name) for name in self.sources]
-        writer = self.sink(self.plan(*streams).writeStream).option("checkpointLocation", self.progress)
+        writer = self.plan(*streams).writeStream.outputMode("update").foreachBatch(self.save)
+        writer = writer.option("checkpointLocation", self.progress)
         # A query takes a copy of the settings as it starts, so the session can have its own back.
         unset = [name for name in _STATE_SETTINGS if self.spark.conf.get(name, None) is None]
         try:
@@ -68,11 +69,7 @@ class StreamJob(ABC):
         finally:
             query.stop()
         for batch in query.recentProgress:
-            figures = {"n_arrived": batch.numInputRows}
-            for observed in batch.observedMetrics.values():
-                figures |= observed.asDict()
-            report = " ".join(f"{name}={value}" for name, value in figures.items())
-            logger.info("batch %d: %s", batch.batchId, report)
+            logger.info("batch %d is saved; %d rows arrived", batch.batchId, batch.numInputRows)
 
     @classmethod
     def replay(cls, spark: SparkSession, data_dir: str, **settings) -> DataFrame:
@@ -89,19 +86,16 @@ class UpsertJob(StreamJob):
     schema: ClassVar[str]
     keys: ClassVar[list[str]]
 
-    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        return writer.outputMode("update").foreachBatch(self._upsert)
-
-    def read(self) -> DataFrame:
-        return self._table().read()
-
-    def _upsert(self, changes: DataFrame, batch_no: int) -> None:
+    def save(self, batch: DataFrame, batch_no: int) -> None:
         table = self._table()
         if table.upserts.has(batch_no):
             # The rows are stored, but Spark saves the batch's state only once it has been computed.
-            changes.write.format("noop").mode("append").save()
+            batch.write.format("noop").mode("append").save()
         else:
-            table.upsert(changes, batch_no)
+            table.upsert(batch, batch_no)
+
+    def read(self) -> DataFrame:
+        return self._table().read()
 
     def _table(self) -> KeyedTable:
         return KeyedTable(self.spark, self.output, self.schema, self.keys)
@@ -118,10 +112,7 @@ class BatchJob(StreamJob):
     def tables_for(self, batch: DataFrame) -> dict[str, DataFrame]:
         """The rows that this batch adds, by table."""
 
-    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        return writer.foreachBatch(self._append)
-
-    def _append(self, batch: DataFrame, batch_no: int) -> None:
+    def save(self, batch: DataFrame, batch_no: int) -> None:
         if not self.store.has(batch_no):
             with scratch_scope(self.spark):
                 self.store.append(batch_no, **self.tables_for(batch))

@@ -1,20 +1,24 @@
 """Streams over new signups."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from firmscope.functions.cells import is_missing
 from firmscope.operators.enrichment import apply_records, finish_records, logged_lookups
-from firmscope.operators.lists import finished_rows, prepare
+from firmscope.operators.id_sets import id_extent, keep_ids
+from firmscope.operators.lists import finished_rows, prepare, todo_rows
 from firmscope.profiles import GAPFILL, Profile
 from firmscope.record import RESULT_SCHEMA
-from firmscope.sources.scratch import materialize
+from firmscope.sources.scratch import materialize, materialize_measured
 from firmscope.sources.tables import read_list, read_logs
-from firmscope.streaming.job import BatchJob, StreamJob
+from firmscope.streaming.job import BatchJob
+
+logger = logging.getLogger(__name__)
 
 
-class EnrichedSignups(StreamJob):
+class EnrichedSignups(BatchJob):
     """Signups enriched as they arrive, each appended once. The logs are resolved once, up front."""
 
     sources = ["signups"]
@@ -31,17 +35,23 @@ class EnrichedSignups(StreamJob):
     ):
         super().__init__(spark, inbox, root)
         lookups = logged_lookups(fetch_log, reply_log)
-        self.records = materialize(finish_records(lookups, fetch_log, profile))
+        records = finish_records(lookups, fetch_log, profile)
+        self.records = materialize(records.sortWithinPartitions("row_id"))
 
     def plan(self, signups: DataFrame) -> DataFrame:
-        enriched = apply_records(prepare(signups.drop("signed_up_at")), self.records)
-        return enriched.observe("enrichment", F.count_if("processed").alias("n_processed"))
+        return prepare(signups.drop("signed_up_at"))
 
-    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        return writer.format("parquet").option("path", self.output)
+    def tables_for(self, batch: DataFrame) -> dict[str, DataFrame]:
+        # A stream-static join would shuffle all records again for every batch.
+        arrived, found = materialize_measured(batch, extent=id_extent(F.col("row_id")))
+        records, counted = materialize_measured(
+            keep_ids(self.records, todo_rows(arrived), "row_id", found["extent"]), n_rows=F.count("*")
+        )
+        logger.info("processing %d rows", counted["n_rows"])
+        return {"signups": apply_records(arrived, records)}
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.output)
+        return self.store.read("signups", self.schema)
 
 
 class NewDomains(BatchJob):
@@ -62,8 +72,10 @@ class NewDomains(BatchJob):
         return signups.where(~is_missing(F.col("domain"))).select("domain", "row_id")
 
     def tables_for(self, batch: DataFrame) -> dict[str, DataFrame]:
-        seen = self.enriched_domains.union(self.read().select("domain")).distinct()
-        domains = batch.groupBy("domain").agg(F.min("row_id").alias("row_id"))
+        domains = materialize(batch.groupBy("domain").agg(F.min("row_id").alias("row_id")))
+        # Narrowed to the batch first, so that a small batch does not shuffle all known domains.
+        known = self.enriched_domains.union(self.read().select("domain")).distinct()
+        seen = known.join(domains, "domain", "left_semi")
         return {"queue": domains.join(seen, "domain", "left_anti")}
 
     def read(self) -> DataFrame:

@@ -71,6 +71,15 @@ def test_a_bare_list_keeps_its_own_columns_first(spark, tmp_path):
     )
 
 
+def test_an_enriched_list_can_be_fed_back_in(spark):
+    rows = frame(spark, "domain_list", [listed(1, "a.test"), listed(2, "b.test")])
+    fetches = [fetched(1), fetched(2)]
+    first = enrich(rows, *logs(spark, fetches, [replied(1, 1, {"category": "Other"}), replied(2, 1, {})]))
+    second = enrich(first, *logs(spark, fetches, [replied(n, 1, {"category": "Healthcare"}) for n in (1, 2)]))
+    assert second.columns == first.columns
+    assert tuples(second, "row_id", "category", "processed") == [(1, "Other", False), (2, "Healthcare", True)]
+
+
 def test_a_list_without_a_domain_column_is_refused(spark, tmp_path):
     (tmp_path / "list.csv").write_text("country;domain\nPeru;a.test\n")
     with pytest.raises(ValueError, match="no column named domain"):

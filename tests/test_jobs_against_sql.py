@@ -46,6 +46,7 @@ JOBS = {
     incremental.upsert_domain_directory: incremental_sql.DOMAIN_DIRECTORY,
     lists.repair_domain_list: lists_sql.REPAIRED_LIST,
     lists.export_list_csv: lists_sql.CSV_RECORDS,
+    lists.reimport_list_csv: lists_sql.RENUMBERED_LIST,
     lists.route_rows: lists_sql.ROW_ROUTES,
     lists.list_completeness: lists_sql.COLUMN_COMPLETENESS,
     lists.audit_domain_spelling: lists_sql.MISSPELT_DOMAINS,
@@ -72,6 +73,7 @@ JOBS = {
     runs.quota_outages: runs_sql.QUOTA_OUTAGES,
     runs.run_progress: runs_sql.LIST_PROGRESS,
     runs.call_latency: runs_sql.CALL_LATENCIES,
+    runs.retry_yield: runs_sql.RETRY_YIELDS,
     runs.run_durations: runs_sql.RUN_DURATIONS,
     runs.reconcile_lists_and_logs: runs_sql.WORK_STATES,
     runs.repeated_call_cost: runs_sql.WASTED_CALLS,
@@ -79,6 +81,7 @@ JOBS = {
     quality.cross_field_violations: quality_sql.CONTRADICTIONS,
     quality.confidence_bands: quality_sql.CONFIDENCE_BANDS,
     quality.publish_valid_records: quality_sql.PUBLISHING_VERDICTS,
+    quality.size_source_accuracy: quality_sql.SIZE_ACCURACY,
     quality.recheck_queue: quality_sql.RECHECK_QUEUE,
     quality.confidence_calibration: quality_sql.CALIBRATION,
     repeats.repeated_domain_conflicts: repeats_sql.CATEGORY_CONFLICTS,

@@ -5,11 +5,12 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from firmscope.operators.graph import connected_components, follow_chains
 from firmscope.operators.groups import with_group_aggregates
-from firmscope.operators.id_sets import MAX_BROADCAST_WORDS, keep_ids, most_words
+from firmscope.operators.id_sets import MAX_BROADCAST_WORDS, id_extent, keep_ids
 from firmscope.operators.ordered import fill_forward, in_batches, number_rows, number_stretches
 from firmscope.operators.spelling import commonest_spellings
 from tests.support import rows_frame, tuples
@@ -81,18 +82,23 @@ def test_stretches(large_plans, up_weight):
     assert tuples(number_stretches(table, "key", ["id"], "value", "number")) == expected
 
 
-@pytest.mark.parametrize("n_words", [6, MAX_BROADCAST_WORDS + 1])
-def test_id_sets_are_exact_with_and_without_broadcast(spark, n_words):
+@pytest.mark.parametrize(("words", "join"), [(6, "BroadcastHash"), (MAX_BROADCAST_WORDS + 1, "ShuffledHash")])
+def test_id_sets_are_exact_with_and_without_broadcast(spark, capsys, words, join):
     wanted = [-(2**63), -65, -64, -1, 0, 63, 64, 64, 2**63 - 1]
     wide = rows_frame(spark, [(n,) for n in [*range(-70, 70), 0, -(2**63), 2**63 - 1]], "id bigint")
-    kept = keep_ids(wide, rows_frame(spark, [(n,) for n in wanted], "id bigint"), "id", n_words)
+    extent = Row(lowest=min(wanted), highest=max(wanted), most_words=words)
+    kept = keep_ids(wide, rows_frame(spark, [(n,) for n in wanted], "id bigint"), "id", extent)
     assert tuples(kept) == [(n,) for n in sorted([*set(wanted), 0])]
+    kept.explain()
+    assert join in capsys.readouterr().out
 
 
-@pytest.mark.parametrize(("ids", "bound"), [([], 0), (range(-1, 129), 4), ([-(2**63), 2**63 - 1], 2)])
-def test_the_bound_on_a_bitmap(spark, ids, bound):
+@pytest.mark.parametrize(
+    ("ids", "extent"), [([], (None, None, 0)), (range(-1, 129), (-1, 128, 4)), ([0, 10**18], (0, 10**18, 2))]
+)
+def test_the_extent_of_ids(spark, ids, extent):
     table = rows_frame(spark, [(n,) for n in ids], "id bigint")
-    assert tuples(table.agg(most_words(F.col("id")).alias("bound"))) == [(bound,)]
+    assert table.agg(id_extent(F.col("id"))).first()[0] == extent
 
 
 @pytest.mark.parametrize("max_hops", [0, 4, 30])

@@ -86,7 +86,7 @@ def test_signups_are_appended_once_and_reported(spark, tmp_path, caplog):
     deliver(job, signups=[signup(0, "N/A", signed_up_at=at(days=-40))])
     expected = [(0, "", False), (1, "5 to 20", True), (2, "", False)]
     assert tuples(job.read(), "row_id", "company_size", "processed") == expected
-    assert "batch 0: n_arrived=2 n_processed=1" in caplog.text
+    assert caplog.messages[:2] == ["processing 1 rows", "batch 0 is saved; 2 rows arrived"]
 
 
 def test_a_domain_is_queued_by_its_first_batch_only(spark, tmp_path):
