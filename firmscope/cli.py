@@ -1,33 +1,18 @@
 """Enrich lists of company web domains, and report on the lists and the runs."""
 
 import argparse
-import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmscope.learning import answer_risk, discovery, site_models
+from firmscope.catalog import JOBS
+from firmscope.learning import answer_risk, site_models
 from firmscope.operators.calls import CALL_COLUMNS, DEFAULT_TRIES, resolve_calls
 from firmscope.operators.enrichment import enrich
 from firmscope.operators.lists import prepare
-from firmscope.plans import (
-    answers,
-    enrichment,
-    estimates,
-    incremental,
-    industries,
-    ingest,
-    lists,
-    quality,
-    redirects,
-    repeats,
-    runs,
-    segments,
-    sites,
-    uploads,
-)
+from firmscope.plans import enrichment, incremental, ingest, lists, quality, sites, uploads
 from firmscope.profiles import PROFILES
 from firmscope.providers.asking import ModelService
 from firmscope.providers.logs import CallLogs
@@ -41,31 +26,6 @@ from firmscope.streaming.calls import ModelCalls, QuotaWindows, ResponseAnswerPa
 from firmscope.streaming.signups import EnrichedSignups, NewDomains
 from firmscope.streaming.sites import DomainStatus, SiteStatus
 
-_REPORT_MODULES = (
-    answers,
-    discovery,
-    enrichment,
-    estimates,
-    incremental,
-    industries,
-    ingest,
-    lists,
-    quality,
-    redirects,
-    repeats,
-    runs,
-    segments,
-    sites,
-    uploads,
-)
-REPORTS = {
-    name: function
-    for module in _REPORT_MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__
-    and not name.startswith("_")
-    and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-}
 LOGS = {kind.name: kind for kind in (ingest.FETCHES, ingest.REPLIES)}
 STREAMS = {
     "enriched-signups": EnrichedSignups,
@@ -192,7 +152,7 @@ def _train(spark: SparkSession, options: Options) -> None:
 
 def _report(spark: SparkSession, options: Options) -> None:
     """Run a job on a data folder, and show the start of its result or save all of it."""
-    result = REPORTS[options.report](spark, options.data)
+    result = JOBS[options.report](spark, options.data)
     if options.output:
         BatchStore(spark, options.output).replace(options.report, result)
     else:
@@ -207,7 +167,7 @@ _ARGUMENTS = {
     "log": {"choices": LOGS},
     "stream": {"choices": STREAMS},
     "model": {"choices": MODELS},
-    "report": {"choices": sorted(REPORTS), "metavar": "report", "help": "one of: %(choices)s"},
+    "report": {"choices": sorted(JOBS), "metavar": "report", "help": "one of: %(choices)s"},
     "--fetch-log": {"required": True, "help": "Parquet files of URL attempts"},
     "--reply-log": {"required": True, "help": "Parquet files of model tries"},
     "--profile": {"choices": PROFILES, "default": "standard"},

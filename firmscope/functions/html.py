@@ -6,7 +6,6 @@ from html.entities import html5
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from firmscope.functions.binding import let
 from firmscope.functions.text import squeeze
 
 # Elements whose content a visitor does not see.
@@ -89,7 +88,7 @@ def _numeric(piece: Column) -> Column:
     digits = F.regexp_extract(entity, "^#[xX]?0*([0-9a-fA-F]+)", 1)
     decimal = F.when(entity.rlike("^#[xX]"), F.conv(digits, 16, 10)).otherwise(digits)
     code = F.when(F.length(digits) <= 7, decimal.cast("int"))
-    return F.when(entity != "", F.concat(let(code, _character), _after(piece, F.length(entity))))
+    return F.when(entity != "", F.concat(_character(code), _after(piece, F.length(entity))))
 
 
 def _character(code: Column) -> Column:

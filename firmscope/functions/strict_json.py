@@ -50,9 +50,11 @@ def has_key(valid_text: Column, name: str) -> Column:
     return F.array_contains(F.json_object_keys(valid_text), name)
 
 
-def holds_string(valid_text: Column, name: str) -> Column:
-    """Whether the last value of the top-level key is a string."""
-    return parse_fields(outline(valid_text), [name])[name].eqNullSafe("")
+def holds_string(valid_text: Column, fields: Column, name: str) -> Column:
+    """Whether a parsed field was a string. The text is parsed again only if it reads like JSON."""
+    value = fields[name]
+    was_string = parse_fields(outline(valid_text), [name])[name] == ""
+    return F.when(value.rlike(r'^(?:[-0-9\[{"]|true|false)'), was_string).otherwise(value.isNotNull())
 
 
 def outline(text: Column) -> Column:

@@ -84,7 +84,7 @@ def parse_answers(calls: DataFrame) -> DataFrame:
     )
     parsed = (
         calls.withColumn("answer", parse_fields(span, ANSWER_DEFAULTS))
-        .withColumn("score", strict_int(answer["confidence"], holds_string(span, "confidence")))
+        .withColumn("score", strict_int(answer["confidence"], holds_string(span, answer, "confidence")))
         .withColumn("failure", failure)
     )
     failed = F.col("failure").isNotNull()

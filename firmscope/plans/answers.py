@@ -95,14 +95,11 @@ def echo_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted answers that do not name the domain they were asked about."""
     calls = resolve_calls(read_table(spark, data_dir, "reply_log"), carry=["json_span", "domain"])
     span, answer, domain = F.col("json_span"), F.col("answer"), F.col("domain")
-    echoed, is_text = answer["domain"], holds_string(span, "domain")
-    # The usual case needs no second look: no value but a string reads as a letter and then a dot.
-    plainly_equal = (echoed == domain) & domain.rlike(r"^\p{L}.*\.")
+    echoed = answer["domain"]
     kind = (
-        F.when(plainly_equal, None)
-        .when(~is_object(span, answer), None)
-        .when(~has_key(span, "domain"), "absent")
-        .when(~is_text, "not_text")
+        F.when(~is_object(span, answer), None)
+        .when(echoed.isNull() & ~has_key(span, "domain"), "absent")
+        .when(~holds_string(span, answer, "domain"), "not_text")
         .when(echoed == domain, None)
         .when(drop_www(fold_domain(echoed)) == drop_www(fold_domain(domain)), "spelling")
         .otherwise("different")
@@ -110,7 +107,8 @@ def echo_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     # A generator, unlike a filter, is not copied below the projection, so answers are parsed once.
     parsed = calls.withColumn("answer", parse_fields(span, ["domain"]))
     judged = parsed.withColumn("kind", F.explode(F.array(kind))).where(F.col("kind").isNotNull())
-    return judged.select("row_id", domain, F.when(F.col("kind") != "not_text", echoed).alias("echoed"), "kind")
+    echoed_text = F.when(F.col("kind") != "not_text", echoed)
+    return judged.select("row_id", domain, echoed_text.alias("echoed"), "kind")
 
 
 def rerun_until_settled(spark: SparkSession, data_dir: str) -> DataFrame:

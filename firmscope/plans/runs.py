@@ -163,7 +163,7 @@ def quota_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     started, refused = F.col("started"), F.col("route") == "quota"
     tries = route_tries(read_table(spark, data_dir, "reply_log"))
-    tries = materialize(tries.select("key_name", "reply_id", "row_id", "route", started))
+    tries = materialize(tries.select("key_name", "reply_id", "row_id", "route", started).distinct())
     tries = tries.where(F.col("route").isin("quota", "ok"))
     tries = tries.withColumn("slot", interval_number(started, OUTAGE_GAP))
     slots = tries.groupBy("key_name", "slot").agg(
@@ -175,7 +175,7 @@ def quota_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     in_outage = tries.join(materialize(_outage_of_slots(slots)), ["key_name", "slot"])
     relevant = in_outage.where(refused | (started > F.col("last_error_at")))
     return relevant.groupBy("key_name", "first_error_at", "last_error_at").agg(
-        F.count_distinct(F.when(refused, F.col("reply_id"))).alias("n_tries"),
+        F.count_if(refused).alias("n_tries"),
         F.count_distinct(F.when(refused, F.col("row_id"))).alias("n_rows"),
         F.least(F.min(F.when(~refused, started)), F.max_by("later_ok", "slot")).alias("recovered_at"),
     )

@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from firmscope.functions.prompts import render_prompt
 from firmscope.operators.enrichment import checked_rows
@@ -58,7 +59,11 @@ class CallLogs:
         return BatchStore(self.spark, self.root).read(log, SCHEMAS[log])
 
     def _not_logged(self, log: str, todo: DataFrame) -> DataFrame:
-        return todo.join(self.read(log), "row_id", "left_anti")
+        # Row ids are positions, so the logs of another list would silently fill the wrong rows.
+        logged = self.read(log).select("row_id", F.col("domain").alias("logged_domain"))
+        refusal = F.raise_error(f"the logs in {self.root} were made for another list")
+        is_new = F.when(F.col("logged_domain") != F.col("domain"), refusal).otherwise(F.isnull("logged_domain"))
+        return todo.join(logged, "row_id", "left").where(is_new).drop("logged_domain")
 
     def _extend(self, log: str, owed: DataFrame, call: Callable[[DataFrame], DataFrame]) -> DataFrame:
         for rows, n_rows in in_batches(owed, self.batch_rows):

@@ -1,7 +1,10 @@
 """What all streaming jobs share: starting, resuming and replaying."""
 
 import logging
+import threading
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +21,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_settings_lock = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -51,15 +55,8 @@ class StreamJob(ABC):
         streams = [read_arrivals(self.spark, self.inbox, name) for name in self.sources]
         writer = self.plan(*streams).writeStream.outputMode("update").foreachBatch(self.save)
         writer = writer.option("checkpointLocation", self.progress)
-        # A query takes a copy of the settings as it starts, so the session can have its own back.
-        unset = [name for name in _STATE_SETTINGS if self.spark.conf.get(name, None) is None]
-        try:
-            for name in unset:
-                self.spark.conf.set(name, _STATE_SETTINGS[name])
+        with _state_settings(self.spark):
             return writer.trigger(**trigger).start()
-        finally:
-            for name in unset:
-                self.spark.conf.unset(name)
 
     def catch_up(self) -> None:
         """Process all files that have arrived, report each batch, and stop."""
@@ -116,3 +113,17 @@ class BatchJob(StreamJob):
         if not self.store.has(batch_no):
             with scratch_scope(self.spark):
                 self.store.append(batch_no, **self.tables_for(batch))
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Lend the session the state settings that it lacks. A query copies them as it starts."""
+    with _settings_lock:
+        lacking = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        try:
+            for name in lacking:
+                spark.conf.set(name, _STATE_SETTINGS[name])
+            yield
+        finally:
+            for name in lacking:
+                spark.conf.unset(name)

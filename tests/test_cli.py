@@ -1,8 +1,11 @@
 """The command line, on tables and files that are made up for the tests."""
 
+from pathlib import Path
+
 import pytest
 
-from firmscope.cli import REPORTS, main
+from firmscope.catalog import JOBS
+from firmscope.cli import main
 from firmscope.sources.store import BatchStore
 from firmscope.sources.tables import table_path
 from firmscope.streaming.sites import SiteStatus
@@ -88,5 +91,6 @@ def test_stream(spark, output, tmp_path):
     assert tuples(SiteStatus(spark, str(tmp_path), output.root).read(), "row_id") == [(7,)]
 
 
-def test_every_report_says_what_it_is():
-    assert all(report.__doc__ for report in REPORTS.values())
+def test_every_job_is_documented():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name, job in JOBS.items() if not job.__doc__ or f"`{name}`" not in readme] == []

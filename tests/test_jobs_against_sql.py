@@ -1,5 +1,7 @@
 """Every job with an exact result gives what its plain SQL gives in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from firmscope.plans import (
@@ -34,7 +36,7 @@ from firmscope.streaming import signups as signup_streams
 from firmscope.streaming import sites as site_streams
 from firmscope.streaming import sites_sql as site_streams_sql
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, write_tables
+from tests.support import assert_matches_sql, listed, write_tables
 
 JOBS = {
     enrichment.enrich_standard: enrichment_sql.ENRICHED_LIST,
@@ -108,8 +110,6 @@ ROWS_WITHOUT_INPUT = {
     segments.size_mix_by_category: 12,
 }
 
-every_job = pytest.mark.parametrize("job", JOBS)
-
 
 @pytest.fixture(scope="module")
 def awkward_dir(tmp_path_factory):
@@ -121,16 +121,47 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@every_job
-def test_sample_tables(spark, sample_dir, job):
-    assert assert_matches_sql(job(spark, sample_dir), sample_dir, JOBS[job]) > 0
+@pytest.mark.parametrize("job", JOBS)
+def test_sample_awkward_and_empty_tables(spark, large_plans, sample_dir, awkward_dir, empty_dir, job):
+    def matching_rows(session, data_dir):
+        return assert_matches_sql(job(session, data_dir), data_dir, JOBS[job])
+
+    # Jobs this small leave most cores idle, so the three run side by side.
+    with ThreadPoolExecutor() as pool:
+        sample = pool.submit(matching_rows, spark, sample_dir)
+        awkward = pool.submit(matching_rows, large_plans, awkward_dir)
+        empty = pool.submit(lambda: job(spark, empty_dir).collect())
+    assert sample.result() > 0
+    assert awkward.result() > 0
+    assert len(empty.result()) == ROWS_WITHOUT_INPUT.get(job, 0)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        sites.render_prompts,
+        quality.vocabulary_violations,
+        quality.publish_valid_records,
+        repeats.domain_consensus,
+        segments.size_mix_by_category,
+    ],
+)
+def test_unusual_settings(spark, tables, job):
+    values = [("company_size", "solo", 2), ("company_size", "500+", 2), ("company_size", "Unknown", 1)]
+    values += [("website", "nan", 1), ("colour", "Other", 1)]
+    vocabulary = [dict(zip(("field_name", "allowed_value", "sort_no"), value)) for value in values]
+    data_dir = tables(**awkward_tables(seed=5) | {"vocabulary": vocabulary, "prompt_profiles": []})
+    assert_matches_sql(job(spark, data_dir), data_dir, JOBS[job])
 
 
-@every_job
-def test_awkward_tables_planned_as_if_large(large_plans, awkward_dir, job):
-    assert assert_matches_sql(job(large_plans, awkward_dir), awkward_dir, JOBS[job]) > 0
+def test_a_domain_with_more_categories_than_one_block(spark, tables):
+    data_dir = tables(domain_list=[listed(n, "hot.test", f"kind {n % 150}") for n in range(400)])
+    result = repeats.repeated_domain_conflicts(spark, data_dir)
+    assert assert_matches_sql(result, data_dir, repeats_sql.CATEGORY_CONFLICTS) == 150 * 149 // 2
 
 
-@every_job
-def test_empty_tables(spark, empty_dir, job):
-    assert len(job(spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(job, 0)
+def test_the_comparison_notices_a_changed_value_and_a_lost_row(spark, sample_dir):
+    routes = lists.route_rows(spark, sample_dir)
+    for wrong in (routes.replace("no_domain", "todo"), routes.orderBy("row_id").limit(routes.count() - 1)):
+        with pytest.raises(AssertionError):
+            assert_matches_sql(wrong, sample_dir, lists_sql.ROW_ROUTES)

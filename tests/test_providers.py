@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 import requests
 from pyspark import cloudpickle
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from firmscope.plans.enrichment import run_live_enrichment
@@ -137,6 +138,14 @@ def test_only_pending_rows_are_called_for_and_never_twice(spark, tmp_path, once_
     assert tuples(run.rows, "row_id", "category") == expected
 
 
+def test_the_logs_of_another_list_are_refused(spark, tmp_path):
+    logs, schema = CallLogs(spark, str(tmp_path), batch_rows=1), "row_id bigint, domain string"
+    log = logs.fetch(rows_frame(spark, [(0, "a.test"), (1, "b.test")], schema), lambda url: (404, None, None))
+    assert tuples(log, "url") == [("https://a.test",), ("https://b.test",)]
+    with pytest.raises(PySparkException, match="another list"):
+        logs.fetch(rows_frame(spark, [(0, "b.test")], schema), lambda url: (404, None, None))
+
+
 @pytest.mark.parametrize(("content_type", "body"), [("text/html", "<p>é</p>"), ("video/mp4", None)])
 def test_the_web_fetcher_reads_pages_only(content_type, body):
     web = CannedAdapter(200, content_type, "<p>é</p>")
