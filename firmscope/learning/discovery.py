@@ -1,7 +1,9 @@
 """Finding industries that the vocabulary lacks among the sites filed under Other."""
 
+import math
+
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
+from pyspark.ml.feature import IDF, CountVectorizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,32 +17,37 @@ from firmscope.sources.scratch import materialize, materialize_measured
 from firmscope.sources.tables import read_table
 
 MAX_WORDS = 2**14
-# A word on more than this share of the sites tells nothing about their industry.
+# A word tells about an industry if it is on at least this many sites, and at most this share.
+RAREST_WORD_SITES = 3
 COMMON_WORD_SHARE = 0.3
 DESCRIBING_WORDS = 8
+TELLING_EXCESS = 0.1
+MAX_GROUPS = 64
 
 
 def group_sites(sites: DataFrame, n_sites: int, n_groups: int, seed: int = 1) -> DataFrame:
-    """The sites with ``group_no``, by k-means on the TF-IDF directions of their ``words``.
+    """The sites with ``group_no`` from 1, by k-means on the angles between their TF-IDF ``words``.
 
-    Sites with too few telling words to compare them all fall in group 0.
+    Sites without a telling word cannot be compared and fall in group 0.
     """
-    rarest = 2 if n_sites < 100 else 3
-    commonest = max(int(COMMON_WORD_SHARE * n_sites), rarest)
+    ungrouped = sites.withColumn("group_no", F.lit(0))
+    commonest = int(COMMON_WORD_SHARE * n_sites)
+    if commonest < RAREST_WORD_SITES:
+        return ungrouped
     vectorizer = CountVectorizer(
-        inputCol="words", outputCol="counts", vocabSize=MAX_WORDS, minDF=rarest, maxDF=commonest
+        inputCol="words", outputCol="counts", vocabSize=MAX_WORDS, minDF=RAREST_WORD_SITES, maxDF=commonest
     )
-    if n_sites < 2:
-        return sites.withColumn("group_no", F.lit(0))
-    with arranged(sites, n_sites) as training:
-        vocabulary = vectorizer.fit(training)
-        if not vocabulary.vocabulary:
-            return materialize(training.withColumn("group_no", F.lit(0)))
-        counts = vocabulary.transform(training)
-        weights = IDF(inputCol="counts", outputCol="weights").fit(counts).transform(counts)
-        directions = Normalizer(inputCol="weights", outputCol="features").transform(weights)
-        model = KMeans(k=n_groups, seed=seed, maxIter=15, predictionCol="group_no").fit(directions)
-        return materialize(model.transform(directions).select(*sites.columns, "group_no"))
+    k_means = KMeans(k=n_groups, seed=seed, maxIter=15, distanceMeasure="cosine")
+    with arranged(sites, n_sites) as cached:
+        counter = vectorizer.fit(cached)
+        if not (vocabulary := counter.vocabulary):
+            return ungrouped
+        is_telling = F.exists("words", lambda word: word.isin(vocabulary))
+        counts = counter.transform(cached)
+        features = IDF(inputCol="counts", outputCol="features").fit(counts).transform(counts.where(is_telling))
+        grouped = k_means.fit(features).transform(features)
+        grouped = grouped.select(*sites.columns, (F.col("prediction") + 1).alias("group_no"))
+        return materialize(grouped.union(ungrouped.where(~is_telling)))
 
 
 def describe_groups(grouped: DataFrame, n_sites: int) -> DataFrame:
@@ -63,21 +70,28 @@ def describe_groups(grouped: DataFrame, n_sites: int) -> DataFrame:
     usage = usage.withColumn("overall", F.sum("count").over(Window.partitionBy("word")) / n_sites)
     excess = F.col("count") / F.col("n_domains") - F.col("overall")
     place = F.row_number().over(Window.partitionBy("group_no").orderBy(excess.desc(), "word"))
-    ranked = usage.join(groups, "group_no").withColumn("place", place)
+    ranked = usage.join(groups, "group_no").where(excess >= TELLING_EXCESS).withColumn("place", place)
     telling = ranked.where(F.col("place") <= DESCRIBING_WORDS)
     top_words = F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("top_words")
     return groups.join(telling.groupBy("group_no").agg(top_words), "group_no", "left")
 
 
-def discover_other_industries(spark: SparkSession, data_dir: str, n_groups: int = 24) -> DataFrame:
-    """Groups of similar sites among the domains whose newest record has category Other."""
+def discover_other_industries(spark: SparkSession, data_dir: str, n_groups: int | None = None) -> DataFrame:
+    """Groups of similar sites among the domains whose newest record has category Other.
+
+    By default there are as many groups as the square root of the sites, up to what a person can read.
+    """
     rows = read_table(spark, data_dir, "domain_list")
     records = newest_records(rows, "category", "other_industry_category")
     industry = F.nullif(squeeze(F.lower("other_industry_category")), F.lit("")).alias("industry")
     others = records.where(F.col("category") == OTHER).select("domain", industry)
     fetch_log = read_table(spark, data_dir, "fetch_log")
     sites = attach_site_text(newest_reachable(fetch_log).join(others, "domain"), fetch_log)
+    # A company's own name would be the most telling word of its site, and group it with nothing.
+    unnamed = F.filter(words(), lambda word: ~F.col("domain").startswith(word))
     sites, found = materialize_measured(
-        sites.select("domain", "industry", words().alias("words")), n_sites=F.count("*")
+        sites.select("domain", "industry", unnamed.alias("words")), n_sites=F.count("*")
     )
-    return describe_groups(group_sites(sites, found["n_sites"], n_groups), found["n_sites"])
+    n_sites = found["n_sites"]
+    grouped = group_sites(sites, n_sites, n_groups or min(math.isqrt(n_sites), MAX_GROUPS))
+    return describe_groups(grouped, n_sites)
