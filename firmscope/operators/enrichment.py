@@ -22,7 +22,7 @@ def enrich(
 ) -> DataFrame:
     """The repaired list with the eight result columns filled in from the logs, and ``processed``.
 
-    ``rows`` needs a unique ``row_id`` and ``domain``; its other columns are carried through. A row
+    ``rows`` needs ``domain`` and a unique ``row_id``; its other columns are carried through. A row
     is processed if it is pending, has a domain, and the logs hold its website check and a finished
     model call. All joins are on ``row_id``, so a frequent domain causes no skew. A profile with
     ``audit`` adds ``prompt`` and ``json_span``.
@@ -91,7 +91,7 @@ def apply_records(listed: DataFrame, records: DataFrame) -> DataFrame:
     """Write records, one per ``row_id``, onto the rows of a repaired list that need a lookup.
 
     All eight result columns are replaced together, so a new null overwrites an old value. Further
-    columns of ``records`` are appended after ``processed``. ``listed`` may be a stream.
+    columns of ``records`` are appended after ``processed``.
     """
     fields = [name for name in records.columns if name != "row_id"]
     packed = records.select("row_id", F.struct(*fields).alias("_record"))

@@ -173,3 +173,12 @@ def test_a_folder_keeps_its_row_ids_when_a_file_is_added(spark, tmp_path):
         os.utime(folder / name, (1000 + age, 1000 + age))
     found = uploads.load_uploads(read_upload_folder(spark, str(folder)), f"{tmp_path}/quarantine")
     assert tuples(found, "row_id", "domain") == [(0, "a"), (1, "b"), (ROW_IDS_PER_UPLOAD, "c")]
+
+
+def test_one_very_large_upload_is_read_whole(spark, tables):
+    many = 100_000
+    text = "domain,notes\n" + 'a.test,"x,""y""\nz"\r\n' * many + 'b.test,"' + '""' * many + '"'
+    data_dir = tables(csv_uploads=[upload(1, text)])
+    assert tuples(uploads.validate_csv_uploads(spark, data_dir)) == [(1, "ok", many + 1, 0, 0, 0, None)]
+    found = uploads.read_csv_uploads(spark, data_dir).groupBy("fields").count()
+    assert tuples(found) == [(["a.test", 'x,"y"\nz'], many), (["b.test", '"' * many], 1)]
