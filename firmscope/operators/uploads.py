@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from firmscope.functions import csv_text
 from firmscope.functions.cells import lenient_int, null_if_missing
+from firmscope.operators.groups import spread
 from firmscope.operators.lists import unfilled
 from firmscope.record import RESULT_COLUMNS
 from firmscope.sources.csv_files import written_cell
 
 _NAMED_COLUMNS = ("domain", *RESULT_COLUMNS)
+_BLOCK_RECORDS = 1000
 
 
 def inspect_files(uploads: DataFrame) -> DataFrame:
@@ -40,9 +42,9 @@ def completed_header() -> Column:
 def upload_records(uploads: DataFrame) -> DataFrame:
     """One row per data record of the accepted files.
 
-    ``fields`` holds the record's ``n_fields`` values with missing marks as null, padded to the
-    header's ``width``. ``places`` holds the index in ``fields`` of the domain and of each result
-    column, -1 where the file lacks it. An ``overlong`` record has no ``domain``.
+    ``fields`` holds the record's values with missing marks as null; a ``short`` record is padded to
+    the header's length, and an ``overlong`` one has no ``domain``. ``places`` holds the index in
+    ``fields`` of the domain and of each result column, -1 where the file lacks it.
     """
     places = [(F.array_position("header", name) - 1).cast("int") for name in _NAMED_COLUMNS]
     files = accepted_files(uploads).withColumns({"width": F.size("header"), "places": F.array(*places)})
@@ -53,7 +55,9 @@ def upload_records(uploads: DataFrame) -> DataFrame:
         "places",
         F.posexplode(csv_text.split_records(F.col("csv_text"))).alias("line_no", "record"),
     )
-    records = lines.where(F.col("line_no") > 0).withColumns(
+    # Only finding the ends of records takes a file in one piece. All further work is shared out.
+    blocks = lines.where(F.col("line_no") > 0).withColumn("block", F.floor(F.col("line_no") / _BLOCK_RECORDS))
+    records = spread(blocks, "upload_id", "block").withColumns(
         {
             "record_no": F.col("line_no").cast("bigint") - 1,
             "values": F.transform(csv_text.split_fields(F.col("record")), null_if_missing),
@@ -69,8 +73,7 @@ def upload_records(uploads: DataFrame) -> DataFrame:
         F.when(~overlong, F.get("values", _place("domain"))).alias("domain"),
         F.concat("values", padding).alias("fields"),
         overlong.alias("overlong"),
-        n_fields.alias("n_fields"),
-        "width",
+        (n_fields < F.col("width")).alias("short"),
         "places",
     )
 

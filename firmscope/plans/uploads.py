@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmscope.functions.cells import is_missing
-from firmscope.functions.csv_text import split_fields, split_records
 from firmscope.operators.enrichment import apply_records, finish_records, logged_lookups
 from firmscope.operators.groups import spread, with_group_aggregates
 from firmscope.operators.uploads import (
@@ -77,36 +75,25 @@ def enrich_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per upload whether it can be enriched, its faulty records, and an earlier equal upload."""
-    files = inspect_files(read_table(spark, data_dir, "csv_uploads"))
-    width, domain_place = F.size("header"), (F.array_position("header", "domain") - 1).cast("int")
-
-    def faults(values):
-        return F.struct(
-            (F.size(values) < width).alias("n_short"),
-            (F.size(values) > width).alias("n_overlong"),
-            ((F.size(values) <= width) & is_missing(F.get(values, domain_place))).alias("n_without_domain"),
-        )
-
-    data_records = F.filter(split_records(F.col("csv_text")), lambda _, line_no: line_no > 0)
-    found = F.transform(F.transform(data_records, split_fields), faults)
-    checked = files.withColumn("faults", F.when(F.col("rejection").isNull(), found))
-    n_records = F.array_size("faults").cast("bigint")
-    counts = {
-        name: F.array_size(F.array_remove(F.col("faults")[name], False)).cast("bigint")
-        for name in ("n_short", "n_overlong", "n_without_domain")
+    uploads = read_table(spark, data_dir, "csv_uploads")
+    counted = {
+        "n_records": F.lit(True),
+        "n_short": F.col("short"),
+        "n_overlong": F.col("overlong"),
+        "n_without_domain": ~F.col("overlong") & F.col("domain").isNull(),
     }
-    verdict = F.coalesce("rejection", F.when(n_records == 0, "no_records").otherwise("ok"))
-    summaries = checked.select(
+    counts = upload_records(uploads).groupBy("upload_id")
+    counts = counts.agg(*[F.count_if(condition).alias(name) for name, condition in counted.items()])
+
+    files = inspect_files(uploads).select("upload_id", "rejection", F.sha2("csv_text", 256).alias("digest"))
+    files = with_group_aggregates(materialize(files), ["digest"], "upload_id", first_id=F.min("upload_id"))
+    verdict = F.coalesce("rejection", F.when(F.col("n_records") > 0, "ok").otherwise("no_records"))
+    return files.join(counts, "upload_id", "left").select(
         "upload_id",
         verdict.alias("verdict"),
-        n_records.alias("n_records"),
-        *[count.alias(name) for name, count in counts.items()],
-        F.sha2("csv_text", 256).alias("digest"),
-    )
-    twinned = with_group_aggregates(
-        materialize(summaries), ["digest"], "upload_id", first_id=F.min("upload_id")
+        *[F.when(F.col("rejection").isNull(), F.coalesce(name, F.lit(0))).alias(name) for name in counted],
+        F.nullif("first_id", "upload_id").alias("same_as"),
     )
-    return twinned.withColumn("same_as", F.nullif("first_id", "upload_id")).drop("digest", "first_id")
 
 
 def upload_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
