@@ -1,15 +1,18 @@
 """Following chains and finding connected groups, in a logarithmic number of joins.
 
-Every iteration is stored, which cuts the lineage and gives Spark true sizes. Joins then run
-between plain scans, the shape in which adaptive execution splits a hot key.
+Every iteration is stored, which cuts the lineage and gives Spark true sizes. Large joins are
+salted, since one parking host can be the target of a large part of all links.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmscope.operators.groups import with_group_aggregates
+from firmscope.operators.groups import salted_lookup, with_group_aggregates
 from firmscope.sources.scratch import materialize, materialize_measured
 
+# A key with no more rows than this is harmless in one task, and not worth the salt's extra shuffles.
+HARMLESS_ROWS = 50_000
+
 
 def follow_chains(links: DataFrame, max_hops: int) -> DataFrame:
     """``source``, ``end`` and ``n_hops`` for links of a unique ``source`` to its ``target``.
@@ -19,20 +22,19 @@ def follow_chains(links: DataFrame, max_hops: int) -> DataFrame:
     the whole walk of the node it stands on, which doubles its length.
     """
     ended = F.col("ended")
-    walks = materialize(
-        links.select(
-            "source",
-            F.coalesce("target", "source").alias("end"),
-            F.col("target").isNotNull().cast("int").alias("n_hops"),
-            F.col("target").isNull().alias("ended"),
-        )
+    walks = links.select(
+        "source",
+        F.coalesce("target", "source").alias("end"),
+        F.col("target").isNotNull().cast("int").alias("n_hops"),
+        F.col("target").isNull().alias("ended"),
     )
+    walks, found = materialize_measured(walks, n_open=F.count_if(~ended))
     closed, still_open = walks.where(ended), walks.where(~ended)
     for _ in range(max_hops.bit_length()):
         onward = closed.unionByName(still_open).select(
             F.col("source").alias("end"), F.struct("end", "n_hops", "ended").alias("onward")
         )
-        longer = still_open.join(onward, "end", "left").select(
+        longer = _lookup(still_open, found["n_open"], onward, "end", "source").select(
             "source",
             F.coalesce("onward.end", "end").alias("end"),
             (F.col("n_hops") + F.coalesce("onward.n_hops", F.lit(0))).alias("n_hops"),
@@ -63,16 +65,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
         other = F.when(peer != node, peer)
         extremes = arcs.groupBy(node).agg(F.min(other).alias("lowest"), F.max(other).alias("highest"))
         # The graph is a set of stars once no node has both a smaller peer and another one.
-        extremes, found = materialize_measured(
-            extremes, unsettled=F.count_if((lowest < node) & (lowest != F.col("highest")))
-        )
+        unsettled = F.count_if((lowest < node) & (lowest != F.col("highest")))
+        extremes, found = materialize_measured(extremes, unsettled=unsettled, n_nodes=F.count("*"))
         labelled = extremes.withColumn("component", F.least(node, lowest))
         if loners is None:
             loners = labelled.where(lowest.isNull())
         if not found["unsettled"]:
             return labelled.where(lowest.isNotNull()).union(loners).select("node", "component")
-        large_star = arcs.where(peer > node).join(labelled, "node").select("peer", "component")
-        edges = materialize(_small_star(large_star.toDF("node", "peer").distinct()))
+        large_star = _lookup(arcs.where(peer > node), found["n_nodes"], labelled, "node", "peer")
+        edges = materialize(_small_star(large_star.select(peer, "component").toDF("node", "peer").distinct()))
 
 
 def _small_star(downward: DataFrame) -> DataFrame:
@@ -80,3 +81,9 @@ def _small_star(downward: DataFrame) -> DataFrame:
     grouped = with_group_aggregates(downward, ["node"], "peer", lowest=F.min("peer"))
     moved = F.when(F.col("peer") == F.col("lowest"), F.col("node")).otherwise(F.col("peer"))
     return grouped.select(moved.alias("node"), F.col("lowest").alias("peer")).distinct()
+
+
+def _lookup(rows: DataFrame, most_per_key: int, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    if most_per_key <= HARMLESS_ROWS:
+        return rows.join(table, key, "left")
+    return salted_lookup(rows, table, key, spread_by)

@@ -7,6 +7,8 @@ billion ids small enough to broadcast.
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from firmscope.sources.scratch import materialize
+
 # A word is two 64-bit integers, so this bounds the broadcast at 64 MB of values.
 MAX_BROADCAST_WORDS = 4_000_000
 
@@ -28,7 +30,11 @@ def keep_ids(wide: DataFrame, wanted: DataFrame, id_column: str, extent: Row) ->
     word, place = _word(ids).alias("id_word"), ids.bitwiseAND(63).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
     bitmap = wanted.groupBy(word).agg(F.bit_or(bit).alias("id_bits"))
-    bitmap = bitmap.hint("broadcast" if extent.most_words <= MAX_BROADCAST_WORDS else "shuffle_hash")
+    if extent.most_words <= MAX_BROADCAST_WORDS:
+        bitmap = F.broadcast(bitmap)
+    else:
+        # Stored, since adaptive execution splits a hot id only in a join of two plain shuffles.
+        bitmap = materialize(bitmap).hint("shuffle_hash")
     within = wide.where(ids.between(extent.lowest, extent.highest))
     candidates = within.select("*", word).join(bitmap, "id_word")
     return candidates.where(F.getbit("id_bits", place) == 1).drop("id_word", "id_bits")

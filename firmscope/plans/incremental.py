@@ -65,14 +65,17 @@ class SavedRecords:
 
 
 class StoredList:
-    """A repaired list kept as a table, with a log of every cell that a merge changed."""
+    """A repaired list kept as a table, with a log of every cell that a merge changed.
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.table = KeyedTable(spark, root, f"row_id bigint, domain string, {RESULT_SCHEMA}", ["row_id"])
+    ``own_schema`` declares the list's columns besides ``row_id`` and the result columns.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, own_schema: str = "domain string"):
+        self.table = KeyedTable(spark, root, f"row_id bigint, {own_schema}, {RESULT_SCHEMA}", ["row_id"])
 
     def load(self, rows: DataFrame) -> None:
         """Repair and store list rows, replacing stored rows of the same ``row_id``."""
-        self.table.upsert(prepare(rows).select("row_id", "domain", *RESULT_COLUMNS))
+        self.table.upsert(prepare(rows))
 
     def read(self) -> DataFrame:
         """The list as it stands."""
@@ -98,7 +101,8 @@ class StoredList:
             ]
             changes = differing.select("row_id", F.inline(F.array(*cells)))
             changes = changes.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
-            self.table.upsert(differing.select("row_id", "domain", "new.*"), changes=changes)
+            merged = differing.withColumns({name: new[name] for name in RESULT_COLUMNS}).drop("new")
+            self.table.upsert(merged, changes=changes)
         return found["n_rows"]
 
     def change_log(self) -> DataFrame:

@@ -29,6 +29,7 @@ class Sighting:
 def sight(store: BatchStore, batch: DataFrame, id_columns: list[str], time_column: str) -> Sighting:
     """Compare a batch with the table ``entries`` of ``store``, from a day before to a day after."""
     dated = batch.distinct().withColumn("day", interval_number(time_column, DAY))
+    # The set of days is bounded by the calendar, not by the size of the batch.
     arrived, found = materialize_measured(dated, days=F.collect_set("day"))
     nearby = sorted({day + step for day in found["days"] for step in (-1, 0, 1)})
     earlier = store.read("entries", arrived.schema).where(F.col("day").isin(nearby))

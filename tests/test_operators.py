@@ -101,8 +101,10 @@ def test_the_extent_of_ids(spark, ids, extent):
     assert table.agg(id_extent(F.col("id"))).first()[0] == extent
 
 
-@pytest.mark.parametrize("max_hops", [0, 4, 30])
-def test_chains_end_exactly_at_the_limit(spark, max_hops):
+@pytest.mark.parametrize(("max_hops", "salted"), [(0, False), (4, True), (30, False)])
+def test_chains_end_exactly_at_the_limit(spark, monkeypatch, max_hops, salted):
+    if salted:
+        monkeypatch.setattr("firmscope.operators.graph.HARMLESS_ROWS", 0)
     links = [(n, n - 1) for n in range(1, 36)] + [(100, None)] + [(n, n - 1) for n in range(101, 136)]
     links += [(200, 200), (201, 202), (202, 201), (203, 201)]
     expected = [
@@ -112,7 +114,8 @@ def test_chains_end_exactly_at_the_limit(spark, max_hops):
     assert tuples(follow_chains(table, max_hops)) == expected
 
 
-def test_components_of_a_long_path_a_hub_and_loners(spark):
+def test_components_of_a_long_path_a_hub_and_loners(spark, monkeypatch):
+    monkeypatch.setattr("firmscope.operators.graph.HARMLESS_ROWS", 0)
     nodes = random.Random(9).sample(range(1000), 1000)
     path, star, loners = nodes[:400], nodes[400:997], nodes[997:]
     edges = [*itertools.pairwise(path), *[(leaf, star[0]) for leaf in star]]

@@ -18,10 +18,12 @@ from firmscope.providers.clients import ChatModel, WebFetcher, keys_from_environ
 from firmscope.providers.fetching import Response, fetch_sites
 from firmscope.providers.logs import CallLogs
 from firmscope.providers.tasks import Pace
+from firmscope.sources.tables import read_checked
 from tests.support import frame, listed, records, rows_frame, tuples
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Made up for the tests; they open nothing.
 KEYS = [AccessKey("one", "made-up-secret-1"), AccessKey("two", "made-up-secret-2")]
 
 
@@ -142,6 +144,7 @@ def test_the_logs_of_another_list_are_refused(spark, tmp_path):
     logs, schema = CallLogs(spark, str(tmp_path), batch_rows=1), "row_id bigint, domain string"
     log = logs.fetch(rows_frame(spark, [(0, "a.test"), (1, "b.test")], schema), lambda url: (404, None, None))
     assert tuples(log, "url") == [("https://a.test",), ("https://b.test",)]
+    assert tuples(read_checked(spark, f"{tmp_path}/batch=*/table=fetch_log", "fetch_log")) == tuples(log)
     with pytest.raises(PySparkException, match="another list"):
         logs.fetch(rows_frame(spark, [(0, "b.test")], schema), lambda url: (404, None, None))
 

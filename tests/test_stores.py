@@ -1,6 +1,7 @@
 """Stored outputs and the jobs that keep them across stops, replays and further loads."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +13,8 @@ from firmscope.operators.enrichment import logged_lookups
 from firmscope.plans import incremental, ingest, quality
 from firmscope.plans.enrichment_sql import ENRICHED_LIST
 from firmscope.plans.incremental_sql import DOMAIN_DIRECTORY
-from firmscope.sources.scratch import scratch_path
+from firmscope.sources import folders
+from firmscope.sources.scratch import materialize, scratch_path, scratch_scope, shared_folder
 from firmscope.sources.settings import read_vocabulary
 from firmscope.sources.store import BatchStore, KeyedTable
 from firmscope.sources.tables import read_list, read_logs, table_path
@@ -38,6 +40,21 @@ def test_scratch_lies_in_the_sessions_checkpoint_folder(spark):
     assert second.startswith(shared)
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_scope_removes_its_own_scratch_only(spark):
+    outside = materialize(spark.range(2))
+    with scratch_scope(spark):
+        [inside] = materialize(spark.range(1).coalesce(1)).inputFiles()
+        assert folders.exists(spark, inside)
+    assert not folders.exists(spark, inside)
+    assert outside.count() == 2
+
+
 def test_a_half_written_batch_is_invisible(spark, tmp_path):
     store = BatchStore(spark, str(tmp_path))
     with pytest.raises(PySparkException):
@@ -82,7 +99,7 @@ def test_saved_rows_are_not_processed_again(spark, tmp_path):
 
 
 def test_merging_the_same_records_again_changes_nothing(spark, tmp_path):
-    stored = incremental.StoredList(spark, str(tmp_path))
+    stored = incremental.StoredList(spark, str(tmp_path), "domain string, added_at timestamp")
     stored.load(frame(spark, "domain_list", [listed(1, "a.test", website="no_info"), listed(2, "b.test")]))
     lookups = logged_lookups(
         frame(spark, "fetch_log", [fetched(1), fetched(3)]),
@@ -90,6 +107,7 @@ def test_merging_the_same_records_again_changes_nothing(spark, tmp_path):
     )
     assert [stored.merge(lookups), stored.merge(lookups)] == [1, 0]
     assert tuples(stored.read(), "row_id", "website", "website_reason") == [(1, None, "200"), (2, None, None)]
+    assert tuples(stored.read(), "domain", "added_at") == [("a.test", at()), ("b.test", at())]
     changes = {name: cells for name, *cells in tuples(stored.change_log(), "field_name", "old_value", "new_value")}
     assert changes["website"] == ["no_info", None]
     assert "category" not in changes
