@@ -4,6 +4,8 @@ Every model is linear in the terms that a site has, which trains in a few passes
 a shuffle. A saved model scores any sites that went through ``with_terms``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, IndexToString
 from pyspark.ml.regression import LinearRegression
@@ -139,7 +141,7 @@ def _classifier() -> LogisticRegression:
     return LogisticRegression(labelCol="target", regParam=0.2, maxIter=10)
 
 
-def _train_classifier(examples: DataFrame, field: str, model_path: str, ignored=()) -> Learned:
+def _train_classifier(examples: DataFrame, field: str, model_path: str, ignored: Sequence[str] = ()) -> Learned:
     label = F.col("label")
     counts = _training_counts(examples, F.when(~label.isin(list(ignored)), label))
     predicted, score = F.lit(None).cast("string"), F.lit(None).cast("double")

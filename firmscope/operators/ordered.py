@@ -9,7 +9,7 @@ can pass through one task and be broadcast.
 import math
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from firmscope.sources.scratch import freeze_partitions, materialize_measured, scratch_path
@@ -19,26 +19,26 @@ _PLACE_IN_PARTITION = 2**33 - 1
 
 
 def _slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The sorted rows with their ``slice`` and their ``slice_row`` within it, from 0."""
+    """The sorted rows with their ``_slice`` and their ``_slice_row`` within it, from 0."""
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     slice_row = F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_PARTITION)
     # Range bounds come from a sample, so the slices are frozen before they are used twice.
     return freeze_partitions(
-        ordered.withColumns({"slice": F.spark_partition_id(), "slice_row": slice_row})
+        ordered.withColumns({"_slice": F.spark_partition_id(), "_slice_row": slice_row})
     )
 
 
-def _earlier_slices(*keys: str):
-    return Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+def _earlier_slices() -> WindowSpec:
+    return Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """The rows sorted by ``order``, with their position from 0 in the column ``name``."""
     sliced = _slices(rows, order)
     rows_before = F.coalesce(F.sum("count").over(_earlier_slices()), F.lit(0))
-    offsets = sliced.groupBy("slice").count().select("slice", rows_before.alias(name))
-    numbered = sliced.join(F.broadcast(offsets), "slice")
-    return numbered.withColumn(name, F.col(name) + F.col("slice_row")).drop("slice", "slice_row")
+    offsets = sliced.groupBy("_slice").count().select("_slice", rows_before.alias(name))
+    numbered = sliced.join(F.broadcast(offsets), "_slice")
+    return numbered.withColumn(name, F.col(name) + F.col("_slice_row")).drop("_slice", "_slice_row")
 
 
 def in_batches(
@@ -54,7 +54,8 @@ def in_batches(
     n_rows = found["n_rows"]
     size = max(min(batch_rows, math.ceil(n_rows / min_batches)), 1)
     if n_rows <= size:
-        yield from [(rows, n_rows)] if n_rows else []
+        if n_rows:
+            yield rows, n_rows
         return
     spark = rows.sparkSession
     queue = scratch_path(spark, "queue")
@@ -69,17 +70,17 @@ def in_batches(
 def fill_forward(rows: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:
     """The rows with each null ``value`` replaced by the last one before it under the same key."""
     sliced = _slices(rows, [key, *order])
-    valued_row = F.when(F.col(value).isNotNull(), F.col("slice_row"))
-    last_values = sliced.groupBy("slice").agg(F.max_by(F.struct(key, value), valued_row).alias("last"))
+    valued_row = F.when(F.col(value).isNotNull(), F.col("_slice_row"))
+    last_values = sliced.groupBy("_slice").agg(F.max_by(F.struct(key, value), valued_row).alias("last"))
     inherited = last_values.select(
-        "slice", F.last("last", ignorenulls=True).over(_earlier_slices()).alias("inherited")
+        "_slice", F.last("last", ignorenulls=True).over(_earlier_slices()).alias("inherited")
     )
-    so_far = Window.partitionBy("slice", key).orderBy("slice_row")
+    so_far = Window.partitionBy("_slice", key).orderBy("_slice_row")
     filled = F.coalesce(
         F.last(value, ignorenulls=True).over(so_far),
         F.when(F.col("inherited")[key] == F.col(key), F.col("inherited")[value]),
     )
-    joined = sliced.join(F.broadcast(inherited), "slice")
+    joined = sliced.join(F.broadcast(inherited), "_slice")
     return joined.withColumn(value, filled).select(*rows.columns)
 
 
@@ -88,29 +89,29 @@ def number_stretches(
 ) -> DataFrame:
     """The rows with the number, from 1 per key, of their stretch of equal non-null ``value``."""
     sliced = _slices(rows, [key, *order])
-    so_far = Window.partitionBy("slice", key).orderBy("slice_row")
+    so_far = Window.partitionBy("_slice", key).orderBy("_slice_row")
     changed = sliced.withColumn("changed", F.col(value) != F.lag(value).over(so_far))
     counted = changed.withColumn("changes", F.count_if("changed").over(so_far))
 
     # Only a slice's first key can continue from the slices before it.
-    ends = counted.groupBy("slice").agg(
-        F.min_by(F.struct(key, value), "slice_row").alias("head"),
-        F.max_by(F.struct(key, value, "changes"), "slice_row").alias("tail"),
+    ends = counted.groupBy("_slice").agg(
+        F.min_by(F.struct(key, value), "_slice_row").alias("head"),
+        F.max_by(F.struct(key, value, "changes"), "_slice_row").alias("tail"),
     )
     tail = F.col("tail")
-    by_slice = Window.orderBy("slice")
+    by_slice = Window.orderBy("_slice")
     next_head = F.lead("head").over(by_slice)
     handovers = ends.select(
-        "slice",
-        F.lead("slice").over(by_slice).alias("next_slice"),
+        "_slice",
+        F.lead("_slice").over(by_slice).alias("next_slice"),
         F.when(next_head[key] == tail[key], tail[key]).alias(key),
         (tail["changes"] + (next_head[value] != tail[value]).cast("int")).alias("changes"),
     ).where(F.col(key).isNotNull())
-    earlier = F.sum("changes").over(Window.partitionBy(key).orderBy("slice"))
+    earlier = F.sum("changes").over(Window.partitionBy(key).orderBy("_slice"))
     offsets = handovers.withColumn("earlier", earlier).select(
-        F.col("next_slice").alias("slice"), key, "earlier"
+        F.col("next_slice").alias("_slice"), key, "earlier"
     )
 
     number = F.col("changes") + F.coalesce("earlier", F.lit(0)) + 1
-    joined = counted.join(F.broadcast(offsets), ["slice", key], "left")
+    joined = counted.join(F.broadcast(offsets), ["_slice", key], "left")
     return joined.select(*rows.columns, number.alias(name))

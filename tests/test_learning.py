@@ -14,15 +14,16 @@ from firmscope.plans.quality_sql import newest_labels
 from firmscope.plans.sites_sql import DOMAIN_TEXTS
 from firmscope.record import CHOICES
 from firmscope.sources.tables import read_table
+from tests.awkward import awkward_tables
 from tests.support import assert_matches_sql, at, fetched, frame, listed, records, rows_frame, tuples
 
 HELD_OUT = "md5(domain)[1] IN ('0', '1', '2', '3') AS held_out"
 
 
-def split(result, sample_dir, field) -> tuple[list[dict], list[dict]]:
+def split(result, data_dir, field) -> tuple[list[dict], list[dict]]:
     """The labelled training rows and held-out rows, once domains, labels and split are checked."""
     sql = f"SELECT domain, label, {HELD_OUT} FROM ({DOMAIN_TEXTS}) LEFT JOIN ({newest_labels(field)}) USING (domain)"
-    assert_matches_sql(result.select("domain", "label", "held_out"), sample_dir, sql)
+    assert_matches_sql(result.select("domain", "label", "held_out"), data_dir, sql)
     labelled = [row for row in records(result) if row["label"] is not None]
     return [row for row in labelled if not row["held_out"]], [row for row in labelled if row["held_out"]]
 
@@ -116,6 +117,23 @@ def test_a_single_label_on_an_empty_page(spark, tables):
     assert tuples(discovery.discover_other_industries(spark, data_dir), "n_domains") == [(1,)]
 
 
+@pytest.mark.parametrize(
+    ("job", "field"),
+    [
+        (site_models.learn_category, "category"),
+        (site_models.learn_company_size, "company_size"),
+        (site_models.learn_mail_provider, "email_provider"),
+    ],
+)
+def test_every_awkward_site_is_scored(spark, tables, job, field):
+    rows = awkward_tables(seed=6)
+    rows["fetch_log"].append(fetched(9999, fetch_id=-999, domain="", body=f"about {'9' * 900} people"))
+    data_dir = tables(**rows)
+    result = job(spark, data_dir)
+    split(result, data_dir, field)
+    assert all(None not in row for row in tuples(result.drop("label")))
+
+
 def test_discovery_finds_planted_industries(spark, tables):
     rng = random.Random(16)
     trades = {
