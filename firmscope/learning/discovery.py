@@ -39,15 +39,14 @@ def group_sites(sites: DataFrame, n_sites: int, n_groups: int, seed: int = 1) ->
     )
     k_means = KMeans(k=n_groups, seed=seed, maxIter=15, distanceMeasure="cosine")
     with arranged(sites, n_sites) as cached:
-        counter = vectorizer.fit(cached)
-        if not (vocabulary := counter.vocabulary):
+        counts = vectorizer.fit(cached).transform(cached)
+        is_telling = F.size(F.unwrap_udt("counts")["values"]) > 0
+        if counts.where(is_telling).isEmpty():
             return ungrouped
-        is_telling = F.exists("words", lambda word: word.isin(vocabulary))
-        counts = counter.transform(cached)
         features = IDF(inputCol="counts", outputCol="features").fit(counts).transform(counts.where(is_telling))
         grouped = k_means.fit(features).transform(features)
         grouped = grouped.select(*sites.columns, (F.col("prediction") + 1).alias("group_no"))
-        return materialize(grouped.union(ungrouped.where(~is_telling)))
+        return materialize(grouped.union(counts.where(~is_telling).select(*sites.columns, F.lit(0))))
 
 
 def describe_groups(grouped: DataFrame, n_sites: int) -> DataFrame:

@@ -6,7 +6,7 @@ All bits of a value lie in one 64-bit word. Building is then one aggregate and p
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# About 0.15% false positives at this filling.
+# About 0.2% false positives at this filling.
 VALUES_PER_WORD = 3
 BITS_PER_VALUE = 7
 

@@ -45,7 +45,11 @@ def parse_model_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why calls left rows without a category, by site status, and what that cost."""
+    """Why calls left rows without a category, by site status, and what that cost.
+
+    The cause is the call's outcome, ``invalid_json``, ``bad_confidence``, ``no_category`` for a
+    valid answer that leaves the row pending, or ``none``.
+    """
     fetch_log, reply_log = read_logs(spark, data_dir)
     calls = parse_answers(resolve_calls(reply_log))
     cause = F.coalesce(
@@ -66,7 +70,11 @@ def failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reply_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run by run, which keys the valid answers have and with which types of value."""
+    """Run by run, which keys the valid answers have and with which types of value.
+
+    Catches a change in the model's format early. An expected key that an answer lacks has the type
+    ``absent``, and ``run_share`` is the share of the run's valid answers.
+    """
     tries = route_tries(read_table(spark, data_dir, "reply_log"))
     shape, types, key = F.col("shape"), F.col("types"), F.col("json_key")
     # Answers come in few shapes, so they are counted first and only each shape is parsed.
@@ -92,7 +100,11 @@ def reply_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def echo_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted answers that do not name the domain they were asked about."""
+    """Accepted answers that do not name the domain they were asked about.
+
+    Such an answer may describe another company. ``kind`` is ``absent``, ``not_text``, ``spelling``
+    where only case, padding or ``www.`` differ, or ``different``.
+    """
     calls = resolve_calls(read_table(spark, data_dir, "reply_log"), carry=["json_span", "domain"])
     span, answer, domain = F.col("json_span"), F.col("answer"), F.col("domain")
     echoed = answer["domain"]

@@ -108,7 +108,11 @@ def write_enriched(enriched: DataFrame, output: str, started: datetime) -> Enric
 
 
 def enrich_standard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The domain list with a record filled into every pending row whose lookup is logged."""
+    """The domain list with a record filled into every pending row whose lookup is logged.
+
+    Other rows keep their repaired values and have ``processed`` false. A row whose logs are
+    incomplete stays pending for the next run.
+    """
     return _run_profile(spark, data_dir, "domain_list", STANDARD)
 
 
@@ -125,13 +129,19 @@ def enrich_gapfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_once_per_domain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The domain list with one lookup per pending domain shared among all its pending rows."""
+    """The domain list with one lookup per pending domain shared among all its pending rows.
+
+    ``source_row_id`` names the row whose record was taken, and is null for rows that took none.
+    """
     rows = read_list(spark, data_dir, "domain_list")
     return share_by_domain(rows, *read_logs(spark, data_dir)).drop("processed")
 
 
 def size_keyword_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every logged lookup the model's size, the size after the keyword rules, and its source."""
+    """For every logged lookup the model's size, the size after the keyword rules, and its source.
+
+    ``size_source`` is ``model``, ``keyword``, ``default`` where no keyword matched, or ``failure``.
+    """
     fetch_log, reply_log = read_logs(spark, data_dir)
     lookups = logged_lookups(fetch_log, reply_log).select("row_id", "fetch_id", "failed", "company_size")
     sized = settle_sizes(lookups, fetch_log, GAPFILL)

@@ -47,7 +47,11 @@ def approx_distinct_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Median and tail response times per access key and overall, for answers and errors apart."""
+    """Median and tail response times per access key and overall, for answers and errors apart.
+
+    Tries without an end, or that end before they start, are left out. A null key stands for all
+    keys.
+    """
     tries = read_table(spark, data_dir, "reply_log").select(
         "reply_id",
         "key_name",
@@ -99,7 +103,10 @@ def screen_domains(rows: DataFrame, stored_filter: DataFrame) -> DataFrame:
 
 
 def approx_known_domain_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which signup domains are certainly new, by a stored summary of the enriched domains."""
+    """Which signup domains are certainly new, by a stored summary of the enriched domains.
+
+    ``maybe_known`` is true for every enriched domain and for about one in 500 of the others.
+    """
     known = known_domain_filter(read_list(spark, data_dir, "domain_list"))
     stored = save(known, scratch_path(spark, "known-domains"))
     return screen_domains(read_list(spark, data_dir, "signups"), stored)

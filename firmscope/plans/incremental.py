@@ -150,7 +150,10 @@ class DomainDirectory:
 
 
 def enrich_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The enriched domain list from a job that is stopped after its first batch and restarted."""
+    """The enriched domain list from a job that is stopped after its first batch and restarted.
+
+    It equals the result of an unbroken run; ``saved_in_run`` tells which start saved a row.
+    """
     rows, logs = read_list(spark, data_dir, "domain_list"), read_logs(spark, data_dir)
     output = scratch_path(spark, "resumable")
     list(islice(SavedRecords(spark, output).save_batches(rows, *logs, min_batches=2), 1))

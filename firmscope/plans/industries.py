@@ -37,7 +37,11 @@ def top_other_industries(spark: SparkSession, data_dir: str, places: int = 20) -
 
 
 def unify_other_industries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each free-text industry with its most common spelling within two edits."""
+    """Each free-text industry with its most common spelling within two edits.
+
+    Misspellings would otherwise split an industry's count. The mapping is one step and is not
+    followed further.
+    """
     industries = named_industries(read_list(spark, data_dir, "domain_list"))
     counts = industries.groupBy(F.col("industry").alias("text")).agg(F.count("*").alias("n_rows"))
     return commonest_spellings(materialize(counts)).withColumnRenamed("text", "industry")

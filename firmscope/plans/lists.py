@@ -88,7 +88,10 @@ def column_completeness(rows: DataFrame) -> DataFrame:
 
 
 def list_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each column of both lists is really filled."""
+    """How much of each column of both lists is really filled.
+
+    Worth reading before paying for a run. ``n_distinct`` and ``max_length`` cover real values only.
+    """
     first, second = (
         column_completeness(read_list(spark, data_dir, name)).select(F.lit(name).alias("list_name"), "*")
         for name in LIST_NAMES
@@ -97,7 +100,11 @@ def list_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_domain_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Domains typed as URLs, addresses or otherwise unusably, with the bare name to use instead."""
+    """Domains typed as URLs, addresses or otherwise unusably, with the bare name to use instead.
+
+    Domains are looked up as typed, so these waste calls. ``usable`` tells whether the bare name is
+    a host name, and ``clean_is_listed`` whether a list already has it.
+    """
     first, second = (read_list(spark, data_dir, name).select("domain") for name in LIST_NAMES)
     domain, clean = F.col("domain"), F.col("clean_domain")
     typed = first.union(second).where(~is_missing(domain)).groupBy(domain).count()

@@ -49,7 +49,11 @@ def confidence_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confidence_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per confidence band, how often the stored category is the one that people gave."""
+    """Per confidence band, how often the stored category is the one that people gave.
+
+    Each labelled domain counts once, by its newest record. ``squared_error`` is the Brier score of
+    the confidence taken as a probability.
+    """
     records = newest_records(read_table(spark, data_dir, "domain_list"), "category", "confidence")
     labels = newest_labels(read_table(spark, data_dir, "domain_reviews"), "category")
     confidence, agrees = F.col("confidence"), (F.col("category") == F.col("label")).cast("int")
@@ -107,7 +111,10 @@ def publish_valid_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recheck_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Domains whose newest record is weak or outdated, which ordinary runs would never revisit."""
+    """Domains whose newest record is weak or outdated, which ordinary runs would never revisit.
+
+    ``site_back`` means that the site was down for the record but has given a page since.
+    """
     rows = read_table(spark, data_dir, "domain_list")
     records = newest_records(rows, "confidence", "company_size", "website_status")
     pages = read_table(spark, data_dir, "fetch_log").where(is_page())

@@ -23,7 +23,10 @@ def follow_redirects(spark: SparkSession, data_dir: str, max_hops: int = MAX_RED
 
 
 def domain_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hosts grouped by the redirects between them: one company or parking service, many names."""
+    """Hosts grouped by the redirects between them: one company or parking service, many names.
+
+    Every redirect links its two hosts, however old it is. A group is named after its smallest host.
+    """
     hops = read_table(spark, data_dir, "redirect_hops")
     links = hops.select(url_host(F.col("from_url")).alias("node"), url_host(F.col("to_url")).alias("peer"))
     hosts = connected_components(links).toDF("host", "group_host")

@@ -22,6 +22,7 @@ def repeated_domain_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which two categories the model gave to the same domain, and for how many domains.
 
     Rows are never paired: they are counted per domain and category, and the counts multiplied.
+    ``overlap`` is the share of the domains with either category that have both.
     """
     finished = finished_rows(read_list(spark, data_dir, "domain_list"))
     with_domain = finished.where(F.col("domain").isNotNull())

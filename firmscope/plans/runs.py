@@ -18,7 +18,10 @@ OUTAGE_GAP = 5 * MINUTE
 
 
 def run_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows of each list are done, lack a domain, were processed or still wait."""
+    """How many rows of each list are done, lack a domain, were processed or still wait.
+
+    ``n_failed`` is a part of ``n_processed``, and ``percent_processed`` is of all the list's rows.
+    """
     lookups = logged_lookups(*read_logs(spark, data_dir)).select("row_id", "failed")
     rows = _routed_lists(spark, data_dir).join(lookups, "row_id", "left")
     # One row without a route per list keeps an empty list in the report.
@@ -37,7 +40,11 @@ def run_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_lists_and_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every row id in a list or log, what work is still owed or was done for nothing."""
+    """For every row id in a list or log, what work is still owed or was done for nothing.
+
+    After a stop, ``needs_fetch``, ``needs_call`` and ``needs_retry`` say where each row resumes.
+    ``needless`` and ``unlisted`` expose calls for rows that needed none or are in no list.
+    """
     fetch_log, reply_log = read_logs(spark, data_dir)
     listed = _routed_lists(spark, data_dir).select("row_id", F.struct("list_name", "route").alias("listing"))
     fetched = fetch_log.select(
@@ -117,7 +124,11 @@ def run_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_call_cost(spark: SparkSession, data_dir: str, places: int = 100) -> DataFrame:
-    """The domains on which looking up every row anew, not just the first, wasted most calls."""
+    """The domains on which looking up every row anew, not just the first, wasted most calls.
+
+    This is what looking up once per domain would save. ``waste_share`` is of all avoidable calls,
+    also those of domains outside the ranking.
+    """
     fetch_log, reply_log = read_logs(spark, data_dir)
     entries = _stack(
         fetch_log.select("domain", "row_id", "fetch_id", F.octet_length("body").alias("size")),

@@ -17,7 +17,11 @@ SIZE_COLUMNS = {
 
 
 def signup_segment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Business signups by country, industry and company size, with all subtotals."""
+    """Business signups by country, industry and company size, with all subtotals.
+
+    Only processed signups count, and not those at mail providers. ``summed_over`` tells a
+    subtotal's null from a real one: it adds 4 for country, 2 for category and 1 for size.
+    """
     signups = enrich(read_list(spark, data_dir, "signups"), *read_logs(spark, data_dir), GAPFILL)
     business = signups.where(F.col("processed") & ~F.col("email_provider").eqNullSafe("Yes"))
     segment = "country", "category", "company_size"
@@ -51,7 +55,10 @@ def size_mix_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mail_provider_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per country and week, the share of signups that use a mail provider, also over four weeks."""
+    """Per country and week, the share of signups that use a mail provider, also over four weeks.
+
+    Weeks start on Monday, UTC. The shares are of the signups whose flag is Yes or No.
+    """
     # The profiles differ in sizes only, so the default one gives the flag without reading pages.
     signups = enrich(read_table(spark, data_dir, "signups"), *read_logs(spark, data_dir))
     weeks = signups.groupBy("country", utc_week_start("signed_up_at").alias("week_start")).agg(

@@ -85,7 +85,11 @@ def render_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_variant_yield(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each of the four addresses was needed, answered and gave a page."""
+    """How often each of the four addresses was needed, answered and gave a page.
+
+    Shows whether the fallback addresses are worth their time. ``reachable_so_far`` is the share of
+    all checked rows that had a page by that attempt.
+    """
     attempts, deciding = range(1, len(URL_PREFIXES) + 1), F.col("attempt")
     per_attempt = [
         F.struct(
@@ -102,7 +106,11 @@ def url_variant_yield(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unreachable_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's unreachable sites by kind of reason, beside that kind's share in all runs."""
+    """Each run's unreachable sites by kind of reason, beside that kind's share in all runs.
+
+    A ``run_share`` far above ``overall_share`` points at the crawler's own network, not at dead
+    sites.
+    """
     code, reason = F.col("status_code"), F.col("website_reason")
     reason_group = (
         F.when(is_reachable(), None)
@@ -131,7 +139,11 @@ def unreachable_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def site_status_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each domain's history as periods in which its site was up or down."""
+    """Each domain's history as periods in which its site was up or down.
+
+    A period is a stretch of consecutive checks with one status. It is valid from its first check to
+    the first of the next period, and the last period is open.
+    """
     sites = resolve_sites(read_table(spark, data_dir, "fetch_log"), ["domain", "fetched_at"])
     order = ["fetched_at", "row_id"]
     checks = sites.select("domain", *order, *SITE_COLUMNS)
@@ -158,7 +170,10 @@ def site_status_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def placeholder_page_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Domains whose site text, apart from their own name, is also that of other domains."""
+    """Domains whose site text, apart from their own name, is also that of other domains.
+
+    These are parked, generic or mirrored sites, about which the model need not be asked one by one.
+    """
     fetch_log = read_table(spark, data_dir, "fetch_log")
     texts = attach_site_text(newest_reachable(fetch_log), fetch_log)
     masked = texts.select("domain", F.replace("site_text", "domain", F.lit("*")).alias("shared_text"))

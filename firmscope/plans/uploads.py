@@ -74,7 +74,11 @@ def enrich_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per upload whether it can be enriched, its faulty records, and an earlier equal upload."""
+    """Per upload whether it can be enriched, its faulty records, and an earlier equal upload.
+
+    The verdict is ``unclosed_quote``, ``empty``, ``no_domain_column``, ``no_records`` or ``ok``;
+    the first three have no counts. Files are equal if their SHA-256 digests are.
+    """
     uploads = read_table(spark, data_dir, "csv_uploads")
     counted = {
         "n_records": F.lit(True),

@@ -74,13 +74,13 @@ class BatchStore:
         self, table: str, schema: StructType | str, numbers: Sequence[int] | None = None
     ) -> DataFrame:
         """The table's rows in the given batches or in all. ``schema`` may ask for ``batch``."""
-        empty = self.spark.createDataFrame([], schema).limit(0)
         batches = self.numbers(table) if numbers is None else numbers
+        if not batches:
+            # The limit tells the optimizer that this is empty, so that joins with it vanish.
+            return self.spark.createDataFrame([], schema).limit(0)
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         paths = [f"{self.path(number)}/table={table}" for number in batches]
-        if not paths:
-            return empty
-        reader = self.spark.read.schema(schema).option("basePath", self.root)
-        return reader.parquet(*paths).to(empty.schema)
+        return self.spark.read.schema(schema).option("basePath", self.root).parquet(*paths).to(schema)
 
 
 class KeyedTable:

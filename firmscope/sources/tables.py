@@ -3,33 +3,44 @@
 from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS = {
+    # The working list, all cells as typed. row_id is unique across all lists and gives the order.
     "domain_list": """
         row_id bigint, domain string, category string, company_size string, email_provider string,
         confidence string, other_industry_category string, website string, website_status string,
         website_reason string, added_at timestamp""",
+    # The mail domains of new users: a list that has no result columns yet.
     "signups": "row_id bigint, country string, domain string, signed_up_at timestamp",
+    # Whole CSV files. A file's n-th record, from 0, has the row id first_row_id + n.
     "csv_uploads": """
         upload_id bigint, file_name string, uploaded_at timestamp, first_row_id bigint,
         csv_text string""",
+    # One entry per URL tried. In all logs, entries with the same id are redelivered copies.
     "fetch_log": """
         fetch_id bigint, row_id bigint, domain string, run_name string, attempt int, url string,
         status_code int, content_type string, error_class string, error_text string, body string,
         fetched_at timestamp, logged_at timestamp""",
+    # One entry per try to get the model's answer.
     "reply_log": """
         reply_id bigint, row_id bigint, domain string, run_name string, attempt int,
         key_name string, reply string, error_text string, started timestamp, ended timestamp,
         logged_at timestamp""",
+    # The model tries of later passes, from pass 2, over rows that stayed pending.
     "rerun_log": """
         rerun_id bigint, row_id bigint, pass_no int, attempt int, reply string, error_text string,
         started timestamp, logged_at timestamp""",
+    # Single redirects that the fetching client saw.
     "redirect_hops": """
         hop_id bigint, from_url string, to_url string, status_code int, seen_at timestamp,
         logged_at timestamp""",
+    # Labels given by people, null where they gave none.
     "domain_reviews": """
         review_id bigint, domain string, category string, company_size string,
         email_provider string, website string, reviewed_at timestamp""",
+    # The values that the model may choose from, per field.
     "vocabulary": "field_name string, allowed_value string, sort_no int",
+    # Prompt wordings that take the place of those built into the profiles.
     "prompt_profiles": "profile_name string, snippet_len int, prompt_template string",
+    # An existing web crawl.
     "pages": "page_id bigint, url string, html string",
 }
 LIST_NAMES = ("domain_list", "signups")

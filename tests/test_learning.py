@@ -148,8 +148,12 @@ def test_discovery_finds_planted_industries(spark, tables):
         text = " ".join(["welcome to our team", *rng.sample(trades[trade].split(), 4)])
         rows.append(listed(n, f"{n}.test", "Other", other_industry_category=trade.title() if n < 40 else None))
         fetches.append(fetched(n, domain=f"{n}.test", body=text))
+    rows.append(listed(-2, "blank.test", "Other"))
+    fetches.append(fetched(-2, domain="blank.test", body=None))
 
-    groups = records(discovery.discover_other_industries(spark, tables(domain_list=rows, fetch_log=fetches), 4))
+    found = discovery.discover_other_industries(spark, tables(domain_list=rows, fetch_log=fetches), 4)
+    wordless, *groups = records(found.orderBy("group_no"))
+    assert (wordless["group_no"], wordless["n_domains"]) == (0, 1)
     assert {group["proposed_industry"]: group["n_domains"] for group in groups} == dict.fromkeys(trades, 30)
     for group in groups:
         assert set(group["top_words"][:5]) == set(trades[group["proposed_industry"]].split())
