@@ -12,11 +12,10 @@ from firmscope.learning import answer_risk, site_models
 from firmscope.operators.calls import CALL_COLUMNS, DEFAULT_TRIES, resolve_calls
 from firmscope.operators.enrichment import enrich
 from firmscope.operators.lists import prepare
-from firmscope.plans import enrichment, incremental, ingest, lists, quality, sites, uploads
+from firmscope.plans import enrichment, hosted, incremental, ingest, lists, quality, sites, uploads
 from firmscope.profiles import PROFILES
 from firmscope.providers.asking import ModelService
-from firmscope.providers.logs import CallLogs
-from firmscope.providers.tasks import Pace
+from firmscope.providers.clients import ChatModel, keys_from_environment
 from firmscope.session import submitted_session
 from firmscope.sources.csv_files import read_csv_list, read_upload_folder
 from firmscope.sources.settings import read_vocabulary
@@ -56,20 +55,16 @@ def _enrich(spark: SparkSession, options: Options) -> None:
 
 def _enrich_live(spark: SparkSession, options: Options) -> None:
     """Enrich a list from the web and a hosted model, with keys from FIRMSCOPE_MODEL_KEY_<name>."""
-    # Imported here, since no other command needs the requests package.
-    from firmscope.providers.clients import ChatModel, WebFetcher, keys_from_environment
-
-    profile, keys = PROFILES[options.profile], keys_from_environment()
-    service = ModelService(ChatModel(options.model_url, options.model_name), keys, options.tries)
-    result = enrichment.run_live_enrichment(
+    model = ChatModel(options.model_url, options.model_name)
+    service = ModelService(model, keys_from_environment(), options.tries)
+    result = hosted.run_hosted_enrichment(
         _read_list(spark, options),
-        WebFetcher(),
         service,
-        CallLogs(spark, f"{options.output}/logs", options.save_every),
         options.output,
-        profile,
-        fetch_pace=Pace(threads=options.fetch_threads),
-        ask_pace=Pace(options.ask_tasks or len(keys), row_pause_seconds=profile.row_pause_seconds),
+        PROFILES[options.profile],
+        save_every=options.save_every,
+        fetch_threads=options.fetch_threads,
+        ask_tasks=options.ask_tasks,
         once_per_domain=options.once_per_domain,
     )
     print(result)

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from firmscope.functions.text import SPACE
-from firmscope.record import CONFIDENCE_BANDS
+from firmscope.record import CONFIDENCE_BANDS, TEXT_RESULT_COLUMNS
 
 # The texts that spreadsheets and pandas write for a missing cell.
 MISSING_MARKS = (
@@ -12,12 +12,26 @@ MISSING_MARKS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
+# What a missing result text reads in a written list.
+MISSING_TEXT = "nan"
+
 # Categories that, like a blank one, say that the row has not been classified yet.
 OPEN_CATEGORIES = ("Unknown", "nan", "NaN")
 
 _DECIMAL = r"^\s*+([+-]?)(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]++))?\s*+\z"
 
 
+def column(name: str) -> Column:
+    """The column of exactly this name, which may come from a CSV header and hold dots."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def written_cell(name: str) -> Column:
+    """The text that a list's column has in a CSV file."""
+    cell = column(name).cast("string")
+    return F.coalesce(cell, F.lit(MISSING_TEXT)) if name in TEXT_RESULT_COLUMNS else cell
+
+
 def is_missing(cell: Column) -> Column:
     """Whether the cell is null or exactly a missing mark."""
     return cell.isNull() | cell.isin(*MISSING_MARKS)

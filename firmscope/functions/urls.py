@@ -8,6 +8,9 @@ from firmscope.functions.text import ascii_lower, strip
 # What is put before a domain on attempts 1 to 4.
 URL_PREFIXES = ("https://", "http://", "https://www.", "http://www.")
 
+# The number of redirects after which the fetching client gives up.
+MAX_REDIRECTS = 30
+
 _LABEL = r"[\p{L}0-9-]{1,63}"
 
 

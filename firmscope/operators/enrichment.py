@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmscope.functions.cells import column
 from firmscope.functions.prompts import render_prompt
 from firmscope.functions.text import contains_any, snippet
 from firmscope.operators.calls import DEFAULT_TRIES, finished_answers
 from firmscope.operators.groups import salted_lookup
-from firmscope.operators.lists import column, needs_lookup, prepare, todo_rows
+from firmscope.operators.lists import needs_lookup, prepare, todo_rows
 from firmscope.operators.sites import attach_site_text, resolve_sites
 from firmscope.profiles import STANDARD, Profile
 from firmscope.record import ANSWER_COLUMNS, RESULT_COLUMNS, SITE_COLUMNS

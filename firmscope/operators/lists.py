@@ -3,16 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmscope.functions.cells import is_missing, is_pending, lenient_int, null_if_missing
+from firmscope.functions.cells import column, is_missing, is_pending, lenient_int, null_if_missing
 from firmscope.operators.groups import last_per_group
 from firmscope.record import RESULT_COLUMNS
 
 
-def column(name: str) -> Column:
-    """The column of exactly this name, which may come from a CSV header and hold dots."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def unfilled(name: str) -> Column:
     """The value of a result column that the list did not bring."""
     return F.lit(0).cast("bigint") if name == "confidence" else F.lit("")

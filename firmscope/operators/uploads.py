@@ -4,11 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmscope.functions import csv_text
-from firmscope.functions.cells import lenient_int, null_if_missing
+from firmscope.functions.cells import lenient_int, null_if_missing, written_cell
 from firmscope.operators.groups import spread
 from firmscope.operators.lists import unfilled
 from firmscope.record import RESULT_COLUMNS
-from firmscope.sources.csv_files import written_cell
 
 _NAMED_COLUMNS = ("domain", *RESULT_COLUMNS)
 _BLOCK_RECORDS = 1000

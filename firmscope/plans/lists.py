@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmscope.functions.cells import is_missing, null_if_missing
+from firmscope.functions.cells import is_missing, null_if_missing, written_cell
 from firmscope.functions.csv_text import join_fields
 from firmscope.functions.text import is_blank, strip
 from firmscope.functions.urls import bare_domain, candidate_addresses, is_host_name
@@ -11,7 +11,7 @@ from firmscope.operators.groups import salted_lookup
 from firmscope.operators.lists import prepare, repair, row_route, todo_rows
 from firmscope.operators.ordered import number_rows
 from firmscope.record import UNKNOWN
-from firmscope.sources.csv_files import read_csv_list, write_csv_list, written_cell
+from firmscope.sources.csv_files import read_csv_list, write_csv_list
 from firmscope.sources.scratch import materialize, scratch_path
 from firmscope.sources.store import BatchStore
 from firmscope.sources.tables import LIST_NAMES, read_list

@@ -3,14 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmscope.functions.urls import url_host
+from firmscope.functions.urls import MAX_REDIRECTS, url_host
 from firmscope.operators.graph import connected_components, follow_chains
 from firmscope.operators.groups import last_per_group, with_group_aggregates
 from firmscope.sources.tables import read_table
 
-# The number of redirects after which the fetching client gives up.
-MAX_REDIRECTS = 30
-
 
 def follow_redirects(spark: SparkSession, data_dir: str, max_hops: int = MAX_REDIRECTS) -> DataFrame:
     """Each redirecting address's landing page by its newest hops, unless there are too many."""

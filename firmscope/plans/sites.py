@@ -40,7 +40,7 @@ def classify_fetch_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole readable text of every fetched body."""
     bodies = read_table(spark, data_dir, "fetch_log").select("fetch_id", "body")
-    bodies = use_all_cores(bodies.where(F.col("body").isNotNull()), "fetch_id")
+    bodies = use_all_cores(bodies.where(F.col("body").isNotNull()))
     texts = bodies.select("fetch_id", visible_text(F.col("body")).alias("page_text"))
     return texts.distinct().withColumn("n_chars", F.length("page_text"))
 
@@ -54,13 +54,13 @@ def run_website_check(fetch_log: DataFrame, output: str) -> DataFrame:
 
 def check_websites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's site status, reason and text snippet, settled from its URL attempts."""
-    fetch_log = use_all_cores(read_table(spark, data_dir, "fetch_log"), "row_id")
+    fetch_log = use_all_cores(read_table(spark, data_dir, "fetch_log"))
     return run_website_check(fetch_log, scratch_path(spark, "sites"))
 
 
 def crawl_page_snippets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prompt snippets from an existing crawl, and whether each profile's limit cuts the page."""
-    pages = use_all_cores(read_table(spark, data_dir, "pages"), "page_id")
+    pages = use_all_cores(read_table(spark, data_dir, "pages"))
     texts = pages.withColumn("text", visible_text(F.coalesce("html", F.lit(""))))
     limits = STANDARD.snippet_len, GAPFILL.snippet_len
     return texts.withColumn("n_chars", F.length("text")).select(

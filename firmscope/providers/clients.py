@@ -1,60 +1,114 @@
-"""Ready-made providers for the live web and a hosted model. Executors need ``requests``."""
+"""Ready-made providers for the live web and a hosted model, on the standard library alone."""
 
+import json
 import os
 import re
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
-
-import requests
+import ssl
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, field
+from functools import cached_property
+from urllib.error import HTTPError, URLError
+from urllib.parse import urlsplit
+from urllib.request import (
+    BaseHandler,
+    HTTPCookieProcessor,
+    HTTPRedirectHandler,
+    HTTPSHandler,
+    Request,
+    build_opener,
+)
+from urllib.response import addinfourl
 
+from firmscope.functions.urls import MAX_REDIRECTS
 from firmscope.providers.asking import AccessKey, Question
 from firmscope.providers.fetching import Response
 
 KEY_VARIABLE = re.compile(r"FIRMSCOPE_MODEL_KEY_(\w+)")
 
 
+class Timeout(Exception):
+    """The server did not connect or answer in time."""
+
+
+class TooManyRedirects(Exception):
+    """The redirects did not end."""
+
+
+class _Redirects(HTTPRedirectHandler):
+    max_redirections = max_repeats = MAX_REDIRECTS
+
+
+@dataclass(frozen=True)
+class _Client:
+    """``transport`` makes the handler that sends requests, for own certificates or for tests."""
+
+    transport: Callable[[], BaseHandler] = field(default=HTTPSHandler, kw_only=True)
+
+    @cached_property
+    def _handler(self) -> BaseHandler:
+        return self.transport()
+
+    def __getstate__(self) -> dict:
+        # A handler holds a TLS context, which cannot travel to the executors.
+        return {name: value for name, value in vars(self).items() if name != "_handler"}
+
+    @contextmanager
+    def _response(self, request: Request, timeout_seconds: float) -> Iterator[addinfourl]:
+        """The response whatever its code. Network errors get the classes that the fetch log knows."""
+        opener = build_opener(self._handler, _Redirects, HTTPCookieProcessor)
+        try:
+            try:
+                response = opener.open(request, timeout=timeout_seconds)
+            except HTTPError as refusal:
+                if refusal.reason.startswith(_Redirects.inf_msg):
+                    raise TooManyRedirects(f"Exceeded {MAX_REDIRECTS} redirects.") from refusal
+                response = refusal
+            with response:
+                yield response
+        except OSError as error:
+            cause = error.reason if isinstance(error, URLError) else error
+            if isinstance(cause, ssl.SSLError):
+                raise cause from None
+            raise (Timeout if isinstance(cause, TimeoutError) else ConnectionError)(cause) from error
+
+
 @dataclass(frozen=True)
-class WebFetcher:
+class WebFetcher(_Client):
     """A fetch function that makes one GET request and follows its redirects."""
 
     timeout_seconds: float = 10
     user_agent: str = "Mozilla/5.0 (compatible; firmscope)"
-    new_session: Callable[[], requests.Session] = requests.Session
 
     def __call__(self, url: str) -> Response:
-        headers = {"User-Agent": self.user_agent}
-        with (
-            self.new_session() as session,
-            session.get(url, headers=headers, timeout=self.timeout_seconds, stream=True) as found,
-        ):
+        parts = urlsplit(url)
+        address = parts._replace(netloc=parts.netloc.encode("idna").decode()).geturl()
+        request = Request(address, headers={"User-Agent": self.user_agent})
+        with self._response(request, self.timeout_seconds) as found:
             content_type = found.headers.get("Content-Type")
             # Only pages are ever read, so downloads and media are left on the server.
             is_html = "html" in (content_type or "").lower()
-            return Response(found.status_code, content_type, found.text if is_html else None)
+            return Response(found.status, content_type, _text(found) if is_html else None)
 
 
 @dataclass(frozen=True)
-class ChatModel:
+class ChatModel(_Client):
     """A model function for any service with a chat-completions endpoint at ``url``."""
 
     url: str
     model: str
     timeout_seconds: float = 120
-    new_session: Callable[[], requests.Session] = requests.Session
 
     def __call__(self, question: Question) -> str | None:
-        messages = [{"role": "user", "content": question.prompt}]
-        with self.new_session() as session:
-            found = session.post(
-                self.url,
-                json={"model": self.model, "messages": messages},
-                headers={"Authorization": f"Bearer {question.key.secret}"},
-                timeout=self.timeout_seconds,
-            )
-        if not found.ok:
+        content = {"model": self.model, "messages": [{"role": "user", "content": question.prompt}]}
+        request = Request(self.url, json.dumps(content).encode(), {"Content-Type": "application/json"})
+        request.add_unredirected_header("Authorization", f"Bearer {question.key.secret}")
+        with self._response(request, self.timeout_seconds) as found:
+            status, text = found.status, _text(found)
+        if status >= 300:
             # The code in the message is what routes the try as quota, disabled or fatal.
-            raise requests.HTTPError(f"{found.status_code} {found.text}")
-        choices = found.json().get("choices")
+            raise RuntimeError(f"{status} {text}")
+        choices = json.loads(text).get("choices")
         return choices[0]["message"].get("content") if choices else None
 
 
@@ -62,7 +116,15 @@ def keys_from_environment(environment: Mapping[str, str] | None = None) -> list[
     """The access keys in the non-empty variables ``FIRMSCOPE_MODEL_KEY_<name>``."""
     variables = os.environ if environment is None else environment
     return [
-        AccessKey(named[1], secret)
+        AccessKey(named[1], secret.strip())
         for variable, secret in sorted(variables.items())
-        if secret and (named := KEY_VARIABLE.fullmatch(variable))
+        if secret.strip() and (named := KEY_VARIABLE.fullmatch(variable))
     ]
+
+
+def _text(response: addinfourl) -> str:
+    content = response.read()
+    try:
+        return content.decode(response.headers.get_content_charset("utf-8"), "replace")
+    except LookupError:
+        return content.decode("utf-8", "replace")

@@ -1,14 +1,11 @@
 """Domain lists as CSV files."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmscope.operators.lists import column
+from firmscope.functions.cells import column, written_cell
 from firmscope.operators.ordered import number_rows
-from firmscope.record import RESULT_COLUMNS, RUN_COLUMNS, TEXT_RESULT_COLUMNS
-
-# What a missing result text reads in a written list.
-MISSING_TEXT = "nan"
+from firmscope.record import RESULT_COLUMNS, RUN_COLUMNS
 
 # More than a file that fits in one text value can have records.
 ROW_IDS_PER_UPLOAD = 2**31
@@ -61,12 +58,6 @@ def read_upload_folder(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def written_cell(name: str) -> Column:
-    """The text that a list's column has in a CSV file."""
-    cell = column(name).cast("string")
-    return F.coalesce(cell, F.lit(MISSING_TEXT)) if name in TEXT_RESULT_COLUMNS else cell
-
-
 def write_csv_list(ordered_rows: DataFrame, path: str) -> None:
     """Write sorted rows as UTF-8 CSV files with a header, which in name order keep that order."""
     cells = [written_cell(name).alias(name) for name in ordered_rows.columns]

@@ -79,11 +79,10 @@ def read_checked(spark: SparkSession, path: str, name: str) -> DataFrame:
     return table
 
 
-def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
-    """A file scan divided by ``key`` if its few splits would leave most cores idle.
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """A file scan dealt out to all cores if its splits would leave most of them idle.
 
-    Meant for costly per-row work followed by an aggregate on ``key``, which then needs no shuffle
-    of its own. A large table is returned as it is.
+    For costly work on each row. A large table is returned as it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores / 2 else scan

@@ -6,6 +6,7 @@ import pytest
 
 from firmscope.catalog import JOBS
 from firmscope.cli import main
+from firmscope.providers.asking import AccessKey
 from firmscope.sources.store import BatchStore
 from firmscope.sources.tables import table_path
 from firmscope.streaming.sites import SiteStatus
@@ -48,8 +49,18 @@ def test_enrich(csv_folder, log_options, output, capsys, saving):
     assert "processed 2 of 2 rows" in capsys.readouterr().out
 
 
+def test_enrich_live(csv_folder, output, monkeypatch):
+    # The key is made up, and both clients are replaced, so nothing leaves the machine.
+    monkeypatch.setattr("firmscope.cli.keys_from_environment", lambda: [AccessKey("1", "made-up")])
+    monkeypatch.setattr("firmscope.cli.ChatModel", lambda url, name: lambda _: f'{{"category":"{name}"}}')
+    monkeypatch.setattr("firmscope.plans.hosted.WebFetcher", lambda: lambda _: (200, "text/html", "An agency"))
+    model = ["--model-url=https://m.test", "--model-name=Other"]
+    main(["enrich-live", csv_folder, output.root, *model, "--profile=gapfill"])
+    assert "b.test,Other,1 to 5,Unknown,0,N/A,Unknown,reachable,200" in csv_content(f"{output.current()}/csv")
+
+
 def test_enrich_live_needs_a_key(csv_folder, output, monkeypatch):
-    monkeypatch.setattr("firmscope.providers.clients.keys_from_environment", list)
+    monkeypatch.setattr("firmscope.cli.keys_from_environment", list)
     with pytest.raises(ValueError, match="access key"):
         main(["enrich-live", csv_folder, output.root, "--model-url=https://m.test", "--model-name=m"])
 

@@ -1,20 +1,24 @@
 """Live calls, without a network. Keys, addresses and replies are made up for the tests."""
 
+import email
 import io
 import json
+import ssl
 import sys
 import uuid
 from pathlib import Path
+from urllib.error import URLError
+from urllib.request import HTTPSHandler
+from urllib.response import addinfourl
 
 import pytest
-import requests
 from pyspark import cloudpickle
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from firmscope.plans.enrichment import run_live_enrichment
 from firmscope.providers.asking import AccessKey, ModelService, Question, ask_model, route_of
-from firmscope.providers.clients import ChatModel, WebFetcher, keys_from_environment
+from firmscope.providers.clients import ChatModel, Timeout, TooManyRedirects, WebFetcher, keys_from_environment
 from firmscope.providers.fetching import Response, fetch_sites
 from firmscope.providers.logs import CallLogs
 from firmscope.providers.tasks import Pace
@@ -27,30 +31,24 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 KEYS = [AccessKey("one", "made-up-secret-1"), AccessKey("two", "made-up-secret-2")]
 
 
-class ExpiredCertificate(requests.exceptions.SSLError):
-    pass
+class CannedTransport(HTTPSHandler):
+    """A transport that gives one fixed response, or raises one error, and remembers the requests."""
 
-
-class CannedAdapter(requests.adapters.BaseAdapter):
-    """A transport that gives one fixed response and remembers the request."""
-
-    def __init__(self, status_code: int, content_type: str, body: str):
+    def __init__(self, outcome: int | Exception, headers: str = "", body: bytes = b""):
         super().__init__()
-        self.response = requests.Response()
-        self.response.status_code, self.response.raw = status_code, io.BytesIO(body.encode())
-        self.response.headers["Content-Type"], self.response.encoding = content_type, "utf-8"
-
-    def send(self, request, **settings):
-        self.request, self.settings, self.response.request = request, settings, request
-        return self.response
+        self.outcome, self.headers, self.body, self.requests = outcome, headers, body, []
 
-    def close(self):
-        pass
+    def __call__(self):
+        return self
 
-    def session(self) -> requests.Session:
-        session = requests.Session()
-        session.mount("https://", self)
-        return session
+    def https_open(self, request):
+        self.requests.append(request)
+        if isinstance(self.outcome, Exception):
+            raise self.outcome
+        headers = email.message_from_string(self.headers)
+        response = addinfourl(io.BytesIO(self.body), headers, request.full_url, self.outcome)
+        response.msg = ""
+        return response
 
 
 def prompts(spark, *texts: str):
@@ -66,7 +64,7 @@ def noted(folder: Path, call: str) -> None:
 def test_fetching_stops_at_the_first_response_and_logs_errors(spark, threads):
     def fetch(url):
         if url == "https://late.test":
-            raise ExpiredCertificate("too old")
+            raise ssl.SSLCertVerificationError("too old")
         if url == "http://late.test":
             return Response(404, None, b"\xff")
         return None if "junk" in url else Response(200, "text/html", "\ud800")
@@ -149,26 +147,56 @@ def test_the_logs_of_another_list_are_refused(spark, tmp_path):
         logs.fetch(rows_frame(spark, [(0, "b.test")], schema), lambda url: (404, None, None))
 
 
-@pytest.mark.parametrize(("content_type", "body"), [("text/html", "<p>é</p>"), ("video/mp4", None)])
-def test_the_web_fetcher_reads_pages_only(content_type, body):
-    web = CannedAdapter(200, content_type, "<p>é</p>")
-    assert WebFetcher(new_session=web.session)("https://a.test") == (200, content_type, body)
-    assert web.settings["timeout"] == 10
+@pytest.mark.parametrize(
+    ("code", "content_type", "content", "body"),
+    [
+        (200, "text/html", "é".encode(), "é"),
+        (404, "text/html; charset=latin-1", b"\xe9", "é"),
+        (200, "text/html; charset=no-such", b"\xe9", "\ufffd"),
+        (200, "video/mp4", b"...", None),
+    ],
+)
+def test_the_web_fetcher_reads_pages_only(code, content_type, content, body):
+    web = CannedTransport(code, f"Content-Type: {content_type}", content)
+    assert WebFetcher(transport=web)("https://дом.test") == (code, content_type, body)
+    assert [(request.full_url, request.timeout) for request in web.requests] == [("https://xn--d1aqf.test", 10)]
+
+
+@pytest.mark.parametrize(
+    ("error", "raised"),
+    [
+        (URLError(TimeoutError()), Timeout),
+        (TimeoutError(), Timeout),
+        (URLError(ssl.SSLCertVerificationError()), ssl.SSLError),
+        (URLError(OSError("no such name")), ConnectionError),
+    ],
+)
+def test_network_errors_get_the_classes_of_the_fetch_log(error, raised):
+    with pytest.raises(raised):
+        WebFetcher(transport=CannedTransport(error))("https://a.test")
+
+
+def test_the_web_fetcher_gives_up_after_thirty_redirects():
+    web = CannedTransport(302, "Location: https://a.test/again")
+    with pytest.raises(TooManyRedirects, match="Exceeded 30 redirects."):
+        WebFetcher(transport=web)("https://a.test")
+    assert len(web.requests) == 31
 
 
 def test_the_chat_model_sends_prompt_and_key():
-    service = CannedAdapter(200, "application/json", '{"choices":[{"message":{"content":"{}"}}]}')
-    model = ChatModel("https://model.test/chat", "small", new_session=service.session)
+    service = CannedTransport(200, body=b'{"choices":[{"message":{"content":"{}"}}]}')
+    model = ChatModel("https://model.test/chat", "small", transport=service)
     assert model(Question("Who?", KEYS[0], 1)) == "{}"
-    assert service.request.headers["Authorization"] == "Bearer made-up-secret-1"
-    assert json.loads(service.request.body)["messages"] == [{"role": "user", "content": "Who?"}]
+    [request] = service.requests
+    assert request.get_header("Authorization") == "Bearer made-up-secret-1"
+    assert json.loads(request.data)["messages"] == [{"role": "user", "content": "Who?"}]
 
 
 @pytest.mark.parametrize(("status_code", "route"), [(429, "quota"), (403, "disabled"), (500, "fatal")])
 def test_http_errors_of_the_chat_model_take_their_routes(status_code, route):
-    service = CannedAdapter(status_code, "text/plain", "no")
-    with pytest.raises(requests.HTTPError) as raised:
-        ChatModel("https://model.test/429", "small", new_session=service.session)(Question("", KEYS[0], 1))
+    model = ChatModel("https://model.test/429", "small", transport=CannedTransport(status_code))
+    with pytest.raises(RuntimeError) as raised:
+        model(Question("", KEYS[0], 1))
     assert route_of(None, str(raised.value)) == route
 
 
