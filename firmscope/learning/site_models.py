@@ -83,7 +83,7 @@ def train_company_size(
     predicted = F.lit(None).cast("string")
     if n_rows := sum(_training_counts(examples, target).values()):
         # Few terms say anything about size, and the lasso penalty sets the others to zero.
-        estimator = LinearRegression(labelCol="target", regParam=n_rows**-0.5, elasticNetParam=1.0)
+        estimator = LinearRegression(labelCol="target", regParam=n_rows**-0.5, elasticNetParam=1.0, maxIter=25)
         examples = _fit_and_score(examples, "company_size", target, [estimator], n_rows, model_path)
         gaps = F.transform(ranks, lambda rank: F.abs(rank - F.col("prediction")))
         predicted = F.element_at(names, F.array_position(gaps, F.array_min(gaps)).cast("int"))

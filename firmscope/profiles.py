@@ -33,7 +33,7 @@ class Profile:
         snippet_len: Code points of site text that go into the prompt and the size rules.
         failure_size: The company size of a row whose model call failed.
         size_rules: Fills sizes that the model left open; ``None`` leaves them open.
-        audit: Keep each processed row's prompt and accepted answer in the output.
+        audit: Keep each processed row's prompt and accepted answer in the output of ``enrich``.
         row_pause_seconds: How long a task rests between rows when it calls a live model.
     """
 
