@@ -55,7 +55,9 @@ LOOKALIKES = {
 _LATIN = {sign: letter for letter, signs in LOOKALIKES.items() for sign in signs}
 # Digits with no letter beside them are a number, not a disguised word.
 _NUMBER = re.compile(r"[0-9](?<![\w@$][0-9])[0-9]*+(?![\w@$])")
-_STEM_LENGTHS = (4, 5, 6, 7)
+_STEM_LENGTHS = range(3, 9)
+# A term is learned if its counts are this many times likelier with it as a marker than by chance.
+_MIN_LIKELIHOOD_RATIO = 5_000
 _COUNTING_BYTES = 4 << 20
 
 
@@ -194,36 +196,37 @@ def learn_lexicon(
     return replace(lexicon, threshold=threshold or start.threshold)
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many documents of each label every word and stem occurs, a few megabytes at a time."""
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many documents, and toxic ones, each word occurs, a few megabytes at a time."""
     folding = _Folding()
     for batch in batches:
         for part in slices_by_bytes(batch["text"], _COUNTING_BYTES):
-            counts = {True: Counter(), False: Counter()}
+            in_all, in_toxic = Counter(), Counter()
             for example in batch[part].to_pylist():
                 words = set(folding.words(example["text"]))
-                stems = {f"{word[:n]}*" for n in _STEM_LENGTHS for word in words if len(word) >= n}
-                counts[example["toxic"]].update(words | stems)
-            for toxic, terms in counts.items():
-                if terms:
-                    yield pa.record_batch(
-                        {"term": list(terms), "toxic": [toxic] * len(terms), "n": list(terms.values())}
-                    )
+                in_all.update(words)
+                in_toxic.update(words if example["toxic"] else ())
+            if in_all:
+                n_toxic = [in_toxic[word] for word in in_all]
+                yield pa.record_batch({"word": list(in_all), "n_all": list(in_all.values()), "n_toxic": n_toxic})
 
 
 def _telling_terms(examples: DataFrame, toxic_share: float, min_precision: float) -> dict[str, float]:
-    """The terms that side with toxic documents beyond chance, weighted by their smoothed precision."""
-    counted = examples.mapInArrow(_count_terms, "term string, toxic boolean, n bigint")
-    n_toxic, n_all = F.col("n_toxic"), F.col("n_all")
-    terms = counted.groupBy("term").agg(
-        F.sum(F.when(F.col("toxic"), F.col("n"))).alias("n_toxic"), F.sum("n").alias("n_all")
-    )
+    """The terms that side with toxic documents beyond chance, weighted by their smoothed precision.
+
+    A stem has the counts of all longer words that start with it.
+    """
+    word, n_all, n_toxic = F.col("word"), F.col("n_all"), F.col("n_toxic")
+    sums = F.sum(n_all).alias("n_all"), F.sum(n_toxic).alias("n_toxic")
+    words = examples.mapInArrow(_count_words, "word string, n_all bigint, n_toxic bigint").groupBy(word).agg(*sums)
+    stems = [F.when(F.length(word) > n, F.concat(F.substring(word, 1, n), F.lit("*"))) for n in _STEM_LENGTHS]
+    terms = words.withColumn("term", F.explode(F.array_compact(F.array(word, *stems)))).groupBy("term").agg(*sums)
     precision = n_toxic / n_all
     # The log-likelihood ratio of the term's own share of toxic documents against that of all.
     surprise = n_toxic * F.log(precision / toxic_share) + F.coalesce(
         (n_all - n_toxic) * F.log((1 - precision) / (1 - toxic_share)), F.lit(0.0)
     )
-    telling = terms.where((precision >= max(min_precision, toxic_share)) & (surprise >= math.log(5_000)))
+    telling = terms.where((precision >= max(min_precision, toxic_share)) & (surprise >= math.log(_MIN_LIKELIHOOD_RATIO)))
     return dict(telling.select("term", n_toxic / (n_all + 4)).collect())
 
 
