@@ -98,6 +98,7 @@ _ANY_DIGIT = "0123456789"
 _MAIL_CUES = "e-?mail|mail|contact|write|kontakt|courriel|correo"
 _PHONE_CUES = "call|cell|fax|mobile|phone|tel|telephone|telefon|téléphone|teléfono"
 _A_GIVEN_NAME = rf"(?:{_TITLES.lower()})?(?:{'|'.join(GIVEN_NAMES)}) "
+_A_NAME_BEGINS = rf"{_TITLES}|(?=\p{{Lu}})(?:{'|'.join(GIVEN_NAMES).title()}) \p{{Lu}}"
 
 KINDS = (
     Kind(
@@ -190,7 +191,7 @@ KINDS = (
     ),
     Kind(
         "person",
-        rf"(?=\p{{Lu}})(?:{_TITLES}{_NAME_WORD}(?: {_NAME_WORD})?|{_NAME_WORD} (?!{_TITLES}){_NAME_WORD})",
+        rf"(?=\p{{Lu}})(?:{_TITLES}{_NAME_WORD}(?: {_NAME_WORD})?|{_NAME_WORD} (?!{_A_NAME_BEGINS}){_NAME_WORD})",
         needs=None,
         typical=rf"{_TITLES}.*",
         atypical=0,
