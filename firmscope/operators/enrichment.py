@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmscope.functions.binding import let
 from firmscope.functions.cells import column
 from firmscope.functions.prompts import render_prompt
 from firmscope.functions.text import contains_any, snippet
 from firmscope.operators.calls import DEFAULT_TRIES, finished_answers
 from firmscope.operators.groups import salted_lookup
 from firmscope.operators.lists import needs_lookup, prepare, todo_rows
-from firmscope.operators.sites import attach_site_text, resolve_sites
+from firmscope.operators.sites import attach_page_facts, attach_site_text, resolve_sites, site_text
 from firmscope.profiles import STANDARD, Profile
 from firmscope.record import ANSWER_COLUMNS, RESULT_COLUMNS, SITE_COLUMNS
 
@@ -43,17 +44,17 @@ def logged_lookups(fetch_log: DataFrame, reply_log: DataFrame, tries: int = DEFA
     return answers.select("row_id", "failed", "json_span", *ANSWER_COLUMNS).join(sites, "row_id")
 
 
-def finish_records(lookups: DataFrame, fetch_log: DataFrame, profile: Profile) -> DataFrame:
-    """``row_id`` and the eight result columns of lookups under a profile."""
-    narrow = lookups.select("row_id", "fetch_id", "failed", *RESULT_COLUMNS)
-    return settle_sizes(narrow, fetch_log, profile).select("row_id", *RESULT_COLUMNS)
+def finish_records(lookups: DataFrame, fetch_log: DataFrame, profile: Profile, *carry: str) -> DataFrame:
+    """``row_id``, the eight result columns and the ``carry`` columns of lookups under a profile."""
+    narrow = lookups.select(*dict.fromkeys(("row_id", "fetch_id", "failed", *RESULT_COLUMNS, *carry)))
+    return settle_sizes(narrow, fetch_log, profile).select("row_id", *RESULT_COLUMNS, *carry)
 
 
-def audit_records(lookups: DataFrame, fetch_log: DataFrame, profile: Profile) -> DataFrame:
+def audit_records(lookups: DataFrame, fetch_log: DataFrame, profile: Profile, *carry: str) -> DataFrame:
     """``finish_records`` with ``prompt`` and ``json_span``, for lookups that have ``domain``."""
     records = settle_sizes(lookups, fetch_log, profile)
     return attach_site_text(records, fetch_log).select(
-        "row_id", *RESULT_COLUMNS, render_prompt(profile).alias("prompt"), "json_span"
+        "row_id", *RESULT_COLUMNS, *carry, render_prompt(profile).alias("prompt"), "json_span"
     )
 
 
@@ -74,14 +75,15 @@ def settle_sizes(lookups: DataFrame, fetch_log: DataFrame, profile: Profile) ->
     if rules is None:
         return sized
 
+    def first_match(words: Column) -> Column:
+        matches = [F.when(contains_any(words, keywords), found) for found, keywords in rules.keywords]
+        return F.coalesce(*matches, F.lit(None).cast("string"))
+
     is_open = ~failed & F.col("model_size").isin(*rules.unanswered).eqNullSafe(True)
-    matches = [F.when(contains_any(F.col("words"), words), found) for found, words in rules.keywords]
-    match = F.col("match")
+    words, match = F.lower(snippet(site_text(), profile.snippet_len)), F.col("match")
     source = F.when(match.isNotNull(), "keyword").when(is_open, "default").otherwise(F.col("size_source"))
     return (
-        attach_site_text(sized, fetch_log, only=is_open)
-        .withColumn("words", F.lower(snippet(F.col("site_text"), profile.snippet_len)))
-        .withColumn("match", F.coalesce(*matches, F.lit(None).cast("string")))
+        attach_page_facts(sized, fetch_log, only=is_open, match=let(words, first_match))
         .withColumn("company_size", F.coalesce(match, F.when(is_open, rules.default), size))
         .withColumn("size_source", source)
         .select(*sized.columns)

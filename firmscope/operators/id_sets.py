@@ -4,11 +4,11 @@ The wanted ids are packed into a bitmap of 64 ids per word, which keeps a range
 billion ids small enough to broadcast.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from firmscope.sources.scratch import materialize
-
 # A word is two 64-bit integers, so this bounds the broadcast at 64 MB of values.
 MAX_BROADCAST_WORDS = 4_000_000
 
@@ -20,24 +20,24 @@ def id_extent(ids: Column) -> Column:
     return F.struct(lowest.alias("lowest"), highest.alias("highest"), most_words.alias("most_words"))
 
 
-def keep_ids(wide: DataFrame, wanted: DataFrame, id_column: str, extent: Row) -> DataFrame:
-    """Exactly the rows of ``wide`` whose integer id occurs in ``wanted``, given its ``id_extent``.
+def keep_ids(
+    wide: DataFrame, wanted: DataFrame, id_column: str, extent: Row, columns: Sequence[Column | str] = ("*",)
+) -> DataFrame:
+    """The ``columns`` of exactly those rows of ``wide`` whose integer id occurs in ``wanted``.
 
-    Files outside the extent are skipped. A bitmap that could be too large to broadcast is joined by
-    a shuffle instead.
+    ``extent`` is the ``id_extent`` of the wanted ids, and files outside it are skipped. While the
+    bitmap is sure to be small it is broadcast, and the columns are computed for the wanted rows
+    only. Beyond that they are computed at the scan, so that nothing wider than them is shuffled.
     """
     ids = F.col(id_column)
+    within = wide.where(ids.between(extent.lowest, extent.highest))
+    if extent.most_words > MAX_BROADCAST_WORDS:
+        return within.select(*columns).join(wanted.select(ids).hint("shuffle_hash"), id_column, "left_semi")
     word, place = _word(ids).alias("id_word"), ids.bitwiseAND(63).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
     bitmap = wanted.groupBy(word).agg(F.bit_or(bit).alias("id_bits"))
-    if extent.most_words <= MAX_BROADCAST_WORDS:
-        bitmap = F.broadcast(bitmap)
-    else:
-        # Stored, since adaptive execution splits a hot id only in a join of two plain shuffles.
-        bitmap = materialize(bitmap).hint("shuffle_hash")
-    within = wide.where(ids.between(extent.lowest, extent.highest))
-    candidates = within.select("*", word).join(bitmap, "id_word")
-    return candidates.where(F.getbit("id_bits", place) == 1).drop("id_word", "id_bits")
+    candidates = within.select("*", word).join(F.broadcast(bitmap), "id_word")
+    return candidates.where(F.getbit("id_bits", place) == 1).drop("id_word", "id_bits").select(*columns)
 
 
 def _word(ids: Column) -> Column:

@@ -55,31 +55,46 @@ def resolve_sites_with_text(fetch_log: DataFrame) -> DataFrame:
     Pages are reduced to their snippets where they are read, so no body is shuffled. Where only
     some rows need their text, ``attach_site_text`` is cheaper.
     """
-    text = F.when(is_page(), _site_text()).otherwise("")
+    text = F.when(is_page(), site_text()).otherwise("")
     return resolve_sites(fetch_log.withColumn("site_text", text), ["domain", "site_text"])
 
 
-def attach_site_text(sites: DataFrame, fetch_log: DataFrame, only: Column | None = None) -> DataFrame:
-    """A selection of verdicts with ``site_text``, which is empty unless the site was reachable.
+def attach_page_facts(
+    sites: DataFrame, fetch_log: DataFrame, only: Column | None = None, **facts: Column
+) -> DataFrame:
+    """A selection of verdicts with ``facts``, which are expressions over the deciding log entry.
 
-    The selection is stored first, and only the pages with its ``fetch_id`` values are turned into
-    text. Rows that fail the never-null condition ``only`` get null and cost nothing.
+    The selection is stored first. Pages are reduced to their facts where they are read, so no body
+    is shuffled at any size. Sites that were not reachable get nulls, and so, at no cost, do the
+    rows that fail the never-null condition ``only``.
     """
     wanted = F.lit(True) if only is None else only
     sites, found = materialize_measured(sites, extent=id_extent(F.when(wanted, F.col("fetch_id"))))
-    pages = fetch_log.where(is_page()).select("fetch_id", "body")
-    pages = keep_ids(pages, sites.where(wanted), "fetch_id", found["extent"])
-    texts = pages.select("fetch_id", _site_text().alias("site_text")).dropDuplicates(["fetch_id"])
-    # Spark estimates a few bytes per string and would take the texts for a side to broadcast.
-    with_text = sites.where(wanted).join(texts.hint("merge"), "fetch_id", "left").fillna({"site_text": ""})
-    return with_text.unionByName(sites.where(~wanted), allowMissingColumns=True)
+    columns = ["fetch_id", *(fact.alias(name) for name, fact in facts.items())]
+    pages = keep_ids(fetch_log.where(is_page()), sites.where(wanted), "fetch_id", found["extent"], columns)
+    # Spark estimates a few bytes per string and would take the facts for a side to broadcast.
+    with_facts = sites.where(wanted).join(pages.dropDuplicates(["fetch_id"]).hint("merge"), "fetch_id", "left")
+    return with_facts.unionByName(sites.where(~wanted), allowMissingColumns=True)
+
+
+def attach_site_text(sites: DataFrame, fetch_log: DataFrame) -> DataFrame:
+    """A selection of verdicts with ``site_text``, which is empty unless the site was reachable."""
+    return attach_page_facts(sites, fetch_log, site_text=site_text()).fillna({"site_text": ""})
 
 
 def newest_reachable(fetch_log: DataFrame) -> DataFrame:
-    """``domain`` and ``fetch_id`` of each domain's reachable verdict with the highest row id."""
+    """``domain``, ``row_id`` and ``fetch_id`` of each domain's reachable verdict with the highest row id."""
     reachable = resolve_sites(fetch_log, ["domain"]).where(is_reachable())
-    return reachable.groupBy("domain").agg(F.max_by("fetch_id", "row_id").alias("fetch_id"))
+    return reachable.groupBy("domain").agg(
+        F.max("row_id").alias("row_id"), F.max_by("fetch_id", "row_id").alias("fetch_id")
+    )
+
+
+def page_text() -> Column:
+    """The whole readable text of a log entry's page."""
+    return visible_text(F.coalesce("body", F.lit("")))
 
 
-def _site_text() -> Column:
-    return snippet(visible_text(F.coalesce("body", F.lit(""))), SITE_TEXT_LENGTH)
+def site_text() -> Column:
+    """As much of ``page_text`` as a website check keeps."""
+    return snippet(page_text(), SITE_TEXT_LENGTH)
