@@ -43,7 +43,7 @@ def export_list(rows: DataFrame, output: str) -> DataFrame:
     """
     listed = prepare(rows)
     numbered = number_rows(listed, ["row_id"], "record_no")
-    with BatchStore(rows.sparkSession, output).new_batch() as folder:
+    with BatchStore(rows.sparkSession, output).new_version() as folder:
         write_csv_list(numbered.drop("row_id", "record_no"), folder)
     cells = [written_cell(name) for name in listed.columns if name != "row_id"]
     return numbered.select("row_id", "record_no", join_fields(F.array(*cells)).alias("csv_record"))

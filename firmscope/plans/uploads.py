@@ -54,7 +54,7 @@ def enrich_uploads(
 
     # An upload arrived as a single value, so its lines are few enough for one task to write.
     lines = spread(csv_lines(uploads, enriched), "upload_id")
-    with BatchStore(spark, f"{output}/enriched").new_batch() as folder:
+    with BatchStore(spark, f"{output}/enriched").new_version() as folder:
         ordered = lines.sortWithinPartitions("upload_id", "record_no").drop("record_no")
         ordered.write.partitionBy("upload_id").text(folder)
     return enriched.select(*_RECORD_COLUMNS, *RESULT_COLUMNS, "other_fields", "processed")

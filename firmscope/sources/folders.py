@@ -30,6 +30,12 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def create_empty_file(spark: SparkSession, path: str) -> None:
+    """Create a file without content, unless there is one."""
+    file_system, located = _locate(spark, path)
+    file_system.createNewFile(located)
+
+
 def create_until_exit(context: SparkContext, folder: str) -> None:
     """Create a new folder that is removed again when the application ends."""
     file_system, located = _create(context, folder)

@@ -16,13 +16,16 @@ from pyspark.sql.types import StructType
 
 from firmscope.sources import folders
 
+# Marks a batch as a version of a replaced output, so that no batch of another kind is ever superseded.
+_VERSION_MARK = "_VERSION"
+
 
 @dataclass(frozen=True)
 class BatchStore:
     """A folder of batches, each holding Parquet tables as ``batch=N/table=NAME``.
 
-    An output that accumulates is read across all batches. An output that each run replaces is
-    read from ``current``.
+    An output that accumulates is read across all batches. An output that each run replaces shows
+    only its ``current`` one.
     """
 
     spark: SparkSession
@@ -30,8 +33,7 @@ class BatchStore:
 
     def numbers(self, table: str | None = None) -> list[int]:
         """The numbers of the complete batches, or of those that hold ``table``, ascending."""
-        found = folders.find(self.spark, self.root, f"batch=*/table={table}" if table else "batch=*")
-        return sorted(int(path.rpartition("batch=")[2].partition("/")[0]) for path in found)
+        return self._numbers(f"batch=*/table={table}" if table else "batch=*")
 
     def path(self, number: int) -> str:
         """The folder of a batch."""
@@ -57,6 +59,15 @@ class BatchStore:
         yield staging
         folders.rename(self.spark, staging, self.path(number))
 
+    @contextmanager
+    def new_version(self) -> Iterator[str]:
+        """Like ``new_batch``, and earlier versions then move to ``_superseded``, which readers skip."""
+        with self.new_batch() as staging:
+            yield staging
+            folders.create_empty_file(self.spark, f"{staging}/{_VERSION_MARK}")
+        for number in self._numbers(f"batch=*/{_VERSION_MARK}")[:-1]:
+            folders.rename(self.spark, self.path(number), f"{self.root}/_superseded/batch={number:06d}")
+
     def append(self, number: int | None = None, **tables: DataFrame) -> None:
         """Add the tables as one batch. A ``number`` that is already there is a replay and skipped."""
         if number is not None and self.has(number):
@@ -67,7 +78,8 @@ class BatchStore:
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make the rows the output's current content, and return them as stored."""
-        self.append(**{table: rows})
+        with self.new_version() as folder:
+            rows.write.parquet(f"{folder}/table={table}")
         return self.spark.read.schema(rows.schema).parquet(f"{self.current()}/table={table}")
 
     def read(
@@ -82,6 +94,10 @@ class BatchStore:
         paths = [f"{self.path(number)}/table={table}" for number in batches]
         return self.spark.read.schema(schema).option("basePath", self.root).parquet(*paths).to(schema)
 
+    def _numbers(self, pattern: str) -> list[int]:
+        found = folders.find(self.spark, self.root, pattern)
+        return sorted(int(path.rpartition("batch=")[2].partition("/")[0]) for path in found)
+
 
 class KeyedTable:
     """A stored table with one current row per key, which takes upserts.
