@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from firmscope.functions.text import SPACE
+from firmscope.functions.text import SPACE, squeeze
 from firmscope.record import CONFIDENCE_BANDS, TEXT_RESULT_COLUMNS
 
 # The texts that spreadsheets and pandas write for a missing cell.
@@ -48,19 +48,31 @@ def is_pending(category: Column) -> Column:
     return is_missing(category) | category.rlike(undecided)
 
 
-def lenient_int(cell: Column) -> Column:
-    """A decimal number cut toward zero, or 0 for any other text and beyond 64 bits.
+def industry_name() -> Column:
+    """A row's free-text industry in lower case and with single spaces, null if it names none."""
+    return F.nullif(squeeze(F.lower(null_if_missing(F.col("other_industry_category")))), F.lit(""))
+
+
+def truncated_int(number: Column) -> Column:
+    """A decimal number cut toward zero, or null for any other text and beyond 64 bits.
 
     The decimal point is moved within the digits, since a double would change long numbers.
     """
-    sign, whole, fraction, exponent = (F.regexp_extract(cell, _DECIMAL, n) for n in range(1, 5))
+    sign, whole, fraction, exponent = (F.regexp_extract(number, _DECIMAL, n) for n in range(1, 5))
     digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
-    shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("bigint")
+    shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("double"))
     width = F.length(digits) - F.length(fraction) + shift
-    integer = F.when(cell.rlike(r"^[0-9]++\z"), cell).when(
-        width.between(1, 19), F.concat(sign, F.rpad(digits, width.cast("int"), "0"))
+    return (
+        F.when(number.rlike(r"^[0-9]++\z"), number)
+        .when(number.rlike(_DECIMAL) & ((digits == "") | (width < 1)), "0")
+        .when(width.between(1, 19), F.concat(sign, F.rpad(digits, width.cast("int"), "0")))
+        .try_cast("bigint")
     )
-    return F.coalesce(integer.try_cast("bigint"), F.lit(0))
+
+
+def lenient_int(cell: Column) -> Column:
+    """A decimal number cut toward zero, or 0 for any other text and beyond 64 bits."""
+    return F.coalesce(truncated_int(cell), F.lit(0))
 
 
 def confidence_band(confidence: Column) -> Column:

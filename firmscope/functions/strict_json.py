@@ -6,10 +6,13 @@
 """
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from firmscope.functions.binding import let
+from firmscope.functions.cells import truncated_int
 from firmscope.functions.text import SPACE
 
 _CORRUPT = "_corrupt"
@@ -19,16 +22,37 @@ _STRICT = {
     "columnNameOfCorruptRecord": _CORRUPT,
 }
 _STRING = r'"(?:[^"\\\x00-\x1f]+|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_FRACTION = r"-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?=\s*+[,\]}])"
+# Captures all up to the next fraction outside a string, then its digits without trailing zeros, then its exponent.
+_NEXT_FRACTION = (
+    rf'\G((?:{_STRING}|[^"\[:,]++|[\[:,](?!\s*+{_FRACTION}))*+[\[:,]\s*+)(?={_FRACTION})'
+    r"(-?[0-9]++(?:\.[0-9](?:0*+[1-9])*+)?)0*+((?:[eE][+-]?[0-9]++)?)"
+)
 _INTEGER_TEXT = rf"^{SPACE}*+([+-]?[0-9]++(?:_[0-9]++)*+){SPACE}*+\z"
 
 
 def parse_fields(text: Column, names: Iterable[str]) -> Column:
     """A struct with the last value of each named top-level key. Check it with ``is_object``.
 
-    Strings are decoded, other values become compact JSON text, and null stands for both a JSON null
-    and an absent key.
+    Strings are decoded, other values become compact JSON text in which numbers keep their digits,
+    and null stands for both a JSON null and an absent key.
     """
-    return F.from_json(text, ", ".join(f"{name} string" for name in (*names, _CORRUPT)), _STRICT)
+    names = (*names, _CORRUPT)
+    # The parser would pass fractions through a double, so they travel as strings between two seals.
+    seal = F.concat(F.lit("#"), F.hex(F.xxhash64(text)), F.lit("#"))
+    opening, closing = F.concat(F.lit('"'), seal), F.concat(seal, F.lit('"'))
+    sealed = F.regexp_replace(text, F.lit(_NEXT_FRACTION), F.concat(F.lit("$1"), opening, F.lit("$2$3"), closing))
+
+    def unsealed(fields: Column) -> Column:
+        values = [reduce(F.replace, (opening, closing, seal), fields[name]).alias(name) for name in names]
+        return F.when(fields.isNotNull(), F.struct(*values))
+
+    may_hold_fraction = text.rlike(rf"[\[:,]\s*+{_FRACTION}")
+    return F.when(may_hold_fraction, let(_parsed(sealed, names), unsealed)).otherwise(_parsed(text, names))
+
+
+def _parsed(text: Column, names: Iterable[str]) -> Column:
+    return F.from_json(text, ", ".join(f"{name} string" for name in names), _STRICT)
 
 
 def is_object(text: Column, fields: Column) -> Column:
@@ -53,7 +77,7 @@ def has_key(valid_text: Column, name: str) -> Column:
 def holds_string(valid_text: Column, fields: Column, name: str) -> Column:
     """Whether a parsed field was a string. The text is parsed again only if it reads like JSON."""
     value = fields[name]
-    was_string = parse_fields(outline(valid_text), [name])[name] == ""
+    was_string = _parsed(outline(valid_text), [name, _CORRUPT])[name] == ""
     return F.when(value.rlike(r'^(?:[-0-9\[{"]|true|false)'), was_string).otherwise(value.isNotNull())
 
 
@@ -91,5 +115,5 @@ def strict_int(value: Column, is_string: Column) -> Column:
         F.when(value.isNull() | value.rlike(r"^-?[0-9]++\z"), value.try_cast("bigint"))
         .when(is_string, spelled.try_cast("bigint"))
         .when(value.isin("true", "false"), (value == "true").cast("bigint"))
-        .otherwise(value.try_cast("decimal(38,18)").try_cast("bigint"))
+        .otherwise(truncated_int(value))
     )
