@@ -117,14 +117,14 @@ def route_of(reply: str | None, error_text: str | None) -> str:
 
 
 def _try_once(service: ModelService, question: Question) -> dict:
-    key = question.key
-    entry = {"key_name": key.name, "reply": None, "error_text": None, "started": datetime.now(UTC)}
+    entry = {"key_name": question.key.name, "reply": None, "error_text": None, "started": datetime.now(UTC)}
     try:
-        entry["reply"] = _masked(storable(service.ask(question)), key)
+        entry["reply"] = _masked(storable(service.ask(question)), service.keys)
     except Exception as error:
-        entry["error_text"] = _masked(storable(error), key)
+        entry["error_text"] = _masked(storable(error), service.keys)
     return {**entry, "ended": datetime.now(UTC)}
 
 
-def _masked(text: str | None, key: AccessKey) -> str | None:
-    return text and text.replace(key.secret, "***")
+def _masked(text: str | None, keys: Sequence[AccessKey]) -> str | None:
+    longest_first = sorted((key.secret for key in keys), key=len, reverse=True)
+    return text and re.sub("|".join(map(re.escape, longest_first)), "***", text)
