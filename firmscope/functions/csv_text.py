@@ -18,6 +18,12 @@ def ends_inside_quotes(csv_text: Column) -> Column:
     return ~csv_text.rlike(rf"^{_LEAD_IN}{_RECORD}(?:\r?\n{_RECORD})*+\z")
 
 
+def leaves_quotes_open(line: Column, starts_inside: bool) -> Column:
+    """Whether a line without its LF ends inside a quoted field, given whether it starts inside one."""
+    whole = F.concat(F.lit('"'), line) if starts_inside else line
+    return F.when(line.contains('"'), ~whole.rlike(rf"^{_RECORD}\z")).otherwise(starts_inside)
+
+
 def header_record(csv_text: Column) -> Column:
     """The text of the file's first record, empty if it has none."""
     return F.regexp_extract(csv_text, f"^{_LEAD_IN}({_RECORD})", 1)

@@ -6,10 +6,9 @@ summary with one row per slice. That summary is bounded by the number of shuffle
 can pass through one task and be broadcast.
 """
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from firmscope.sources.scratch import freeze_partitions, materialize_measured, scratch_path
@@ -41,30 +40,42 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     return numbered.withColumn(name, F.col(name) + F.col("_slice_row")).drop("_slice", "_slice_row")
 
 
-def in_batches(
-    rows: DataFrame, batch_rows: int, min_batches: int = 1
-) -> Iterator[tuple[DataFrame, int]]:
-    """The rows in ``row_id`` order as stored tables of at most ``batch_rows``, with their sizes.
+def with_running(rows: DataFrame, order: Sequence[str], **running: tuple[Callable, Column]) -> DataFrame:
+    """The sorted rows with running aggregates up to and including each row.
 
-    Batches are made smaller if that is needed to get ``min_batches`` of them.
+    Each is given as ``F.sum`` or ``F.max`` and its argument, which may read the ones before it.
+    """
+    sliced = _slices(rows, order)
+    so_far = Window.partitionBy("_slice").orderBy("_slice_row")
+    for name, (aggregate, value) in running.items():
+        totals = sliced.groupBy("_slice").agg(aggregate(value).alias(name))
+        inherited = totals.select("_slice", aggregate(name).over(_earlier_slices()).alias(name))
+        earlier, own = F.col(name), aggregate(value).over(so_far)
+        both = F.zeroifnull(earlier) + F.zeroifnull(own) if aggregate is F.sum else F.greatest(earlier, own)
+        sliced = sliced.join(F.broadcast(inherited), "_slice").withColumn(name, both)
+    return sliced.drop("_slice", "_slice_row")
+
+
+def in_batches(rows: DataFrame, batch_rows: int, stop_after: int | None = None) -> Iterator[tuple[DataFrame, int]]:
+    """The rows in ``row_id`` order as stored tables of ``batch_rows``, with their sizes.
+
+    The last batch may be smaller. With ``stop_after``, it ends once that many rows were given.
     """
     if batch_rows < 1:
         raise ValueError("a batch needs at least one row")
     rows, found = materialize_measured(rows, n_rows=F.count("*"))
-    n_rows = found["n_rows"]
-    size = max(min(batch_rows, math.ceil(n_rows / min_batches)), 1)
-    if n_rows <= size:
+    n_rows = found["n_rows"] if stop_after is None else min(found["n_rows"], stop_after)
+    if n_rows == found["n_rows"] <= batch_rows:
         if n_rows:
             yield rows, n_rows
         return
     spark = rows.sparkSession
     queue = scratch_path(spark, "queue")
-    batch = F.call_function("div", F.col("batch"), F.lit(size))
-    numbered = number_rows(rows, ["row_id"], "batch").withColumn("batch", batch)
-    numbered.write.partitionBy("batch").parquet(queue)
-    for number, start in enumerate(range(0, n_rows, size)):
-        stored = spark.read.schema(rows.schema).parquet(f"{queue}/batch={number}")
-        yield stored, min(size, n_rows - start)
+    numbered = number_rows(rows, ["row_id"], "batch").where(F.col("batch") < n_rows)
+    batch = F.call_function("div", F.col("batch"), F.lit(batch_rows))
+    numbered.withColumn("batch", batch).write.partitionBy("batch").parquet(queue)
+    for number, start in enumerate(range(0, n_rows, batch_rows)):
+        yield spark.read.schema(rows.schema).parquet(f"{queue}/batch={number}"), min(batch_rows, n_rows - start)
 
 
 def fill_forward(rows: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:

@@ -1,11 +1,19 @@
 """Domain lists as CSV files."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmscope.functions.cells import column, written_cell
-from firmscope.operators.ordered import number_rows
+from firmscope.functions import csv_text
+from firmscope.functions.cells import written_cell
+from firmscope.operators.ordered import number_rows, with_running
 from firmscope.record import RESULT_COLUMNS, RUN_COLUMNS
+from firmscope.sources.store import BatchStore
+
+logger = logging.getLogger(__name__)
 
 # More than a file that fits in one text value can have records.
 ROW_IDS_PER_UPLOAD = 2**31
@@ -21,40 +29,60 @@ _WRITE_OPTIONS = {
 }
 
 
-def read_csv_list(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """A list of any size from CSV files of one layout, every cell as text.
+def read_csv_list(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
+    """A list of any size from CSV files with one header, every cell as text. Large files are split.
 
-    ``row_id`` is the record's position, counted from 0 over the files in name order. Pass
-    ``multi_line=False`` if no cell holds a line break, which lets Spark split a large file.
-    A column that Spark would confuse with one of the job's own gets an underscore appended.
+    ``row_id`` is the record's position, counted from 0 over the files in name order. Of equal
+    column names the first counts; the others, and names that Spark would confuse with the job's
+    own, get underscores appended. Nothing is lost silently: files with different headers or an
+    unclosed quote are refused, and so are records with too many fields, unless there is a
+    ``quarantine`` to keep them in as the table ``overlong_records``.
     """
-    records = spark.read.csv(path, header=True, escape='"', multiLine=multi_line)
-    if "domain" not in records.columns:
+    records = _records(spark, path).withColumn("fields", csv_text.split_fields(F.col("record")))
+    is_header, n_fields = F.col("is_header"), F.size("fields")
+    own_header = F.when(is_header, F.struct("fields", "file"))
+    first, last, most_fields = records.agg(F.min(own_header), F.max(own_header), F.max(n_fields)).first()
+    if first and first.fields != last.fields:
+        raise ValueError(f"{first.file} and {last.file} have different headers; enrich them as uploads")
+    if first is None or "domain" not in first.fields:
         raise ValueError(f"{path} has no column named domain")
-    place = F.struct(
-        "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
-    )
-    cells = [column(name).alias(_distinct_name(name)) for name in records.columns]
-    placed = records.select(F.struct(*cells).alias("cells"), place.alias("place"))
-    return number_rows(placed, ["place"], "row_id").select("row_id", "cells.*")
+
+    width, rows = len(first.fields), records.where(~is_header)
+    overlong = rows.where(n_fields > width).select("row_id", "file", "record")
+    if quarantine:
+        BatchStore(spark, quarantine).replace("overlong_records", overlong)
+    if most_fields > width:
+        problem = f"{overlong.first().file} has a record with more fields than its header"
+        if not quarantine:
+            raise ValueError(problem)
+        logger.warning("%s; all such records are in %s", problem, quarantine)
+    names = _distinct_names(first.fields)
+    cells = [F.nullif(F.get("fields", place), F.lit("")).alias(name) for place, name in enumerate(names)]
+    return rows.where(n_fields <= width).select("row_id", *cells)
 
 
-def read_upload_folder(spark: SparkSession, path: str) -> DataFrame:
-    """A folder of CSV files of differing layouts in the form of the ``csv_uploads`` table.
+def read_upload_folder(spark: SparkSession, path: str, registry: str) -> DataFrame:
+    """A folder of CSV files of differing layouts, empty ones too, in the form of the ``csv_uploads`` table.
 
-    Files are numbered by modification time and name, so that adding one changes no row id.
+    Files that ``registry`` does not know yet get the next ids, in name order, and keep them for good.
+    So adding, touching or removing a file changes no other file's row ids.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("uploaded_at"),
-        F.col("value").alias("csv_text"),
-    )
-    return number_rows(files, ["uploaded_at", "file_name"], "upload_id").select(
+    texts = spark.read.text(path, wholetext=True)
+    listing = spark.createDataFrame(pa.table({"path": pa.array(texts.inputFiles(), pa.string())}))
+    files = listing.select(_file_name(F.col("path")))
+    store, schema = BatchStore(spark, registry), "file_name string, upload_id bigint"
+    known = store.read("files", schema)
+    fresh = number_rows(files.join(known, "file_name", "left_anti"), ["file_name"], "upload_id")
+    store.append(files=fresh.withColumn("upload_id", F.col("upload_id") + known.count()))
+
+    uploaded_at = F.col("_metadata.file_modification_time").alias("uploaded_at")
+    texts = texts.select(_file_name(F.col("_metadata.file_path")), uploaded_at, "value")
+    return files.join(store.read("files", schema), "file_name").join(texts, "file_name", "left").select(
         "upload_id",
         "file_name",
-        "uploaded_at",
+        F.coalesce("uploaded_at", F.current_timestamp()).alias("uploaded_at"),
         (F.col("upload_id") * ROW_IDS_PER_UPLOAD).alias("first_row_id"),
-        "csv_text",
+        F.coalesce("value", F.lit("")).alias("csv_text"),
     )
 
 
@@ -64,7 +92,62 @@ def write_csv_list(ordered_rows: DataFrame, path: str) -> None:
     ordered_rows.select(*cells).write.options(**_WRITE_OPTIONS).csv(path)
 
 
-def _distinct_name(name: str) -> str:
-    own = ("domain", *RESULT_COLUMNS)
-    clashes = name not in own and name.lower() in (*own, "row_id", *RUN_COLUMNS)
-    return f"{name}_" if clashes else name
+def _records(spark: SparkSession, path: str) -> DataFrame:
+    """``file``, the text of the ``record``, whether it ``is_header``, and else its ``row_id``."""
+    file, place = F.col("_metadata.file_path"), F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = spark.read.text(path, lineSep="\n").select(file, place, "value").toDF("file", "place", "record")
+    if not lines.where(csv_text.leaves_quotes_open(F.col("record"), starts_inside=False)).isEmpty():
+        lines = _join_quoted_lines(lines)
+    records = lines.withColumn("record", F.regexp_replace("record", r"\r\z", "")).where(F.col("record") != "")
+    # The running maximum of this is that of the current file's first record.
+    recency = F.struct("file", (-F.col("number")).alias("number"))
+    is_header = F.col("first") == recency
+    numbered = with_running(
+        records,
+        ["file", "place"],
+        number=(F.sum, F.lit(1)),
+        first=(F.max, recency),
+        n_rows=(F.sum, (~is_header).cast("int")),
+    )
+    return numbered.select("file", "record", is_header.alias("is_header"), (F.col("n_rows") - 1).alias("row_id"))
+
+
+def _join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """The lines, with those joined that a quoted field spans. No task needs to see a whole file.
+
+    A line keeps, flips or fixes whether quotes are open. So they are open after it if they were
+    after the last line that fixed it, unless an odd number of lines has flipped that since.
+    """
+    if_outside, if_inside = (csv_text.leaves_quotes_open(F.col("record"), inside) for inside in (False, True))
+    flipped = F.col("n_flips") % 2 == 1
+    fixing = F.when(if_outside == if_inside, F.struct("file", "place", (if_outside != flipped).alias("unflipped")))
+    is_open = F.coalesce("fixed.unflipped", F.lit(False)) != flipped
+    scanned = with_running(
+        lines,
+        ["file", "place"],
+        n_flips=(F.sum, (if_outside & ~if_inside).cast("int")),
+        fixed=(F.max, fixing),
+        n_ended=(F.sum, (~is_open).cast("int")),
+    )
+    files = scanned.groupBy("file").agg(F.max_by(is_open, "place").alias("is_cut"))
+    if cut_file := files.where("is_cut").agg(F.min("file")).first()[0]:
+        raise ValueError(f"{cut_file} has a quote that is never closed")
+    record = F.array_join(F.array_sort(F.collect_list(F.struct("place", "record")))["record"], "\n")
+    records = scanned.groupBy("file", F.col("n_ended") + is_open.cast("int"))
+    return records.agg(F.min("place").alias("place"), record.alias("record")).select(*lines.columns)
+
+
+def _file_name(uri: Column) -> Column:
+    """A file's path without the scheme, which listings and scans spell differently."""
+    return F.regexp_replace(uri, "^[A-Za-z0-9]+:/*", "/").alias("file_name")
+
+
+def _distinct_names(header: Sequence[str]) -> list[str]:
+    own, names = ("domain", *RESULT_COLUMNS), []
+    for place, name in enumerate(header):
+        name = name or f"_c{place}"
+        taken = {*own, "row_id", *RUN_COLUMNS, *map(str.lower, names)}
+        while name.lower() in taken and (name not in own or name in names):
+            name += "_"
+        names.append(name)
+    return names

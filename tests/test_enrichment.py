@@ -91,7 +91,7 @@ def test_row_ids_follow_the_order_of_split_files(spark, tmp_path):
     (tmp_path / "b.csv").write_text("domain\n" + "".join(f"{n}\n" for n in range(100, 3000)))
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    rows = read_csv_list(session, str(tmp_path), multi_line=False)
+    rows = read_csv_list(session, str(tmp_path))
     assert tuples(rows) == [(n, str(n)) for n in range(3000)]
 
 

@@ -1,7 +1,6 @@
 """Uploaded CSV files against a plain scanner. The broken files are made up for the tests."""
 
 import csv
-import os
 import random
 from pathlib import Path
 
@@ -165,14 +164,20 @@ def test_written_files_and_quarantine(spark, tables, tmp_path):
     assert tuples(quarantine.read("overlong_records", "row_id long, fields array<string>")) == [(1, list("12345"))]
 
 
-def test_a_folder_keeps_its_row_ids_when_a_file_is_added(spark, tmp_path):
+def test_a_folder_keeps_its_row_ids_and_quarantines_empty_files(spark, tmp_path):
+    def load(files):
+        for name, text in files.items():
+            (folder / name).write_bytes(text.encode())
+        found = read_upload_folder(spark, str(folder), f"{tmp_path}/registry")
+        return tuples(uploads.load_uploads(found, f"{tmp_path}/quarantine"), "row_id", "domain")
+
     folder = tmp_path / "in"
     folder.mkdir()
-    for age, (name, text) in enumerate({"z.csv": "domain\na\nb", "a.csv": "\ufeffx,domain\r\n1,c\r\n"}.items()):
-        (folder / name).write_bytes(text.encode())
-        os.utime(folder / name, (1000 + age, 1000 + age))
-    found = uploads.load_uploads(read_upload_folder(spark, str(folder)), f"{tmp_path}/quarantine")
-    assert tuples(found, "row_id", "domain") == [(0, "a"), (1, "b"), (ROW_IDS_PER_UPLOAD, "c")]
+    assert load({"z é%.csv": "domain\na\nb"}) == [(0, "a"), (1, "b")]
+    later = {"a.csv": "\ufeffx,domain\r\n1,c\r\n", "empty.csv": "", "z é%.csv": "domain\na\nb"}
+    assert load(later) == [(0, "a"), (1, "b"), (ROW_IDS_PER_UPLOAD, "c")]
+    rejected = BatchStore(spark, f"{tmp_path}/quarantine").read("rejected_files", "upload_id long, rejection string")
+    assert tuples(rejected) == [(2, "empty")]
 
 
 def test_one_very_large_upload_is_read_whole(spark, tables):
