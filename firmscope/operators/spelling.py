@@ -1,48 +1,71 @@
-"""Finding, for each text, the most common text within two edits, without comparing all pairs."""
+"""Finding, for each text, the most common text within two edits, without comparing all pairs.
 
+Texts are matched within a ``scope`` by their ``rest``, at first the whole text. A short rest is
+matched by wildcard patterns. A long one is keyed by three quarters of its segments; where few
+candidates have that key they are compared, and where many do, the key becomes the scope and the
+remaining quarter the rest. So the work stays linear however many texts start alike.
+"""
+
+from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmscope.operators.groups import spread
+from firmscope.sources.scratch import materialize, materialize_measured
 
 MAX_EDITS = 2
 
-# Up to this length a text is matched by its wildcard patterns, whose number grows with the square
-# of the length. Longer texts are matched by a fixed number of segment keys.
-PATTERN_LENGTH = 32
+# Up to this length a rest is matched by its patterns, whose number grows with the square of the length.
+PATTERN_LENGTH = 12
+# A text is compared with at most this many candidates per key.
+FEW_CANDIDATES = 8
 _SEGMENTS = 8
+# White space that squeezed texts cannot hold: the wildcard, and for each round a sign that keeps the
+# two parts of a rest apart. Every round quarters the rests, so these suffice for any text.
 _WILDCARD = "\n"
+_SEPARATORS = "\t\v\f\r\x1c\x1d\x1e\x1f" + "".join(map(chr, range(0x2000, 0x200B)))
 
 
 def commonest_spellings(counts: DataFrame, pattern_length: int = PATTERN_LENGTH) -> DataFrame:
-    """Distinct one-line ``text`` values with their ``n_rows``, plus ``unified`` and ``distance``.
+    """Distinct squeezed ``text`` values with their ``n_rows``, plus ``unified`` and ``distance``.
 
     ``unified`` is the text with the most rows among those within two edits, itself included; ties
     go to the nearer, then to the smaller text. No candidate is missed. ``counts`` is read several
     times, so it should be a stored table.
     """
-    length = F.length("text")
+    near = candidate_offers(counts, pattern_length).where(F.col("offer.distance") >= 0)
+    best = near.groupBy("text").agg(F.min("offer").alias("offer"))
+    return counts.join(best, "text").select("text", "n_rows", "offer.unified", "offer.distance")
+
+
+def candidate_offers(counts: DataFrame, pattern_length: int = PATTERN_LENGTH) -> DataFrame:
+    """Every ``text`` with each ``offer`` that the joins make it. One that is too far has distance -1."""
+    own = counts.select("text", _offer(F.col("n_rows"), F.lit(0), F.col("text")))
+    return reduce(DataFrame.union, _offers_by_round(counts, pattern_length), own)
+
+
+def _offers_by_round(counts: DataFrame, pattern_length: int) -> Iterator[DataFrame]:
+    length = F.length("rest")
+    texts = counts.select("text", "n_rows", F.lit(0).cast("bigint").alias("scope"), F.col("text").alias("rest"))
     # A text is its own nearest candidate, so one with a single row can win for no other.
-    winners = counts.where(F.col("n_rows") > 1)
-    offers = (
-        counts.select("text", _offer(F.col("n_rows"), F.lit(0), F.col("text")))
-        .union(
-            _offers_by_pattern(
-                counts.where(length <= pattern_length),
-                winners.where(length <= pattern_length + MAX_EDITS),
-            )
+    winners = texts.where(F.col("n_rows") > 1)
+    for separator in _SEPARATORS:
+        yield _offers_by_pattern(
+            texts.where(length <= pattern_length), winners.where(length <= pattern_length + MAX_EDITS)
         )
-        .union(
-            _offers_by_segment(
-                counts.where(length > pattern_length),
-                winners.where(length > pattern_length - MAX_EDITS),
-            )
+        texts = _narrowed(texts.where(length > pattern_length), [-1, 0, 1], separator)
+        winners = _narrowed(winners.where(length > pattern_length - MAX_EDITS), [0], separator)
+        crowded, found = materialize_measured(
+            winners.groupBy("scope").count().where(F.col("count") > FEW_CANDIDATES), n_scopes=F.count("*")
         )
-    )
-    best = offers.groupBy("text").agg(F.min("offer").alias("offer"))
-    return counts.join(best, "text").select("text", "n_rows", "offer.unified", "offer.distance")
+        if not found["n_scopes"]:
+            yield _offers_by_comparing(texts, winners)
+            return
+        yield _offers_by_comparing(texts, winners.join(crowded, "scope", "left_anti"))
+        texts, winners = (materialize(side.join(crowded, "scope", "left_semi")) for side in (texts, winners))
 
 
 def _offer(n_rows: Column, distance: Column, unified: Column) -> Column:
@@ -54,70 +77,64 @@ def _offer(n_rows: Column, distance: Column, unified: Column) -> Column:
 def _offers_by_pattern(texts: DataFrame, winners: DataFrame) -> DataFrame:
     """For each text the best candidate of each of its patterns.
 
-    Two texts are within k edits exactly if they share a pattern with k wildcards. So a pattern
+    Two rests are within k edits exactly if they share a pattern with k wildcards. So a pattern
     needs to remember only its best text, however many have it, and no pairs arise.
     """
-    offer = _offer(F.col("n_rows"), F.col("wildcards"), F.col("text"))
-    best = _patterns(winners).groupBy("pattern", "wildcards").agg(F.min(offer).alias("offer"))
-    matched = _patterns(texts).join(best.hint("merge"), ["pattern", "wildcards"])
-    return matched.select("text", "offer")
+    offer, key = _offer(F.col("n_rows"), F.col("wildcards"), F.col("text")), ["scope", "rest", "wildcards"]
+    best = _patterns(winners).groupBy(*key).agg(F.min(offer).alias("offer"))
+    return _patterns(texts).join(best.hint("merge"), key).select("text", "offer")
 
 
 def _patterns(texts: DataFrame) -> DataFrame:
-    """Every way to put one or two wildcards in a text, each in place of a character or of none."""
+    """Every way to put one or two wildcards in a rest, each in place of a character or of none."""
 
     def add_wildcard(rows: DataFrame) -> DataFrame:
-        pattern, at, covers = F.col("pattern"), F.col("at"), F.col("covers")
+        rest, at, covers = F.col("rest"), F.col("at"), F.col("covers")
         placed = (
-            rows.withColumn("at", F.explode(F.sequence("start", F.length(pattern))))
+            rows.withColumn("at", F.explode(F.sequence("start", F.length(rest))))
             .withColumn("covers", F.explode(F.lit([0, 1])))
-            .where(at + covers <= F.length(pattern))
-        )
-        return placed.select(
-            "text",
-            "n_rows",
-            F.overlay(pattern, F.lit(_WILDCARD), at + 1, covers).alias("pattern"),
-            (F.col("wildcards") + 1).alias("wildcards"),
-            (at + 1).alias("start"),
+            .where(at + covers <= F.length(rest))
         )
+        pattern = F.overlay(rest, F.lit(_WILDCARD), at + 1, covers)
+        return placed.withColumns({"rest": pattern, "wildcards": F.col("wildcards") + 1, "start": at + 1})
 
-    plain = {"pattern": F.col("text"), "wildcards": F.lit(0), "start": F.lit(0)}
-    once = add_wildcard(spread(texts, "text").withColumns(plain))
-    return once.union(add_wildcard(once))
+    once = add_wildcard(spread(texts, "text").withColumns({"wildcards": F.lit(0), "start": F.lit(0)}))
+    return once.unionByName(add_wildcard(once))
 
 
-def _offers_by_segment(texts: DataFrame, winners: DataFrame) -> DataFrame:
-    """The candidates of long texts.
+def _offers_by_comparing(texts: DataFrame, winners: DataFrame) -> DataFrame:
+    known = winners.select("scope", "n_rows", F.col("text").alias("known"))
+    pairs = texts.select("scope", "text").join(known.hint("merge"), "scope")
+    return pairs.select("text", _offer(F.col("n_rows"), F.levenshtein("text", "known", MAX_EDITS), F.col("known")))
 
-    Two edits leave at least six of a candidate's eight segments intact, and move them by at most
-    one place per edit. Only texts that agree in such three quarters are compared.
-    """
-    known = _segment_keys(winners, growths=[0]).select("key", "n_rows", F.col("text").alias("known"))
-    near = _segment_keys(texts, growths=[-1, 0, 1]).select("key", "text")
-    near = near.join(known.hint("merge"), "key")
-    distance = F.levenshtein("text", "known", MAX_EDITS)
-    return near.where(distance >= 0).select("text", _offer(F.col("n_rows"), distance, F.col("known")))
 
+def _narrowed(texts: DataFrame, growths: list[int], separator: str) -> DataFrame:
+    """For every two of eight segments and each growth of them, those as the rest and the others as the scope.
 
-def _segment_keys(texts: DataFrame, growths: list[int]) -> DataFrame:
-    """A hash of the text without two segments, for every pair and every growth of the two."""
+    Two edits leave six of a candidate's segments intact, and move them by at most one place per
+    edit. Three separators between segments that are not neighbours are too many to edit across.
+    """
     layouts = [
         f"named_struct('one', {one}, 'two', {two}, 'grown_one', {a}, 'grown_both', {a + b})"
         for (one, two), a, b in product(combinations(range(_SEGMENTS), 2), growths, growths)
+        if two > one + 1 or a - b in (0, 1)
     ]
+    one, two, grown_one, grown_both = map(F.col, ("one", "two", "grown_one", "grown_both"))
+    length = F.length("rest") - grown_both
 
-    def key(layout: Column) -> Column:
-        one, two = layout["one"], layout["two"]
-        length = F.length("text") - layout["grown_both"]
-
-        def segments(first: Column, until: Column, moved: Column) -> Column:
-            start, end = (F.floor(n * (length / _SEGMENTS)).cast("int") for n in (first, until))
-            return F.substr("text", start + moved + 1, end - start)
+    def border(segment: Column, moved: Column | int) -> Column:
+        return F.floor(segment * (length / _SEGMENTS)).cast("int") + moved
 
-        before = segments(F.lit(0), one, F.lit(0))
-        between = segments(one + 1, two, layout["grown_one"])
-        after = segments(two + 1, F.lit(_SEGMENTS), layout["grown_both"])
-        return F.xxhash64(length, one, two, before, between, after)
-
-    keys = F.array_distinct(F.transform(F.expr(f"array({', '.join(layouts)})"), key))
-    return spread(texts, "text").withColumn("key", F.explode(keys))
+    borders = [
+        F.lit(0), border(one, 0), border(one + 1, grown_one), border(two, grown_one), border(two + 1, grown_both)
+    ]
+    before, first, between, second, after = (
+        F.substr("rest", start + 1, end - start) for start, end in zip(borders, [*borders[1:], F.length("rest")])
+    )
+    laid_out = spread(texts, "text").select("*", F.inline(F.expr(f"array({', '.join(layouts)})")))
+    return laid_out.select(
+        "text",
+        "n_rows",
+        F.xxhash64("scope", length, one, two, before, between, after).alias("scope"),
+        F.concat(first, F.when(two > one + 1, separator * (MAX_EDITS + 1)).otherwise(""), second).alias("rest"),
+    )

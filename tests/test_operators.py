@@ -12,7 +12,7 @@ from firmscope.operators.graph import connected_components, follow_chains
 from firmscope.operators.groups import with_group_aggregates
 from firmscope.operators.id_sets import MAX_BROADCAST_WORDS, id_extent, keep_ids
 from firmscope.operators.ordered import fill_forward, in_batches, number_rows, number_stretches
-from firmscope.operators.spelling import commonest_spellings
+from firmscope.operators.spelling import candidate_offers, commonest_spellings
 from tests.support import rows_frame, tuples
 
 
@@ -48,14 +48,14 @@ def test_numbering(large_plans):
 
 
 @pytest.mark.parametrize(
-    ("n_rows", "batch_rows", "min_batches", "sizes"),
-    [(10, 4, 1, [4, 4, 2]), (5, 9, 2, [3, 2]), (1, 9, 2, [1]), (0, 9, 2, [])],
+    ("n_rows", "batch_rows", "stop_after", "sizes"),
+    [(10, 4, None, [4, 4, 2]), (10, 3, 5, [3, 2]), (5, 9, 2, [2]), (1, 9, 2, [1]), (0, 9, None, []), (3, 9, 0, [])],
 )
-def test_batches(spark, n_rows, batch_rows, min_batches, sizes):
-    batches = list(in_batches(spark.range(n_rows).toDF("row_id"), batch_rows, min_batches))
+def test_batches(spark, n_rows, batch_rows, stop_after, sizes):
+    batches = list(in_batches(spark.range(n_rows).toDF("row_id"), batch_rows, stop_after))
     contents = [tuples(rows) for rows, _ in batches]
     assert [size for _, size in batches] == [len(rows) for rows in contents] == sizes
-    assert sum(contents, []) == [(n,) for n in range(n_rows)]
+    assert sum(contents, []) == [(n,) for n in range(sum(sizes))]
 
 
 @pytest.mark.parametrize("null_weight", [1, 400])
@@ -125,8 +125,9 @@ def test_components_of_a_long_path_a_hub_and_loners(spark, monkeypatch):
     assert tuples(found) == sorted((node, min(group)) for group in groups for node in group)
 
 
-@pytest.mark.parametrize("pattern_length", [12, 32])
-def test_spellings_equal_all_pairs(spark, pattern_length):
+@pytest.mark.parametrize(("pattern_length", "few_candidates"), [(12, 8), (32, 8), (12, 1)])
+def test_spellings_equal_all_pairs(spark, monkeypatch, pattern_length, few_candidates):
+    monkeypatch.setattr("firmscope.operators.spelling.FEW_CANDIDATES", few_candidates)
     rng, counts = random.Random(10), {}
     for length in (1, 3, 11, 12, 13, 14, 33, 70):
         family = ["".join(rng.choices("ab𝒳 ", k=length))]
@@ -143,3 +144,13 @@ def test_spellings_equal_all_pairs(spark, pattern_length):
         expected.append((text, n_rows, unified, distance))
     table = rows_frame(spark, list(counts.items()), "text string, n_rows bigint")
     assert tuples(commonest_spellings(table, pattern_length)) == expected
+
+
+def test_twice_the_texts_with_a_common_start_make_twice_the_offers(spark):
+    def n_offers(n_texts: int) -> int:
+        text = F.concat(
+            F.lit("wholesale and retail trade of spare parts, branch "), F.substring(F.md5(F.hex("id")), 1, 5)
+        )
+        return candidate_offers(spark.range(n_texts).select(text.alias("text"), F.lit(2).alias("n_rows"))).count()
+
+    assert n_offers(400) <= 2.2 * n_offers(200)
