@@ -7,7 +7,7 @@ from firmscope.functions.replies import KEY_REFUSED_ROUTES
 from firmscope.functions.times import MINUTE, interval_number, micros_between
 from firmscope.operators.calls import CALL_COLUMNS, resolve_calls, route_tries
 from firmscope.operators.sites import classify_attempts
-from firmscope.streaming.history import sight
+from firmscope.streaming.history import History
 from firmscope.streaming.job import BatchJob, UpsertJob
 
 # How long after a site's response an answer may start and still be paired with it.
@@ -39,14 +39,14 @@ class QuotaWindows(BatchJob):
     def plan(self, reply_log: DataFrame) -> DataFrame:
         return route_tries(reply_log).select("reply_id", "key_name", "started", "route")
 
-    def tables_for(self, batch: DataFrame) -> dict[str, DataFrame]:
-        tries = sight(self.store, batch, ["reply_id"], "started")
+    def tables_for(self, batch: DataFrame, batch_no: int) -> dict[str, DataFrame]:
+        tries = History(self.spark, self.memory, ["reply_id"], "started").sight(batch, batch_no)
         added = tries.new.groupBy("key_name", F.window("started", "10 minutes", "5 minutes")).agg(
             F.count("*").alias("n_tries"),
             *[F.count_if(F.col("route") == name).alias(f"n_{name}") for name in KEY_REFUSED_ROUTES],
         )
         added = added.select("key_name", F.col("window.start").alias("window_start"), *self.counts)
-        return {"entries": tries.to_remember(), "additions": added}
+        return {"additions": added}
 
     def read(self) -> DataFrame:
         schema = "key_name string, window_start timestamp, n_tries bigint, n_quota bigint, n_disabled bigint"
@@ -73,36 +73,31 @@ class ResponseAnswerPairs(BatchJob):
         answers = answers.select(F.lit(False), "reply_id", "row_id", "started", "json_span")
         return responses.union(answers).toDF("is_response", "entry_id", "row_id", "at", "content")
 
-    def tables_for(self, batch: DataFrame) -> dict[str, DataFrame]:
-        entries = sight(self.store, batch, ["is_response", "entry_id"], "at")
-        earlier = entries.earlier.withColumn("is_new", F.lit(False))
-        both = entries.new.withColumn("is_new", F.lit(True)).unionByName(earlier)
-        both = both.where(F.col("content").isNotNull())
-
-        # Joining on a time slot too keeps a row with many entries from meeting all of them.
-        slot = interval_number("at", PAIRING_SPAN)
-        responses = both.where("is_response").withColumn("slot", F.explode(F.array(slot, slot + 1)))
-        answers = both.where(~F.col("is_response")).withColumn("slot", slot)
-        wait = micros_between("response.at", "answer.at")
-        pairs = (
-            responses.alias("response")
-            .join(answers.alias("answer"), ["row_id", "slot"])
-            .where(wait.between(0, PAIRING_SPAN) & (F.col("response.is_new") | F.col("answer.is_new")))
-            .select(
-                F.col("response.entry_id").alias("fetch_id"),
-                F.col("answer.entry_id").alias("reply_id"),
-                "row_id",
-                F.col("response.content").alias("website_status"),
-                F.col("answer.content").alias("json_span"),
-                wait.alias("wait_micros"),
-            )
-        )
-        return {"entries": entries.to_remember(), "pairs": pairs}
+    def tables_for(self, batch: DataFrame, batch_no: int) -> dict[str, DataFrame]:
+        history = History(self.spark, self.memory, ["is_response", "entry_id"], "at", reach_days=1)
+        entries = history.sight(batch.where(F.col("content").isNotNull()), batch_no)
+        new, earlier = entries.new, entries.earlier.join(entries.new, "row_id", "left_semi")
+        return {"pairs": _pairs(new, new.unionByName(earlier)).union(_pairs(earlier, new))}
 
     def read(self) -> DataFrame:
         return self.store.read("pairs", self.schema)
 
 
+def _pairs(with_responses: DataFrame, with_answers: DataFrame) -> DataFrame:
+    # Joining on a time slot too keeps a row with many entries from meeting all of them.
+    slot, wait = interval_number("at", PAIRING_SPAN), micros_between("fetched_at", "started")
+    responses = with_responses.where("is_response").select(
+        "row_id", F.explode(F.array(slot, slot + 1)), "entry_id", "at", "content"
+    )
+    answers = with_answers.where(~F.col("is_response")).select("row_id", slot, "entry_id", "at", "content")
+    return (
+        responses.toDF("row_id", "slot", "fetch_id", "fetched_at", "website_status")
+        .join(answers.toDF("row_id", "slot", "reply_id", "started", "json_span"), ["row_id", "slot"])
+        .where(wait.between(0, PAIRING_SPAN))
+        .select("fetch_id", "reply_id", "row_id", "website_status", "json_span", wait.alias("wait_micros"))
+    )
+
+
 def stream_model_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each call's outcome and retry cost after the reply log has been streamed."""
     return ModelCalls.replay(spark, data_dir)

@@ -4,14 +4,16 @@ Recognising a redelivery or finding a partner days later needs every entry ever
 much for a state store. Stored with its day, an entry is read again only by batches that touch it.
 """
 
+import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmscope.functions.times import DAY, interval_number
+from firmscope.sources import folders
 from firmscope.sources.scratch import materialize, materialize_measured
-from firmscope.sources.store import BatchStore
 
 
 @dataclass(frozen=True)
@@ -21,18 +23,40 @@ class Sighting:
     new: DataFrame
     earlier: DataFrame
 
-    def to_remember(self) -> DataFrame:
-        """What to save as the table ``entries`` in the batch that saves the results."""
-        return self.new.sortWithinPartitions("day")
-
-
-def sight(store: BatchStore, batch: DataFrame, id_columns: list[str], time_column: str) -> Sighting:
-    """Compare a batch with the table ``entries`` of ``store``, from a day before to a day after."""
-    dated = batch.distinct().withColumn("day", interval_number(time_column, DAY))
-    # The set of days is bounded by the calendar, not by the size of the batch.
-    arrived, found = materialize_measured(dated, days=F.collect_set("day"))
-    nearby = sorted({day + step for day in found["days"] for step in (-1, 0, 1)})
-    earlier = store.read("entries", arrived.schema).where(F.col("day").isin(nearby))
-    if not store.numbers():
-        return Sighting(arrived, earlier)
-    return Sighting(materialize(arrived.join(earlier, id_columns, "left_anti")), earlier)
+
+@dataclass(frozen=True)
+class History:
+    """Entries as ``day=D/batch=N`` under ``root``, so that a batch lists and opens only its own days.
+
+    Attributes:
+        reach_days: How many days before and after a batch's own hold entries that it needs.
+    """
+
+    spark: SparkSession
+    root: str
+    id_columns: Sequence[str]
+    time_column: str
+    reach_days: int = 0
+
+    def sight(self, batch: DataFrame, batch_no: int) -> Sighting:
+        """Compare a batch with those before it and remember its new entries. A replay gives the same."""
+        dated = batch.distinct().withColumn("day", interval_number(self.time_column, DAY))
+        # The set of days is bounded by the calendar, not by the size of the batch.
+        new, found = materialize_measured(dated, days=F.collect_set("day"))
+        nearby = {day + step for day in found["days"] for step in range(-self.reach_days, self.reach_days + 1)}
+        stored = [path for day in nearby for path in folders.find(self.spark, f"{self.root}/day={day}", "batch=*")]
+        earlier = new.limit(0)
+        if paths := [path for path in stored if int(path.rpartition("=")[2]) < batch_no]:
+            earlier = self.spark.read.schema(new.schema).option("basePath", self.root).parquet(*paths).drop("batch")
+            seen = earlier.join(new, list(self.id_columns), "left_semi")
+            new = materialize(new.join(seen, list(self.id_columns), "left_anti"))
+        self._remember(new, batch_no)
+        return Sighting(new, earlier)
+
+    def _remember(self, entries: DataFrame, batch_no: int) -> None:
+        with folders.temporary(self.spark, f"{self.root}/_staging/{uuid.uuid4().hex}") as staging:
+            entries.hint("rebalance", "day").write.partitionBy("day").parquet(f"{staging}/days")
+            for written in folders.find(self.spark, f"{staging}/days", "day=*"):
+                target = f"{self.root}/{written.rpartition('/')[2]}/batch={batch_no}"
+                if not folders.exists(self.spark, target):
+                    folders.rename(self.spark, written, target)

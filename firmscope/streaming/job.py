@@ -60,13 +60,16 @@ class StreamJob(ABC):
 
     def catch_up(self) -> None:
         """Process all files that have arrived, report each batch, and stop."""
-        query = self.start(availableNow=True)
+        query, ended, reported = self.start(availableNow=True), False, -1
         try:
-            query.awaitTermination()
+            while not ended:
+                ended = query.awaitTermination(1)
+                for batch in query.recentProgress:
+                    if batch.batchId > reported:
+                        reported = batch.batchId
+                        logger.info("batch %d is saved; %d rows arrived", reported, batch.numInputRows)
         finally:
             query.stop()
-        for batch in query.recentProgress:
-            logger.info("batch %d is saved; %d rows arrived", batch.batchId, batch.numInputRows)
 
     @classmethod
     def replay(cls, spark: SparkSession, data_dir: str, **settings) -> DataFrame:
@@ -104,15 +107,16 @@ class BatchJob(StreamJob):
     def __init__(self, spark: SparkSession, inbox: str, root: str):
         super().__init__(spark, inbox, root)
         self.store = BatchStore(spark, self.output)
+        self.memory = f"{root}/memory"
 
     @abstractmethod
-    def tables_for(self, batch: DataFrame) -> dict[str, DataFrame]:
+    def tables_for(self, batch: DataFrame, batch_no: int) -> dict[str, DataFrame]:
         """The rows that this batch adds, by table."""
 
     def save(self, batch: DataFrame, batch_no: int) -> None:
         if not self.store.has(batch_no):
             with scratch_scope(self.spark):
-                self.store.append(batch_no, **self.tables_for(batch))
+                self.store.append(batch_no, **self.tables_for(batch, batch_no))
 
 
 @contextmanager

@@ -41,7 +41,7 @@ class EnrichedSignups(BatchJob):
     def plan(self, signups: DataFrame) -> DataFrame:
         return prepare(signups.drop("signed_up_at"))
 
-    def tables_for(self, batch: DataFrame) -> dict[str, DataFrame]:
+    def tables_for(self, batch: DataFrame, batch_no: int) -> dict[str, DataFrame]:
         # A stream-static join would shuffle all records again for every batch.
         arrived, found = materialize_measured(batch, extent=id_extent(F.col("row_id")))
         records, counted = materialize_measured(
@@ -71,7 +71,7 @@ class NewDomains(BatchJob):
     def plan(self, signups: DataFrame) -> DataFrame:
         return signups.where(~is_missing(F.col("domain"))).select("domain", "row_id")
 
-    def tables_for(self, batch: DataFrame) -> dict[str, DataFrame]:
+    def tables_for(self, batch: DataFrame, batch_no: int) -> dict[str, DataFrame]:
         domains = materialize(batch.groupBy("domain").agg(F.min("row_id").alias("row_id")))
         # Narrowed to the batch first, so that a small batch does not shuffle all known domains.
         known = self.enriched_domains.union(self.read().select("domain")).distinct()

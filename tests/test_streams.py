@@ -14,6 +14,7 @@ from firmscope.plans.common_sql import present
 from firmscope.plans.lists_sql import FINISHED_ROWS
 from firmscope.sources.tables import table_path
 from firmscope.streaming import calls, calls_sql, signups, sites, sites_sql
+from firmscope.streaming.history import History
 from tests.awkward import awkward_tables
 from tests.support import (
     arrow_table,
@@ -23,6 +24,7 @@ from tests.support import (
     frame,
     listed,
     replied,
+    rows_frame,
     run_sql,
     signup,
     tuples,
@@ -77,6 +79,19 @@ def test_a_batch_that_was_stored_but_not_acknowledged_is_replayed(spark, tmp_pat
     assert tuples(job.read(), "row_id", "website_reason", "n_attempts") == [(n, "404", 2) for n in range(40)]
 
 
+def test_a_batch_opens_only_the_days_it_touches_and_can_be_replayed(spark, tmp_path):
+    def entries(*days):
+        return rows_frame(spark, [(day, at(days=day)) for day in days], "id bigint, at timestamp")
+
+    history = History(spark, str(tmp_path), ["id"], "at", reach_days=1)
+    history.sight(entries(0, 4, 5, 9), 0)
+    for _ in range(2):
+        sighting = history.sight(entries(5, 6), 1)
+        assert (tuples(sighting.new, "id"), tuples(sighting.earlier, "id")) == ([(6,)], [(4,), (5,)])
+        assert len(sighting.earlier.inputFiles()) == 2
+    assert tuples(history.sight(entries(6, 7), 2).new, "id") == [(7,)]
+
+
 def test_signups_are_appended_once_and_reported(spark, tmp_path, caplog):
     logs = frame(spark, "fetch_log", [fetched(1)]), frame(spark, "reply_log", [replied(1, 1, {})])
     job = signups.EnrichedSignups(spark, f"{tmp_path}/inbox", f"{tmp_path}/job", *logs)
