@@ -1,7 +1,9 @@
 """Loading the raw logs into dated tables, without redeliveries and with a quarantine.
 
 Each load is one batch of the output, holding ``table=accepted`` and ``table=quarantine``, both
-divided by day. An entry is judged once, against its own load and all earlier ones.
+divided by day. A load judges again all entries of the rows it touches, so any division and order of
+loads gives the same verdicts. An entry whose verdict changes is written anew, and its earlier copy
+is listed in ``table=withdrawn``.
 """
 
 from collections.abc import Callable
@@ -13,17 +15,21 @@ from pyspark.sql import functions as F
 from firmscope.functions.times import HOUR, micros_between, utc_date
 from firmscope.functions.urls import URL_PREFIXES, candidate_addresses
 from firmscope.operators.calls import DEFAULT_TRIES
-from firmscope.sources.scratch import scratch_path
+from firmscope.operators.id_sets import id_extent, keep_ids
+from firmscope.sources.scratch import materialize_measured, scratch_path
 from firmscope.sources.store import BatchStore
 from firmscope.sources.tables import SCHEMAS, read_checked, table_path
 
+# A day is written by as many tasks as give each about this many entries.
+ENTRIES_PER_FILE = 50_000
+
 
 @dataclass(frozen=True)
 class LogKind:
     """What differs between the two logs.
 
-    ``fault`` names what is wrong with an entry that counts for its attempt, or gives null. It may
-    read ``after_gap``, which tells that the attempt before is not logged.
+    ``fault`` names what is wrong with an entry that counts for its attempt, or gives null. In a
+    ``gapless`` log it is also a fault if the attempt before is not logged.
     """
 
     name: str
@@ -32,6 +38,7 @@ class LogKind:
     event_time: str
     date_column: str
     fault: Callable[[], Column]
+    gapless: bool = False
 
 
 def _fetch_fault() -> Column:
@@ -50,12 +57,11 @@ def _reply_fault() -> Column:
         F.when(F.col("reply").isNotNull() & F.col("error_text").isNotNull(), "two_outcomes")
         .when(F.col("ended").isNull(), "no_end")
         .when(F.col("ended") < F.col("started"), "ends_before_start")
-        .when(F.col("after_gap"), "after_gap")
     )
 
 
 FETCHES = LogKind("fetch_log", "fetch_id", len(URL_PREFIXES), "fetched_at", "fetch_date", _fetch_fault)
-REPLIES = LogKind("reply_log", "reply_id", DEFAULT_TRIES, "started", "call_date", _reply_fault)
+REPLIES = LogKind("reply_log", "reply_id", DEFAULT_TRIES, "started", "call_date", _reply_fault, gapless=True)
 
 
 class IngestedLog:
@@ -80,31 +86,56 @@ class IngestedLog:
 
     def load(self, path: str) -> None:
         """Add the entries of raw Parquet files that no earlier load brought."""
-        kind = self.kind
+        kind, former = self.kind, F.col("former")
         raw = read_checked(self.store.spark, path, kind.name)
-        keys = [kind.entry_id, "row_id", "attempt"]
-        history = self.accepted().union(self.quarantine()).select(*keys)
-
-        others = [F.any_value(name).alias(name) for name in raw.columns if name != kind.entry_id]
-        entries = raw.groupBy(kind.entry_id).agg(*others, F.count("*").alias("n_copies"))
-        # Both joins are on the id that the entries were just grouped by, so they stay in place.
-        fresh = entries.join(history, kind.entry_id, "left_anti")
-        placed = fresh.join(self._counting(raw.select(*keys).union(history)), kind.entry_id, "left")
+        stored = self.accepted().union(self.quarantine())
+        verdicts, found = materialize_measured(
+            self._new_verdicts(raw, stored), corrected=id_extent(F.when(former.isNotNull(), F.col(kind.entry_id)))
+        )
+        with self.store.new_batch() as folder:
+            withdrawn = verdicts.where(former.isNotNull()).select(kind.entry_id, former.alias("verdict"))
+            if found["corrected"].most_words:
+                raw = raw.union(keep_ids(stored, withdrawn, kind.entry_id, found["corrected"], raw.columns))
+                withdrawn.write.parquet(f"{folder}/table=withdrawn")
+            self.laid_out(raw, verdicts).write.mode("append").partitionBy("table", kind.date_column).parquet(folder)
+
+    def laid_out(self, entries: DataFrame, verdicts: DataFrame) -> DataFrame:
+        """One copy of each entry that has a verdict, in partitions by day. Whole entries are shuffled once."""
+        entry_id, date_column = self.kind.entry_id, self.kind.date_column
+        # One row per day, so the calendar bounds this broadcast.
+        days = verdicts.groupBy(date_column).agg(F.ceil(F.count("*") / ENTRIES_PER_FILE).alias("n_files"))
+        dated = entries.select(
+            entry_id, utc_date(self.kind.event_time).alias(date_column), F.struct("*").alias("entry")
+        )
+        both = dated.unionByName(verdicts, allowMissingColumns=True).join(F.broadcast(days), date_column)
+        placed = both.withColumn("file", F.pmod(F.xxhash64(entry_id), "n_files")).repartition(date_column, "file")
+        firsts = [F.first(name, ignorenulls=True).alias(name) for name in ("entry", "n_copies", "verdict")]
+        judged = placed.groupBy(date_column, "file", entry_id).agg(*firsts).where(F.col("verdict").isNotNull())
+        return judged.select("entry.*", "n_copies", "verdict", date_column).withColumns(
+            {
+                "late": micros_between(self.kind.event_time, "logged_at") > HOUR,
+                "table": F.when(F.col("verdict") == "ok", "accepted").otherwise("quarantine"),
+            }
+        )
 
+    def _new_verdicts(self, raw: DataFrame, stored: DataFrame) -> DataFrame:
+        """The verdicts on new entries, and those that replace a ``former`` one. No page body is read."""
+        kind, former = self.kind, F.col("former")
+        touched = stored.join(raw, "row_id", "left_semi").select(*raw.columns, "n_copies", "verdict")
+        copies = raw.unionByName(touched, allowMissingColumns=True)
+        entries = copies.groupBy(kind.entry_id, "attempt", utc_date(kind.event_time).alias(kind.date_column)).agg(
+            F.coalesce(F.max("n_copies"), F.count("*")).alias("n_copies"),
+            F.max("verdict").alias("former"),
+            F.max(kind.fault()).alias("fault"),
+        )
         verdict = (
             F.when(~F.col("attempt").between(1, kind.attempts), "bad_attempt")
             .when(F.col("after_gap").isNull(), "superseded")
-            .otherwise(F.coalesce(kind.fault(), F.lit("ok")))
+            .otherwise(F.coalesce("fault", F.when(F.col("after_gap") & F.lit(kind.gapless), "after_gap"), F.lit("ok")))
         )
-        judged = placed.select(
-            *entries.columns,
-            verdict.alias("verdict"),
-            (micros_between(kind.event_time, "logged_at") > HOUR).alias("late"),
-            utc_date(kind.event_time).alias(kind.date_column),
-        ).withColumn("table", F.when(F.col("verdict") == "ok", "accepted").otherwise("quarantine"))
-        layout = "table", kind.date_column
-        with self.store.new_batch() as folder:
-            judged.hint("rebalance", *layout).write.partitionBy(*layout).parquet(folder)
+        judged = entries.join(self._counting(copies), kind.entry_id, "left").withColumn("verdict", verdict)
+        changed = judged.where(~former.eqNullSafe(F.col("verdict")))
+        return changed.select(kind.entry_id, kind.date_column, "n_copies", "verdict", former)
 
     def _counting(self, entries: DataFrame) -> DataFrame:
         """The lowest id of each row and attempt, with whether the attempt before it is lacking."""
@@ -119,7 +150,10 @@ class IngestedLog:
 
     def _read(self, table: str) -> DataFrame:
         added = f"n_copies bigint, verdict string, late boolean, {self.kind.date_column} date"
-        return self.store.read(table, f"{SCHEMAS[self.kind.name]}, {added}")
+        entries = self.store.read(table, f"{SCHEMAS[self.kind.name]}, {added}")
+        # No entry ever returns to a verdict that it had, so the two name the outdated copy.
+        withdrawn = self.store.read("withdrawn", f"{self.kind.entry_id} bigint, verdict string")
+        return entries.join(withdrawn, withdrawn.columns, "left_anti").select(*entries.columns)
 
 
 def ingest_fetch_log(spark: SparkSession, data_dir: str) -> DataFrame:
