@@ -6,7 +6,7 @@ from html.entities import html5
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from firmscope.functions.text import squeeze
+from firmscope.functions.text import squeeze, strip
 
 # Elements whose content a visitor does not see.
 HIDDEN_ELEMENTS = ("script", "style", "noscript")
@@ -15,6 +15,12 @@ HIDDEN_ELEMENTS = ("script", "style", "noscript")
 # off by the end of the page, so matching never backtracks, and the possessive loops use no stack.
 _TAG_REST = r"""[^>=]*(?:=\s*(?:"[^"]*"?|'[^']*'?)?[^>=]*)*+>?"""
 _NAME_ENDS = r"(?![^\s/>])"
+# A whole start tag "a", up to the value of its first href in double quotes, single quotes or none.
+_LINK = (
+    rf"""(?is)\A<a(?=[\s/])(?=(?>{_TAG_REST.removesuffix(">?")})>)"""
+    r"""(?:[\s/]++|(?!href[\s/>=])(?:[^\s/>=]++\s*+|(?==))(?:=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+)*+"""
+    r"""href\s*+(?:=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]*+)))?"""
+)
 
 # HTML reads the numeric entities 128 to 159 as Windows-1252 bytes.
 WINDOWS_CODES = {
@@ -39,6 +45,14 @@ def drop_markup(page: Column, hidden: tuple[str, ...] = HIDDEN_ELEMENTS) -> Colu
     return F.regexp_replace(page, f"(?s){first}(?:{further})*+", " ")
 
 
+def link_targets(page: Column, hidden: tuple[str, ...] = HIDDEN_ELEMENTS) -> Column:
+    """The first ``href`` of each complete ``a`` tag outside comments and ``hidden`` elements, decoded and stripped."""
+    markup = F.regexp_extract_all(page, F.lit(f"(?s){_markup(hidden, group=1)}"), 0)
+    links = F.filter(markup, lambda tag: tag.rlike(_LINK))
+    values = F.transform(links, lambda tag: F.concat(*[F.regexp_extract(tag, _LINK, group) for group in (1, 2, 3)]))
+    return F.transform(values, lambda value: strip(decode_entities(value)))
+
+
 def decode_entities(text: Column) -> Column:
     """The text with each named or numeric HTML5 entity decoded once."""
 

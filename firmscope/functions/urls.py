@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from firmscope.functions.binding import let
 from firmscope.functions.text import ascii_lower, strip
 
 # What is put before a domain on attempts 1 to 4.
@@ -12,6 +13,8 @@ URL_PREFIXES = ("https://", "http://", "https://www.", "http://www.")
 MAX_REDIRECTS = 30
 
 _LABEL = r"[\p{L}0-9-]{1,63}"
+# The scheme, authority, path and query of a URL reference, each with its delimiter.
+_PARTS = r"^([A-Za-z][A-Za-z0-9+.-]*+:)?(//[^/?#]*+)?([^?#]*+)(\?[^#]*+)?"
 
 
 def candidate_addresses(domain: Column) -> Column:
@@ -35,6 +38,32 @@ def url_host(url: Column) -> Column:
     return ascii_lower(F.nullif(host, F.lit("")))
 
 
+def resolve_url(base: Column, reference: Column) -> Column:
+    """The address that a reference stands for on the page ``base``, by RFC 3986, without its fragment."""
+    scheme, authority, path, query = (F.regexp_extract(reference, _PARTS, part) for part in range(1, 5))
+    base_scheme, base_authority, base_path, base_query = (F.regexp_extract(base, _PARTS, part) for part in range(1, 5))
+    folder = F.when(base_path == "", "/").otherwise(F.regexp_replace(base_path, r"(?<=/)[^/]++\z", ""))
+    is_local = (scheme == "") & (authority == "")
+    is_same_page = is_local & (path == "")
+    merged = F.when(is_local & ~path.startswith("/"), F.concat(folder, path)).otherwise(path)
+    return F.concat(
+        F.when(scheme == "", base_scheme).otherwise(scheme),
+        F.when(is_local, base_authority).otherwise(authority),
+        F.when(is_same_page, base_path).otherwise(let(merged, _without_dot_segments)),
+        F.when(is_same_page & (query == ""), base_query).otherwise(query),
+    )
+
+
+def _without_dot_segments(path: Column) -> Column:
+    def follow(kept: Column, segment: Column) -> Column:
+        parent = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1)))
+        return F.when(segment == ".", kept).when(segment == "..", parent).otherwise(F.array_append(kept, segment))
+
+    segments = F.split(F.regexp_replace(path, r"(/\.\.?)\z", "$1/"), "/")
+    followed = F.array_join(F.aggregate(segments, F.array().cast("array<string>"), follow), "/")
+    return F.when(path.contains("/."), followed).otherwise(path)
+
+
 def bare_domain(typed: Column) -> Column:
     """The name inside a domain that was typed as a URL or mail address, possibly empty."""
     return F.regexp_extract(
