@@ -4,15 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from firmscope.functions.cells import is_missing, names_that_hold, null_if_missing
-from firmscope.record import OTHER, REACHABLE, UNREACHABLE, Vocabulary
-
-
-def vocabulary_breaches(vocabulary: Vocabulary) -> dict[str, Column]:
-    """Per field, whether its value is missing or not one of the allowed ones."""
-    return {
-        field: is_missing(F.col(field)) | ~F.col(field).isin(list(allowed))
-        for field, allowed in vocabulary.items()
-    }
+from firmscope.record import OTHER, REACHABLE, UNREACHABLE
 
 
 def contradictions() -> dict[str, Column]:
@@ -28,13 +20,16 @@ def contradictions() -> dict[str, Column]:
     }
 
 
-def record_problems(vocabulary: Vocabulary) -> Column:
-    """The sorted names of everything that keeps a record from being published."""
+def record_problems(is_allowed: dict[str, Column]) -> Column:
+    """The sorted names of everything that keeps a record from being published.
+
+    ``is_allowed`` tells for each field whether its value is in the vocabulary.
+    """
     return names_that_hold(
         {
             "confidence": ~F.col("confidence").between(0, 100),
             "domain": is_missing(F.col("domain")),
-            **vocabulary_breaches(vocabulary),
+            **{field: is_missing(F.col(field)) | ~allowed for field, allowed in is_allowed.items()},
             **contradictions(),
         }
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmscope.functions.cells import industry_name
 from firmscope.operators.groups import last_per_group
 
 
@@ -11,3 +12,9 @@ def newest_labels(reviews: DataFrame, field: str) -> DataFrame:
     labelled = reviews.where(F.col(field).isNotNull())
     newest = last_per_group(labelled, ["domain"], ["reviewed_at", "review_id"], [field])
     return newest.select("domain", F.col(field).alias("label"))
+
+
+def newest_industries(industry_reviews: DataFrame) -> DataFrame:
+    """``domain`` and, as ``label``, the lower-case industry in its newest review that names one."""
+    named = industry_reviews.withColumn("industry", industry_name())
+    return newest_labels(named.withColumnRenamed("industry_review_id", "review_id"), "industry")

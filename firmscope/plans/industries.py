@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmscope.functions.cells import is_missing
-from firmscope.functions.text import is_blank, squeeze
+from firmscope.functions.cells import industry_name, is_missing
 from firmscope.operators.groups import top_rows
 from firmscope.operators.spelling import commonest_spellings
 from firmscope.record import OTHER
@@ -14,9 +13,14 @@ from firmscope.sources.tables import read_list
 
 def named_industries(rows: DataFrame) -> DataFrame:
     """The list rows that name an industry, as ``spelling`` and as lower-case ``industry``."""
-    spelling = F.col("other_industry_category")
-    named = rows.where(~is_missing(spelling) & ~is_blank(spelling))
-    return named.withColumns({"spelling": spelling, "industry": squeeze(F.lower(spelling))})
+    named = rows.withColumns({"spelling": F.col("other_industry_category"), "industry": industry_name()})
+    return named.where(F.col("industry").isNotNull())
+
+
+def unified_industries(rows: DataFrame) -> DataFrame:
+    """Each ``industry`` of a list with its ``n_rows``, its ``unified`` spelling and the ``distance`` to that."""
+    counts = named_industries(rows).groupBy(F.col("industry").alias("text")).agg(F.count("*").alias("n_rows"))
+    return commonest_spellings(materialize(counts)).withColumnRenamed("text", "industry")
 
 
 def top_other_industries(spark: SparkSession, data_dir: str, places: int = 20) -> DataFrame:
@@ -42,6 +46,4 @@ def unify_other_industries(spark: SparkSession, data_dir: str) -> DataFrame:
     Misspellings would otherwise split an industry's count. The mapping is one step and is not
     followed further.
     """
-    industries = named_industries(read_list(spark, data_dir, "domain_list"))
-    counts = industries.groupBy(F.col("industry").alias("text")).agg(F.count("*").alias("n_rows"))
-    return commonest_spellings(materialize(counts)).withColumnRenamed("text", "industry")
+    return unified_industries(read_list(spark, data_dir, "domain_list"))

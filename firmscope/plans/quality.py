@@ -1,18 +1,21 @@
 """Checks of the stored records against the rules the model was given, and publishing by them."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from firmscope.functions.cells import confidence_band, is_pending, names_that_hold
+from firmscope.functions.cells import confidence_band, industry_name, is_pending, names_that_hold
 from firmscope.functions.responses import is_page
-from firmscope.functions.rules import contradictions, record_problems, vocabulary_breaches
+from firmscope.functions.rules import contradictions, record_problems
 from firmscope.operators.enrichment import enrich, logged_lookups, settle_sizes
 from firmscope.operators.lists import finished_rows, newest_records, todo_rows
-from firmscope.operators.reviews import newest_labels
+from firmscope.operators.reviews import newest_industries, newest_labels
+from firmscope.plans.industries import unified_industries
 from firmscope.profiles import GAPFILL
-from firmscope.record import CHOICES, CONFIDENCE_BANDS, UNKNOWN, UNREACHABLE, Vocabulary
+from firmscope.record import CHOICES, CONFIDENCE_BANDS, UNKNOWN, UNREACHABLE
 from firmscope.sources.scratch import materialize, scratch_path
-from firmscope.sources.settings import read_vocabulary
+from firmscope.sources.settings import allowed_values
 from firmscope.sources.store import BatchStore
 from firmscope.sources.tables import read_list, read_logs, read_table
 
@@ -20,15 +23,13 @@ from firmscope.sources.tables import read_list, read_logs, read_table
 def vocabulary_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values of finished rows that are not among the model's choices, with their frequency."""
     finished = finished_rows(read_list(spark, data_dir, "domain_list"))
-    bad_cells = [
-        F.when(breach, F.struct(F.lit(field).alias("field_name"), F.col(field).alias("bad_value")))
-        for field, breach in vocabulary_breaches(read_vocabulary(spark, data_dir)).items()
-    ]
-    violations = finished.select("row_id", F.inline(F.array_compact(F.array(*bad_cells))))
-    counts = violations.groupBy("field_name", "bad_value").agg(
+    cells = finished.unpivot("row_id", list(CHOICES), "field_name", "bad_value")
+    counts = cells.groupBy("field_name", "bad_value").agg(
         F.count("*").alias("n_rows"), F.min("row_id").alias("first_row_id")
     )
-    return counts.withColumn("row_share", F.col("n_rows") / finished.agg(F.count("*")).scalar())
+    allowed = read_table(spark, data_dir, "vocabulary").withColumnRenamed("allowed_value", "bad_value")
+    violations = counts.join(allowed, ["field_name", "bad_value"], "left_anti")
+    return violations.withColumn("row_share", F.col("n_rows") / finished.agg(F.count("*")).scalar())
 
 
 def cross_field_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +67,40 @@ def confidence_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def score_records_against_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of every stored answer value against the labels that people gave.
+
+    Each domain answers by its newest record, and counts in the fields for which it has a label.
+    Free-text industries are compared in their unified spelling.
+    """
+    rows, reviews = read_table(spark, data_dir, "domain_list"), read_table(spark, data_dir, "domain_reviews")
+    free_text = "other_industry_category"
+    labels = {field: newest_labels(reviews, field) for field in CHOICES}
+    labels[free_text] = newest_industries(read_table(spark, data_dir, "industry_reviews"))
+    labels = reduce(DataFrame.union, (own.withColumn("field_name", F.lit(field)) for field, own in labels.items()))
+
+    records = newest_records(rows, *CHOICES, free_text).withColumn(free_text, industry_name())
+    answers = records.unpivot("domain", [*CHOICES, free_text], "field_name", "answer")
+    pairs = answers.join(labels, ["domain", "field_name"]).groupBy("field_name", "answer", "label").count()
+    spellings = unified_industries(rows).select(F.lit(free_text), "industry", "unified")
+    pairs = pairs.join(spellings.toDF("field_name", "answer", "unified"), ["field_name", "answer"], "left")
+    pairs = pairs.withColumn("answer", F.coalesce("unified", "answer"))
+
+    value = F.col("field_value")
+    answered, labelled = value.eqNullSafe(F.col("answer")), value.eqNullSafe(F.col("label"))
+    counted = {"n_answered": answered, "n_labelled": labelled, "n_agree": answered & labelled}
+    values = pairs.withColumn("field_value", F.explode(F.array_distinct(F.array("answer", "label"))))
+    scores = values.groupBy("field_name", value).agg(
+        *[F.sum(F.col("count") * holds.cast("int")).alias(name) for name, holds in counted.items()]
+    )
+    return scores.withColumns(
+        {
+            "answer_precision": F.try_divide("n_agree", "n_answered"),
+            "label_recall": F.try_divide("n_agree", "n_labelled"),
+        }
+    )
+
+
 def size_source_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How close the signups' sizes come to those that people gave, by where the size came from.
 
@@ -87,16 +122,17 @@ def size_source_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def publish(enriched: DataFrame, vocabulary: Vocabulary, output: str) -> DataFrame:
+def publish(enriched: DataFrame, vocabulary: DataFrame, output: str) -> DataFrame:
     """Check the processed and finished rows of an enriched list, and return them with the result.
 
-    The current batch of ``output`` becomes the table ``published``, divided by category, and the
-    table ``quarantine``, whose rows list their ``problems``. Both change at the same instant.
+    The content of ``output`` becomes the table ``published``, divided by category, and the table
+    ``quarantine``, whose rows list their ``problems``. Both change at the same instant.
     """
     settled = materialize(enriched).where(F.col("processed") | ~is_pending(F.col("category")))
-    checked = settled.drop("processed").withColumn("problems", record_problems(vocabulary))
+    is_allowed = {field: F.col(field).isin(allowed_values(vocabulary, field).drop("sort_no")) for field in CHOICES}
+    checked = settled.drop("processed").withColumn("problems", record_problems(is_allowed))
     passes = F.size("problems") == 0
-    with BatchStore(enriched.sparkSession, output).new_batch() as folder:
+    with BatchStore(enriched.sparkSession, output).new_version() as folder:
         released = checked.where(passes).drop("problems").hint("rebalance", "category")
         released.write.partitionBy("category").parquet(f"{folder}/table=published")
         checked.where(~passes).write.parquet(f"{folder}/table=quarantine")
@@ -106,7 +142,7 @@ def publish(enriched: DataFrame, vocabulary: Vocabulary, output: str) -> DataFra
 def publish_valid_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record of the enriched domain list as published, or quarantined with its problems."""
     enriched = enrich(read_list(spark, data_dir, "domain_list"), *read_logs(spark, data_dir))
-    checked = publish(enriched, read_vocabulary(spark, data_dir), scratch_path(spark, "release"))
+    checked = publish(enriched, read_table(spark, data_dir, "vocabulary"), scratch_path(spark, "release"))
     return checked.select("row_id", "domain", "category", "problems", "published")
 
 

@@ -1,7 +1,8 @@
 """The results of ``quality`` in DuckDB SQL."""
 
-from firmscope.plans.common_sql import IS_PAGE, each, pending, present
+from firmscope.plans.common_sql import IS_PAGE, each, pending, present, squeeze
 from firmscope.plans.enrichment_sql import ENRICHED_LIST, FILLED_SIZES
+from firmscope.plans.industries_sql import UNIFIED_INDUSTRIES
 from firmscope.plans.lists_sql import FINISHED_ROWS, NEWEST_RECORDS
 from firmscope.record import CHOICES, TEXT_RESULT_COLUMNS
 
@@ -89,3 +90,25 @@ SELECT * FROM (
            'site_back', NULL)])) AS reasons
     FROM ({NEWEST_RECORDS}) r)
 WHERE len(reasons) > 0"""
+
+_INDUSTRY = squeeze(f"lower({present('other_industry_category')})")
+_CHOICES_WITH_LABELS = " UNION ALL ".join(
+    f"SELECT '{field}' AS field_name, {field} AS answer, label "
+    f"FROM records JOIN ({newest_labels(field)}) USING (domain)"
+    for field in CHOICES
+)
+
+ANSWER_SCORES = f"""
+WITH records AS ({NEWEST_RECORDS}), pairs AS (
+    {_CHOICES_WITH_LABELS}
+    UNION ALL SELECT 'other_industry_category', unified, label FROM records
+    JOIN (SELECT domain, last({_INDUSTRY} ORDER BY reviewed_at, industry_review_id) AS label
+          FROM industry_reviews WHERE {_INDUSTRY} <> '' GROUP BY domain) USING (domain)
+    LEFT JOIN ({UNIFIED_INDUSTRIES}) ON industry = {_INDUSTRY}
+)
+SELECT field_name, field_value, count(*) FILTER (is_answer) AS n_answered,
+    count(*) FILTER (NOT is_answer) AS n_labelled, count(*) FILTER (agrees) AS n_agree,
+    n_agree / nullif(n_answered, 0) AS answer_precision, n_agree / nullif(n_labelled, 0) AS label_recall
+FROM (SELECT field_name, answer AS field_value, true AS is_answer, answer = label AS agrees FROM pairs
+      UNION ALL SELECT field_name, label, false, false FROM pairs)
+GROUP BY field_name, field_value"""

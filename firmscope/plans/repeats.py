@@ -1,8 +1,6 @@
 """Jobs on domains that occur more than once: their conflicts, their consensus and their reuse."""
 
-from itertools import accumulate
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmscope.functions.cells import null_if_missing
@@ -11,7 +9,6 @@ from firmscope.operators.groups import spread, with_group_aggregates
 from firmscope.operators.lists import finished_rows
 from firmscope.operators.ordered import fill_forward
 from firmscope.sources.scratch import materialize
-from firmscope.sources.settings import read_vocabulary
 from firmscope.sources.tables import read_list, read_table
 
 # A domain with more different categories than this has them paired in several tasks.
@@ -59,44 +56,31 @@ def domain_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
     """One agreed record per domain, voted by its finished rows.
 
     The category is weighted by confidence, the size is the lower median, and the mail provider
-    flag goes by majority. A domain keeps one tally per allowed value, however many rows it has.
+    flag goes by majority. A domain keeps one tally per value, however many rows it has.
     """
-    vocabulary = read_vocabulary(spark, data_dir)
-    ballots = {
-        "category": sorted(vocabulary["category"]),
-        "company_size": list(vocabulary["company_size"]),
-        "email_provider": sorted(vocabulary["email_provider"]),
-    }
-
-    def tallies(field: str, weight: Column) -> list[Column]:
-        return [F.sum(F.when(F.col(field) == value, weight).otherwise(0)) for value in ballots[field]]
-
-    def elected(field: str, place: Column) -> Column:
-        value = F.get(F.lit(ballots[field]).cast("array<string>"), place.cast("int"))
-        return F.when(F.array_max(field) > 0, value).alias(field)
-
-    def strongest(field: str) -> Column:
-        return elected(field, F.array_position(field, F.array_max(field)) - 1)
-
-    votes = {
-        "category": tallies("category", F.least(F.greatest("confidence", F.lit(1)), F.lit(100))),
-        "company_size": accumulate(tallies("company_size", F.lit(1))),
-        "email_provider": tallies("email_provider", F.lit(1)),
-    }
-    finished = finished_rows(read_list(spark, data_dir, "domain_list"))
-    counted = finished.where(F.col("domain").isNotNull()).groupBy("domain").agg(
-        F.count("*").alias("n_rows"),
-        *[F.array(*sums).cast("array<bigint>").alias(field) for field, sums in votes.items()],
+    field, value, weight = F.col("field_name"), F.col("allowed_value"), F.col("weight")
+    finished = finished_rows(read_list(spark, data_dir, "domain_list")).where(F.col("domain").isNotNull())
+    votes = finished.unpivot(
+        ["domain", "confidence"], ["category", "company_size", "email_provider"], "field_name", "allowed_value"
     )
-    total_weight = F.aggregate("category", F.lit(0).cast("bigint"), lambda total, one: total + one)
-    below_half = F.filter("company_size", lambda so_far: 2 * so_far < F.array_max("company_size"))
-    return counted.select(
-        "domain",
-        "n_rows",
-        strongest("category"),
-        F.try_divide(F.array_max("category"), total_weight).alias("agreement"),
-        elected("company_size", F.size(below_half)),
-        strongest("email_provider"),
+    counts_for = F.when(field == "category", F.least(F.greatest("confidence", F.lit(1)), F.lit(100))).otherwise(1)
+    tallies = votes.groupBy("domain", field, value).agg(F.sum(counts_for).alias("given"))
+    tallies = tallies.join(read_table(spark, data_dir, "vocabulary"), ["field_name", "allowed_value"], "left")
+    tallies = tallies.withColumn("weight", F.when(F.col("sort_no").isNotNull(), F.col("given")))
+
+    of_domain, size_votes = Window.partitionBy("domain"), F.sum(F.when(field == "company_size", weight))
+    reaches_half = 2 * size_votes.over(of_domain.orderBy("sort_no", value)) >= size_votes.over(of_domain)
+
+    def first_by(name: str, *order: Column) -> Column:
+        return F.min_by(value, F.when((field == name) & weight.isNotNull(), F.struct(*order, value))).alias(name)
+
+    category_weight = F.when(field == "category", weight)
+    return tallies.withColumn("reaches_half", reaches_half).groupBy("domain").agg(
+        F.sum(F.when(field == "company_size", F.col("given"))).alias("n_rows"),
+        first_by("category", -weight),
+        (F.max(category_weight) / F.sum(category_weight)).alias("agreement"),
+        first_by("company_size", ~F.col("reaches_half"), F.col("sort_no")),
+        first_by("email_provider", -weight),
     )
 
 

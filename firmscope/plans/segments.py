@@ -8,7 +8,7 @@ from firmscope.operators.enrichment import enrich
 from firmscope.operators.lists import newest_records
 from firmscope.profiles import GAPFILL
 from firmscope.record import CHOICES
-from firmscope.sources.settings import read_vocabulary
+from firmscope.sources.settings import allowed_values
 from firmscope.sources.tables import read_list, read_logs, read_table
 
 SIZE_COLUMNS = {
@@ -40,13 +40,13 @@ def signup_segment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def size_mix_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed domains by industry and size range, each counted once by its newest record."""
-    categories = list(read_vocabulary(spark, data_dir)["category"])
+    categories = allowed_values(read_table(spark, data_dir, "vocabulary"), "category").drop("sort_no")
     records = newest_records(read_table(spark, data_dir, "domain_list"), "category", "company_size")
     category, size = F.col("category"), F.col("company_size")
     domains = records.select(F.when(category.isin(categories), category).alias("category"), size, "domain")
     # One row without a domain per category keeps the empty categories in the table.
-    headings = F.explode(F.lit([*categories, None]).cast("array<string>")).alias("category")
-    rows = domains.unionByName(spark.range(1).select(headings), allowMissingColumns=True)
+    headings = categories.union(spark.range(1).select(F.lit(None))).toDF("category")
+    rows = domains.unionByName(headings, allowMissingColumns=True)
     return rows.groupBy(category).agg(
         *[F.count_if(size == value).alias(name) for name, value in SIZE_COLUMNS.items()],
         (F.count("domain") - F.count_if(size.isin(*SIZE_COLUMNS.values()))).alias("n_unsized"),

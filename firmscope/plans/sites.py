@@ -1,5 +1,7 @@
 """Jobs on the fetch log: website checks, page text, prompts, and reports on the crawl."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,10 +22,10 @@ from firmscope.operators.sites import (
     resolve_sites,
     resolve_sites_with_text,
 )
-from firmscope.profiles import GAPFILL, STANDARD
+from firmscope.profiles import GAPFILL, STANDARD, Profile
 from firmscope.record import SITE_COLUMNS
 from firmscope.sources.scratch import materialize, scratch_path
-from firmscope.sources.settings import read_profiles
+from firmscope.sources.settings import profile_pages
 from firmscope.sources.store import BatchStore
 from firmscope.sources.tables import read_list, read_table, use_all_cores
 
@@ -76,12 +78,16 @@ def render_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prompt of every checked pending row under each stored profile."""
     todo = todo_rows(read_list(spark, data_dir, "domain_list"))
     checked = checked_rows(todo, read_table(spark, data_dir, "fetch_log"))
-    variants = [
-        F.struct(F.lit(name), render_prompt(profile))
-        for name, profile in read_profiles(spark, data_dir).items()
-    ]
-    variants = F.array(*variants).cast("array<struct<profile_name:string,prompt:string>>")
-    return checked.select("row_id", F.inline(variants)).withColumn("n_chars", F.length("prompt"))
+
+    def prompts_under(profiles: Sequence[Profile]) -> DataFrame:
+        variants = F.array(*[F.struct(F.lit(profile.name), render_prompt(profile)) for profile in profiles])
+        return checked.select("row_id", F.inline(variants.cast("array<struct<profile_name:string,prompt:string>>")))
+
+    pages = profile_pages(spark, data_dir)
+    prompts = prompts_under(next(pages, ()))
+    for page in pages:
+        prompts = prompts.union(materialize(prompts_under(page)))
+    return prompts.withColumn("n_chars", F.length("prompt"))
 
 
 def url_variant_yield(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,9 +54,6 @@ CHOICES = {
     "website": (UNREACHABLE, "no_info", "little_info", "much_info"),
 }
 
-# Choices read from a table: per field, the allowed values with their sort numbers, ascending.
-Vocabulary = dict[str, dict[str, int]]
-
 # Confidence bands with their lowest and highest score.
 CONFIDENCE_BANDS = {
     "very_confident": (90, 100),

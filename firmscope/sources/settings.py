@@ -1,41 +1,39 @@
-"""The two small tables that configure jobs: the vocabulary and the prompt profiles.
-
-They become literals in the plan, so that no job needs a join to use them.
-"""
+"""The two tables that configure jobs: the vocabulary and the prompt profiles."""
 
+from collections.abc import Iterator
 from dataclasses import replace
+from itertools import batched
 
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from firmscope.profiles import PROFILES, Profile
-from firmscope.record import CHOICES, Vocabulary
 from firmscope.sources.tables import read_table
 
-MAX_SETTINGS_ROWS = 1000
+
+def allowed_values(vocabulary: DataFrame, field: str) -> DataFrame:
+    """``allowed_value`` and ``sort_no`` of the values that the model may choose for a field."""
+    return vocabulary.where(F.col("field_name") == field).select("allowed_value", "sort_no")
+
+
+def read_profile(spark: SparkSession, data_dir: str, name: str) -> Profile:
+    """The stored profile of that name, which has no prompt template if there is none.
+
+    One named like a built-in profile keeps that one's other settings.
+    """
+    stored = read_table(spark, data_dir, "prompt_profiles").where(F.col("profile_name") == name).first()
+    return _as_profile(stored) if stored else replace(_built_in(name), prompt_template=None)
 
 
-def read_vocabulary(spark: SparkSession, data_dir: str) -> Vocabulary:
-    """The allowed values of the four fields that the model chooses from a list."""
-    rows = _settings_rows(spark, data_dir, "vocabulary")
-    rows.sort(key=lambda row: (row.sort_no, row.allowed_value))
-    return {
-        field: {row.allowed_value: row.sort_no for row in rows if row.field_name == field}
-        for field in CHOICES
-    }
+def profile_pages(spark: SparkSession, data_dir: str, page_size: int = 100) -> Iterator[tuple[Profile, ...]]:
+    """All stored profiles, in pages small enough to become literals of one plan."""
+    return batched(map(_as_profile, read_table(spark, data_dir, "prompt_profiles").toLocalIterator()), page_size)
 
 
-def read_profiles(spark: SparkSession, data_dir: str) -> dict[str, Profile]:
-    """The stored profiles by name. One named like a built-in profile keeps its other settings."""
-    return {
-        name: replace(
-            PROFILES.get(name, Profile(name, None)), snippet_len=length, prompt_template=template
-        )
-        for name, length, template in _settings_rows(spark, data_dir, "prompt_profiles")
-    }
+def _as_profile(stored: Row) -> Profile:
+    name, length, template = stored
+    return replace(_built_in(name), snippet_len=length, prompt_template=template)
 
 
-def _settings_rows(spark: SparkSession, data_dir: str, name: str) -> list[Row]:
-    rows = read_table(spark, data_dir, name).take(MAX_SETTINGS_ROWS + 1)
-    if len(rows) > MAX_SETTINGS_ROWS:
-        raise ValueError(f"{name} holds settings and may have at most {MAX_SETTINGS_ROWS} rows")
-    return rows
+def _built_in(name: str) -> Profile:
+    return PROFILES.get(name, Profile(name, None))

@@ -36,6 +36,10 @@ SCHEMAS = {
     "domain_reviews": """
         review_id bigint, domain string, category string, company_size string,
         email_provider string, website string, reviewed_at timestamp""",
+    # Industries that people wrote down in their own words.
+    "industry_reviews": """
+        industry_review_id bigint, domain string, other_industry_category string,
+        reviewed_at timestamp""",
     # The values that the model may choose from, per field.
     "vocabulary": "field_name string, allowed_value string, sort_no int",
     # Prompt wordings that take the place of those built into the profiles.

@@ -168,4 +168,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             {"profile_name": "silent", "snippet_len": -1, "prompt_template": "{text}"},
         ],
         "pages": [{"page_id": n, "url": pick([url(), url(), None]), "html": pick(PAGES)} for n in range(40)],
+        "industry_reviews": [
+            {"industry_review_id": n, "domain": pick(DOMAINS), "reviewed_at": at(days=n % 2)}
+            | {"other_industry_category": pick(["Bakery", " BAKERY", "boat  tours", "\u00a0", *MARKS])}
+            for n in range(60)
+        ],
     }

@@ -36,7 +36,7 @@ from firmscope.streaming import signups as signup_streams
 from firmscope.streaming import sites as site_streams
 from firmscope.streaming import sites_sql as site_streams_sql
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, listed, write_tables
+from tests.support import assert_matches_sql, fetched, listed, write_tables
 
 JOBS = {
     enrichment.enrich_standard: enrichment_sql.ENRICHED_LIST,
@@ -92,6 +92,7 @@ JOBS = {
     segments.signup_segment_cube: segments_sql.SIGNUP_CUBE,
     segments.size_mix_by_category: segments_sql.SIZE_MIX,
     segments.mail_provider_share: segments_sql.PROVIDER_SHARES,
+    quality.score_records_against_reviews: quality_sql.ANSWER_SCORES,
     industries.top_other_industries: industries_sql.TOP_INDUSTRIES,
     industries.unify_other_industries: industries_sql.UNIFIED_INDUSTRIES,
     redirects.follow_redirects: redirects_sql.LANDING_PAGES,
@@ -154,6 +155,28 @@ def test_unusual_settings(spark, tables, job):
     assert_matches_sql(job(spark, data_dir), data_dir, JOBS[job])
 
 
+@pytest.mark.parametrize(
+    "job", [
+        quality.vocabulary_violations,
+        quality.publish_valid_records,
+        repeats.domain_consensus,
+        segments.size_mix_by_category,
+    ]
+)
+def test_a_vocabulary_of_any_size(spark, tables, job):
+    vocabulary = [{"field_name": "category", "allowed_value": f"kind {n}", "sort_no": n} for n in range(3000)]
+    data_dir = tables(
+        domain_list=[listed(n, f"{n % 3}.test", f"kind {500 * n}") for n in range(9)], vocabulary=vocabulary
+    )
+    assert assert_matches_sql(job(spark, data_dir), data_dir, JOBS[job]) > 0
+
+
+def test_more_profiles_than_one_plan_takes(spark, tables):
+    profiles = [{"profile_name": str(n), "snippet_len": n, "prompt_template": "{text}!"} for n in range(105)]
+    data_dir = tables(domain_list=[listed(1, "a.test")], fetch_log=[fetched(1)], prompt_profiles=profiles)
+    assert assert_matches_sql(sites.render_prompts(spark, data_dir), data_dir, sites_sql.PROMPTS) == 105
+
+
 def test_a_domain_with_more_categories_than_one_block(spark, tables):
     data_dir = tables(domain_list=[listed(n, "hot.test", f"kind {n % 150}") for n in range(400)])
     result = repeats.repeated_domain_conflicts(spark, data_dir)
