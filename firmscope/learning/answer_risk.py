@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from firmscope.functions.cells import confidence_band, names_that_hold
 from firmscope.functions.rules import contradictions
 from firmscope.learning.training import (
+    UNTIL_CONVERGED,
     Learned,
     fit_and_save,
     is_held_out,
@@ -70,7 +71,7 @@ def train_answer_risk(rows: DataFrame, reviews: DataFrame, model_path: str) -> L
         n_rows = sum(counts.values())
         stages = [
             FeatureHasher(inputCols=signs, outputCol="features", numFeatures=HASHED_FEATURES),
-            LogisticRegression(labelCol="target", regParam=1 / n_rows, standardization=False, maxIter=25),
+            LogisticRegression(labelCol="target", regParam=1 / n_rows, standardization=False, **UNTIL_CONVERGED),
         ]
         training = examples.where(~held_out & wrong.isNotNull()).withColumn("target", wrong.cast("double"))
         examples = fit_and_save(stages, training, n_rows, model_path).transform(examples)

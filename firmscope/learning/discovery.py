@@ -1,96 +1,106 @@
-"""Finding industries that the vocabulary lacks among the sites filed under Other."""
+"""Finding industries that the vocabulary lacks among the sites filed under Other.
+
+Clustering sites by their words alone groups them by language, template and parking service. So the
+groups are seeded by the industries that the model named: a word tells about an industry if that
+industry's sites use it far more than chance explains, and every site, named or not, then joins the
+industry whose telling words it has. A name that the texts do not bear out gets no group.
+"""
 
 import math
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from firmscope.functions.text import squeeze
+from firmscope.functions.cells import industry_name
 from firmscope.learning.terms import words
-from firmscope.learning.training import arranged
+from firmscope.operators.groups import salted_lookup, top_rows, with_group_aggregates
 from firmscope.operators.lists import newest_records
 from firmscope.operators.sites import attach_site_text, newest_reachable
 from firmscope.record import OTHER
 from firmscope.sources.scratch import materialize, materialize_measured
 from firmscope.sources.tables import read_table
 
-MAX_WORDS = 2**14
-# A word tells about an industry if it is on at least this many sites, and at most this share.
-RAREST_WORD_SITES = 3
-COMMON_WORD_SHARE = 0.3
+# The two groups that propose nothing: shared pages, and sites with too few telling words or none.
+PLACEHOLDER, UNCLEAR = -1, 0
+# A text that is on this many sites, apart from their names, is a placeholder.
+PLACEHOLDER_SITES = 5
+# A telling word is on at least so many sites of an industry, and this share of them, and that is this
+# many times likelier if it marks the industry than by chance.
+TELLING_SITES, TELLING_SHARE, TELLING_LIKELIHOOD_RATIO = 4, 0.3, 30
+FEWEST_TELLING_WORDS = 2
 DESCRIBING_WORDS = 8
-TELLING_EXCESS = 0.1
-MAX_GROUPS = 64
+# A group proposes its industry only if at least this share of its sites were filed under that name.
+PROPOSAL_SHARE = 0.3
 
 
-def group_sites(sites: DataFrame, n_sites: int, n_groups: int, seed: int = 1) -> DataFrame:
-    """The sites with ``group_no`` from 1, by k-means on the angles between their TF-IDF ``words``.
+def telling_words(sites: DataFrame, n_sites: int) -> DataFrame:
+    """``word``, its ``weight``, and the ``group_no`` it tells about, for sites of which some have a group.
 
-    Sites without a telling word cannot be compared and fall in group 0.
+    A word that tells about several groups belongs to the one that uses it on the most sites. That
+    merges variants such as ``bakery`` and ``bakery services`` into one group.
     """
-    ungrouped = sites.withColumn("group_no", F.lit(0))
-    commonest = int(COMMON_WORD_SHARE * n_sites)
-    if commonest < RAREST_WORD_SITES:
-        return ungrouped
-    vectorizer = CountVectorizer(
-        inputCol="words", outputCol="counts", vocabSize=MAX_WORDS, minDF=RAREST_WORD_SITES, maxDF=commonest
-    )
-    k_means = KMeans(k=n_groups, seed=seed, maxIter=15, distanceMeasure="cosine")
-    with arranged(sites, n_sites) as cached:
-        counts = vectorizer.fit(cached).transform(cached)
-        is_telling = F.size(F.unwrap_udt("counts")["values"]) > 0
-        if counts.where(is_telling).isEmpty():
-            return ungrouped
-        features = IDF(inputCol="counts", outputCol="features").fit(counts).transform(counts.where(is_telling))
-        grouped = k_means.fit(features).transform(features)
-        grouped = grouped.select(*sites.columns, (F.col("prediction") + 1).alias("group_no"))
-        return materialize(grouped.union(counts.where(~is_telling).select(*sites.columns, F.lit(0))))
-
-
-def describe_groups(grouped: DataFrame, n_sites: int) -> DataFrame:
-    """Per group its size, its most telling words and the industry most often named for it."""
-    by_industry = grouped.groupBy("group_no", "industry").agg(
-        F.count("*").alias("uses"), F.min("domain").alias("domain")
-    )
-    uses, industry = F.col("uses"), F.col("industry")
-    usual = F.min_by(F.struct(industry, uses, "domain"), F.struct(industry.isNull(), -uses, industry))
-    groups = by_industry.groupBy("group_no").agg(
-        F.sum(uses).alias("n_domains"),
-        usual["industry"].alias("proposed_industry"),
-        (usual["uses"] / F.sum(uses)).alias("proposal_share"),
-        usual["domain"].alias("example_domain"),
-    )
+    sizes = sites.groupBy("group_no").agg(F.count("*").alias("n_members"))
+    usage = sites.select("group_no", F.explode("words").alias("word")).groupBy("group_no", "word")
+    usage = usage.agg(F.count("*").alias("n_own")).withColumn("n_all", F.sum("n_own").over(Window.partitionBy("word")))
+
+    n_own, by_chance = F.col("n_own"), F.col("n_all") * (F.col("n_members") / max(n_sites, 1))
+    weight = F.log(n_own / by_chance)
+    is_unlikely = n_own * weight - (n_own - by_chance) >= math.log(TELLING_LIKELIHOOD_RATIO)
+    fewest = F.greatest(F.lit(TELLING_SITES), TELLING_SHARE * F.col("n_members"), 2 * by_chance)
+    telling = usage.join(sizes, "group_no").where((n_own >= fewest) & is_unlikely)
+    claim = F.min_by(F.struct("group_no", weight.alias("weight"), n_own), F.struct(-n_own, "group_no"))
+    return telling.groupBy("word").agg(claim.alias("claim")).select("word", "claim.*")
 
-    # A word tells about a group as far as more of its sites use it than of all sites.
-    usage = grouped.select("group_no", F.explode(F.array_distinct("words")).alias("word"))
-    usage = usage.groupBy("group_no", "word").count()
-    usage = usage.withColumn("overall", F.sum("count").over(Window.partitionBy("word")) / n_sites)
-    excess = F.col("count") / F.col("n_domains") - F.col("overall")
-    place = F.row_number().over(Window.partitionBy("group_no").orderBy(excess.desc(), "word"))
-    ranked = usage.join(groups, "group_no").where(excess >= TELLING_EXCESS).withColumn("place", place)
-    telling = ranked.where(F.col("place") <= DESCRIBING_WORDS)
+
+def group_sites(sites: DataFrame, telling: DataFrame) -> DataFrame:
+    """``domain`` and ``group_no`` of the sites that have enough of one group's telling words."""
+    usage = salted_lookup(sites.select("domain", F.explode("words").alias("word")), telling, "word", "domain")
+    evidence = usage.where(F.col("group_no").isNotNull()).groupBy("domain", "group_no")
+    evidence = evidence.agg(F.round(F.sum("weight"), 9).alias("weight"), F.count("*").alias("n_words"))
+    best = F.min_by("group_no", F.struct(-F.col("weight"), "group_no")).alias("group_no")
+    return evidence.where(F.col("n_words") >= FEWEST_TELLING_WORDS).groupBy("domain").agg(best)
+
+
+def describe_groups(grouped: DataFrame, telling: DataFrame) -> DataFrame:
+    """Per group its kind and size, the industry it proposes if any, and its most telling words."""
+    group_no, agrees = F.col("group_no"), F.col("seed_no") == F.col("group_no")
+    kind = F.when(group_no == PLACEHOLDER, "placeholder").when(group_no == UNCLEAR, "unclear").otherwise("industry")
+    share = F.count_if(agrees) / F.count("*")
+    groups = grouped.groupBy(group_no).agg(
+        kind.alias("kind"),
+        F.count("*").alias("n_domains"),
+        F.when(share >= PROPOSAL_SHARE, F.min(F.when(agrees, F.col("industry")))).alias("proposed_industry"),
+        F.when(group_no > 0, share).alias("proposal_share"),
+        F.coalesce(F.min(F.when(agrees, F.col("domain"))), F.min("domain")).alias("example_domain"),
+    )
+    place = F.row_number().over(Window.partitionBy(group_no).orderBy(F.desc("n_own"), "word"))
+    first = telling.withColumn("place", place).where(F.col("place") <= DESCRIBING_WORDS)
     top_words = F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("top_words")
-    return groups.join(telling.groupBy("group_no").agg(top_words), "group_no", "left")
+    return groups.join(first.groupBy(group_no).agg(top_words), "group_no", "left")
 
 
-def discover_other_industries(spark: SparkSession, data_dir: str, n_groups: int | None = None) -> DataFrame:
+def discover_other_industries(spark: SparkSession, data_dir: str, n_groups: int = 100) -> DataFrame:
     """Groups of similar sites among the domains whose newest record has category Other.
 
-    By default there are as many groups as the square root of the sites, up to what a person can read.
+    The ``n_groups`` most often named industries seed the groups. Every site is in exactly one group.
     """
-    rows = read_table(spark, data_dir, "domain_list")
-    records = newest_records(rows, "category", "other_industry_category")
-    industry = F.nullif(squeeze(F.lower("other_industry_category")), F.lit("")).alias("industry")
-    others = records.where(F.col("category") == OTHER).select("domain", industry)
+    records = newest_records(read_table(spark, data_dir, "domain_list"), "category", "other_industry_category")
+    others = records.where(F.col("category") == OTHER).select("domain", industry_name().alias("industry"))
     fetch_log = read_table(spark, data_dir, "fetch_log")
-    sites = attach_site_text(newest_reachable(fetch_log).join(others, "domain"), fetch_log)
-    # A company's own name would be the most telling word of its site, and group it with nothing.
-    unnamed = F.filter(words(), lambda word: ~F.col("domain").startswith(word))
+    texts = attach_site_text(newest_reachable(fetch_log).join(others, "domain"), fetch_log)
+    page = F.xxhash64(F.replace("site_text", "domain")).alias("page")
+    sites = materialize(texts.select("domain", "industry", F.array_distinct(words()).alias("words"), page))
+    is_own = F.count_if(F.size("words") > 0) < PLACEHOLDER_SITES
     sites, found = materialize_measured(
-        sites.select("domain", "industry", unnamed.alias("words")), n_sites=F.count("*")
+        with_group_aggregates(sites, ["page"], "domain", is_own=is_own), n_own=F.count_if("is_own")
     )
-    n_sites = found["n_sites"]
-    grouped = group_sites(sites, n_sites, n_groups or min(math.isqrt(n_sites), MAX_GROUPS))
-    return describe_groups(grouped, n_sites)
+
+    named = sites.where(F.col("is_own") & F.col("industry").isNotNull()).groupBy("industry").count()
+    seeds = top_rows(named, [F.desc("count"), F.col("industry")], n_groups).select("industry", "place")
+    sites = sites.join(F.broadcast(seeds.toDF("industry", "seed_no")), "industry", "left")
+    own = sites.where("is_own")
+    seeded = materialize(telling_words(own.withColumn("group_no", F.col("seed_no")), found["n_own"]))
+    grouped = materialize(sites.join(group_sites(own, seeded), "domain", "left"))
+    group_no = F.coalesce("group_no", F.when(F.col("is_own"), UNCLEAR).otherwise(PLACEHOLDER))
+    telling = telling_words(grouped.where("is_own"), found["n_own"])
+    return describe_groups(grouped.withColumn("group_no", group_no), telling)

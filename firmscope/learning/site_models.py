@@ -1,19 +1,20 @@
 """Predicting result columns from a site's name and text.
 
-Every model is linear in the terms that a site has, which trains in a few passes and scores without
-a shuffle. A saved model scores any sites that went through ``with_terms``.
+Every model is linear in the hashed terms that a site has, which trains in few passes and scores
+without a shuffle. A saved model scores any sites that went through ``with_terms``.
 """
 
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, IndexToString
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmscope.learning import terms
 from firmscope.learning.training import (
+    UNTIL_CONVERGED,
     Learned,
     fit_and_save,
     is_held_out,
@@ -25,12 +26,13 @@ from firmscope.operators.reviews import newest_labels
 from firmscope.operators.sites import attach_site_text, newest_reachable
 from firmscope.record import UNREACHABLE
 from firmscope.sources.scratch import materialize, materialize_measured, scratch_path
-from firmscope.sources.settings import read_vocabulary
+from firmscope.sources.settings import allowed_values
 from firmscope.sources.tables import read_table
 
-# These bound a model's size, whatever the size of the data.
-MAX_TERMS = 2**15
-MAX_LABELS = 200
+# Terms are hashed into this many features, so every term counts and a model's size is still fixed.
+HASHED_FEATURES = 2**16
+# The strengths of the two penalties, which are eased as the training rows grow.
+_RIDGE, _LASSO = 10.0, 0.3
 
 
 def with_terms(sites: DataFrame, field: str) -> DataFrame:
@@ -58,41 +60,44 @@ def train_mail_provider(fetch_log: DataFrame, reviews: DataFrame, model_path: st
     """Learn the probability, ``score``, that a domain is a mail provider."""
     positive = F.col("label") == "Yes"
     examples = _examples(fetch_log, reviews, "email_provider")
-    counts = _training_counts(examples, positive)
+    n_rows, n_classes = _training_size(examples, positive)
     score = F.lit(None).cast("double")
-    if len(counts) == 2:
-        target, n_rows = positive.cast("int"), sum(counts.values())
-        examples = _fit_and_score(examples, "email_provider", target, [_classifier()], n_rows, model_path)
+    if n_classes == 2:
+        examples = examples.withColumn("target", positive.cast("double"))
+        examples = _fit_and_score(examples, "email_provider", [_classifier(n_rows)], n_rows, model_path)
         score = probabilities()[1]
     scored = materialize(examples.select("domain", "label", "held_out", score.alias("score")))
     quality = ranking_quality(scored.where("held_out"), positive, F.col("score"))
     return reported(scored, "ranking quality", quality)
 
 
-def train_company_size(
-    fetch_log: DataFrame, reviews: DataFrame, sizes: dict[str, int], model_path: str
-) -> Learned:
-    """Learn the size range. ``sizes`` gives each range's rank; other labels are left aside.
+def train_company_size(fetch_log: DataFrame, reviews: DataFrame, vocabulary: DataFrame, model_path: str) -> Learned:
+    """Learn the size range from the labels that the vocabulary allows.
 
-    Ranges are ordered, so the model estimates a rank and ``predicted`` is the range nearest to it.
+    Ranges are ordered, so the model estimates a ``sort_no``, and ``predicted`` is the nearest of the
+    ranges that it was trained on.
     """
-    names, ranks = F.lit(list(sizes)).cast("array<string>"), F.lit(list(sizes.values())).cast("array<int>")
-    rank_of = F.map_from_arrays(names, ranks)
-    target = rank_of[F.col("label")]
-    examples = _examples(fetch_log, reviews, "company_size")
-    predicted = F.lit(None).cast("string")
-    if n_rows := sum(_training_counts(examples, target).values()):
+    sizes = allowed_values(vocabulary, "company_size").toDF("label", "target")
+    examples = _examples(fetch_log, reviews, "company_size").join(sizes, "label", "left")
+    nearest = F.lit(None).cast("struct<label: string, target: int>")
+    n_rows, _ = _training_size(examples, F.col("target"))
+    if n_rows:
+        ranges = examples.where(_is_training()).agg(F.collect_set(F.struct("target", "label"))).scalar()
         # Few terms say anything about size, and the lasso penalty sets the others to zero.
-        estimator = LinearRegression(labelCol="target", regParam=n_rows**-0.5, elasticNetParam=1.0, maxIter=25)
-        examples = _fit_and_score(examples, "company_size", target, [estimator], n_rows, model_path)
-        gaps = F.transform(ranks, lambda rank: F.abs(rank - F.col("prediction")))
-        predicted = F.element_at(names, F.array_position(gaps, F.array_min(gaps)).cast("int"))
-    error = F.abs(rank_of[F.col("predicted")] - target)
+        penalty = {"regParam": _LASSO * n_rows**-0.5, "elasticNetParam": 1.0, "standardization": False}
+        estimator = LinearRegression(labelCol="target", **penalty, **UNTIL_CONVERGED)
+        examples = _fit_and_score(examples, "company_size", [estimator], n_rows, model_path)
+        examples = examples.withColumn("ranges", ranges)
+        gaps = F.transform(
+            "ranges", lambda size: F.struct(F.abs(size.target - F.col("prediction")), size.alias("size"))
+        )
+        nearest = F.array_min(gaps)["size"]
+    error = F.abs(nearest["target"] - F.col("target")).alias("error")
     scored, found = materialize_measured(
-        examples.select("domain", "label", "held_out", predicted.alias("predicted")),
-        error=F.avg(F.when(F.col("held_out"), error)),
+        examples.select("domain", "label", "held_out", nearest["label"].alias("predicted"), error),
+        error=F.avg(F.when(F.col("held_out"), F.col("error"))),
     )
-    return reported(scored, "mean error", found["error"])
+    return reported(scored.drop("error"), "mean error", found["error"])
 
 
 def learn_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,8 +107,8 @@ def learn_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_company_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reachable domain's size range as predicted from its site."""
-    sizes = read_vocabulary(spark, data_dir)["company_size"]
-    return train_company_size(*_inputs(spark, data_dir), sizes, scratch_path(spark, "model")).scored
+    vocabulary = read_table(spark, data_dir, "vocabulary")
+    return train_company_size(*_inputs(spark, data_dir), vocabulary, scratch_path(spark, "model")).scored
 
 
 def learn_mail_provider(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,27 +133,29 @@ def _examples(fetch_log: DataFrame, reviews: DataFrame, field: str) -> DataFrame
     return materialize(examples.select("domain", "site_text", "label", is_held_out().alias("held_out")))
 
 
-def _training_counts(examples: DataFrame, label: Column) -> dict:
-    """How many training domains have each value of ``label``."""
-    training = examples.where(~F.col("held_out") & label.isNotNull())
-    counts = dict(training.groupBy(label).count().take(MAX_LABELS + 1))
-    if len(counts) > MAX_LABELS:
-        raise ValueError(f"the reviews hold more than {MAX_LABELS} different labels")
-    return counts
+def _is_training() -> Column:
+    return ~F.col("held_out") & F.col("target").isNotNull()
 
 
-def _classifier() -> LogisticRegression:
-    return LogisticRegression(labelCol="target", regParam=0.2, maxIter=10)
+def _training_size(examples: DataFrame, label: Column) -> tuple[int, int]:
+    """How many training domains have a value of ``label``, and how many different values."""
+    return examples.where(~F.col("held_out")).agg(F.count(label), F.count_distinct(label)).first()
+
+
+def _classifier(n_rows: int) -> LogisticRegression:
+    return LogisticRegression(labelCol="target", regParam=_RIDGE / n_rows, standardization=False, **UNTIL_CONVERGED)
 
 
 def _train_classifier(examples: DataFrame, field: str, model_path: str, ignored: Sequence[str] = ()) -> Learned:
     label = F.col("label")
-    counts = _training_counts(examples, F.when(~label.isin(list(ignored)), label))
+    examples = examples.withColumn("usable_label", F.when(~F.col("held_out") & ~label.isin(list(ignored)), label))
+    n_rows, _ = _training_size(examples, F.col("usable_label"))
     predicted, score = F.lit(None).cast("string"), F.lit(None).cast("double")
-    if labels := sorted(counts):
-        target = F.nullif(F.array_position(F.lit(labels), label) - 1, F.lit(-1))
-        stages = [_classifier(), IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)]
-        examples = _fit_and_score(examples, field, target, stages, sum(counts.values()), model_path)
+    if n_rows:
+        indexer = StringIndexer(inputCol="usable_label", outputCol="index", handleInvalid="keep").fit(examples)
+        examples = indexer.transform(examples).withColumn("target", F.nullif("index", F.lit(len(indexer.labels))))
+        naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
+        examples = _fit_and_score(examples, field, [_classifier(n_rows), naming], n_rows, model_path)
         predicted, score = F.col("predicted"), F.array_max(probabilities())
     scored, found = materialize_measured(
         examples.select("domain", label, "held_out", predicted.alias("predicted"), score.alias("score")),
@@ -157,13 +164,9 @@ def _train_classifier(examples: DataFrame, field: str, model_path: str, ignored:
     return reported(scored, "accuracy", found["accuracy"])
 
 
-def _fit_and_score(
-    examples: DataFrame, field: str, target: Column, stages: list, n_rows: int, model_path: str
-) -> DataFrame:
+def _fit_and_score(examples: DataFrame, field: str, stages: list, n_rows: int, model_path: str) -> DataFrame:
+    """All examples as scored by the stages, which are fitted on the training rows' ``target``."""
     sites = with_terms(examples, field)
-    training = sites.where(~F.col("held_out") & target.isNotNull())
-    training = training.select("domain", "terms", target.cast("double").alias("target"))
-    vectorizer = CountVectorizer(
-        inputCol="terms", outputCol="features", vocabSize=MAX_TERMS, minDF=min(3, n_rows), binary=True
-    )
-    return fit_and_save([vectorizer, *stages], training, n_rows, model_path).transform(sites)
+    training = sites.where(_is_training()).select("domain", "terms", "target")
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
+    return fit_and_save([hashing, *stages], training, n_rows, model_path).transform(sites)

@@ -8,15 +8,17 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmscope.operators.ordered import number_rows
+
 logger = logging.getLogger(__name__)
 
 FEWEST_ROWS_PER_TASK = 1_000
 MOST_ROWS_PER_TASK = 50_000
-# Ranking quality is computed from this many score levels, so that no task sorts all scores.
-SCORE_LEVELS = 100_000
+# A fit ends when it has converged, however many passes that takes.
+UNTIL_CONVERGED = {"tol": 1e-3, "maxIter": 2**31 - 1}
 
 
 @dataclass(frozen=True)
@@ -67,10 +69,14 @@ def probabilities() -> Column:
 
 
 def ranking_quality(judged: DataFrame, positive: Column, score: Column) -> float | None:
-    """The share of pairs of a positive and a negative row in which the positive scores higher."""
-    levels = judged.where(score.isNotNull()).groupBy(F.floor(score * SCORE_LEVELS).alias("level"))
-    levels = levels.agg(F.count_if(positive).alias("hits"), F.count_if(~positive).alias("misses"))
-    beaten = F.sum("misses").over(Window.orderBy("level")) - F.col("misses") / 2
-    pairs = F.sum("hits").cast("double") * F.sum("misses")
-    wins = levels.withColumn("wins", F.col("hits") * beaten)
-    return wins.agg(F.try_divide(F.sum("wins"), pairs)).first()[0]
+    """The share of pairs of a positive and a negative row in which the positive scores higher.
+
+    Ties count half. This follows exactly from the ranks of the positive rows, so no pairs are made.
+    """
+    rows = judged.select(positive.alias("positive"), score.alias("score")).dropna()
+    ties = number_rows(rows, ["score"], "rank").groupBy("score").agg(
+        F.count_if("positive").alias("hits"), F.count("*").alias("n_rows"), F.avg("rank").alias("rank")
+    )
+    hits = F.sum("hits").cast("double")
+    wins = F.sum(F.col("hits") * F.col("rank")) - hits * (hits - 1) / 2
+    return ties.agg(F.try_divide(wins, hits * (F.sum("n_rows") - hits))).first()[0]

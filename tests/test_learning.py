@@ -1,14 +1,17 @@
 """The learned models beat their baselines on held-out domains and never see those labels."""
 
 import hashlib
+import itertools
 import random
 from collections import Counter
+from pathlib import Path
 from statistics import mean
 
 import pytest
 from pyspark.ml import PipelineModel
 
 from firmscope.learning import answer_risk, discovery, site_models
+from firmscope.learning.training import ranking_quality
 from firmscope.plans.lists_sql import NEWEST_RECORDS
 from firmscope.plans.quality_sql import newest_labels
 from firmscope.plans.sites_sql import DOMAIN_TEXTS
@@ -80,7 +83,7 @@ def test_answer_risk(spark, sample_dir, tmp_path):
     held_out = records(learned.scored.where("held_out"))
     wins = pair_wins(*[[row["risk"] for row in held_out if row["wrong"] is wrong] for wrong in (True, False)])
     assert wins >= 0.65
-    assert learned.quality == pytest.approx(wins, abs=0.002)
+    assert learned.quality == pytest.approx(wins)
 
 
 def test_held_out_labels_change_nothing_and_the_saved_model_scores_new_sites(spark, tmp_path):
@@ -157,3 +160,34 @@ def test_discovery_finds_planted_industries(spark, tables):
     assert {group["proposed_industry"]: group["n_domains"] for group in groups} == dict.fromkeys(trades, 30)
     for group in groups:
         assert set(group["top_words"][:5]) == set(trades[group["proposed_industry"]].split())
+
+
+def test_discovery_proposes_each_real_industry_once(spark, sample_dir):
+    groups = records(discovery.discover_other_industries(spark, str(Path(sample_dir).with_name("sf0.1"))))
+    proposing = [group for group in groups if group["proposed_industry"]]
+    proposals = [group["proposed_industry"] for group in proposing]
+    assert {group["kind"] for group in groups} == {"placeholder", "unclear", "industry"}
+    assert len(proposals) >= 12 and not {"reserved name", "name on offer"} & set(proposals)
+    assert not any(one in other for one, other in itertools.permutations(proposals, 2))
+    assert all(group["kind"] == "industry" and "".join(group["top_words"]).isascii() for group in proposing)
+
+
+def test_a_rare_term_is_learned_among_very_many(spark, tmp_path):
+    rng = random.Random(17)
+    filler = ["".join(letters) for letters in itertools.product("abcdefghijklmn", repeat=4)]
+    filler = [word for _ in range(4) for word in rng.sample(filler, len(filler))]
+    domains = [name for name in map("d{}.test".format, range(900)) if not is_held_out(name)]
+    pages = {domain: " ".join(part) for domain, part in zip(domains[3:], itertools.batched(filler, 400))}
+    pages |= dict.fromkeys([*domains[:3], "a"], "zymurgy") | dict.fromkeys([*domains[-3:], "b"], "welcome")
+    reviews = [review(domain, email_provider="Yes" if domain in domains[:3] else "No") for domain in domains]
+    fetch_log = frame(spark, "fetch_log", [fetched(n, domain=d, body=pages[d]) for n, d in enumerate(pages)])
+    learned = site_models.train_mail_provider(fetch_log, frame(spark, "domain_reviews", reviews), f"{tmp_path}/model")
+    # The two unlabelled sites differ in one word each, which is rarer than all 38,416 of the filler.
+    (_, with_the_word), (_, without) = tuples(learned.scored.where("label IS NULL"), "domain", "score")
+    assert with_the_word > 1.2 * without
+
+
+def test_ranking_quality_is_exact_for_ties_and_tiny_differences(spark):
+    scores = [(True, 0.5 + 1e-12), (False, 0.5), (True, 0.5), (False, 0.9), (None, 0.1), (True, None)]
+    judged = spark.createDataFrame(scores, "positive boolean, score double")
+    assert ranking_quality(judged, judged.positive, judged.score) == 1.5 / 4
