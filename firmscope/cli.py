@@ -18,7 +18,6 @@ from firmscope.providers.asking import ModelService
 from firmscope.providers.clients import ChatModel, keys_from_environment
 from firmscope.session import submitted_session
 from firmscope.sources.csv_files import read_csv_list, read_upload_folder
-from firmscope.sources.settings import read_vocabulary
 from firmscope.sources.store import BatchStore
 from firmscope.sources.tables import read_checked, read_list, read_logs, read_table
 from firmscope.streaming.calls import ModelCalls, QuotaWindows, ResponseAnswerPairs
@@ -47,9 +46,9 @@ def _enrich(spark: SparkSession, options: Options) -> None:
     if options.batch_rows is None:
         print(enrichment.run_enrichment(rows, *logs, options.output, profile, options.tries))
         return
-    saved = incremental.SavedRecords(spark, f"{options.output}/saved")
-    for completed in saved.save_batches(rows, *logs, profile, options.tries, options.batch_rows):
-        print(f"{completed} rows completed")
+    saved = incremental.SavedRecords(spark, f"{options.output}/saved", profile)
+    for progress in saved.save_batches(rows, *logs, options.tries, options.batch_rows):
+        print(progress)
     print(enrichment.write_enriched(saved.applied_to(rows), options.output, started))
 
 
@@ -72,7 +71,7 @@ def _enrich_live(spark: SparkSession, options: Options) -> None:
 
 def _enrich_uploads(spark: SparkSession, options: Options) -> None:
     """Enrich a folder of CSV files of differing layouts, file by file."""
-    files = read_upload_folder(spark, options.input)
+    files = read_upload_folder(spark, options.input, f"{options.output}/registry")
     uploads.enrich_uploads(files, *_read_logs(spark, options), options.output, PROFILES[options.profile])
 
 
@@ -105,13 +104,15 @@ def _ingest(spark: SparkSession, options: Options) -> None:
 def _publish(spark: SparkSession, options: Options) -> None:
     """Enrich the domain list and publish the records that keep all rules."""
     enriched = enrich(read_list(spark, options.data, "domain_list"), *read_logs(spark, options.data))
-    quality.publish(enriched, read_vocabulary(spark, options.data), options.output)
+    quality.publish(enriched, read_table(spark, options.data, "vocabulary"), options.output)
 
 
 def _stream(spark: SparkSession, options: Options) -> None:
     """Process the files that have arrived in INPUT/<table>.parquet, once or continuously."""
     job_type, static = STREAMS[options.stream], ()
     if job_type is EnrichedSignups:
+        if options.every:
+            raise ValueError("enriched-signups reads the logs once, as it starts: run it without --every")
         static = read_logs(spark, options.data or options.input)
     elif job_type is NewDomains:
         static = (read_list(spark, options.data or options.input, "domain_list"),)
@@ -127,14 +128,14 @@ def _train(spark: SparkSession, options: Options) -> None:
     fetch_log, rows, reviews = (
         read_table(spark, options.data, name) for name in ("fetch_log", "domain_list", "domain_reviews")
     )
-    with BatchStore(spark, options.output).new_batch() as folder:
+    with BatchStore(spark, options.output).new_version() as folder:
         path = f"{folder}/model"
         match options.model:
             case "category":
                 learned = site_models.train_category(fetch_log, reviews, path)
             case "company-size":
-                sizes = read_vocabulary(spark, options.data)["company_size"]
-                learned = site_models.train_company_size(fetch_log, reviews, sizes, path)
+                vocabulary = read_table(spark, options.data, "vocabulary")
+                learned = site_models.train_company_size(fetch_log, reviews, vocabulary, path)
             case "mail-provider":
                 learned = site_models.train_mail_provider(fetch_log, reviews, path)
             case "website-rating":
@@ -157,7 +158,7 @@ def _report(spark: SparkSession, options: Options) -> None:
 _ARGUMENTS = {
     "list": {"help": "CSV file or folder, or a .parquet table with a unique row_id"},
     "input": {"help": "file or folder to read"},
-    "output": {"help": "folder to write to; each run adds a batch=N, the highest being current"},
+    "output": {"help": "folder to write to; each run writes a batch=N into it"},
     "data": {"help": "folder with the tables as NAME.parquet"},
     "log": {"choices": LOGS},
     "stream": {"choices": STREAMS},
@@ -168,10 +169,9 @@ _ARGUMENTS = {
     "--profile": {"choices": PROFILES, "default": "standard"},
     "--tries": {"type": int, "default": DEFAULT_TRIES, "help": "tries per model call"},
     "--batch-rows": {"type": int, "help": "save in batches of this size, and resume after a stop"},
-    "--single-line": {"action": "store_true", "help": "no cell holds a line break: split large files"},
     "--model-url": {"required": True, "help": "address of a chat-completions endpoint"},
     "--model-name": {"required": True},
-    "--save-every": {"type": int, "default": 1000, "help": "rows between saves of the logs"},
+    "--save-every": {"type": int, "default": 1000, "help": "rows that each asking task does between saves"},
     "--fetch-threads": {"type": int, "default": 16, "help": "sites that each task fetches at once"},
     "--ask-tasks": {"type": int, "help": "tasks that ask the model; by default one per key"},
     "--once-per-domain": {"action": "store_true", "help": "look up each distinct domain only once"},
@@ -180,12 +180,12 @@ _ARGUMENTS = {
     "--output": {"help": "folder to save the whole result to"},
 }
 _COMMANDS: dict[Callable[[SparkSession, Options], None], str] = {
-    _enrich: "list output --fetch-log --reply-log --profile --tries --batch-rows --single-line",
+    _enrich: "list output --fetch-log --reply-log --profile --tries --batch-rows",
     _enrich_live: """list output --model-url --model-name --profile --tries --save-every
-        --fetch-threads --ask-tasks --once-per-domain --single-line""",
+        --fetch-threads --ask-tasks --once-per-domain""",
     _enrich_uploads: "input output --fetch-log --reply-log --profile",
-    _schema: "list --single-line",
-    _export: "list output --single-line",
+    _schema: "list",
+    _export: "list output",
     _check_sites: "input output",
     _resolve_calls: "input output --tries",
     _ingest: "log input output",
@@ -216,7 +216,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _read_list(spark: SparkSession, options: Options) -> DataFrame:
     if options.list.rstrip("/").endswith(".parquet"):
         return spark.read.parquet(options.list)
-    return read_csv_list(spark, options.list, multi_line=not options.single_line)
+    return read_csv_list(spark, options.list, f"{options.output}/_quarantine" if "output" in options else None)
 
 
 def _read_logs(spark: SparkSession, options: Options) -> tuple[DataFrame, DataFrame]:

@@ -1,7 +1,7 @@
 """The enrichment job in its three profiles, and its cheaper and live variants."""
 
 import logging
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from firmscope.operators.calls import DEFAULT_TRIES
 from firmscope.operators.enrichment import enrich, logged_lookups, settle_sizes, share_by_domain
 from firmscope.operators.lists import todo_rows
+from firmscope.plans.incremental import SavedRecords
 from firmscope.profiles import EVIDENCE, GAPFILL, STANDARD, Profile
 from firmscope.providers.asking import ModelService
 from firmscope.providers.fetching import Fetch
@@ -17,8 +18,8 @@ from firmscope.providers.logs import CallLogs
 from firmscope.providers.tasks import Pace
 from firmscope.record import RUN_COLUMNS
 from firmscope.sources.csv_files import write_csv_list
-from firmscope.sources.scratch import save_measured, scratch_path
-from firmscope.sources.settings import read_profiles
+from firmscope.sources.scratch import save_measured, scratch_path, scratch_scope
+from firmscope.sources.settings import read_profile
 from firmscope.sources.store import BatchStore
 from firmscope.sources.tables import read_list, read_logs
 
@@ -72,20 +73,43 @@ def run_live_enrichment(
     fetch_pace: Pace = Pace(),
     ask_pace: Pace = Pace(),
     once_per_domain: bool = False,
+    stop_after: int | None = None,
 ) -> EnrichedList:
     """Enrich a list by calling the two providers for its pending rows.
 
-    Both logs are stored before they are resolved, and a restart reuses the calls they hold. With
-    ``once_per_domain`` only a domain's first pending row is looked up, and the others share it.
+    Each batch is fetched, asked about, resolved, saved and reported before the next begins, so
+    ``live_records`` has the whole list at any time. A run that is interrupted, or that reaches
+    ``stop_after`` rows, still writes the list as far as it came, and a restart reuses every logged
+    call. With ``once_per_domain`` only a domain's first pending row is looked up, and the others
+    share it.
     """
-    started, todo = datetime.now(UTC), todo_rows(rows)
+    started, todo, rows_total = datetime.now(UTC), todo_rows(rows), rows.count()
     if once_per_domain:
         todo = todo.groupBy("domain").agg(F.min("row_id").alias("row_id"))
-    fetch_log = logs.fetch(todo, fetch, fetch_pace)
-    reply_log = logs.ask(todo, fetch_log, profile, service, ask_pace)
-    resolve = share_by_domain if once_per_domain else enrich
-    enriched = resolve(rows, fetch_log, reply_log, profile, service.tries)
-    return write_enriched(enriched, output, started)
+    logs.refuse_another_list("fetch_log", todo)
+    saved = live_records(logs, profile)
+
+    def write_list() -> EnrichedList:
+        if once_per_domain:
+            enriched = share_by_domain(rows, logs.read("fetch_log"), logs.read("reply_log"), profile, service.tries)
+        else:
+            enriched = saved.applied_to(rows).drop("saved_in_run")
+        return write_enriched(enriched, output, started)
+
+    owed = todo.join(saved.read(), "row_id", "left_anti")
+    try:
+        for batch_with_logs in logs.look_up(owed, fetch, profile, service, fetch_pace, ask_pace, stop_after):
+            with scratch_scope(logs.spark):
+                saved.save(*batch_with_logs, service.tries, rows_total)
+    except KeyboardInterrupt:
+        write_list()
+        raise
+    return write_list()
+
+
+def live_records(logs: CallLogs, profile: Profile = STANDARD) -> SavedRecords:
+    """The records and progress reports that the live run with these logs has saved so far."""
+    return SavedRecords(logs.spark, f"{logs.root}/saved", profile)
 
 
 def write_enriched(enriched: DataFrame, output: str, started: datetime) -> EnrichedList:
@@ -95,7 +119,7 @@ def write_enriched(enriched: DataFrame, output: str, started: datetime) -> Enric
     """
     spark = enriched.sparkSession
     store = BatchStore(spark, output)
-    with store.new_batch() as folder:
+    with store.new_version() as folder:
         stored, counts = save_measured(
             enriched, f"{folder}/parquet", n_rows=F.count("*"), n_processed=F.count_if("processed")
         )
@@ -118,9 +142,7 @@ def enrich_standard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched domain list with each processed row's prompt and accepted answer, for audit."""
-    without_template = replace(EVIDENCE, prompt_template=None)
-    profile = read_profiles(spark, data_dir).get(EVIDENCE.name, without_template)
-    return _run_profile(spark, data_dir, "domain_list", profile)
+    return _run_profile(spark, data_dir, "domain_list", read_profile(spark, data_dir, EVIDENCE.name))
 
 
 def enrich_gapfill(spark: SparkSession, data_dir: str) -> DataFrame:

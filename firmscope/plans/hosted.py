@@ -25,15 +25,17 @@ def run_hosted_enrichment(
 
     Fetching mostly waits, so every core fetches ``fetch_threads`` sites at once. Asking is limited
     by quotas, so by default one task runs per key and rests between rows as the profile says.
+    A batch has ``save_every`` rows for each asking task, so it takes about as long on any cluster.
     """
+    ask_tasks = ask_tasks or len(service.keys)
     return run_live_enrichment(
         rows,
         fetcher or WebFetcher(),
         service,
-        CallLogs(rows.sparkSession, f"{output}/logs", save_every),
+        CallLogs(rows.sparkSession, f"{output}/logs", save_every * ask_tasks),
         output,
         profile,
         fetch_pace=Pace(threads=fetch_threads),
-        ask_pace=Pace(ask_tasks or len(service.keys), row_pause_seconds=profile.row_pause_seconds),
+        ask_pace=Pace(ask_tasks, row_pause_seconds=profile.row_pause_seconds),
         once_per_domain=once_per_domain,
     )

@@ -2,66 +2,128 @@
 
 import logging
 from collections.abc import Iterator
-from itertools import islice
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from firmscope.functions.urls import fold_domain
 from firmscope.operators.calls import DEFAULT_TRIES
-from firmscope.operators.enrichment import apply_records, finish_records, logged_lookups
+from firmscope.operators.enrichment import apply_records, audit_records, finish_records, logged_lookups
 from firmscope.operators.lists import finished_rows, prepare, todo_rows
 from firmscope.operators.ordered import in_batches
 from firmscope.profiles import STANDARD, Profile
 from firmscope.record import RESULT_COLUMNS, RESULT_SCHEMA
 from firmscope.sources.arrivals import split_by_arrival
-from firmscope.sources.scratch import materialize, materialize_measured, scratch_path
+from firmscope.sources.scratch import materialize, materialize_measured, save_measured, scratch_path, scratch_scope
 from firmscope.sources.store import BatchStore, KeyedTable
 from firmscope.sources.tables import read_list, read_logs, read_table
 
 logger = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Progress:
+    """How far a run has come with its ``batch_no``, counted from 1.
+
+    ``rows_done`` includes the failed rows, and ``rows_total`` the rows that need no lookup.
+    """
+
+    batch_no: int = 0
+    last_row_id: int | None = None
+    rows_done: int = 0
+    rows_failed: int = 0
+    rows_total: int = 0
+    saved_in_run: int = 0
+
+    @property
+    def percent_done(self) -> float:
+        """The rows done as a percentage of all, to one decimal, halves rounded up."""
+        return (2000 * self.rows_done + self.rows_total) // max(2 * self.rows_total, 1) / 10
+
+    def __str__(self) -> str:
+        return f"batch {self.batch_no} is saved: {self.rows_done} of {self.rows_total} rows done ({self.percent_done}%)"
+
+
 class SavedRecords:
-    """The records of an enrichment that is saved in batches and may be stopped at any point."""
+    """The records of an enrichment that is saved in batches and may be stopped at any point.
 
-    def __init__(self, spark: SparkSession, root: str):
+    A batch's records and the report on it become visible together. Each instance is one start.
+    """
+
+    _REPORT_SCHEMA = """
+        batch_no int, last_row_id bigint, rows_done bigint, rows_failed bigint, rows_total bigint,
+        saved_in_run int, percent_done double"""
+
+    def __init__(self, spark: SparkSession, root: str, profile: Profile = STANDARD):
         self.store = BatchStore(spark, root)
+        self.profile = profile
+        newest = self.store.read("report", self._REPORT_SCHEMA, self.store.numbers()[-1:]).first()
+        self.progress = Progress(*newest[:-1]) if newest else Progress()
+        self.run_no = self.progress.saved_in_run + 1
 
     def read(self) -> DataFrame:
         """The saved records, each with the number of the start that saved it."""
-        return self.store.read("records", f"row_id bigint, {RESULT_SCHEMA}, saved_in_run int")
+        audit = "prompt string, json_span string," if self.profile.audit else ""
+        return self.store.read("records", f"row_id bigint, {RESULT_SCHEMA}, {audit} saved_in_run int")
+
+    def reports(self) -> DataFrame:
+        """The stored ``Progress`` after each batch."""
+        return self.store.read("report", self._REPORT_SCHEMA)
+
+    def applied_to(self, rows: DataFrame) -> DataFrame:
+        """The whole list with the records saved so far."""
+        return apply_records(prepare(rows), self.read())
+
+    def save(
+        self, todo: DataFrame, fetch_log: DataFrame, reply_log: DataFrame, tries: int, rows_total: int
+    ) -> Progress:
+        """Resolve the ``todo`` rows from the logs and save them as the next batch."""
+        before, finish = self.progress, audit_records if self.profile.audit else finish_records
+        lookups = logged_lookups(fetch_log, reply_log, tries).join(todo, "row_id")
+        records = finish(lookups, fetch_log, self.profile, "failed").withColumn("saved_in_run", F.lit(self.run_no))
+        with self.store.new_batch(before.batch_no) as folder:
+            _, found = save_measured(
+                records, f"{folder}/table=records", last=F.max("row_id"), done=F.count("*"), failed=F.count_if("failed")
+            )
+            after = Progress(
+                before.batch_no + 1,
+                found["last"] if found["done"] else before.last_row_id,
+                before.rows_done + found["done"],
+                before.rows_failed + found["failed"],
+                rows_total,
+                self.run_no,
+            )
+            figures = F.struct(*map(F.lit, (*astuple(after), after.percent_done)))
+            report = figures.cast(StructType.fromDDL(self._REPORT_SCHEMA))
+            self.store.spark.range(0, 1, 1, 1).select(F.inline(F.array(report))).write.parquet(f"{folder}/table=report")
+        self.progress = after
+        logger.info("%s", after)
+        return after
 
     def save_batches(
         self,
         rows: DataFrame,
         fetch_log: DataFrame,
         reply_log: DataFrame,
-        profile: Profile = STANDARD,
         tries: int = DEFAULT_TRIES,
         batch_rows: int = 100_000_000,
-        min_batches: int = 1,
-    ) -> Iterator[int]:
-        """Save the records that are still owed, yielding the rows completed after each batch.
+        stop_after: int | None = None,
+    ) -> Iterator[Progress]:
+        """Work through the pending rows after the last saved one, one range of ids after another.
 
-        What is owed follows from the saved batches alone. A saved row is not processed again, even
-        if its record failed and so still looks pending.
+        Each range is pushed into the scans of both logs, so no saved range is resolved again, even
+        where a record failed and so still looks pending.
         """
-        saved = self.read()
-        completed, last_run = saved.agg(F.count("*"), F.max("saved_in_run")).first()
-        owed = todo_rows(rows).join(saved, "row_id", "left_anti")
-        lookups = logged_lookups(fetch_log, reply_log, tries).join(owed, "row_id")
-        records = finish_records(lookups, fetch_log, profile)
-        records = records.withColumn("saved_in_run", F.lit((last_run or 0) + 1))
-        for batch, n_rows in in_batches(records, batch_rows, min_batches):
-            self.store.append(records=batch)
-            completed += n_rows
-            logger.info("saved a batch; %d rows completed", completed)
-            yield completed
-
-    def applied_to(self, rows: DataFrame) -> DataFrame:
-        """The list with the records saved so far."""
-        return apply_records(prepare(rows), self.read())
+        row_id, rows_total, owed = F.col("row_id"), rows.count(), todo_rows(rows)
+        if self.progress.last_row_id is not None:
+            owed = owed.where(row_id > self.progress.last_row_id)
+        for batch, _ in in_batches(owed, batch_rows, stop_after):
+            in_range = row_id.between(*batch.agg(F.min(row_id), F.max(row_id)).first())
+            with scratch_scope(self.store.spark):
+                self.save(batch, fetch_log.where(in_range), reply_log.where(in_range), tries, rows_total)
+            yield self.progress
 
 
 class StoredList:
@@ -150,13 +212,16 @@ class DomainDirectory:
 
 
 def enrich_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The enriched domain list from a job that is stopped after its first batch and restarted.
+    """The enriched domain list from a job that is stopped halfway through the logged rows and restarted.
 
     It equals the result of an unbroken run; ``saved_in_run`` tells which start saved a row.
     """
     rows, logs = read_list(spark, data_dir, "domain_list"), read_logs(spark, data_dir)
-    output = scratch_path(spark, "resumable")
-    list(islice(SavedRecords(spark, output).save_batches(rows, *logs, min_batches=2), 1))
+    output, todo = scratch_path(spark, "resumable"), todo_rows(rows)
+    lowest, highest = (end("row_id").cast("decimal(20)") for end in (F.min, F.max))
+    middle = logged_lookups(*logs).join(todo, "row_id").agg((lowest + highest) / 2).scalar()
+    first_half = todo.where(F.col("row_id") <= middle).count()
+    list(SavedRecords(spark, output).save_batches(rows, *logs, stop_after=first_half))
     restarted = SavedRecords(spark, output)
     list(restarted.save_batches(rows, *logs))
     return restarted.applied_to(rows)

@@ -1,11 +1,12 @@
 """The stored logs of a live run, which make its calls resumable."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmscope.functions.prompts import render_prompt
@@ -15,18 +16,20 @@ from firmscope.profiles import Profile
 from firmscope.providers.asking import ModelService, ask_model
 from firmscope.providers.fetching import Fetch, fetch_sites
 from firmscope.providers.tasks import Pace
+from firmscope.sources.scratch import materialize, scratch_scope
 from firmscope.sources.store import BatchStore
 from firmscope.sources.tables import SCHEMAS
 
 logger = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
+@dataclass
 class CallLogs:
     """A fetch log and a reply log under ``root``, saved after every ``batch_rows`` rows.
 
     A row that is in a log is never called for again, so a job that is started anew on the same
-    ``root`` pays only for what it had not saved.
+    ``root`` pays only for what it had not saved. The logs are looked through once per start, so a
+    batch costs the same however many came before it.
     """
 
     spark: SparkSession
@@ -34,10 +37,16 @@ class CallLogs:
     batch_rows: int = 1_000_000
     run_name: str = field(default_factory=lambda: f"run-{datetime.now(UTC):%Y%m%dT%H%M%S}")
 
+    def __post_init__(self):
+        self._store = BatchStore(self.spark, self.root)
+        self._numbers = count(max(self._store.numbers(), default=-1) + 1)
+
     def fetch(self, todo: DataFrame, fetch: Fetch, pace: Pace = Pace()) -> DataFrame:
         """Fetch the sites of the rows that are not logged yet, and return the whole fetch log."""
-        owed = self._not_logged("fetch_log", todo)
-        return self._extend("fetch_log", owed, lambda rows: fetch_sites(rows, fetch, self.run_name, pace))
+        for rows, n_rows in in_batches(self._not_logged("fetch_log", todo), self.batch_rows):
+            self._append("fetch_log", fetch_sites(rows, fetch, self.run_name, pace))
+            logger.info("%s: fetched %d more rows", self.run_name, n_rows)
+        return self.read("fetch_log")
 
     def ask(
         self,
@@ -48,25 +57,65 @@ class CallLogs:
         pace: Pace = Pace(),
     ) -> DataFrame:
         """Ask about the checked rows that are not logged yet, and return the whole reply log."""
-        if profile.prompt_template is None:
-            raise ValueError(f"profile {profile.name} has no prompt template")
-        checked = checked_rows(self._not_logged("reply_log", todo), fetch_log)
-        owed = checked.select("row_id", "domain", render_prompt(profile).alias("prompt"))
-        return self._extend("reply_log", owed, lambda rows: ask_model(rows, service, self.run_name, pace))
+        prompt = _prompt(profile)
+        owed = checked_rows(self._not_logged("reply_log", todo), fetch_log).select("row_id", "domain", prompt)
+        for rows, n_rows in in_batches(owed, self.batch_rows):
+            self._append("reply_log", ask_model(rows, service, self.run_name, pace))
+            logger.info("%s: asked about %d more rows", self.run_name, n_rows)
+        return self.read("reply_log")
+
+    def look_up(
+        self,
+        todo: DataFrame,
+        fetch: Fetch,
+        profile: Profile,
+        service: ModelService,
+        fetch_pace: Pace = Pace(),
+        ask_pace: Pace = Pace(),
+        stop_after: int | None = None,
+    ) -> Iterator[tuple[DataFrame, DataFrame, DataFrame]]:
+        """Fetch and ask batch by batch in ``row_id`` order, giving each batch with its two stored logs.
+
+        No call of the next batch is made until the caller asks for it.
+        """
+        prompt = _prompt(profile)
+        fetched, asked = (self._left_over(log, todo) for log in ("fetch_log", "reply_log"))
+        for rows, _ in in_batches(todo, self.batch_rows, stop_after):
+            with scratch_scope(self.spark):
+                attempts = fetch_sites(rows.join(fetched, "row_id", "left_anti"), fetch, self.run_name, fetch_pace)
+                fetch_log = self._append("fetch_log", attempts).unionByName(fetched)
+                checked = checked_rows(rows.join(asked, "row_id", "left_anti"), fetch_log)
+                tries = ask_model(checked.select("row_id", "domain", prompt), service, self.run_name, ask_pace)
+                reply_log = self._append("reply_log", tries).unionByName(asked)
+            yield rows, fetch_log, reply_log
 
     def read(self, log: str) -> DataFrame:
         """The saved entries of ``fetch_log`` or ``reply_log``."""
-        return BatchStore(self.spark, self.root).read(log, SCHEMAS[log])
+        return self._store.read(log, SCHEMAS[log])
 
-    def _not_logged(self, log: str, todo: DataFrame) -> DataFrame:
-        # Row ids are positions, so the logs of another list would silently fill the wrong rows.
+    def refuse_another_list(self, log: str, todo: DataFrame) -> None:
+        """Row ids are positions, so the log of another list would silently fill the wrong rows."""
         logged = self.read(log).select("row_id", F.col("domain").alias("logged_domain"))
-        refusal = F.raise_error(f"the logs in {self.root} were made for another list")
-        is_new = F.when(F.col("logged_domain") != F.col("domain"), refusal).otherwise(F.isnull("logged_domain"))
-        return todo.join(logged, "row_id", "left").where(is_new).drop("logged_domain")
+        if not todo.join(logged, "row_id").where(F.col("logged_domain") != F.col("domain")).isEmpty():
+            raise ValueError(f"the logs in {self.root} were made for another list")
 
-    def _extend(self, log: str, owed: DataFrame, call: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        for rows, n_rows in in_batches(owed, self.batch_rows):
-            BatchStore(self.spark, self.root).append(**{log: call(rows)})
-            logger.info("%s: added %d rows to the %s", self.run_name, n_rows, log)
-        return self.read(log)
+    def _not_logged(self, log: str, todo: DataFrame) -> DataFrame:
+        self.refuse_another_list(log, todo)
+        return todo.join(self.read(log), "row_id", "left_anti")
+
+    def _left_over(self, log: str, todo: DataFrame) -> DataFrame:
+        """The calls that an earlier start made for these rows."""
+        entries = self.read(log).join(todo, "row_id", "left_semi")
+        return materialize(entries) if self._store.numbers(log) else entries
+
+    def _append(self, log: str, entries: DataFrame) -> DataFrame:
+        number = next(self._numbers)
+        with self._store.new_batch(number) as folder:
+            entries.write.parquet(f"{folder}/table={log}")
+        return self._store.read(log, SCHEMAS[log], [number])
+
+
+def _prompt(profile: Profile) -> Column:
+    if profile.prompt_template is None:
+        raise ValueError(f"profile {profile.name} has no prompt template")
+    return render_prompt(profile).alias("prompt")

@@ -102,6 +102,11 @@ def test_stream(spark, output, tmp_path):
     assert tuples(SiteStatus(spark, str(tmp_path), output.root).read(), "row_id") == [(7,)]
 
 
+def test_enriched_signups_do_not_run_on_against_stale_logs(data_dir, output):
+    with pytest.raises(ValueError, match="without --every"):
+        main(["stream", "enriched-signups", data_dir, output.root, "--every=1 minute"])
+
+
 def test_every_job_is_documented():
     readme = (Path(__file__).parents[1] / "README.md").read_text()
     assert [name for name, job in JOBS.items() if not job.__doc__ or f"`{name}`" not in readme] == []

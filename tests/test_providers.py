@@ -13,17 +13,17 @@ from urllib.response import addinfourl
 
 import pytest
 from pyspark import cloudpickle
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from firmscope.plans.enrichment import run_live_enrichment
+from firmscope.plans.enrichment import live_records, run_live_enrichment
+from firmscope.plans.incremental import SavedRecords
 from firmscope.providers.asking import AccessKey, ModelService, Question, ask_model, route_of
 from firmscope.providers.clients import ChatModel, Timeout, TooManyRedirects, WebFetcher, keys_from_environment
 from firmscope.providers.fetching import Response, fetch_sites
 from firmscope.providers.logs import CallLogs
 from firmscope.providers.tasks import Pace
 from firmscope.sources.tables import read_checked
-from tests.support import frame, listed, records, rows_frame, tuples
+from tests.support import csv_content, frame, listed, records, rows_frame, tuples
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -96,6 +96,19 @@ def test_a_refused_key_is_left_and_its_secret_is_not_logged(spark):
     assert "made-up-secret" not in repr(log) + repr(service)
 
 
+def test_the_secrets_of_all_keys_are_masked(spark):
+    secrets = " ".join(key.secret for key in KEYS)
+
+    def ask(question):
+        if question.attempt == 1:
+            raise RuntimeError(f"429 for {secrets}")
+        return secrets
+
+    log = ask_model(prompts(spark, "Who?"), ModelService(ask, KEYS, backoff_seconds={}), "night", Pace(tasks=1))
+    masked = " ".join(["***"] * len(KEYS))
+    assert tuples(log, "attempt", "error_text", "reply") == [(1, f"429 for {masked}", None), (2, None, masked)]
+
+
 def test_only_retryable_tries_are_repeated(spark):
     service = ModelService(lambda question: question.prompt, KEYS, tries=4, backoff_seconds={})
     log = ask_model(prompts(spark, "", "no object", "{invalid}"), service, "night", Pace(tasks=1))
@@ -138,12 +151,53 @@ def test_only_pending_rows_are_called_for_and_never_twice(spark, tmp_path, once_
     assert tuples(run.rows, "row_id", "category") == expected
 
 
+def test_a_stopped_run_leaves_a_usable_list_and_a_restart_repeats_no_call(spark, tmp_path, monkeypatch):
+    calls = tmp_path / "calls"
+    calls.mkdir()
+
+    def fetch(url):
+        noted(calls, url)
+        return Response(200, "text/html", url)
+
+    def ask(question):
+        noted(calls, "asked")
+        return "no answer" if "https://1.test" in question.prompt else '{"category":"Healthcare"}'
+
+    def start(**stop):
+        rows = frame(spark, "domain_list", [listed(n, f"{n}.test", "Other" if n > 6 else None) for n in range(16)])
+        logs = CallLogs(spark, f"{tmp_path}/logs", batch_rows=2)
+        return run_live_enrichment(rows, fetch, ModelService(ask, KEYS), logs, f"{tmp_path}/out", **stop)
+
+    def made_calls():
+        return sorted(path.read_text() for path in calls.iterdir())
+
+    def interrupt(*_):
+        raise KeyboardInterrupt
+
+    stopped = start(stop_after=1)
+    assert tuples(stopped.rows.where("row_id < 2"), "category", "processed") == [(None, False), ("Healthcare", True)]
+    assert (stopped.n_rows, made_calls()) == (16, ["asked", "https://0.test"])
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(SavedRecords, "save", interrupt)
+        start()
+    assert "0.test,Healthcare" in csv_content(f"{tmp_path}/out/batch=000001/csv")
+
+    assert start(stop_after=4).n_processed == 5
+    assert made_calls() == ["asked"] * 5 + [f"https://{n}.test" for n in range(5)]
+    assert tuples(live_records(CallLogs(spark, f"{tmp_path}/logs")).reports()) == [
+        (1, 0, 1, 0, 16, 1, 6.3),
+        (2, 2, 3, 1, 16, 2, 18.8),
+        (3, 4, 5, 1, 16, 2, 31.3),
+    ]
+
+
 def test_the_logs_of_another_list_are_refused(spark, tmp_path):
     logs, schema = CallLogs(spark, str(tmp_path), batch_rows=1), "row_id bigint, domain string"
     log = logs.fetch(rows_frame(spark, [(0, "a.test"), (1, "b.test")], schema), lambda url: (404, None, None))
     assert tuples(log, "url") == [("https://a.test",), ("https://b.test",)]
     assert tuples(read_checked(spark, f"{tmp_path}/batch=*/table=fetch_log", "fetch_log")) == tuples(log)
-    with pytest.raises(PySparkException, match="another list"):
+    with pytest.raises(ValueError, match="another list"):
         logs.fetch(rows_frame(spark, [(0, "b.test")], schema), lambda url: (404, None, None))
 
 

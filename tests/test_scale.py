@@ -6,13 +6,18 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
-from firmscope import enrich
+from firmscope import GAPFILL, enrich
+from firmscope.operators import id_sets
 from firmscope.operators.groups import salted_lookup, with_group_aggregates
 from firmscope.operators.ordered import fill_forward, number_stretches
 from firmscope.plans.enrichment import run_enrichment
+from firmscope.plans.enrichment_sql import AUDITED_LIST, ENRICHED_SIGNUPS
+from firmscope.plans.ingest import FETCHES, IngestedLog
 from firmscope.plans.sites import render_prompts
-from firmscope.sources.tables import read_list, read_logs
-from tests.support import csv_content, tuples
+from firmscope.plans.sites_sql import PROMPTS
+from firmscope.sources.settings import read_profile
+from firmscope.sources.tables import read_list, read_logs, table_path
+from tests.support import assert_matches_sql, csv_content, tuples
 
 
 def physical_plan(result, capsys) -> list[str]:
@@ -30,10 +35,33 @@ def test_enrichment_shuffles_each_table_once_and_reads_no_page(large_plans, samp
     assert not any("body#" in step or "Python" in step for step in steps)
 
 
-def test_prompts_are_made_without_shuffling_a_page(large_plans, sample_dir, capsys):
-    steps = physical_plan(render_prompts(large_plans, sample_dir), capsys)
+@pytest.mark.parametrize("broadcast_words", [0, id_sets.MAX_BROADCAST_WORDS])
+@pytest.mark.parametrize("job", ["prompts", "evidence", "gapfill"])
+def test_no_page_is_shuffled_at_any_size(large_plans, sample_dir, capsys, monkeypatch, job, broadcast_words):
+    monkeypatch.setattr(id_sets, "MAX_BROADCAST_WORDS", broadcast_words)
+    logs = read_logs(large_plans, sample_dir)
+    if job == "prompts":
+        result, sql = render_prompts(large_plans, sample_dir), PROMPTS
+    elif job == "evidence":
+        profile = read_profile(large_plans, sample_dir, job)
+        result, sql = enrich(read_list(large_plans, sample_dir, "domain_list"), *logs, profile), AUDITED_LIST
+    else:
+        result, sql = enrich(read_list(large_plans, sample_dir, "signups"), *logs, GAPFILL), ENRICHED_SIGNUPS
+    steps = physical_plan(result, capsys)
     assert any("body#" in step for step in steps if step.startswith("Scan"))
     assert not any("body#" in step for step in steps if "Exchange" in step)
+    assert_matches_sql(result, sample_dir, sql)
+
+
+def test_a_load_shuffles_its_pages_once(large_plans, sample_dir, tmp_path, capsys, monkeypatch):
+    written, writer_of = [], type(large_plans.range(0)).write.fget
+    monkeypatch.setattr(
+        type(large_plans.range(0)), "write", property(lambda rows: written.append(rows) or writer_of(rows))
+    )
+    IngestedLog(large_plans, str(tmp_path), FETCHES).load(table_path(sample_dir, "fetch_log"))
+    steps = [step for rows in written for step in physical_plan(rows, capsys)]
+    assert sum("body#" in step for step in steps if step.startswith("Scan")) == 1
+    assert sum("body#" in step or "entry#" in step for step in steps if "Exchange" in step) == 1
 
 
 @pytest.mark.parametrize(

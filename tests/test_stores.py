@@ -1,5 +1,6 @@
 """Stored outputs and the jobs that keep them across stops, replays and further loads."""
 
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,14 +11,14 @@ from pyspark.sql import functions as F
 
 from firmscope import enrich
 from firmscope.operators.enrichment import logged_lookups
-from firmscope.plans import incremental, ingest, quality
+from firmscope.plans import incremental, ingest, lists, quality
 from firmscope.plans.enrichment_sql import ENRICHED_LIST
 from firmscope.plans.incremental_sql import DOMAIN_DIRECTORY
+from firmscope.plans.ingest_sql import FETCH_LEDGER, REPLY_LEDGER
 from firmscope.sources import folders
 from firmscope.sources.scratch import materialize, scratch_path, scratch_scope, shared_folder
-from firmscope.sources.settings import read_vocabulary
 from firmscope.sources.store import BatchStore, KeyedTable
-from firmscope.sources.tables import read_list, read_logs, table_path
+from firmscope.sources.tables import read_list, read_logs, read_table, table_path
 from tests.awkward import awkward_tables
 from tests.support import (
     arrow_table,
@@ -89,11 +90,19 @@ def test_saved_rows_are_not_processed_again(spark, tmp_path):
     fetch_log = frame(spark, "fetch_log", [fetched(n) for n in range(5)])
     failing = frame(spark, "reply_log", [replied(n, error_text="500") for n in range(5)])
     working = frame(spark, "reply_log", [replied(n, 1, {"category": "Other"}) for n in range(5)])
-    saved = incremental.SavedRecords(spark, str(tmp_path))
 
-    assert next(saved.save_batches(rows, fetch_log, failing, batch_rows=2)) == 2
-    assert list(saved.save_batches(rows, fetch_log, working, batch_rows=2)) == [4, 5]
-    assert list(saved.save_batches(rows, fetch_log, working, batch_rows=2)) == []
+    def start(reply_log):
+        reports = incremental.SavedRecords(spark, root).save_batches(rows, fetch_log, reply_log, batch_rows=2)
+        return (report.rows_done for report in reports)
+
+    root = str(tmp_path)
+    assert next(start(failing)) == 2
+    # Reading the reply of a saved row would fail the job.
+    unreadable = F.when(F.col("row_id") < 2, F.raise_error(F.col("reply"))).otherwise(F.col("reply"))
+    working = materialize(working).withColumn("reply", unreadable)
+    assert list(start(working)) == [4, 5]
+    assert list(start(working)) == []
+    saved = incremental.SavedRecords(spark, root)
     expected = [("Other", 2)] * 3 + [("Unknown", 1)] * 2
     assert tuples(saved.applied_to(rows), "category", "saved_in_run") == expected
 
@@ -141,6 +150,29 @@ def test_a_try_may_follow_one_of_an_earlier_load(spark, tables, tmp_path):
     assert tuples(log.ledger(), "row_id", "verdict") == [(1, "ok"), (1, "ok"), (2, "after_gap")]
 
 
+def test_late_entries_correct_earlier_verdicts(spark, tables, tmp_path):
+    early, first, second, restarted = replied(1, 1), replied(2, 1), replied(2, 2, "kept"), replied(1, 1)
+    log = ingest.IngestedLog(spark, str(tmp_path), ingest.REPLIES)
+    for load in ([restarted, second], [early, first]):
+        log.load(table_path(tables(reply_log=load), "reply_log"))
+    assert tuples(log.quarantine(), "reply_id", "verdict") == [(restarted["reply_id"], "superseded")]
+    assert tuples(log.accepted(), "reply_id", "reply") == [(e["reply_id"], e["reply"]) for e in (early, first, second)]
+
+
+@pytest.mark.parametrize(
+    ("kind", "sql"), [(ingest.FETCHES, FETCH_LEDGER), (ingest.REPLIES, REPLY_LEDGER)], ids=["fetches", "replies"]
+)
+def test_any_division_into_loads_gives_the_verdicts_of_one(spark, tables, tmp_path, kind, sql):
+    entries = awkward_tables(seed=5)[kind.name]
+    random.Random(5).shuffle(entries)
+    log = ingest.IngestedLog(spark, str(tmp_path), kind)
+    for load in (entries[::3], entries[1::3], entries[2::3] + entries[:50]):
+        log.load(table_path(tables(**{kind.name: load}), kind.name))
+    assert_matches_sql(
+        log.ledger().drop("n_copies"), tables(**{kind.name: entries}), f"SELECT * EXCLUDE n_copies FROM ({sql})"
+    )
+
+
 def test_a_log_that_lacks_a_column_is_refused(spark, tmp_path):
     pq.write_table(arrow_table("fetch_log", [fetched(1)]).drop_columns("status_code"), tmp_path / "raw")
     with pytest.raises(ValueError, match="lacks status_code"):
@@ -149,8 +181,8 @@ def test_a_log_that_lacks_a_column_is_refused(spark, tmp_path):
 
 def test_a_release_replaces_both_tables_and_holds_each_row_once(spark, sample_dir, tmp_path):
     enriched = enrich(read_list(spark, sample_dir, "domain_list"), *read_logs(spark, sample_dir))
-    vocabulary = read_vocabulary(spark, sample_dir)
-    quality.publish(enriched, vocabulary | {"website": {}}, str(tmp_path))
+    vocabulary = read_table(spark, sample_dir, "vocabulary")
+    quality.publish(enriched, vocabulary.where("field_name != 'website'"), str(tmp_path))
     checked = quality.publish(enriched, vocabulary, str(tmp_path))
 
     folder = BatchStore(spark, str(tmp_path)).current()
@@ -158,3 +190,19 @@ def test_a_release_replaces_both_tables_and_holds_each_row_once(spark, sample_di
     assert tuples(published) == tuples(checked.where("published"), *published.columns)
     assert tuples(quarantine, "row_id", "problems") == tuples(checked.where("not published"), "row_id", "problems")
     assert Path(folder, "table=published", "category=Healthcare").is_dir()
+    assert list(tmp_path.glob("batch=*")) == [Path(folder)]
+
+
+def test_a_reader_of_the_output_folder_sees_the_newest_export_only(spark, tmp_path):
+    for domain in ("a.test", "b.test", "c.test"):
+        lists.export_list(rows_frame(spark, [(1, domain)], "row_id bigint, domain string"), str(tmp_path))
+    assert tuples(spark.read.csv(str(tmp_path), header=True), "domain") == [("c.test",)]
+    assert len(list(tmp_path.glob("_superseded/batch=*/*.csv"))) == 2
+
+
+def test_a_new_version_leaves_accumulated_batches_in_place(spark, tmp_path):
+    store = BatchStore(spark, str(tmp_path))
+    store.append(log=spark.range(1))
+    for n_rows in (2, 3):
+        store.replace("report", spark.range(n_rows))
+    assert (store.numbers("log"), store.numbers("report")) == ([0], [2])
