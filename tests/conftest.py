@@ -29,6 +29,8 @@ def large_plans(spark):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The middle-sized sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample data, such as sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
