@@ -1,34 +1,33 @@
 """Byte-level BPE encoding and decoding, with the ids that tiktoken gives for the same ranks.
 
-A pre-token is a linked list of its bytes. Each possible merge waits in the bucket of its rank, a
-hierarchical bitmap finds the lowest bucket in use, and merges whose neighbours have changed since
-are skipped when they come up. A pre-token of n bytes thus takes about n log n steps where scanning
-for the best pair takes n squared, which matters for encoded blobs and scripts without spaces.
+A task cuts some megabytes of text into pre-tokens and merges each distinct one once; see ``rank_queue``.
 """
 
 import base64
 import os
 from array import array
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from heapq import heappop, heappush
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmscope.llm.arrays import binary_array, flat_bytes, list_array, offsets_of, slices_by_bytes
+from firmscope.llm.arrays import binary_array, flat_bytes, flat_lists, list_array, offsets_of, slices_by_bytes
 from firmscope.llm.frames import text_or_empty, with_fields
+from firmscope.llm.rank_queue import Merger, merge_table
 
 # Cuts a text into pre-tokens: contractions, words, numbers, runs of signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A Python worker remembers the ids of this many pre-tokens, of at most this many characters.
-_REMEMBERED, _REMEMBERED_LENGTH = 600_000, 32
-_BYTES_AT_ONCE = 2 << 20
+# Merging is the cheaper the more text shares its pre-tokens. Results leave a task in smaller parts.
+_BYTES_MERGED_AT_ONCE, _BYTES_RETURNED_AT_ONCE = 24 << 20, 2 << 20
 
 
 @dataclass(frozen=True)
@@ -43,8 +42,10 @@ class Vocabulary:
         """The vocabulary in which each token's id is its rank."""
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a rank for each of the 256 bytes")
-        # Workers keep a broadcast between tasks, so the empty dictionary becomes each one's memory.
-        return cls(spark.sparkContext.broadcast((dict(ranks), {})), pattern)
+        tokens: list[bytes | None] = [None] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            tokens[rank] = token
+        return cls(spark.sparkContext.broadcast((tokens, merge_table(ranks))), pattern)
 
     @classmethod
     def read(
@@ -56,118 +57,39 @@ class Vocabulary:
         return cls.of(spark, {base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
 
-class RankQueue:
-    """Positions by rank, lowest rank first and leftmost first within a rank.
-
-    A bit of the first level says that a rank's bucket is in use, and a bit of each further level
-    that one of 64 bits below it is set.
-    """
-
-    def __init__(self, n_ranks: int):
-        self.buckets: list[list[int]] = [[] for _ in range(n_ranks)]
-        self.upward: list[list[int]] = []
-        while n_ranks > 1:
-            n_ranks = (n_ranks + 63) >> 6
-            self.upward.append([0] * n_ranks)
-        self.downward = self.upward[::-1]
-
-    def push(self, rank: int, position: int) -> None:
-        """Add a position to the bucket of a rank."""
-        heappush(self.buckets[rank], position)
-        for level in self.upward:
-            word = level[rank >> 6]
-            level[rank >> 6] = word | 1 << (rank & 63)
-            if word:
-                break
-            rank >>= 6
-
-    def drain(self) -> Iterator[tuple[int, int]]:
-        """Take out ranks and positions until none is left, including those pushed meanwhile."""
-        top = self.downward[0]
-        while top[0]:
-            rank = 0
-            for level in self.downward:
-                word = level[rank]
-                rank = (rank << 6) + (word & -word).bit_length() - 1
-            bucket = self.buckets[rank]
-            position = heappop(bucket)
-            if not bucket:
-                index = rank
-                for level in self.upward:
-                    index >>= 6
-                    level[index] = word = level[index] & (level[index] - 1)
-                    if word:
-                        break
-            yield rank, position
-
-
-def merge_pairs(piece: bytes, ranks: Mapping[bytes, int], queue: RankQueue) -> list[int]:
-    """The ids of one pre-token. ``queue`` must be empty, and is left so."""
-    if piece in ranks:
-        return [ranks[piece]]
-    size, rank_of, push = len(piece), ranks.get, queue.push
-    following, preceding = list(range(1, size + 2)), list(range(-1, size))
-    # The rank of merging the token that starts at a position with the next one, if they can merge.
-    waiting = [rank_of(piece[start : start + 2]) for start in range(size - 1)] + [None]
-    for start, rank in enumerate(waiting):
-        if rank is not None:
-            push(rank, start)
-    for rank, start in queue.drain():
-        if waiting[start] != rank:
-            continue
-        absorbed = following[start]
-        waiting[absorbed] = None
-        following[start] = end = following[absorbed]
-        preceding[end] = start
-        waiting[start] = rank = rank_of(piece[start : following[end]]) if end < size else None
-        if rank is not None:
-            push(rank, start)
-        if start:
-            before = preceding[start]
-            waiting[before] = rank = rank_of(piece[before:end])
-            if rank is not None:
-                push(rank, before)
-    ids, start = [], 0
-    while start < size:
-        ids.append(ranks[piece[start : following[start]]])
-        start = following[start]
-    return ids
-
-
 class _Codec:
     """A task's view of a vocabulary."""
 
     def __init__(self, shared: Broadcast, pattern: str):
-        self.ranks, self.remembered = shared.value
+        tokens, merges = shared.value
         self.split = regex.compile(pattern).findall
-        tokens: list[bytes | None] = [None] * (max(self.ranks.values()) + 1)
-        for token, rank in self.ranks.items():
-            tokens[rank] = token
-        self.queue = RankQueue(len(tokens))
-        self.tokens = pa.array([*tokens, None], pa.large_binary()).fill_null("�".encode())
+        self.tokens = pa.array([*tokens, None], pa.large_binary())
+        byte_ids = pc.index_in(pa.array([bytes([byte]) for byte in range(256)], pa.large_binary()), self.tokens)
+        self.merger = Merger(byte_ids.to_numpy(), merges, len(tokens))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        known, work_out = self.remembered.get, self._packed_ids
-        packed = [
-            b"".join([known(piece) or work_out(piece) for piece in self.split(text)])
-            for text in texts.to_pylist()
-        ]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        return list_array(ids, offsets_of([len(one) for one in packed]) // ids.itemsize)
+        pieces, occurrences, offsets = self._pre_tokens(texts)
+        merged = list_array(*self.merger.merge(*flat_bytes(pieces)))
+        # A pre-token that is a token stays whole, even if no merges lead to it.
+        whole = pc.index_in(pieces, self.tokens)
+        encoded = pc.if_else(whole.is_valid(), list_array(whole, np.arange(len(whole) + 1)), merged)
+        ids, id_offsets = flat_lists(encoded.take(occurrences))
+        return list_array(ids, id_offsets[offsets])
 
     def decode(self, id_lists: pa.ListArray) -> pa.BinaryArray:
         unknown = len(self.tokens) - 1
         ids = id_lists.flatten().fill_null(unknown).to_numpy()
-        data, token_offsets = flat_bytes(self.tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
+        tokens = self.tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
+        data, token_offsets = flat_bytes(tokens.fill_null("\ufffd".encode()))
         return binary_array(data, token_offsets[offsets_of(id_lists.value_lengths().fill_null(0).to_numpy())])
 
-    def _packed_ids(self, piece: str) -> bytes:
-        packed = array("i", merge_pairs(piece.encode(), self.ranks, self.queue)).tobytes()
-        if len(piece) <= _REMEMBERED_LENGTH:
-            if len(self.remembered) >= _REMEMBERED:
-                self.remembered.clear()
-            self.remembered[piece] = packed
-        return packed
+    def _pre_tokens(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, list[int]]:
+        """The distinct pre-tokens, and all texts as their numbers with offsets."""
+        numbers, occurrences, offsets = defaultdict(count().__next__), array("i"), [0]
+        for text in texts:
+            occurrences.extend(map(numbers.__getitem__, self.split(text.as_py())))
+            offsets.append(len(occurrences))
+        return pa.array(list(numbers), pa.large_binary()), np.frombuffer(occurrences, np.int32), offsets
 
 
 def encode_texts(
@@ -184,12 +106,11 @@ def encode_texts(
     @F.arrow_udf("ids array<int>, decoded binary" if round_trip else "ids array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _Codec(shared, pattern)
-        for texts in batches:
-            for part in slices_by_bytes(texts, _BYTES_AT_ONCE):
-                fields = {"ids": codec.encode(texts[part])}
-                if round_trip:
-                    fields["decoded"] = codec.decode(fields["ids"])
-                yield pa.record_batch(fields).to_struct_array()
+        for texts in (batch[part] for batch in batches for part in slices_by_bytes(batch, _BYTES_MERGED_AT_ONCE)):
+            ids = codec.encode(texts)
+            for part in slices_by_bytes(texts, _BYTES_RETURNED_AT_ONCE):
+                decoded = {"decoded": codec.decode(ids[part])} if round_trip else {}
+                yield pa.record_batch({"ids": ids[part]} | decoded).to_struct_array()
 
     # Marked so that a filter on the result cannot make the optimizer encode twice.
     return with_fields(docs, encode.asNondeterministic()(F.make_valid_utf8(text_or_empty(text_column))))

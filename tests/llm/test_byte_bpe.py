@@ -2,16 +2,17 @@
 
 import base64
 import hashlib
-import heapq
 import os
 import random
 from pathlib import Path
 
+import numpy as np
 import pytest
 import tiktoken
 
 from firmscope.llm import jobs
-from firmscope.llm.byte_bpe import SPLIT_PATTERN, RankQueue, Vocabulary, decode_ids, encode_texts, merge_pairs
+from firmscope.llm.byte_bpe import SPLIT_PATTERN, Vocabulary, decode_ids, encode_texts
+from firmscope.llm.rank_queue import RankQueue
 from firmscope.llm.tables import read_corpus_table
 from tests.llm.support import cluttered, documents, with_ids
 from tests.support import records, tuples
@@ -33,28 +34,29 @@ def vocabulary(spark):
 
 
 @pytest.mark.parametrize("n_ranks", [2, 64, 65, 4_097, 300_000])
-def test_the_queue_orders_like_a_heap(n_ranks):
-    draw = random.Random(n_ranks)
-    queue, heap, n_pushes = RankQueue(n_ranks), [(n_ranks - 1, 0)], 3_000
-    queue.push(*heap[0])
-    for entry in queue.drain():
-        assert entry == heapq.heappop(heap)
-        for _ in range(min(n_pushes, 3)):
-            heapq.heappush(heap, added := (draw.randrange(n_ranks), draw.randrange(50)))
-            queue.push(*added)
-            n_pushes -= 1
-    assert heap == []
-
-
-def test_merges_follow_ranks_in_any_order():
-    draw = random.Random(13)
+def test_the_queue_gives_the_lowest_bucket_first(n_ranks):
+    draw = np.random.default_rng(n_ranks)
+    queue, buckets, n_pushes = RankQueue(n_ranks), {n_ranks - 1: [0]}, 1_000
+    queue.push(np.array([n_ranks - 1, n_ranks]), np.array([0, 1]))
+    for rank, positions in queue.drain():
+        assert (rank, sorted(positions)) == (min(buckets), sorted(buckets.pop(rank)))
+        if n_pushes := max(n_pushes - 1, 0):
+            ranks, positions = draw.integers(n_ranks, size=(2, 3))
+            queue.push(ranks, positions)
+            for added, position in zip(ranks, positions):
+                buckets.setdefault(added, []).append(position)
+    assert buckets == {}
+
+
+@pytest.mark.parametrize("seed", [13, 14, 15])
+def test_merges_follow_ranks_in_any_order(spark, seed):
+    draw = random.Random(seed)
     tokens = {"".join(draw.choices("ab", k=draw.randint(2, 6))).encode() for _ in range(80)}
     ordered = [bytes([byte]) for byte in range(256)] + draw.sample(sorted(tokens), len(tokens))
     ranks = {token: rank for rank, token in enumerate(ordered)}
-    queue, expected = RankQueue(len(ranks)), tiktoken_of(ranks)
-    for _ in range(2_000):
-        piece = "".join(draw.choices("aab", k=draw.randint(1, 40)))
-        assert merge_pairs(piece.encode(), ranks, queue) == expected(piece)
+    pieces = ["".join(draw.choices("aab", k=draw.randint(1, 40))) for _ in range(2_000)]
+    encoded = tuples(encode_texts(documents(spark, pieces), Vocabulary.of(spark, ranks)), "doc_id", "ids")
+    assert encoded == list(enumerate(map(tiktoken_of(ranks), pieces)))
 
 
 def test_odd_texts_encode_like_tiktoken_and_decode_again(spark, vocabulary, expected_ids):
@@ -77,6 +79,7 @@ def test_a_pre_token_of_a_megabyte_round_trips(spark, vocabulary):
 
 def test_no_rows_and_unknown_ids(spark, vocabulary, expected_ids):
     assert tuples(encode_texts(documents(spark, []), vocabulary)) == []
+    assert tuples(encode_texts(documents(spark, [""]), vocabulary, round_trip=True)) == [(0, "", [], b"")]
     rows = spark.createDataFrame([(None,), ([],), ([-1, None, 10**9, *expected_ids("a")],)], "ids array<int>")
     assert tuples(decode_ids(rows, vocabulary), "decoded") == [(b"",), (b"",), ("���a".encode(),)]
     with pytest.raises(ValueError, match="256 bytes"):
