@@ -14,8 +14,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmscope.functions.binding import let
 from firmscope.llm.frames import text_or_empty
-from firmscope.llm.pii_labelers import KINDS, LABELERS, N_TRAITS, candidates, let
+from firmscope.llm.pii_labelers import KINDS, LABELERS, N_TRAITS, candidates
 
 # Before any data, a labeler is taken to be this reliable, with the weight of so many votes.
 _PRIOR_ACCURACY, _PRIOR_VOTES = 0.8, 20
@@ -114,7 +115,9 @@ def redact(text: Column, spans: Column) -> Column:
     def replace(done: Column, span: Column) -> Column:
         gap = F.substring(text, done["upto"] + 1, span["start"] - done["upto"])
         added = F.when(span["start"] >= done["upto"], F.concat(gap, F.lit("["), span["kind"], F.lit("]")))
-        return F.struct(F.concat_ws("", done["text"], added).alias("text"), F.greatest(done["upto"], span["end"]).alias("upto"))
+        return F.struct(
+            F.concat_ws("", done["text"], added).alias("text"), F.greatest(done["upto"], span["end"]).alias("upto")
+        )
 
     replaced = F.aggregate(spans, F.struct(F.lit("").alias("text"), F.lit(0).alias("upto")), replace)
     return let(replaced, lambda done: F.concat(done["text"], F.substr(text, done["upto"] + 1)))

@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from firmscope.functions.binding import let
+
 LABELERS = ("format", "validity", "gazetteer", "cue", "boundary")
 N_TRAITS = 4
 _CONTEXT_CHARACTERS = 32
@@ -33,11 +35,6 @@ _NAME_WORD = r"\p{Lu}\p{Ll}{1,30}+"
 _MAIL_SIGN = "[A-Za-z0-9._%+-]"
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once, however often the body uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _digits(text: Column) -> Column:
     return F.regexp_replace(text, "[^0-9]", "")
 
@@ -65,7 +62,8 @@ def _is_iban(text: Column) -> Column:
     """With its first four signs moved to the end and letters read as 10 to 35, it is 1 modulo 97."""
     signs = F.split(F.regexp_replace(F.replace(text, F.lit(" ")), "^(.{4})(.*)", "$2$1"), "")
     values = F.transform(signs, lambda sign: F.conv(sign, 36, 10).cast("int"))
-    return F.aggregate(values, F.lit(0), lambda rest, value: (rest * F.when(value > 9, 100).otherwise(10) + value) % 97) == 1
+    rest = F.aggregate(values, F.lit(0), lambda rest, value: (rest * F.when(value > 9, 100).otherwise(10) + value) % 97)
+    return rest == 1
 
 
 @dataclass(frozen=True)
@@ -143,7 +141,8 @@ KINDS = (
     ),
     Kind(
         "local_phone",
-        r"[(0-9](?<![0-9+][(0-9])(?<![0-9][ .-][(0-9])(?<!\([0-9])[0-9]{1,4}\)?(?:[ ./-][0-9]{2,8}){1,4}+(?![ .-]?[0-9])",
+        r"[(0-9](?<![0-9+][(0-9])(?<![0-9][ .-][(0-9])(?<!\([0-9])"
+        r"[0-9]{1,4}\)?(?:[ ./-][0-9]{2,8}){1,4}+(?![ .-]?[0-9])",
         needs=_ANY_DIGIT,
         typical=r"\([0-9]{3}\) [0-9]{3}-[0-9]{4}|[0-9]{3}([.-])[0-9]{3}\1[0-9]{4}|0[1-9][0-9 /-]{8,14}",
         cues=_PHONE_CUES,
@@ -229,7 +228,9 @@ def _candidates_of(text: Column, number: int, kind: Kind) -> Column:
 
     found = let(
         F.regexp_extract_all(text, F.lit(kind.pattern), 0),
-        lambda matches: F.when(F.size(matches) > 0, let(F.split(text, kind.pattern), lambda gaps: locate(matches, gaps))),
+        lambda matches: F.when(
+            F.size(matches) > 0, let(F.split(text, kind.pattern), lambda gaps: locate(matches, gaps))
+        ),
     )
     if kind.needs:
         found = F.when(F.exists(F.lit(list(kind.needs)), lambda sign: text.contains(sign)), found)
@@ -260,7 +261,9 @@ def _running_totals(values: Column, block: int = 256) -> Column:
         return F.array_append(blocks, F.slice(totals, 2, block))
 
     def totals_of(array: Column) -> Column:
-        parts = F.transform(F.sequence(F.lit(1), F.size(array), F.lit(block)), lambda first: F.slice(array, first, block))
+        parts = F.transform(
+            F.sequence(F.lit(1), F.size(array), F.lit(block)), lambda first: F.slice(array, first, block)
+        )
         return F.slice(F.flatten(F.aggregate(parts, F.array(F.array(F.lit(0))), extend)), 2, F.size(array))
 
     return let(values, totals_of)

@@ -110,7 +110,9 @@ class SuffixIndex:
         draw = F.xxhash64("doc_id", "text")
         start = F.pmod(draw, F.greatest(F.ceil(F.length("text") / _EXCERPT_BYTES), F.lit(1))) * _EXCERPT_BYTES
         excerpts = texts.select(draw.alias("draw"), F.substring("text", start.cast("int") + 1, _EXCERPT_BYTES))
-        sample = b"".join(excerpt or b"" for _, excerpt in excerpts.orderBy("draw").limit(_EXCERPTS).coalesce(1).collect())
+        sample = b"".join(
+            excerpt or b"" for _, excerpt in excerpts.orderBy("draw").limit(_EXCERPTS).coalesce(1).collect()
+        )
         slots = frequent_slots(sample).astype("<i4").tobytes()
         self.spark.createDataFrame(pa.table({"min_length": [self.min_length], "frequent": [slots]})).write.parquet(path)
         return slots

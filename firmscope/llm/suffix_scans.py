@@ -153,7 +153,9 @@ def read_contexts(suffixes: pa.Table, block: pa.Table) -> pa.Table:
     )
     settled = [(start, len(key[1])) for key, starts in starts_of.items() if len(starts) > 1 for start in starts]
     starts, lengths = np.array(settled, np.int32).reshape(-1, 2).T
-    return pa.Table.from_batches([contexts, _verdicts(block=[number] * len(starts), start=starts, stop=starts + lengths)])
+    return pa.Table.from_batches(
+        [contexts, _verdicts(block=[number] * len(starts), start=starts, stop=starts + lengths)]
+    )
 
 
 def _verdicts(**columns) -> pa.RecordBatch:

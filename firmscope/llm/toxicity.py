@@ -226,7 +226,9 @@ def _telling_terms(examples: DataFrame, toxic_share: float, min_precision: float
     surprise = n_toxic * F.log(precision / toxic_share) + F.coalesce(
         (n_all - n_toxic) * F.log((1 - precision) / (1 - toxic_share)), F.lit(0.0)
     )
-    telling = terms.where((precision >= max(min_precision, toxic_share)) & (surprise >= math.log(_MIN_LIKELIHOOD_RATIO)))
+    telling = terms.where(
+        (precision >= max(min_precision, toxic_share)) & (surprise >= math.log(_MIN_LIKELIHOOD_RATIO))
+    )
     return dict(telling.select("term", n_toxic / (n_all + 4)).collect())
 
 

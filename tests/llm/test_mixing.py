@@ -20,7 +20,11 @@ def plain_targets(source_sizes, budget):
     weights, targets = {source: place % 3 + 1 for place, source in enumerate(order)}, {}
     while weights:
         per_weight = (budget * sum(source_sizes.values()) - sum(targets.values())) / sum(weights.values())
-        full = {source: 3 * source_sizes[source] for source, w in weights.items() if w * per_weight > 3 * source_sizes[source]}
+        full = {
+            source: 3 * source_sizes[source]
+            for source, w in weights.items()
+            if w * per_weight > 3 * source_sizes[source]
+        }
         targets |= full or {source: weight * per_weight for source, weight in weights.items()}
         weights = {source: weight for source, weight in weights.items() if source not in targets}
     return targets
@@ -33,7 +37,9 @@ def assert_near_targets(report, budget=1.0):
     sizes = {source: sum(row["size"] for row in rows) for source, rows in by_source.items()}
     for source, target in plain_targets(sizes, budget).items():
         rows = by_source[source]
-        assert [(row["source_size"], row["target"]) for row in rows] == [(sizes[source], pytest.approx(target))] * len(rows)
+        assert [(row["source_size"], row["target"]) for row in rows] == [
+            (sizes[source], pytest.approx(target))
+        ] * len(rows)
         assert all(0 <= row["copies"] <= 3 for row in rows)
         assert abs(sum(row["size"] * row["copies"] for row in rows) - target) <= max(row["size"] for row in rows) / 2
 
@@ -53,11 +59,22 @@ def test_nested_budgets_take_the_lowest_draws(large_plans, monkeypatch, broadcas
     assert_near_targets(small, 0.3)
     assert_near_targets(large)
     assert all(few["copies"] <= many["copies"] for few, many in zip(small, large, strict=True))
-    assert all(0 <= one["copies"] - after["copies"] <= 1 for one, after in zip(large, large[1:]) if one["source"] == after["source"])
+    assert all(
+        0 <= one["copies"] - after["copies"] <= 1
+        for one, after in zip(large, large[1:])
+        if one["source"] == after["source"]
+    )
 
 
 def test_the_mix_holds_the_planned_copies_of_odd_rows(spark):
-    rows = [(1, "a b", "x"), (1, "a b", "x"), (None, "c", None), (2, None, "wordless"), (3, "", "x"), (4, "w " * 300_000, "y")]
+    rows = [
+        (1, "a b", "x"),
+        (1, "a b", "x"),
+        (None, "c", None),
+        (2, None, "wordless"),
+        (3, "", "x"),
+        (4, "w " * 300_000, "y"),
+    ]
     docs = cluttered(corpus(spark, rows))
     mixer, plan = jobs.standard_mix(docs)
     mixed = mixer.apply(plan)

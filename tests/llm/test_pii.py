@@ -106,7 +106,9 @@ def test_odd_rows_are_redacted(spark):
 
 
 def test_the_job_digests_the_certain_spans(spark, sample_dir):
-    found = jobs.personal_data_spans(spark, sample_dir).join(read_corpus_table(spark, sample_dir, "documents"), "doc_id")
+    found = jobs.personal_data_spans(spark, sample_dir).join(
+        read_corpus_table(spark, sample_dir, "documents"), "doc_id"
+    )
     for row in records(found):
         spans = certain_spans(row["text"])
         listed = [":".join(map(str, span)) for span in spans]

@@ -31,7 +31,9 @@ def loads_of(rows, group):
     return sorted(loads.values())
 
 
-@pytest.mark.parametrize("n_groups, n_shards, n_hot", [(40_000, 7, 0), (900, 40, 0), (3_000, 40, 1_500), (41, 40, 0), (5, 9, 0)])
+@pytest.mark.parametrize(
+    "n_groups, n_shards, n_hot", [(40_000, 7, 0), (900, 40, 0), (3_000, 40, 1_500), (41, 40, 0), (5, 9, 0)]
+)
 def test_the_largest_shard_is_as_small_as_possible(spark, n_groups, n_shards, n_hot):
     draw = random.Random(n_groups)
     rows = [(n, draw.choice([16, 100, 2_000])) for n in range(n_groups)] + [(None, 700)] * n_hot

@@ -18,7 +18,9 @@ def pages(spark, urls):
 def as_regex(glob):
     wildcards = {"?": "[^/]", "*": "[^/]*"}
     tokens = re.findall(r"\*+|.", glob)
-    return re.compile("".join(".*" if "**" in token else wildcards.get(token) or re.escape(token) for token in tokens), re.S)
+    return re.compile(
+        "".join(".*" if "**" in token else wildcards.get(token) or re.escape(token) for token in tokens), re.S
+    )
 
 
 def test_the_longest_site_rule_wins(spark):
@@ -36,16 +38,23 @@ def test_the_longest_site_rule_wins(spark):
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    judged = tuples(judge_urls(cluttered(pages(spark, [*expected] * 2)), SITE_RULES), "url", "host", "path", "rule", "verdict")
+    judged = tuples(
+        judge_urls(cluttered(pages(spark, [*expected] * 2)), SITE_RULES), "url", "host", "path", "rule", "verdict"
+    )
     assert len(judged) == 2 * len(expected)
     assert {row[0]: row[1:] for row in judged} == expected
 
 
 def test_hundreds_of_globs_match_like_regular_expressions(spark):
     draw = random.Random(12)
-    globs = ["".join([draw.choice(".*"), *draw.choices([*"aabbé./?*", "**"], k=draw.randint(5, 9))]) for _ in range(300)]
+    globs = [
+        "".join([draw.choice(".*"), *draw.choices([*"aabbé./?*", "**"], k=draw.randint(5, 9))]) for _ in range(300)
+    ]
     rules = [Rule(str(n), glob, draw.choice(["allow", "block"]), -glob.count("*")) for n, glob in enumerate(globs)]
-    ranked = [(rule, as_regex(rule.glob)) for rule in sorted(rules, key=lambda rule: (-rule.priority, rule.verdict == "allow"))]
+    ranked = [
+        (rule, as_regex(rule.glob))
+        for rule in sorted(rules, key=lambda rule: (-rule.priority, rule.verdict == "allow"))
+    ]
     urls = ["x://" + "".join(draw.choices("aabbé😀./", k=draw.randint(0, 10))) for _ in range(3000)]
     judged = records(judge_urls(pages(spark, urls), rules, default="block"))
     for row in judged:
