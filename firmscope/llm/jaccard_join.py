@@ -45,6 +45,9 @@ class JaccardJoin:
     Attributes:
         n_words: The words of a shingle.
         min_percent: Documents link if their shingles in common are this percentage of their union.
+        shared_percent: A document takes part only if it shares this percentage of its shingles, and
+            one more, among its rare ones. More lengthens the lists of rare shingles and keeps more
+            chance meetings out of the regions.
         n_pivots: The cells into which a region is split.
         leaf_rows: A region of no more documents is compared directly.
         task_load: A region of more load is shared among tasks. A document's load is 1, and 1 more
@@ -53,13 +56,19 @@ class JaccardJoin:
 
     n_words: int = 5
     min_percent: int = 80
+    shared_percent: int = 3
     n_pivots: int = 8
     leaf_rows: int = 32
     task_load: int = 500
 
     def __post_init__(self):
-        if self.n_words < 1 or not 0 < self.min_percent <= 100:
-            raise ValueError("shingles need a word, and the percentage must be from 1 to 100")
+        if self.n_words < 1 or not 0 <= self.shared_percent < self.min_percent <= 100:
+            raise ValueError("shingles need a word, and 0 <= shared_percent < min_percent <= 100 must hold")
+
+    def n_rare(self, n_shingles: int) -> int:
+        """As many rare shingles as a partner may lack, and then as many as the largest partner must share."""
+        may_lack = n_shingles * (100 - self.min_percent) // 100
+        return may_lack + n_shingles * self.shared_percent // self.min_percent + 1
 
 
 def similar_documents(
@@ -76,7 +85,7 @@ def similar_documents(
     with releasing_shuffles(docs.sparkSession):
         sketches = materialize(_sketch(texts, join).withColumn("serial", F.monotonically_increasing_id()))
         nodes = materialize(_distinct_sets(sketches))
-        members = _with_shingles(_first_regions(sketches, nodes), nodes, texts, join)
+        members = _with_shingles(_first_regions(sketches, nodes, join), nodes, texts, join)
         tiles = _split_for_tasks(members, join).groupBy("region", "tile")
         findings = tiles.applyInArrow(lambda region: pa.concat_tables(_join_region(region, join)), FINDINGS)
         rows = sketches.select("row_key.id", "row_key", "digest", "n_shingles")
@@ -104,7 +113,7 @@ def _sketch(texts: DataFrame, join: JaccardJoin) -> DataFrame:
         for batch in batches:
             for part in slices_by_bytes(batch["text"], _BYTES_AT_ONCE):
                 sets = list(shingle_sets(batch["text"][part], join.n_words))
-                rare = [rarest(shingles, commonness.value, join.min_percent) for shingles in sets]
+                rare = [rarest(shingles, commonness.value, join.n_rare(len(shingles))) for shingles in sets]
                 yield pa.record_batch(
                     {
                         "row_key": batch["row_key"][part],
@@ -132,15 +141,29 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _first_regions(sketches: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each ``node`` that shares a rare shingle with another, and the ascending pivots of its ``regions``."""
-    own = sketches.select(F.col("serial").alias("node"), "rare").join(nodes, "node", "left_semi")
-    holdings = own.select("node", F.explode("rare").alias("shingle"))
+def _first_regions(sketches: DataFrame, nodes: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Each ``node`` that may have a link, and the ascending pivots of its ``regions``.
+
+    Two linked sets are sure to meet at the first rare shingle they share. More shared ones follow
+    it, so a node's last few shared shingles lead to no link and give it no region.
+    """
+    own = sketches.withColumnRenamed("serial", "node").join(nodes, "node", "left_semi")
+    holdings = own.select("node", "n_shingles", F.posexplode("rare").alias("place", "shingle"))
     holders = holdings.groupBy("shingle").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
-    # Stored, since adaptive execution splits a hot shingle only in a join of two plain shuffles.
+    # Stored, since adaptive execution splits a hot key only in a join of two plain shuffles.
     pivots = materialize(holders.where(F.col("pivot") < F.col("last")).drop("last"))
-    joined = holdings.join(pivots, "shingle").groupBy("node")
-    return materialize(joined.agg(F.array_sort(F.collect_set("pivot")).alias("regions")))
+    shared = holdings.join(pivots, "shingle").groupBy("node", "n_shingles")
+    shared = shared.agg(F.sort_array(F.collect_list(F.struct("place", "pivot")))["pivot"].alias("pivots"))
+    n_leading = F.size("pivots") - F.floor(F.col("n_shingles") * join.shared_percent / 100).cast("int")
+    regions = F.array_distinct(F.slice("pivots", 1, n_leading))
+    members = shared.where(n_leading > 0).select("node", F.array_min(regions).alias("first"), F.explode(regions))
+    members = materialize(members.toDF("node", "first", "region"))
+
+    # A region adds nothing if it has one member, or if all of its members have met in an earlier one.
+    is_new = (F.min("first") < F.max("first")) | (F.max("first") == F.col("region"))
+    useful = members.groupBy("region").agg((is_new & (F.count("*") > 1)).alias("useful")).where("useful")
+    members = members.join(materialize(useful), "region")
+    return members.groupBy("node").agg(F.sort_array(F.collect_list("region")).alias("regions"))
 
 
 def _with_shingles(regions: DataFrame, nodes: DataFrame, texts: DataFrame, join: JaccardJoin) -> DataFrame:

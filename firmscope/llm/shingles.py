@@ -1,4 +1,4 @@
-"""Sets of word shingles, and the few rare ones of each set that any similar set must share."""
+"""Sets of word shingles, and how rare each shingle is in the corpus."""
 
 from collections.abc import Iterator
 
@@ -92,8 +92,6 @@ def _repeated(sets: list[np.ndarray]) -> pa.RecordBatch:
     return pa.record_batch({"code": beyond_two[offsets[:-1]], "n": np.diff(offsets) + 2})
 
 
-def rarest(shingles: np.ndarray, commonness: np.ndarray, min_percent: int) -> np.ndarray:
-    """So many of a set's rarest shingles that two sets this similar have one of them in common."""
-    n_shared = -(-len(shingles) * min_percent // 100)
-    by_rarity = np.argsort(commonness[shingles & (_N_SLOTS - 1)], kind="stable")
-    return shingles[by_rarity[: len(shingles) - n_shared + 1]]
+def rarest(shingles: np.ndarray, commonness: np.ndarray, how_many: int) -> np.ndarray:
+    """The first shingles of a set in an order that all sets share, rarest first."""
+    return shingles[np.argsort(commonness[shingles & (_N_SLOTS - 1)], kind="stable")[:how_many]]
