@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from firmscope.functions.binding import let
 from firmscope.llm.frames import text_or_empty
-from firmscope.llm.pii_labelers import KINDS, LABELERS, N_TRAITS, candidates
+from firmscope.llm.pii_labelers import KINDS, LABELERS, N_TRAITS, candidates, running
 
 # Before any data, a labeler is taken to be this reliable, with the weight of so many votes.
 _PRIOR_ACCURACY, _PRIOR_VOTES = 0.8, 20
@@ -70,7 +70,7 @@ def fit_span_classifier(rows: DataFrame, proposed: Column) -> SpanClassifier:
     accuracies = estimate_accuracies(votes, counts)
     # Where the corpus says little, the classifier stays close to the plain weighted vote.
     weighted_vote = np.concatenate([np.zeros(len(KINDS)), _logit(accuracies), np.zeros(N_TRAITS)])
-    # Only spans with a vote train it, on the side that the votes take and as surely as they do.
+    # A span trains it on the side that the votes take, with as much weight as they are sure.
     belief = _sigmoid(votes @ _logit(accuracies))
     sureness = counts * np.abs(2 * belief - 1)
     weights = _fit_logistic(np.hstack([kinds, votes, traits]), belief > 0.5, sureness, weighted_vote).tolist()
@@ -112,15 +112,18 @@ def find_personal_data(
 def redact(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind, as ``[email]``. Overlapping spans count as the first."""
 
-    def replace(done: Column, span: Column) -> Column:
-        gap = F.substring(text, done["upto"] + 1, span["start"] - done["upto"])
-        added = F.when(span["start"] >= done["upto"], F.concat(gap, F.lit("["), span["kind"], F.lit("]")))
-        return F.struct(
-            F.concat_ws("", done["text"], added).alias("text"), F.greatest(done["upto"], span["end"]).alias("upto")
-        )
+    def rebuild(signs: Column, covered: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            return F.array_join(F.slice(signs, start + 1, end - start), "")
 
-    replaced = F.aggregate(spans, F.struct(F.lit("").alias("text"), F.lit(0).alias("upto")), replace)
-    return let(replaced, lambda done: F.concat(done["text"], F.substr(text, done["upto"] + 1)))
+        def up_to(span: Column, upto: Column) -> Column:
+            marked = F.concat(between(upto, span["start"]), F.lit("["), span["kind"], F.lit("]"))
+            return F.when(span.isNull(), between(upto, F.size(signs))).when(span["start"] >= upto, marked)
+
+        return F.array_join(F.zip_with(spans, covered, up_to), "")
+
+    rebuilt = let(F.split(text, ""), lambda signs: rebuild(signs, running(spans["end"], F.greatest)))
+    return F.when(F.size(spans) > 0, rebuilt).otherwise(text)
 
 
 def _fit_logistic(features: np.ndarray, labels: np.ndarray, counts: np.ndarray, prior: np.ndarray) -> np.ndarray:

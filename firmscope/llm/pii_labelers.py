@@ -5,6 +5,7 @@ the span (``format`` and ``validity``), one is a gazetteer, and two look at the
 ``boundary``). All patterns run in time linear in the text and never recurse.
 """
 
+import operator
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -212,7 +213,8 @@ def candidates(text: Column) -> Column:
 
 def _candidates_of(text: Column, number: int, kind: Kind) -> Column:
     def locate(matches: Column, gaps: Column) -> Column:
-        ends = _running_totals(F.transform(matches, lambda match, place: F.length(gaps[place]) + F.length(match)))
+        lengths = F.transform(matches, lambda match, place: F.length(gaps[place]) + F.length(match))
+        ends = F.slice(running(lengths, operator.add), 2, F.size(matches))
         return F.transform(ends, lambda end, place: describe(end, matches[place], gaps[place], gaps[place + 1]))
 
     def describe(end: Column, span: Column, before: Column, after: Column) -> Column:
@@ -252,18 +254,22 @@ def _votes(kind: Kind, span: Column, before: Column, after: Column) -> list[Colu
     ]
 
 
-def _running_totals(values: Column, block: int = 256) -> Column:
-    """The running totals of a non-empty array. Appending copies an array, so they are made in blocks."""
+def running(values: Column, combine: Callable[[Column, Column], Column], block: int = 256) -> Column:
+    """0, and then what ``combine`` makes of each value and the result before it, as an array.
+
+    Appending copies an array, so the results are made in blocks.
+    """
 
     def extend(blocks: Column, part: Column) -> Column:
         so_far = F.array(F.element_at(F.element_at(blocks, -1), -1))
-        totals = F.aggregate(part, so_far, lambda own, value: F.array_append(own, F.element_at(own, -1) + value))
-        return F.array_append(blocks, F.slice(totals, 2, block))
-
-    def totals_of(array: Column) -> Column:
-        parts = F.transform(
-            F.sequence(F.lit(1), F.size(array), F.lit(block)), lambda first: F.slice(array, first, block)
+        own = F.aggregate(
+            part, so_far, lambda done, value: F.array_append(done, combine(F.element_at(done, -1), value))
         )
-        return F.slice(F.flatten(F.aggregate(parts, F.array(F.array(F.lit(0))), extend)), 2, F.size(array))
+        return F.array_append(blocks, F.slice(own, 2, block))
+
+    def scan(array: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(array) + 1, F.lit(block))
+        parts = F.transform(firsts, lambda first: F.slice(array, first, block))
+        return F.flatten(F.aggregate(parts, F.array(F.array(F.lit(0))), extend))
 
-    return let(values, totals_of)
+    return let(values, scan)

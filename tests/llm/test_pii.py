@@ -94,6 +94,7 @@ def test_reliabilities_are_recovered_without_labels():
 
 def test_odd_rows_are_redacted(spark):
     rows = [(1, "😀 a@b.c, +1 10.20.30.40 5!"), (2, "a@b.c"), (2, "a@b.c"), (None, ""), (3, None)]
+    rows.append((4, "é a@b.c" * 20_000))
     found = find_personal_data(cluttered(with_ids(spark, rows)))
     assert tuples(found.withColumn("text", redact(F.col("text"), F.col("spans"))), "doc_id", "text", "count") == [
         (None, "", "own"),
@@ -101,6 +102,7 @@ def test_odd_rows_are_redacted(spark):
         (2, "[email]", "own"),
         (2, "[email]", "own"),
         (3, None, "own"),
+        (4, "é [email]" * 20_000, "own"),
     ]
     assert tuples(find_personal_data(documents(spark, []))) == []
 
