@@ -18,7 +18,7 @@ from dataclasses import dataclass, field, replace
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmscope.llm.arrays import slices_by_bytes
@@ -148,7 +148,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, text_column: str = "text")
         for texts in batches:
             yield pa.array([matcher.measure(text.as_py()) for text in texts], found)
 
-    measured = with_fields(docs, measure(text_or_empty(text_column)))
+    measured = with_fields(docs, measure(_decodable(text_column)))
     return measured.withColumn("score", 1 - lexicon.threshold / (F.col("density") + lexicon.threshold))
 
 
@@ -171,7 +171,8 @@ def learn_lexicon(
 
     Args:
         labels: The id and ``toxic``, 0 or 1. Rows with a null in either are ignored, and a document
-            labelled both ways is toxic. Without both kinds of document, ``start`` is returned.
+            labelled both ways is toxic. An id that repeats in ``docs`` counts once. Without both
+            kinds of document, ``start`` is returned.
         max_labelled_rows: The size of the random sample of labels that is learned from. It bounds
             what is broadcast and what reaches the driver.
         min_precision: The least share of toxic documents among those that hold a term.
@@ -180,10 +181,10 @@ def learn_lexicon(
     known = labels.where(doc_id.isNotNull() & toxic.isNotNull())
     per_id = known.groupBy(doc_id).agg(F.max(toxic == 1).alias("toxic"))
     sample = per_id.orderBy(F.xxhash64(doc_id)).limit(max_labelled_rows)
-    texts = docs.select(doc_id, text_or_empty(text_column).alias("text"))
+    texts = docs.select(doc_id, _decodable(text_column).alias("text"))
     with releasing_shuffles(docs.sparkSession):
         examples, found = materialize_measured(
-            texts.join(F.broadcast(sample), id_column).select("text", "toxic"),
+            texts.join(F.broadcast(sample), id_column).groupBy(doc_id, toxic).agg(F.max("text").alias("text")),
             n_toxic=F.count_if(toxic),
             n_all=F.count("*"),
         )
@@ -196,6 +197,10 @@ def learn_lexicon(
     return replace(lexicon, threshold=threshold or start.threshold)
 
 
+def _decodable(text_column: str) -> Column:
+    return F.make_valid_utf8(text_or_empty(text_column))
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many documents, and toxic ones, each word occurs, a few megabytes at a time."""
     folding = _Folding()
