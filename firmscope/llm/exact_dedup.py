@@ -134,8 +134,7 @@ class History:
         loads, found = materialize_measured(sharded.groupBy("shard").count(), n=F.sum("count"))
         piece_rows = min(2 * (found["n"] or 0) // self.n_shards + 1, SHARD_TEXTS)
         n_pieces = F.col("n_pieces")
-        # One row of two numbers per shard: 16 MB for a hundred billion texts.
-        loads = F.broadcast(loads.select("shard", F.ceil(F.col("count") / piece_rows).alias("n_pieces")))
+        loads = loads.select("shard", F.ceil(F.col("count") / piece_rows).alias("n_pieces"))
         rows = sharded.join(loads, "shard").withColumn("piece", F.pmod(F.xxhash64("locator"), n_pieces))
         shards = self.shards.join(loads, "shard").withColumn("piece", F.explode(F.sequence(F.lit(0), n_pieces - 1)))
         rows, shards = (side.drop("n_pieces").groupBy("shard", "piece") for side in (rows, shards))
