@@ -44,7 +44,7 @@ def extract_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     bodies = read_table(spark, data_dir, "fetch_log").select("fetch_id", "body")
     bodies = use_all_cores(bodies.where(F.col("body").isNotNull()))
     texts = bodies.select("fetch_id", visible_text(F.col("body")).alias("page_text"))
-    return texts.distinct().withColumn("n_chars", F.length("page_text"))
+    return texts.dropDuplicates(["fetch_id"]).withColumn("n_chars", F.length("page_text"))
 
 
 def run_website_check(fetch_log: DataFrame, output: str) -> DataFrame:

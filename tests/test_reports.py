@@ -5,7 +5,7 @@ from datetime import date
 from pytest import approx
 
 from firmscope.plans import answers, industries, quality, repeats, runs, segments, sites
-from tests.support import at, fetched, listed, replied, signup, tuples
+from tests.support import at, fetched, listed, looked_up, replied, signup, tuples
 
 VALID = {"company_size": "solo", "email_provider": "No", "website": "no_info", "confidence": "100"}
 
@@ -14,13 +14,6 @@ def reviewed(review_id: int, domain: str, **labels) -> dict:
     return {"review_id": review_id, "industry_review_id": review_id, "domain": domain, "reviewed_at": at()} | labels
 
 
-def looked_up(given: dict[int, dict]) -> dict[str, list[dict]]:
-    """Logs in which each row has a page and this answer."""
-    return {
-        "fetch_log": list(map(fetched, given)), "reply_log": [replied(row, 1, answer) for row, answer in given.items()]
-    }
-
-
 def test_progress_rounds_a_half_up_and_keeps_an_empty_list(spark, tables):
     rows = [listed(0, "a"), listed(1, "a"), listed(2, "N/A"), *[listed(n, "a", "Other") for n in range(3, 16)]]
     data_dir = tables(domain_list=rows, **looked_up({0: {"confidence": None}, 3: {}}))
