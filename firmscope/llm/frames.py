@@ -40,8 +40,9 @@ def text_or_empty(column: str) -> Column:
 
 
 def row_key(id_column: str, text_column: str) -> Column:
-    """What leads back to a row even where ids are null or repeat: its id and a hash of its text."""
-    return F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"))
+    """What leads back to a row even where ids are null or repeat: its integer id and a hash of its text."""
+    # Typed as it reads back from Parquet, or a join would cast it and shuffle the texts a second time.
+    return F.struct(F.col(id_column), F.xxhash64(text_column)).cast("struct<id: bigint, text_hash: bigint>")
 
 
 def one_row_per_key(docs: DataFrame, keys: DataFrame, id_column: str, text_column: str) -> DataFrame:

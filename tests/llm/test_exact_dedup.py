@@ -9,6 +9,7 @@ import pytest
 
 from firmscope.llm import exact_dedup
 from firmscope.llm.exact_dedup import History, PerfectHash, drop_exact_duplicates, drop_seen, exact_duplicates
+from firmscope.llm.tables import read_corpus_table
 from tests.llm.support import cluttered, documents, with_ids, words_of
 from tests.support import tuples
 
@@ -46,6 +47,13 @@ def test_one_of_repeated_rows_stays_and_null_ids_come_last(spark):
     assert tuples(drop_exact_duplicates(documents(spark, []))) == []
 
 
+def test_texts_are_shuffled_once(large_plans, sample_dir, capsys):
+    kept = drop_exact_duplicates(read_corpus_table(large_plans, sample_dir, "documents"))
+    kept.explain("formatted")
+    plan = capsys.readouterr().out
+    assert plan.count("hashpartitioning(_") == 2 and "hashpartitioning(cast" not in plan
+
+
 def test_a_saved_history_removes_repeats_from_later_batches_as_it_grows(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(exact_dedup, "SHARD_TEXTS", 40)
     first, history = drop_seen(documents(spark, map(str, range(300))), History.empty(spark))
