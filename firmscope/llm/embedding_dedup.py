@@ -8,6 +8,9 @@ A *run* is the vectors whose keys start alike. An ordinary run is shorter than t
 it is compared. A run that is longer, as in a large group of near copies, is compared completely in
 tiles instead. So any pair that shares a run in some pass is found, and the number of passes is
 chosen to make that as likely as ``recall`` asks, at any size of the table.
+
+Vectors within half the threshold's angle of one centre form a *ball*. They all link with each other,
+so they are counted without being compared, and a huge group of close copies takes linear work.
 """
 
 import math
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 from firmscope.llm.arrays import flat_lists, list_array
 from firmscope.llm.frames import releasing_shuffles
 from firmscope.llm.links import FINDINGS, findings_of, in_tiles, label_rows
-from firmscope.operators.groups import spread
+from firmscope.operators.groups import spread, with_group_aggregates
 from firmscope.sources.scratch import materialize, materialize_measured
 
 _KEY_BITS = 63
@@ -88,14 +91,14 @@ def near_duplicate_vectors(
         nodes, found = materialize_measured(nodes.withColumn("node", F.monotonically_increasing_id()), n=F.count("*"))
         run_bits, n_passes = search.layout(found["n"])
         keyed = materialize(_with_places(nodes, search, run_bits, n_passes))
-        findings = _in_windows(keyed, search, run_bits, n_passes).unionByName(_in_long_runs(keyed, search))
-        labelled = label_rows(rows.drop("vector"), nodes, findings)
+        findings = _in_windows(keyed, search, run_bits, n_passes).union(_in_long_runs(keyed, search))
+        labelled = label_rows(rows.drop("vector"), nodes, findings.union(_in_balls(keyed)))
     kept = F.col("id").eqNullSafe(F.col("component_id"))
     return labelled.select(F.col("id").alias("vec_id"), "n_links", "component_id", kept.alias("kept"))
 
 
 def _with_places(nodes: DataFrame, search: SortedPasses, run_bits: int, n_passes: int) -> DataFrame:
-    """The nodes with their ``keys`` and the ``long_runs`` that they are in, by pass."""
+    """The nodes with their ``keys`` and the ``long_runs`` that they are in, by pass, and their ``ball``."""
 
     @F.arrow_udf("array<bigint>")
     def keys_of(vectors: pa.Array) -> pa.Array:
@@ -106,15 +109,24 @@ def _with_places(nodes: DataFrame, search: SortedPasses, run_bits: int, n_passes
             keys[:, number] = np.packbits(matrix @ planes > 0, axis=1).view(">u8")[:, 0] >> 1
         return list_array(keys.ravel(), np.arange(len(matrix) + 1) * n_passes)
 
+    @F.arrow_udf("boolean")
+    def is_within_half(vectors: pa.Array, centres: pa.Array) -> pa.Array:
+        (ones, norms), (others, other_norms) = _matrix(vectors), _matrix(centres)
+        safe_cosine = math.cos(math.acos(search.min_cosine) / 2) + 1e-9
+        return pa.array((ones * others).sum(axis=1) >= safe_cosine * norms * other_norms)
+
     keys = materialize(nodes.select("node", F.size("vector").alias("length"), keys_of("vector").alias("keys")))
     places = keys.select("node", "length", F.posexplode("keys").alias("pass", "key"))
     runs = places.select("node", "pass", _leading(run_bits).alias("run"))
-    # Stored, since adaptive execution splits a hot run only in a join of two plain shuffles.
-    long = materialize(runs.groupBy("run").count().where(F.col("count") > search.window))
-    listed = F.array_sort(F.collect_list(F.struct("pass", "run", "count"))).alias("long_runs")
-    long_runs = runs.join(long, "run").groupBy("node").agg(listed)
-    placed = nodes.join(keys, "node").join(long_runs, "node", "left")
-    return placed.withColumn("long_runs", F.coalesce("long_runs", F.array()))
+    sizes = runs.groupBy("run").agg(F.count("*").alias("n_vectors"), F.min("node").alias("first"))
+    # Stored, since adaptive execution splits a hot key only in a join of two plain shuffles.
+    long = materialize(sizes.where(F.col("n_vectors") > search.window))
+    listed = F.sort_array(F.collect_list(F.struct("pass", "run"))).alias("long_runs")
+    crowded = materialize(runs.join(long, "run").groupBy("node").agg(listed, F.min("first").alias("centre")))
+    centres = nodes.select("node", "vector").toDF("centre", "central")
+    placed = nodes.join(keys, "node").join(crowded.join(centres, "centre"), "node", "left")
+    ball = F.when(is_within_half("vector", F.coalesce("central", "vector")), F.col("centre"))
+    return placed.withColumns({"long_runs": F.coalesce("long_runs", F.array()), "ball": ball}).drop(*centres.columns)
 
 
 def _leading(n_bits: int) -> Column:
@@ -123,7 +135,7 @@ def _leading(n_bits: int) -> Column:
 
 
 def _in_windows(keyed: DataFrame, search: SortedPasses, run_bits: int, n_passes: int) -> DataFrame:
-    """The findings among neighbours, without the pairs that share a long run in any pass."""
+    """The findings among neighbours, without the pairs that share a ball or, in any pass, a long run."""
     number = F.col("pass")
     places = keyed.select("*", F.posexplode("keys").alias("pass", "key"))
     places = places.where(~F.array_contains("long_runs.pass", number))
@@ -136,10 +148,10 @@ def _in_windows(keyed: DataFrame, search: SortedPasses, run_bits: int, n_passes:
         pairs = ordered.mapInArrow(lambda batches: _neighbours(batches, search), "node bigint, peer bigint")
         found.append(materialize(pairs))
     pairs = reduce(DataFrame.union, found).distinct()
-    facts = keyed.select("node", F.struct("copies", F.col("long_runs.run").alias("runs")))
+    facts = keyed.select("node", F.struct("copies", _with_ball(F.col("long_runs.run")).alias("marks")))
     pairs = pairs.join(facts.toDF("node", "own"), "node").join(facts.toDF("peer", "other"), "peer")
     both_ways = F.stack(F.lit(2), "node", "peer", "other.copies", "peer", "node", "own.copies")
-    return pairs.where(~F.arrays_overlap("own.runs", "other.runs")).select(both_ways.alias("node", "peer", "n_links"))
+    return pairs.where(~F.arrays_overlap("own.marks", "other.marks")).select(both_ways.alias("node", "peer", "n_links"))
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch], search: SortedPasses) -> Iterator[pa.RecordBatch]:
@@ -160,14 +172,32 @@ def _neighbours(batches: Iterator[pa.RecordBatch], search: SortedPasses) -> Iter
 
 
 def _in_long_runs(keyed: DataFrame, search: SortedPasses) -> DataFrame:
-    """The findings within long runs. A vector's long runs of earlier passes are its marks."""
+    """The findings within long runs. A vector's ball and its long runs of earlier passes are its marks."""
     members = keyed.select("*", F.posexplode("long_runs").alias("n_earlier", "own"))
-    marks = F.slice("long_runs.run", 1, F.col("n_earlier")).alias("marks")
-    members = members.select("own.run", "own.count", "node", "copies", "vector", marks)
-    tiles = in_tiles(members, "run", F.ceil(F.col("count") / search.tile_rows)).groupBy("run", "tile")
+    marks = _with_ball(F.slice("long_runs.run", 1, F.col("n_earlier"))).alias("marks")
+    members = members.select("own.run", "node", "copies", "vector", "ball", marks)
+
+    in_ball = F.when(F.col("ball").isNotNull(), F.col("count")).otherwise(0)
+    runs = members.groupBy("run", "ball").count().groupBy("run").agg(
+        F.max_by("ball", in_ball).alias("largest_ball"),
+        F.ceil(F.max(in_ball) / search.tile_rows).alias("n_settled"),
+        F.ceil((F.sum("count") - F.max(in_ball)) / search.tile_rows).alias("n_open"),
+    )
+    tiles = in_tiles(members.join(materialize(runs), "run"), "run", is_settled=F.col("ball") == F.col("largest_ball"))
+    tiles = tiles.groupBy("run", "tile")
     return tiles.applyInArrow(lambda tile: findings_of(tile, _linked(tile["vector"], search)), FINDINGS)
 
 
+def _in_balls(keyed: DataFrame) -> DataFrame:
+    members = keyed.where(F.col("ball").isNotNull()).select("node", "ball", "copies")
+    counted = with_group_aggregates(members, ["ball"], "node", n_rows=F.sum("copies"))
+    return counted.select("node", "ball", F.col("n_rows") - F.col("copies"))
+
+
+def _with_ball(marks: Column) -> Column:
+    return F.array_compact(F.array_append(marks, F.col("ball")))
+
+
 def _linked(vectors: pa.Array | pa.ChunkedArray, search: SortedPasses) -> np.ndarray:
     matrix, norms = _matrix(vectors)
     return np.triu(matrix @ matrix.T / np.outer(norms, norms) >= search.min_cosine, 1)

@@ -9,8 +9,12 @@ Spark while they are too large for a task, then inside one.
 Unrelated texts are all at distance 1 from each other, so a handful of pivots cannot split a whole
 corpus. The first regions therefore have a pivot for every rare shingle, the first document that has
 it, and a document joins the pivots of its own rare shingles. Linked documents always meet there,
-and most others drop out before any set is shuffled. A region that no pivots can split is compared
-in tiles of bounded size. No step loses a link, and pairs are counted without being listed.
+and most others drop out before any set is shuffled.
+
+A large region that no pivots can split is a family of near copies. Its pivots become a *hub*: the
+members that link with it are connected, and need no comparison with each other. Only the remaining
+members are compared with the region, in tiles of bounded size. No step loses a connection, and no
+pairs are listed.
 """
 
 from collections.abc import Iterator
@@ -21,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmscope.llm.arrays import flat_lists, list_array, offsets_of, scramble, slices_by_bytes
@@ -30,7 +34,9 @@ from firmscope.llm.links import FINDINGS, findings_of, in_tiles, label_rows, ove
 from firmscope.llm.shingles import commonness_table, rarest, shingle_sets
 from firmscope.sources.scratch import materialize, materialize_measured
 
-_MEMBERS = "region bigint, node bigint, copies bigint, marks array<bigint>, shingles array<bigint>"
+_MEMBERS = """
+    region bigint, node bigint, copies bigint, marks array<bigint>, shingles array<bigint>, hub bigint,
+    unsplittable boolean"""
 _BYTES_AT_ONCE = 4 << 20
 # A split is made if the pairs within its cells are at most this share of the region's pairs.
 _WORTHWHILE = 0.7
@@ -40,11 +46,13 @@ _SAMPLE_PER_PIVOT = 16
 
 @dataclass(frozen=True)
 class JaccardJoin:
-    """The join's parameters. Only the first two affect the result.
+    """The join's parameters. Only the first three affect the result.
 
     Attributes:
         n_words: The words of a shingle.
         min_percent: Documents link if their shingles in common are this percentage of their union.
+        count_links: Also count each document's links. That rules out hubs, so the work is then
+            quadratic in the distinct texts of a family of near copies.
         shared_percent: A document takes part only if it shares this percentage of its shingles, and
             one more, among its rare ones. More lengthens the lists of rare shingles and keeps more
             chance meetings out of the regions.
@@ -56,6 +64,7 @@ class JaccardJoin:
 
     n_words: int = 5
     min_percent: int = 80
+    count_links: bool = False
     shared_percent: int = 3
     n_pivots: int = 8
     leaf_rows: int = 32
@@ -74,23 +83,26 @@ class JaccardJoin:
 def similar_documents(
     docs: DataFrame, join: JaccardJoin = JaccardJoin(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """For every row ``doc_id``, ``n_shingles``, ``component_id``, ``n_links``, ``component`` and ``row_key``.
+    """For every row ``doc_id``, ``n_shingles``, ``component_id``, ``component`` and ``row_key``.
 
-    ``component_id`` is the smallest id that links lead to, and ``n_links`` the number of other rows
-    linked directly. Null, empty and wordless texts link with nothing, and long texts are read whole.
-    Repeated rows link with each other. A null id links like any other but names no component. A
-    pair exactly on the threshold links. An empty table gives an empty result.
+    ``component_id`` is the smallest id that links lead to. With ``count_links``, ``n_links`` is the
+    number of other rows linked directly. Null, empty and wordless texts link with nothing, and long
+    texts are read whole. Repeated rows link with each other. A null id links like any other but
+    names no component. A pair exactly on the threshold links. An empty table gives an empty result.
     """
     texts = docs.select(row_key(id_column, text_column), text_column).toDF("row_key", "text")
     with releasing_shuffles(docs.sparkSession):
         sketches = materialize(_sketch(texts, join).withColumn("serial", F.monotonically_increasing_id()))
         nodes = materialize(_distinct_sets(sketches))
         members = _with_shingles(_first_regions(sketches, nodes, join), nodes, texts, join)
-        tiles = _split_for_tasks(members, join).groupBy("region", "tile")
+        members, has_hub = _split_for_tasks(members, join), F.col("hub").isNotNull()
+        tiles = in_tiles(members, "region", is_settled=has_hub).groupBy("region", "tile")
         findings = tiles.applyInArrow(lambda region: pa.concat_tables(_join_region(region, join)), FINDINGS)
+        findings = findings.union(members.where(has_hub).select("node", "hub", F.lit(1)))
         rows = sketches.select("row_key.id", "row_key", "digest", "n_shingles")
         labelled = label_rows(rows, nodes, findings).withColumnRenamed("id", "doc_id")
-    return labelled.select("doc_id", "n_shingles", "component_id", "n_links", "component", "row_key")
+    found = labelled.select("doc_id", "n_shingles", "component_id", "n_links", "component", "row_key")
+    return found if join.count_links else found.drop("n_links")
 
 
 def drop_near_duplicates(
@@ -145,18 +157,24 @@ def _first_regions(sketches: DataFrame, nodes: DataFrame, join: JaccardJoin) ->
     """Each ``node`` that may have a link, and the ascending pivots of its ``regions``.
 
     Two linked sets are sure to meet at the first rare shingle they share. More shared ones follow
-    it, so a node's last few shared shingles lead to no link and give it no region.
+    it, so a node's last few shared shingles lead to no link and give it no region. Nor does a
+    shingle that comes so late that too few are left to reach the threshold with any of its holders.
     """
     own = sketches.withColumnRenamed("serial", "node").join(nodes, "node", "left_semi")
     holdings = own.select("node", "n_shingles", F.posexplode("rare").alias("place", "shingle"))
-    holders = holdings.groupBy("shingle").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
+    size = F.col("n_shingles")
+    largest_partner = F.floor((size - F.col("place")) * (100 + join.min_percent) / join.min_percent) - size
+    holders = holdings.groupBy("shingle").agg(
+        F.min("node").alias("pivot"), F.min(size).alias("smallest"), F.count("*").alias("n_holders")
+    )
     # Stored, since adaptive execution splits a hot key only in a join of two plain shuffles.
-    pivots = materialize(holders.where(F.col("pivot") < F.col("last")).drop("last"))
-    shared = holdings.join(pivots, "shingle").groupBy("node", "n_shingles")
-    shared = shared.agg(F.sort_array(F.collect_list(F.struct("place", "pivot")))["pivot"].alias("pivots"))
-    n_leading = F.size("pivots") - F.floor(F.col("n_shingles") * join.shared_percent / 100).cast("int")
-    regions = F.array_distinct(F.slice("pivots", 1, n_leading))
-    members = shared.where(n_leading > 0).select("node", F.array_min(regions).alias("first"), F.explode(regions))
+    pivots = materialize(holders.where(F.col("n_holders") > 1).drop("n_holders"))
+    pivot = F.when(F.col("smallest") <= largest_partner, F.col("pivot")).alias("pivot")
+    shared = holdings.join(pivots, "shingle").groupBy("node", size)
+    shared = shared.agg(F.sort_array(F.collect_list(F.struct("place", pivot)))["pivot"].alias("pivots"))
+    n_leading = F.greatest(F.size("pivots") - F.floor(size * join.shared_percent / 100), F.lit(0))
+    regions = F.array_distinct(F.array_compact(F.slice("pivots", 1, n_leading.cast("int"))))
+    members = shared.select("node", F.array_min(regions).alias("first"), F.explode(regions))
     members = materialize(members.toDF("node", "first", "region"))
 
     # A region adds nothing if it has one member, or if all of its members have met in an earlier one.
@@ -179,47 +197,62 @@ def _with_shingles(regions: DataFrame, nodes: DataFrame, texts: DataFrame, join:
     sets = wanted.select("node", "copies", "regions", shingles_of("text").alias("shingles"))
     members = sets.select("*", F.posexplode("regions").alias("n_earlier", "region"))
     marks = F.slice("regions", 1, F.col("n_earlier")).alias("marks")
-    return members.select("region", "node", "copies", marks, "shingles")
+    undecided = F.lit(None).cast("bigint").alias("hub"), F.lit(False).alias("unsplittable")
+    return members.select("region", "node", "copies", marks, "shingles", *undecided)
 
 
 def _split_for_tasks(members: DataFrame, join: JaccardJoin) -> DataFrame:
-    """The members in tiles that fit a task, after splitting large regions for as long as that pays."""
-    n_blocks, finished = F.col("n_blocks"), []
-    load = F.sum(1 + F.size("shingles") / 1000)
+    """The members, once every region fits a task or is unsplittable, with the blocks that it needs."""
+
+    def n_blocks(counted: Column) -> Column:
+        return F.ceil(F.sum(counted.cast("int") * (1 + F.size("shingles") / 1000)) / join.task_load)
+
+    n_open, has_hub, finished = F.col("n_open"), F.col("hub").isNotNull(), []
+    is_large = (n_open > 1) & ~F.col("unsplittable")
     while True:
         members = materialize(members)
-        sizes = members.groupBy("region").agg(F.ceil(load / join.task_load).alias("n_blocks"))
-        large, found = materialize_measured(sizes.where(n_blocks > 1), n=F.count("*"))
-        sized = members.join(large, "region", "left").withColumn("n_blocks", F.coalesce(n_blocks, F.lit(1)))
-        if found["n"]:
-            pivots, found = materialize_measured(_try_pivots(sized.where(n_blocks > 1), join), n=F.count("*"))
+        sizes = members.groupBy("region", "unsplittable")
+        sizes = sizes.agg(n_blocks(~has_hub).alias("n_open"), n_blocks(has_hub).alias("n_settled"))
+        sizes, found = materialize_measured(sizes.where(is_large | F.col("unsplittable")), n=F.count_if(is_large))
+        sized = members.join(sizes.drop("unsplittable"), "region", "left").fillna({"n_open": 1, "n_settled": 0})
+        finished.append(sized.where(~is_large))
         if not found["n"]:
-            return in_tiles(reduce(DataFrame.unionByName, finished, sized), "region", n_blocks)
-        finished.append(sized.join(pivots, "region", "left_anti"))
-        blocks = sized.join(pivots, "region", "left_semi").withColumn("block", F.pmod(F.xxhash64("node"), n_blocks))
-        pivots = pivots.withColumn("block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+            return reduce(DataFrame.unionByName, finished)
+        large = sized.where(is_large)
+        blocks = large.withColumn("block", F.pmod(F.xxhash64("node"), n_open))
+        pivots = _try_pivots(large, join).withColumn("block", F.explode(F.sequence(F.lit(0), n_open - 1)))
         paired = blocks.groupBy("region", "block").cogroup(pivots.groupBy("region", "block"))
-        members = paired.applyInArrow(lambda block, own: _split_block(block, own["pivots"][0].values, join), _MEMBERS)
+        members = paired.applyInArrow(lambda block, chosen: _split_block(block, chosen, join), _MEMBERS)
 
 
 def _try_pivots(members: DataFrame, join: JaccardJoin) -> DataFrame:
-    """The ``pivots`` of those regions in which they split a bounded random sample well."""
+    """Per region, ``pivots`` that split a bounded random sample of it well, or else those of a ``hub``."""
 
     def choose(sample: pa.Table) -> pa.Table:
-        pivots = _pick_pivots(sample, join)
-        chosen = sample.select(["region", "n_blocks"])[:1].append_column("pivots", list_array(pivots, [0, len(pivots)]))
-        return chosen[: int(_pays(_cells(sample, pivots, join)[1]))]
+        pivots, hub = _pick_pivots(sample, join), pa.nulls(1, pa.int64())
+        if not _pays(_cells(sample, pivots, join)[1]):
+            linked = _linked(sample["shingles"], join)
+            linked |= linked.T | np.eye(len(sample), dtype=bool)
+            centre = linked.sum(axis=1).argmax()
+            pivots, hub = sample["shingles"].filter(linked[centre]).combine_chunks(), sample["node"].take([centre])
+        chosen = sample.select(["region", "n_open"])[:1].append_column("hub", hub)
+        return chosen.append_column("pivots", list_array(pivots, [0, len(pivots)]))
 
     draw = F.xxhash64("region", "node")
     seats = members.groupBy("region", F.pmod(draw, F.lit(join.n_pivots * _SAMPLE_PER_PIVOT)))
-    sample = seats.agg(F.min_by(F.struct("node", "n_blocks", "shingles"), draw).alias("drawn"))
-    schema = "region bigint, n_blocks bigint, pivots array<array<bigint>>"
+    sample = seats.agg(F.min_by(F.struct("node", "n_open", "shingles"), draw).alias("drawn"))
+    schema = "region bigint, n_open bigint, hub bigint, pivots array<array<bigint>>"
     return sample.select("region", "drawn.*").groupBy("region").applyInArrow(choose, schema)
 
 
-def _split_block(block: pa.Table, pivots: pa.Array, join: JaccardJoin) -> pa.Table:
-    members = block.drop_columns(["n_blocks", "block"])
-    return pa.concat_tables([members[:0], *_deal_out(members, *_cells(members, pivots, join))])
+def _split_block(block: pa.Table, chosen: pa.Table, join: JaccardJoin) -> pa.Table:
+    """Part of a large region dealt into the cells of its pivots, or else tied to its hub."""
+    members, pivots, hub = block.drop_columns(["n_open", "n_settled", "block"]), chosen["pivots"][0], chosen["hub"][0]
+    if not hub.is_valid:
+        return pa.concat_tables([members[:0], *_deal_out(members, *_cells(members, pivots.values, join))])
+    linked = _linked(pa.chunked_array([pivots.values, *members["shingles"].chunks]), join)
+    is_tied = linked[: len(pivots), len(pivots) :].any(axis=0) & (not join.count_links)
+    return _with(members, hub=pc.if_else(is_tied, hub, None), unsplittable=np.ones(len(members), bool))
 
 
 def _join_region(members: pa.Table, join: JaccardJoin) -> Iterator[pa.Table]:
@@ -230,9 +263,13 @@ def _join_region(members: pa.Table, join: JaccardJoin) -> Iterator[pa.Table]:
             for cell in _deal_out(members, homes, present):
                 yield from _join_region(cell, join)
             return
-    shared = overlaps(members["shingles"])
-    sizes = pc.list_value_length(members["shingles"]).to_numpy()
-    yield findings_of(members, 100 * shared >= join.min_percent * (sizes[:, None] - shared + sizes))
+    yield findings_of(members, _linked(members["shingles"], join))
+
+
+def _linked(sets: pa.ChunkedArray, join: JaccardJoin) -> np.ndarray:
+    """Which sets ``i < j`` reach the threshold, in whole numbers."""
+    shared, sizes = overlaps(sets), pc.list_value_length(sets).to_numpy()
+    return 100 * shared >= join.min_percent * (sizes[:, None] - shared + sizes)
 
 
 def _pick_pivots(members: pa.Table, join: JaccardJoin) -> pa.Array:
@@ -267,7 +304,11 @@ def _deal_out(members: pa.Table, homes: np.ndarray, present: np.ndarray) -> Iter
         visits = homes[present[cell]] != cell
         marks, offsets = flat_lists(own["marks"])
         marks = list_array(np.insert(marks, offsets[1:][visits], regions[0]), offsets + offsets_of(visits))
-        yield pa.table({name: own[name] for name in own.column_names} | {"region": regions, "marks": marks}, own.schema)
+        yield _with(own, region=regions, marks=marks)
+
+
+def _with(members: pa.Table, **replaced) -> pa.Table:
+    return pa.table({name: members[name] for name in members.column_names} | replaced, members.schema)
 
 
 def _distances(sets: pa.Array, pivot: pa.Scalar) -> np.ndarray:

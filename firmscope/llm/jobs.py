@@ -92,7 +92,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies: those linked by 90% of their three-word shingles."""
     found = similar_documents(_documents(spark, data_dir), JaccardJoin(n_words=3, min_percent=90))
-    return found.select("doc_id", "n_shingles", "component_id", "n_links")
+    return found.select("doc_id", "n_shingles", "component_id")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,19 +66,21 @@ def findings_of(members: pa.Table, linked: np.ndarray) -> pa.Table:
     return pa.table({"node": nodes, "peer": peers, "n_links": n_links}).filter(n_links > 0)
 
 
-def in_tiles(members: DataFrame, group: str, n_blocks: Column) -> DataFrame:
+def in_tiles(members: DataFrame, group: str, is_settled: Column) -> DataFrame:
     """The members by ``group`` and ``tile``, so that a group too large for one task is shared out.
 
-    A group is dealt into ``n_blocks`` blocks, and a tile holds one block or two. Every pair of
-    members is compared in exactly one tile.
+    Members that are settled among themselves are dealt into ``n_settled`` blocks and the others into
+    ``n_open`` blocks. A tile holds an open block, alone or with one other. So each pair with an open
+    member is compared in exactly one tile, and a group that is all settled costs nothing.
     """
-    block, other = F.col("block"), F.col("other")
-    blocks = members.select(
+    block, other, n_open, n_settled = map(F.col, ("block", "other", "n_open", "n_settled"))
+    draw, n_partners = F.xxhash64("node"), F.when(is_settled, n_open).otherwise(n_open + n_settled)
+    blocks = members.where(n_open > 0).select(
         "*",
-        F.pmod(F.xxhash64("node"), n_blocks).alias("block"),
-        F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("other"),
+        F.when(is_settled, n_open + F.pmod(draw, n_settled)).otherwise(F.pmod(draw, n_open)).alias("block"),
+        F.explode(F.sequence(F.lit(0), n_partners - 1)).alias("other"),
     )
-    tile = F.least(block, other) * n_blocks + F.greatest(block, other)
+    tile = F.greatest(block, other) * n_open + F.least(block, other)
     own_block = F.xxhash64(F.lit("block"), block)
     marks = F.when(block == other, F.col("marks")).otherwise(F.array_append("marks", own_block))
     return spread(blocks.withColumns({"tile": tile, "marks": marks}).drop("block", "other"), group, "tile")

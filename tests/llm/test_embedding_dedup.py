@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from firmscope.llm import jobs
+from firmscope.llm import embedding_dedup, jobs
 from firmscope.llm.embedding_dedup import SortedPasses, near_duplicate_vectors
 from firmscope.llm.tables import read_corpus_table
 from tests.llm.support import cluttered, smallest_reachable
@@ -35,16 +35,26 @@ def test_pairs_at_the_threshold_are_recalled_and_none_below_is_linked(spark):
     assert sum(row[1] for row in found) >= 0.98 * sum(row[1] for row in expected)
 
 
-def test_groups_larger_than_the_window_are_counted_completely(large_plans):
+@pytest.mark.parametrize("noise", [0.2, 0.12])
+def test_groups_larger_than_the_window_are_counted_completely(large_plans, noise):
     draw = np.random.default_rng(2)
     centres = draw.standard_normal((40, 32))
     members = np.repeat(np.arange(40), [300, 60, 17, 16, 15] + [3] * 35)
-    matrix = centres[members] + 0.2 * draw.standard_normal((len(members), 32))
+    matrix = centres[members] + noise * draw.standard_normal((len(members), 32))
     matrix = np.vstack([matrix, matrix[::7], np.tile(matrix[0], (200, 1))])
     search = SortedPasses(recall=1 - 1e-7, window=16, passes_at_once=16, tile_rows=70)
     assert tuples(near_duplicate_vectors(vectors_frame(large_plans, list(matrix)), search)) == by_all_pairs(matrix)
 
 
+def test_a_huge_group_of_close_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    matrix = 1 + 0.02 * np.random.default_rng(3).standard_normal((20_000, 16))
+    tiles, in_tiles = [], embedding_dedup.in_tiles
+    monkeypatch.setattr(embedding_dedup, "in_tiles", lambda *a, **b: tiles.append(in_tiles(*a, **b)) or tiles[0])
+    found = near_duplicate_vectors(vectors_frame(spark, list(matrix)))
+    assert set(tuples(found, "n_links", "component_id")) == {(19_999, 0)}
+    assert tiles[0].count() < len(matrix)
+
+
 def test_odd_vectors_and_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     usable = [[1.0, 2.0], [1.0, 2.0], [1e300, 2e300], [1e-300, 2e-300], [1.0, 2.0, 0.0], [-1.0, -2.0]]

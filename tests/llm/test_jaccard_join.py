@@ -14,7 +14,9 @@ from firmscope.llm.tables import read_corpus_table
 from tests.llm.support import cluttered, documents, edited, random_words, smallest_reachable, with_ids, words_of
 from tests.support import tuples
 
-COLUMNS = ("doc_id", "n_shingles", "component_id", "n_links")
+
+def joined(docs, join):
+    return tuples(similar_documents(docs, join).drop("component", "row_key"))
 
 
 def by_all_pairs(texts, join):
@@ -29,7 +31,7 @@ def by_all_pairs(texts, join):
         if (shared := len(one & other)) and 100 * shared >= join.min_percent * (len(one) + len(other) - shared)
     ]
     n_links, components = Counter(itertools.chain(*links)), smallest_reachable(len(sets), links)
-    return [(n, len(sets[n]), components[n], n_links[n]) for n in range(len(sets))]
+    return [(n, len(sets[n]), components[n], n_links[n])[: 3 + join.count_links] for n in range(len(sets))]
 
 
 def drifting_texts(draw):
@@ -44,10 +46,13 @@ def drifting_texts(draw):
     return [" ".join(words) for words in draw.sample(texts, len(texts))]
 
 
-@pytest.mark.parametrize("join", [JaccardJoin(), JaccardJoin(3, 90, leaf_rows=4, task_load=10)])
+@pytest.mark.parametrize(
+    "join",
+    [JaccardJoin(count_links=True), JaccardJoin(3, 90, True, leaf_rows=4, task_load=10), JaccardJoin(task_load=5)],
+)
 def test_links_and_components_equal_all_pairs(large_plans, join):
     texts = drifting_texts(random.Random(7))
-    assert tuples(similar_documents(documents(large_plans, texts), join), *COLUMNS) == by_all_pairs(texts, join)
+    assert joined(documents(large_plans, texts), join) == by_all_pairs(texts, join)
 
 
 def test_large_regions_are_split_by_pivots_without_losing_links(spark, monkeypatch):
@@ -56,14 +61,25 @@ def test_large_regions_are_split_by_pivots_without_losing_links(spark, monkeypat
     texts = [" ".join(words[start : start + 250]) for start in range(450)]
     rounds, try_pivots = [], jaccard_join._try_pivots
     monkeypatch.setattr(jaccard_join, "_try_pivots", lambda *given: rounds.append(1) or try_pivots(*given))
-    join = JaccardJoin(3, 96, n_pivots=4, leaf_rows=8, task_load=60)
-    assert tuples(similar_documents(documents(spark, texts), join), *COLUMNS) == by_all_pairs(texts, join)
+    join = JaccardJoin(3, 96, True, n_pivots=4, leaf_rows=8, task_load=60)
+    assert joined(documents(spark, texts), join) == by_all_pairs(texts, join)
     assert len(rounds) > 1
 
 
+def test_a_large_family_of_near_copies_is_not_compared_in_pairs(spark, monkeypatch):
+    draw = random.Random(19)
+    words = random_words(draw, 150)
+    texts = [" ".join(edited(draw, words, 1 if n < 6_000 else 12)) for n in range(9_000)]
+    tiles, in_tiles = [], jaccard_join.in_tiles
+    monkeypatch.setattr(jaccard_join, "in_tiles", lambda *a, **b: tiles.append(in_tiles(*a, **b)) or tiles[0])
+    found = joined(documents(spark, texts), JaccardJoin(3, 90))
+    assert [component for *_, component in found] == [0] * 6_000 + list(range(6_000, 9_000))
+    assert tiles[0].count() < len(texts)
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_a_region_is_joined_recursively_with_each_link_counted_once(seed):
-    texts, join = drifting_texts(random.Random(seed)), JaccardJoin(3, 85, n_pivots=4, leaf_rows=4)
+    texts, join = drifting_texts(random.Random(seed)), JaccardJoin(3, 85, True, n_pivots=4, leaf_rows=4)
     members = pa.table(
         {
             "region": [0] * len(texts),
@@ -88,8 +104,8 @@ def test_odd_rows_and_the_threshold(spark):
         *("one two", " ONE two", "one", "É", "é", "one\xa0two", "", " \r", None, None),
         *(" ".join(long), " ".join(long[5:])),
     ]
-    join = JaccardJoin(3, 90)
-    assert tuples(similar_documents(cluttered(documents(spark, texts)), join), *COLUMNS) == by_all_pairs(texts, join)
+    join = JaccardJoin(3, 90, count_links=True)
+    assert joined(cluttered(documents(spark, texts)), join) == by_all_pairs(texts, join)
     assert tuples(similar_documents(documents(spark, []))) == []
 
 
