@@ -1,17 +1,20 @@
-"""The corpus tables and their declared schemas."""
+"""The corpus tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from firmscope.sources.tables import table_path
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
+# The columns that jobs rely on. Embeddings keep the precision in which they are stored.
+COLUMN_TYPES = {
+    "documents": {"doc_id": "bigint", "text": "string", "source": "string"},
     # Judgements by people, 0 or 1, for some of the documents.
-    "labels": "doc_id bigint, quality int, toxic int",
-    "embeddings": "vec_id bigint, embedding array<float>, label int",
+    "labels": {"doc_id": "bigint", "toxic": "int"},
+    "embeddings": {"vec_id": "bigint"},
 }
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name`` of a data folder, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """The table ``name`` of a data folder with all its columns, those in ``COLUMN_TYPES`` as these types."""
+    stored = spark.read.parquet(table_path(data_dir, name))
+    return stored.withColumns({column: F.col(column).cast(kind) for column, kind in COLUMN_TYPES[name].items()})

@@ -3,11 +3,15 @@
 import random
 
 import corpus_pipeline
-from firmscope.llm.tables import SCHEMAS
 from firmscope.sources.scratch import materialize
 from tests.llm.support import cluttered, edited, random_words
 from tests.support import records, rows_frame, tuples
 
+SCHEMAS = {
+    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
+    "labels": "doc_id int, quality int, toxic bigint",
+}
+
 
 def data_folder(spark, folder, documents, labels):
     for name, rows in (("documents", documents), ("labels", labels)):
