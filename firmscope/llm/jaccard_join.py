@@ -94,7 +94,7 @@ def similar_documents(
     with releasing_shuffles(docs.sparkSession):
         sketches = materialize(_sketch(texts, join).withColumn("serial", F.monotonically_increasing_id()))
         nodes = materialize(_distinct_sets(sketches))
-        members = _with_shingles(_first_regions(sketches, nodes, join), nodes, texts, join)
+        members = _with_shingles(_first_regions(nodes, join), nodes, texts, join)
         members, has_hub = _split_for_tasks(members, join), F.col("hub").isNotNull()
         tiles = in_tiles(members, "region", is_settled=has_hub).groupBy("region", "tile")
         findings = tiles.applyInArrow(lambda region: pa.concat_tables(_join_region(region, join)), FINDINGS)
@@ -148,20 +148,21 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
             F.min("serial").alias("node"),
             F.min_by("row_key", "serial").alias("row_key"),
             F.min("row_key.id").alias("first_id"),
+            F.first("n_shingles").alias("n_shingles"),
+            F.first("rare").alias("rare"),
             F.count("*").alias("copies"),
         )
     )
 
 
-def _first_regions(sketches: DataFrame, nodes: DataFrame, join: JaccardJoin) -> DataFrame:
+def _first_regions(nodes: DataFrame, join: JaccardJoin) -> DataFrame:
     """Each ``node`` that may have a link, and the ascending pivots of its ``regions``.
 
     Two linked sets are sure to meet at the first rare shingle they share. More shared ones follow
     it, so a node's last few shared shingles lead to no link and give it no region. Nor does a
     shingle that comes so late that too few are left to reach the threshold with any of its holders.
     """
-    own = sketches.withColumnRenamed("serial", "node").join(nodes, "node", "left_semi")
-    holdings = own.select("node", "n_shingles", F.posexplode("rare").alias("place", "shingle"))
+    holdings = nodes.select("node", "n_shingles", F.posexplode("rare").alias("place", "shingle"))
     size = F.col("n_shingles")
     largest_partner = F.floor((size - F.col("place")) * (100 + join.min_percent) / join.min_percent) - size
     holders = holdings.groupBy("shingle").agg(
