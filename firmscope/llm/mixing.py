@@ -175,6 +175,5 @@ def _refine(docs: DataFrame, free_bits: int) -> DataFrame:
     single = F.col("lowest") == F.col("highest")
     threshold = F.when(single, F.col("lowest") + (2 * missing >= words).cast("int")).otherwise(F.col("start"))
     moved = F.col("plan").withField("threshold", threshold)
-    return boundary.select(moved.withField("missing", F.when(single, 0.0).otherwise(missing)).alias("plan")).select(
-        "plan.*"
-    )
+    moved = moved.withField("missing", F.when(single, 0.0).otherwise(missing))
+    return boundary.select(moved.alias("plan")).select("plan.*")

@@ -57,9 +57,8 @@ def assign_shards(rows: DataFrame, n_shards: int, size: Column, group: Column, o
     firsts = _even_cuts([min(cell.size, capacity) for cell in cells], capacity, n_shards)
     rows_before = [0, *accumulate(cell.n_rows for cell in cells)]
 
-    numbered = number_rows(
-        rows.select(F.struct("*").alias("row"), key, order.alias("order")), ["key", "order"], "place"
-    )
+    keyed = rows.select(F.struct("*").alias("row"), key, order.alias("order"))
+    numbered = number_rows(keyed, ["key", "order"], "place")
     first_places = F.lit([rows_before[first] for first in firsts]).cast("array<bigint>")
     placed = numbered.withColumn("shard", _last_not_above(first_places, len(firsts), F.col("place")))
     slot = F.col("place") - F.get(first_places, F.col("shard"))
