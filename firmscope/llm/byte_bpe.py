@@ -20,14 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmscope.llm.arrays import binary_array, flat_bytes, flat_lists, list_array, offsets_of, slices_by_bytes
-from firmscope.llm.frames import text_or_empty, with_fields
+from firmscope.llm.frames import limit_arrow_batches, text_or_empty, with_fields
 from firmscope.llm.rank_queue import Merger, merge_table
 
 # Cuts a text into pre-tokens: contractions, words, numbers, runs of signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Merging is the cheaper the more text shares its pre-tokens. Results leave a task in smaller parts.
-_BYTES_MERGED_AT_ONCE, _BYTES_RETURNED_AT_ONCE = 24 << 20, 2 << 20
+_BYTES_MERGED_AT_ONCE, _BYTES_RETURNED_AT_ONCE = 10 << 20, 1 << 20
 
 
 @dataclass(frozen=True)
@@ -67,14 +67,16 @@ class _Codec:
         byte_ids = pc.index_in(pa.array([bytes([byte]) for byte in range(256)], pa.large_binary()), self.tokens)
         self.merger = Merger(byte_ids.to_numpy(), merges, len(tokens))
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
+    def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         pieces, occurrences, offsets = self._pre_tokens(texts)
         merged = list_array(*self.merger.merge(*flat_bytes(pieces)))
         # A pre-token that is a token stays whole, even if no merges lead to it.
         whole = pc.index_in(pieces, self.tokens)
         encoded = pc.if_else(whole.is_valid(), list_array(whole, np.arange(len(whole) + 1)), merged)
-        ids, id_offsets = flat_lists(encoded.take(occurrences))
-        return list_array(ids, id_offsets[offsets])
+        for part in slices_by_bytes(texts, _BYTES_RETURNED_AT_ONCE):
+            own = np.array(offsets[part.start : part.stop + 1])
+            ids, id_offsets = flat_lists(encoded.take(occurrences[own[0] : own[-1]]))
+            yield list_array(ids, id_offsets[own - own[0]])
 
     def decode(self, id_lists: pa.ListArray) -> pa.BinaryArray:
         unknown = len(self.tokens) - 1
@@ -107,11 +109,12 @@ def encode_texts(
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _Codec(shared, pattern)
         for texts in (batch[part] for batch in batches for part in slices_by_bytes(batch, _BYTES_MERGED_AT_ONCE)):
-            ids = codec.encode(texts)
-            for part in slices_by_bytes(texts, _BYTES_RETURNED_AT_ONCE):
-                decoded = {"decoded": codec.decode(ids[part])} if round_trip else {}
-                yield pa.record_batch({"ids": ids[part]} | decoded).to_struct_array()
+            for ids in codec.encode(texts):
+                decoded = {"decoded": codec.decode(ids)} if round_trip else {}
+                yield pa.record_batch({"ids": ids} | decoded).to_struct_array()
+            pa.default_memory_pool().release_unused()
 
+    limit_arrow_batches(docs.sparkSession)
     # Marked so that a filter on the result cannot make the optimizer encode twice.
     return with_fields(docs, encode.asNondeterministic()(F.make_valid_utf8(text_or_empty(text_column))))
 
@@ -127,4 +130,5 @@ def decode_ids(rows: DataFrame, vocabulary: Vocabulary, ids_column: str = "ids")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from map(_Codec(shared, pattern).decode, batches)
 
+    limit_arrow_batches(rows.sparkSession)
     return rows.withColumn("decoded", decode(ids_column))

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmscope.llm.arrays import flat_lists, list_array, offsets_of, scramble, slices_by_bytes
-from firmscope.llm.frames import one_row_per_key, releasing_shuffles, row_key
+from firmscope.llm.frames import limit_arrow_batches, one_row_per_key, releasing_shuffles, row_key
 from firmscope.llm.links import FINDINGS, findings_of, in_tiles, label_rows, overlaps
 from firmscope.llm.shingles import commonness_table, rarest, shingle_sets
 from firmscope.sources.scratch import materialize, materialize_measured
@@ -91,6 +91,7 @@ def similar_documents(
     names no component. A pair exactly on the threshold links. An empty table gives an empty result.
     """
     texts = docs.select(row_key(id_column, text_column), text_column).toDF("row_key", "text")
+    limit_arrow_batches(docs.sparkSession)
     with releasing_shuffles(docs.sparkSession):
         sketches = materialize(_sketch(texts, join).withColumn("serial", F.monotonically_increasing_id()))
         nodes = materialize(_distinct_sets(sketches))

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmscope.llm.arrays import slices_by_bytes
-from firmscope.llm.frames import releasing_shuffles, text_or_empty, with_fields
+from firmscope.llm.frames import limit_arrow_batches, releasing_shuffles, text_or_empty, with_fields
 from firmscope.sources.scratch import materialize_measured
 
 # Each Latin letter with the Cyrillic and Greek letters, digits and signs that pass for it.
@@ -148,6 +148,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, text_column: str = "text")
         for texts in batches:
             yield pa.array([matcher.measure(text.as_py()) for text in texts], found)
 
+    limit_arrow_batches(docs.sparkSession)
     measured = with_fields(docs, measure(_decodable(text_column)))
     return measured.withColumn("score", 1 - lexicon.threshold / (F.col("density") + lexicon.threshold))
 
@@ -174,7 +175,7 @@ def learn_lexicon(
             labelled both ways is toxic. An id that repeats in ``docs`` counts once. Without both
             kinds of document, ``start`` is returned.
         max_labelled_rows: The size of the random sample of labels that is learned from. It bounds
-            what is broadcast and what reaches the driver.
+            what is broadcast and what is collected.
         min_precision: The least share of toxic documents among those that hold a term.
     """
     doc_id, toxic = F.col(id_column), F.col("toxic")
@@ -182,6 +183,7 @@ def learn_lexicon(
     per_id = known.groupBy(doc_id).agg(F.max(toxic == 1).alias("toxic"))
     sample = per_id.orderBy(F.xxhash64(doc_id)).limit(max_labelled_rows)
     texts = docs.select(doc_id, _decodable(text_column).alias("text"))
+    limit_arrow_batches(docs.sparkSession)
     with releasing_shuffles(docs.sparkSession):
         examples, found = materialize_measured(
             texts.join(F.broadcast(sample), id_column).groupBy(doc_id, toxic).agg(F.max("text").alias("text")),
