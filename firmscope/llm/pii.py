@@ -4,7 +4,7 @@ Labelers vote on candidate spans (see ``pii_labelers``). From their agreement ov
 expectation-maximisation estimates how reliable each one is, with no labels by people. The resulting
 probabilities train a logistic classifier, which then judges every span.
 
-Both models see a span only through its kind, votes and traits, so the corpus reaches the driver as
+Both models see a span only through its kind, votes and traits, so all that is collected is the
 counts of at most 11 * 3 ** 5 * 2 ** 4 patterns.
 """
 
