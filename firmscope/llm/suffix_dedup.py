@@ -35,7 +35,7 @@ from firmscope.sources.store import BatchStore
 _BLOCK_BYTES = 4 << 20
 # Rows of megabytes need their size looked at after each one, or a row group would not fit a reader.
 _LARGE_ROWS = {"parquet.block.size": 32 << 20, "parquet.page.size.row.check.min": 1}
-# Which heads are frequent is judged from so many excerpts of so many bytes. It only spreads the load.
+# Which heads are frequent is judged from about so many excerpts of so many bytes. It only spreads the load.
 _EXCERPTS, _EXCERPT_BYTES = 2_000, 1_000
 
 
@@ -107,12 +107,11 @@ class SuffixIndex:
 
     def _write_layout(self, texts: DataFrame, path: str) -> bytes:
         """Fix the order of heads for good, with those last that are frequent in this first batch."""
-        draw = F.xxhash64("doc_id", "text")
-        start = F.pmod(draw, F.greatest(F.ceil(F.length("text") / _EXCERPT_BYTES), F.lit(1))) * _EXCERPT_BYTES
-        excerpts = texts.select(draw.alias("draw"), F.substring("text", start.cast("int") + 1, _EXCERPT_BYTES))
-        sample = b"".join(
-            excerpt or b"" for _, excerpt in excerpts.orderBy("draw").limit(_EXCERPTS).coalesce(1).collect()
-        )
+        n_excerpts = F.greatest(F.ceil(F.length("text") / _EXCERPT_BYTES), F.lit(1))
+        start = (F.pmod(F.xxhash64("doc_id"), n_excerpts) * _EXCERPT_BYTES).cast("int")
+        drawn = texts.sample(_EXCERPTS / max(texts.count(), _EXCERPTS), seed=0)
+        excerpts = drawn.select(F.substring("text", start + 1, _EXCERPT_BYTES)).dropna()
+        sample = b"".join(excerpt for (excerpt,) in excerpts.collect())
         slots = frequent_slots(sample).astype("<i4").tobytes()
         self.spark.createDataFrame(pa.table({"min_length": [self.min_length], "frequent": [slots]})).write.parquet(path)
         return slots
