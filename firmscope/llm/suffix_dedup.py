@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmscope.llm.frames import releasing_shuffles
+from firmscope.llm.frames import limit_arrow_batches, releasing_shuffles
 from firmscope.llm.suffix_scans import (
     BLOCKS,
     CUT_TEXTS,
@@ -32,7 +32,7 @@ from firmscope.operators.groups import spread, with_group_aggregates
 from firmscope.sources.scratch import materialize, materialize_measured, save, scratch_path, scratch_scope
 from firmscope.sources.store import BatchStore
 
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 5 << 20
 # Rows of megabytes need their size looked at after each one, or a row group would not fit a reader.
 _LARGE_ROWS = {"parquet.block.size": 32 << 20, "parquet.page.size.row.check.min": 1}
 # Which heads are frequent is judged from about so many excerpts of so many bytes. It only spreads the load.
@@ -50,6 +50,7 @@ class SuffixIndex:
     def __init__(self, spark: SparkSession, path: str, min_length: int = 200):
         if min_length < HEAD_BYTES:
             raise ValueError(f"passages must have at least {HEAD_BYTES} bytes")
+        limit_arrow_batches(spark)
         self.spark, self.min_length = spark, min_length
         self.store = BatchStore(spark, path)
         if self.store.has(0) and self._layout().min_length != min_length:

@@ -37,7 +37,7 @@ CUT_TEXTS = "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, st
 _VERDICT_FIELDS = pa.schema(
     {"block": pa.int64(), "start": pa.int32(), "stop": pa.int32(), "lead": pa.int32(), "context": pa.binary()}
 )
-_WINDOWS_AT_ONCE = 1 << 16
+_WINDOWS_AT_ONCE, _SUFFIXES_AT_ONCE = 1 << 16, 1 << 18
 
 
 def pack_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -88,17 +88,20 @@ def suffix_arrays(batches: Iterator[pa.RecordBatch], min_length: int, frequent:
                 anchors[max(end - min_length + 1, 0) : end] = -1
             runs = run_offsets(anchors)
             inside = anchors[runs[:-1]] >= 0
-            starts, n_windows = runs[:-1][inside], np.diff(runs)[inside]
-            heads = sliding_window_view(data, HEAD_BYTES)[anchors[starts]]
-            yield pa.record_batch(
-                {
-                    "head": binary_array(heads.ravel(), np.arange(len(heads) + 1) * HEAD_BYTES),
-                    "block": pa.repeat(batch["block"][row], len(heads)),
-                    "start": starts.astype(np.int32),
-                    "lead": (anchors[starts] - starts).astype(np.int32),
-                    "length": (n_windows + min_length - 1).astype(np.int32),
-                }
-            ).sort_by("head")
+            contexts = np.stack([runs[:-1][inside], np.diff(runs)[inside] + min_length - 1]).astype(np.int32)
+            # In periodic text nearly every position is an anchor, so a long one gives several arrays.
+            for first in range(0, contexts.shape[1], _SUFFIXES_AT_ONCE):
+                starts, lengths = contexts[:, first : first + _SUFFIXES_AT_ONCE]
+                heads = sliding_window_view(data, HEAD_BYTES)[anchors[starts]]
+                yield pa.record_batch(
+                    {
+                        "head": binary_array(heads.ravel(), np.arange(len(heads) + 1) * HEAD_BYTES),
+                        "block": pa.repeat(batch["block"][row], len(heads)),
+                        "start": starts,
+                        "lead": anchors[starts] - starts,
+                        "length": lengths,
+                    }
+                ).sort_by("head")
 
 
 def _anchors(data: np.ndarray, min_length: int, frequent: np.ndarray) -> np.ndarray:
