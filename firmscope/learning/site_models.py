@@ -32,7 +32,7 @@ from firmscope.sources.tables import read_table
 # Terms are hashed into this many features, so every term counts and a model's size is still fixed.
 HASHED_FEATURES = 2**16
 # The strengths of the two penalties, which are eased as the training rows grow.
-_RIDGE, _LASSO = 10.0, 0.3
+_RIDGE, _LASSO = 2.0, 0.3
 
 
 def with_terms(sites: DataFrame, field: str) -> DataFrame:
