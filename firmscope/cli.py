@@ -65,6 +65,7 @@ def _enrich_live(spark: SparkSession, options: Options) -> None:
         fetch_threads=options.fetch_threads,
         ask_tasks=options.ask_tasks,
         once_per_domain=options.once_per_domain,
+        stop_after=options.stop_after,
     )
     print(result)
 
@@ -175,6 +176,7 @@ _ARGUMENTS = {
     "--fetch-threads": {"type": int, "default": 16, "help": "sites that each task fetches at once"},
     "--ask-tasks": {"type": int, "help": "tasks that ask the model; by default one per key"},
     "--once-per-domain": {"action": "store_true", "help": "look up each distinct domain only once"},
+    "--stop-after": {"type": int, "help": "look up only this many more rows, then write the list"},
     "--data": {"help": "folder with the static tables; by default INPUT"},
     "--every": {"help": "keep running with this interval, such as '1 minute'"},
     "--output": {"help": "folder to save the whole result to"},
@@ -182,7 +184,7 @@ _ARGUMENTS = {
 _COMMANDS: dict[Callable[[SparkSession, Options], None], str] = {
     _enrich: "list output --fetch-log --reply-log --profile --tries --batch-rows",
     _enrich_live: """list output --model-url --model-name --profile --tries --save-every
-        --fetch-threads --ask-tasks --once-per-domain""",
+        --fetch-threads --ask-tasks --once-per-domain --stop-after""",
     _enrich_uploads: "input output --fetch-log --reply-log --profile",
     _schema: "list",
     _export: "list output",

@@ -20,6 +20,7 @@ def run_hosted_enrichment(
     fetch_threads: int = 16,
     ask_tasks: int | None = None,
     once_per_domain: bool = False,
+    stop_after: int | None = None,
 ) -> EnrichedList:
     """Enrich a list live, keeping the logs in ``output/logs`` so that a stopped run can resume.
 
@@ -38,4 +39,5 @@ def run_hosted_enrichment(
         fetch_pace=Pace(threads=fetch_threads),
         ask_pace=Pace(ask_tasks, row_pause_seconds=profile.row_pause_seconds),
         once_per_domain=once_per_domain,
+        stop_after=stop_after,
     )

@@ -97,16 +97,15 @@ class IngestedLog:
             if found["corrected"].most_words:
                 raw = raw.union(keep_ids(stored, withdrawn, kind.entry_id, found["corrected"], raw.columns))
                 withdrawn.write.parquet(f"{folder}/table=withdrawn")
-            self.laid_out(raw, verdicts).write.mode("append").partitionBy("table", kind.date_column).parquet(folder)
+            self._laid_out(raw, verdicts).write.mode("append").partitionBy("table", kind.date_column).parquet(folder)
 
-    def laid_out(self, entries: DataFrame, verdicts: DataFrame) -> DataFrame:
+    def _laid_out(self, entries: DataFrame, verdicts: DataFrame) -> DataFrame:
         """One copy of each entry that has a verdict, in partitions by day. Whole entries are shuffled once."""
         entry_id, date_column = self.kind.entry_id, self.kind.date_column
         # One row per day, so the calendar bounds this broadcast.
         days = verdicts.groupBy(date_column).agg(F.ceil(F.count("*") / ENTRIES_PER_FILE).alias("n_files"))
-        dated = entries.select(
-            entry_id, utc_date(self.kind.event_time).alias(date_column), F.struct("*").alias("entry")
-        )
+        day = utc_date(self.kind.event_time).alias(date_column)
+        dated = entries.select(entry_id, day, F.struct("*").alias("entry"))
         both = dated.unionByName(verdicts, allowMissingColumns=True).join(F.broadcast(days), date_column)
         placed = both.withColumn("file", F.pmod(F.xxhash64(entry_id), "n_files")).repartition(date_column, "file")
         firsts = [F.first(name, ignorenulls=True).alias(name) for name in ("entry", "n_copies", "verdict")]

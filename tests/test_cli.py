@@ -55,6 +55,8 @@ def test_enrich_live(csv_folder, output, monkeypatch):
     monkeypatch.setattr("firmscope.cli.ChatModel", lambda url, name: lambda _: f'{{"category":"{name}"}}')
     monkeypatch.setattr("firmscope.plans.hosted.WebFetcher", lambda: lambda _: (200, "text/html", "An agency"))
     model = ["--model-url=https://m.test", "--model-name=Other"]
+    main(["enrich-live", csv_folder, output.root, *model, "--profile=gapfill", "--stop-after=0"])
+    assert csv_content(f"{output.current()}/csv").endswith("\nb.test,,,,0,,,,\n")
     main(["enrich-live", csv_folder, output.root, *model, "--profile=gapfill"])
     assert "b.test,Other,1 to 5,Unknown,0,N/A,Unknown,reachable,200" in csv_content(f"{output.current()}/csv")
 
