@@ -58,6 +58,8 @@ _NUMBER = re.compile(r"[0-9](?<![\w@$][0-9])[0-9]*+(?![\w@$])")
 _STEM_LENGTHS = range(3, 9)
 # A term is learned if its counts are this many times likelier with it as a marker than by chance.
 _MIN_LIKELIHOOD_RATIO = 5_000
+# A stem is learned if this share of its toxic counts lies outside its main continuation.
+_MIN_BRANCHING = 0.2
 _COUNTING_BYTES = 4 << 20
 
 
@@ -164,7 +166,7 @@ def learn_lexicon(
     labels: DataFrame,
     start: Lexicon = INSULTS,
     max_labelled_rows: int = 50_000,
-    min_precision: float = 0.8,
+    min_precision: float = 0.6,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> Lexicon:
@@ -221,13 +223,18 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _telling_terms(examples: DataFrame, toxic_share: float, min_precision: float) -> dict[str, float]:
     """The terms that side with toxic documents beyond chance, weighted by their smoothed precision.
 
-    A stem has the counts of all longer words that start with it.
+    A stem has the counts of all words that start with it. It is learned only where toxic words
+    branch, and the lesser branches are toxic as well: ``disgusting`` and ``disgusted`` speak for
+    ``disgust*``, but not for ``dis*``, even if no example happens to hold ``distance``.
     """
     word, n_all, n_toxic = F.col("word"), F.col("n_all"), F.col("n_toxic")
     sums = F.sum(n_all).alias("n_all"), F.sum(n_toxic).alias("n_toxic")
     words = examples.mapInArrow(_count_words, "word string, n_all bigint, n_toxic bigint").groupBy(word).agg(*sums)
-    stems = [F.when(F.length(word) > n, F.concat(F.substring(word, 1, n), F.lit("*"))) for n in _STEM_LENGTHS]
-    terms = words.withColumn("term", F.explode(F.array_compact(F.array(word, *stems)))).groupBy("term").agg(*sums)
+    branches = words.select(n_all, n_toxic, F.inline(_terms_of(word))).groupBy("term", "next_letter").agg(*sums)
+    terms = branches.groupBy("term").agg(F.max(F.struct(n_toxic, n_all)).alias("main"), *sums)
+    other_toxic, other_all = n_toxic - F.col("main.n_toxic"), n_all - F.col("main.n_all")
+    branches_out = other_toxic >= F.greatest(_MIN_BRANCHING * n_toxic, min_precision * other_all)
+    terms = terms.where(~F.col("term").endswith("*") | branches_out)
     precision = n_toxic / n_all
     # The log-likelihood ratio of the term's own share of toxic documents against that of all.
     surprise = n_toxic * F.log(precision / toxic_share) + F.coalesce(
@@ -239,6 +246,19 @@ def _telling_terms(examples: DataFrame, toxic_share: float, min_precision: float
     return dict(telling.select("term", n_toxic / (n_all + 4)).collect())
 
 
+def _terms_of(word: Column) -> Column:
+    """The word and its stems, each as a ``term`` with the ``next_letter`` of the word, if any."""
+
+    def entry(term: Column, next_letter: Column) -> Column:
+        return F.struct(term.alias("term"), next_letter.alias("next_letter"))
+
+    stems = [
+        F.when(F.length(word) >= n, entry(F.concat(F.substring(word, 1, n), F.lit("*")), F.substring(word, n + 1, 1)))
+        for n in _STEM_LENGTHS
+    ]
+    return F.array_compact(F.array(entry(word, F.lit("")), *stems))
+
+
 def _best_threshold(densities: np.ndarray, toxic: np.ndarray) -> float | None:
     """The middle of the gap between densities that misjudges the fewest examples, if there is a gap."""
     levels, level_of = np.unique(densities, return_inverse=True)

@@ -73,12 +73,27 @@ def test_a_lexicon_is_learned_from_odd_labels(spark):
     labels = [(n, int(n % 8 == 0)) for n in range(240)] + [(0, 0), (None, 1), (5, None), (240, 0), (999, 1)]
     labels = rows_frame(spark, labels, "doc_id bigint, toxic int")
     lexicon = learn_lexicon(docs, labels)
-    assert {term for term in lexicon.weights if term not in INSULTS.weights} == {"zor*", "zorv*", "zorve*", "zorvex"}
+    assert {term for term in lexicon.weights if term not in INSULTS.weights} == {"zorvex"}
     assert tuples(drop_toxic(docs, lexicon), "doc_id") == [(n,) for n in range(241) if n % 8 or n == 240]
     assert learn_lexicon(docs, labels.where(F.col("toxic") == 0)) == INSULTS
     assert learn_lexicon(documents(spark, []), labels.limit(0)) == INSULTS
 
 
+def test_a_stem_is_learned_only_where_toxic_words_branch(spark):
+    draw = random.Random(3)
+    vocabulary, forms = random_words(draw, 150), ["zorvex", "zorvexed", "zorvexing", "zorvexy"]
+    texts = [" ".join(draw.choices(vocabulary, k=60) + draw.choices(forms, k=2 * (n % 8 == 0))) for n in range(240)]
+    labels = rows_frame(spark, [(n, int(n % 8 == 0)) for n in range(240)], "doc_id bigint, toxic int")
+    lexicon = learn_lexicon(documents(spark, texts), labels, start=Lexicon())
+    assert {term for term in lexicon.weights if term.endswith("*")} == {"zorvex*"}
+    assert tuples(drop_toxic(documents(spark, ["such zorvexers", "zorro in zorvia"]), lexicon), "doc_id") == [(1,)]
+
+
+def test_ordinary_words_that_start_like_insults_stay_clean(spark, sample_dir):
+    texts = ["More words on the distribution of work: the morning train is worth the path.", "Worthless trash!"]
+    assert tuples(drop_toxic(documents(spark, texts), jobs.trained_lexicon(spark, sample_dir)), "doc_id") == [(0,)]
+
+
 def test_held_out_documents_are_judged_right(spark):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     judged = jobs.toxicity_scores(spark, data_dir).join(read_corpus_table(spark, data_dir, "labels"), "doc_id")
