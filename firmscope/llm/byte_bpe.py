@@ -26,6 +26,17 @@ from firmscope.llm.rank_queue import Merger, merge_table
 # Cuts a text into pre-tokens: contractions, words, numbers, runs of signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The code points that became letters or numbers after Unicode 16.0, the version that tiktoken knows.
+_NEWER_CODE_POINTS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20
+    18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96
+    1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F
+    2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F"""
+_NEWER_SIGN = "[" + regex.sub(r"\s*([0-9A-F]+)", lambda code: chr(int(code[1], 16)), _NEWER_CODE_POINTS) + "]"
+_NEVER_ASSIGNED = "\uffff"
+
 # Merging is the cheaper the more text shares its pre-tokens. Results leave a task in smaller parts.
 _BYTES_MERGED_AT_ONCE, _BYTES_RETURNED_AT_ONCE = 10 << 20, 1 << 20
 
@@ -62,7 +73,7 @@ class _Codec:
 
     def __init__(self, shared: Broadcast, pattern: str):
         tokens, merges = shared.value
-        self.split = regex.compile(pattern).findall
+        self.pattern = regex.compile(pattern)
         self.tokens = pa.array([*tokens, None], pa.large_binary())
         byte_ids = pc.index_in(pa.array([bytes([byte]) for byte in range(256)], pa.large_binary()), self.tokens)
         self.merger = Merger(byte_ids.to_numpy(), merges, len(tokens))
@@ -88,11 +99,17 @@ class _Codec:
     def _pre_tokens(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, list[int]]:
         """The distinct pre-tokens, and all texts as their numbers with offsets."""
         numbers, occurrences, offsets = defaultdict(count().__next__), array("i"), [0]
-        for text in texts:
-            occurrences.extend(map(numbers.__getitem__, self.split(text.as_py())))
+        for text, is_newer in zip(texts, pc.match_substring_regex(texts, _NEWER_SIGN).to_pylist()):
+            split = self._split_newer if is_newer else self.pattern.findall
+            occurrences.extend(map(numbers.__getitem__, split(text.as_py())))
             offsets.append(len(occurrences))
         return pa.array(list(numbers), pa.large_binary()), np.frombuffer(occurrences, np.int32), offsets
 
+    def _split_newer(self, text: str) -> list[str]:
+        """The pre-tokens of a text with characters that tiktoken takes for unassigned."""
+        masked = regex.sub(_NEWER_SIGN, _NEVER_ASSIGNED, text)
+        return [text[match.start() : match.end()] for match in self.pattern.finditer(masked)]
+
 
 def encode_texts(
     docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text", round_trip: bool = False

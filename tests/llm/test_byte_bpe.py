@@ -4,10 +4,12 @@ import base64
 import hashlib
 import os
 import random
+import sys
 from pathlib import Path
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 
 from firmscope.llm import jobs
@@ -71,6 +73,15 @@ def test_odd_texts_encode_like_tiktoken_and_decode_again(spark, vocabulary, expe
         assert (row["ids"], row["decoded"].decode()) == (expected_ids(row["text"] or ""), row["text"] or "")
 
 
+def test_every_letter_number_and_space_splits_like_tiktoken(spark, vocabulary, expected_ids):
+    signs = regex.findall(r"[\p{L}\p{N}\s]", "".join(map(chr, range(sys.maxunicode + 1))))
+    # The contraction stays whole only after a letter, number or space.
+    texts = ["'s".join(signs[first : first + 500]) + "'s" for first in range(0, len(signs), 500)]
+    encoded = tuples(encode_texts(documents(spark, texts), vocabulary), "doc_id", "ids")
+    assert len(encoded) == len(texts)
+    assert [doc_id for doc_id, ids in encoded if ids != expected_ids(texts[doc_id])] == []
+
+
 def test_a_pre_token_of_a_megabyte_round_trips(spark, vocabulary):
     text = "".join(random.Random(15).choices("etaoinshr", k=1_000_000))
     [row] = records(encode_texts(documents(spark, [text]), vocabulary, round_trip=True))
