@@ -19,7 +19,7 @@ from firmscope.llm.sharding import assign_shards, record_size
 from firmscope.llm.suffix_dedup import remove_repeated_passages
 from firmscope.llm.tables import read_corpus_table
 from firmscope.llm.toxicity import Lexicon, learn_lexicon, score_toxicity
-from firmscope.llm.url_filter import judge_urls, site_rule
+from firmscope.llm.url_filter import UNWANTED, judge_urls, site_rule
 from firmscope.sources.scratch import materialize
 from firmscope.sources.tables import read_table
 
@@ -103,9 +103,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether ``SITE_RULES`` allow or block each crawled page, and by which rule."""
-    judged = judge_urls(read_table(spark, data_dir, "pages"), SITE_RULES)
-    return judged.select("page_id", "host", "path", "rule", "verdict")
+    """Each crawled page's verdict, by a ``rule`` of ``SITE_RULES`` or else by a ``blocklist_glob``."""
+    judged = judge_urls(read_table(spark, data_dir, "pages"), SITE_RULES + UNWANTED)
+    winner = F.col("rule")
+    is_site_rule = winner.isin([rule.name for rule in SITE_RULES])
+    rule, glob = F.when(is_site_rule, winner).alias("rule"), F.when(~is_site_rule, winner).alias("blocklist_glob")
+    return judged.select("page_id", "host", "path", rule, "verdict", glob)
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The results of some ``jobs`` in DuckDB SQL."""
 
 from firmscope.llm.jobs import SITE_RULES
+from firmscope.llm.url_filter import UNWANTED
 from firmscope.plans.common_sql import ascii_lower, quoted
 
 NEAR_COPY_GROUPS = rf"""
@@ -22,15 +23,24 @@ SELECT doc_id, len(shingles) AS n_shingles, component_id
 FROM sets JOIN (SELECT doc_id, min(other) AS component_id FROM reachable GROUP BY doc_id) USING (doc_id)"""
 
 _RULES = ", ".join(f"({quoted(rule.name)}, {quoted(rule.verdict)})" for rule in SITE_RULES)
+_BLOCKLIST = ", ".join(f"({number}, {quoted(rule.glob)})" for number, rule in enumerate(UNWANTED))
 
-URL_VERDICTS = f"""
-SELECT page_id, host, path, rule, coalesce(verdict, 'allow') AS verdict
-FROM (SELECT page_id, {ascii_lower("regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1)")} AS host,
-          regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path, row_number() OVER () AS place
-      FROM pages)
-LEFT JOIN (VALUES {_RULES}) AS rules(rule, verdict)
-    ON ends_with('.' || host, '.' || split_part(rule, '/', 1)) AND starts_with(path, rule[strpos(rule, '/'):])
-QUALIFY row_number() OVER (PARTITION BY place ORDER BY length(rule) DESC) = 1"""
+URL_VERDICTS = rf"""
+WITH ruled AS (
+    SELECT * FROM (
+        SELECT page_id, {ascii_lower("regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1)")} AS host,
+            regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path, row_number() OVER () AS place
+        FROM pages)
+    LEFT JOIN (VALUES {_RULES}) AS rules(rule, verdict)
+        ON ends_with('.' || host, '.' || split_part(rule, '/', 1)) AND starts_with(path, rule[strpos(rule, '/'):])
+    QUALIFY row_number() OVER (PARTITION BY place ORDER BY length(rule) DESC) = 1
+), blocklist AS (
+    SELECT *, replace(replace(replace(blocklist_glob, '.', '\.'), '*', '[^/]*'), '[^/]*[^/]*', '.*') AS pattern
+    FROM (VALUES {_BLOCKLIST}) AS globs(number, blocklist_glob)
+)
+SELECT page_id, host, path, rule, coalesce(verdict, if(number IS NULL, 'allow', 'block')) AS verdict, blocklist_glob
+FROM ruled LEFT JOIN blocklist ON rule IS NULL AND regexp_full_match('.' || host || path, pattern, 's')
+QUALIFY row_number() OVER (PARTITION BY place ORDER BY number) = 1"""
 
 EXACT_COPY_GROUPS = r"""
 SELECT doc_id, first(doc_id) OVER ranked AS keep_id, count(*) OVER (PARTITION BY squeezed) AS group_size,

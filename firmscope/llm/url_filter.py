@@ -11,14 +11,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmscope.functions.binding import let
 from firmscope.llm.arrays import flat_bytes
 from firmscope.llm.frames import text_or_empty, with_fields
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+# The escapes of letters, digits and - . _ ~, which mean the same as the plain signs (RFC 3986).
+_NEEDLESS_ESCAPE = "(?i:2[de]|3[0-9]|[46][1-9a-f]|[57][0-9a]|5f|7e)"
 # URLs are matched in groups whose states take this many words together.
 _WORDS_AT_ONCE = 1 << 18
 
@@ -58,6 +61,17 @@ def site_rule(verdict: str, site: str) -> Rule:
     return Rule(site, f"*.{lowered}/{path}**", verdict, priority=len(site))
 
 
+# Globs for hosts of gambling, pornography, pill shops and advertising, and for files without prose.
+_UNWANTED_HOSTS = "*casino* *porn* *.xxx *.pills* *-pills* *viagra* *.ads.* *.ads-* *.adserver*".split()
+_UNWANTED_FILES = "**/*.apk **/*.dmg **/*.exe **/*.iso **/*.msi".split()
+
+# A starting blocklist. Every site rule outranks it.
+UNWANTED = tuple(
+    Rule(glob, glob, "block")
+    for glob in [*(host + path for host in _UNWANTED_HOSTS for path in ("", "/**")), *_UNWANTED_FILES]
+)
+
+
 class _Automaton:
     """Globs packed side by side. Each has a start bit and then one bit for every byte it needs."""
 
@@ -119,7 +133,7 @@ class _Automaton:
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[Rule], default: str = "allow", url_column: str = "url"
+    pages: DataFrame, rules: Sequence[Rule], default: str = "allow", url_column: str = "url", normalize: bool = False
 ) -> DataFrame:
     """The rows with ``host``, ``path``, the name of the winning ``rule`` and the ``verdict``.
 
@@ -127,6 +141,10 @@ def judge_urls(
     user name stays part of it. The path follows up to ``?`` or ``#``. Both are empty for a null URL
     or one without ``://``. Where no rule fits, ``rule`` is null and the verdict is ``default``.
     URLs of any length are read whole, repeated rows are judged alike, and an empty table stays empty.
+
+    With ``normalize``, other spellings of an address cannot slip past its rules. The host then loses
+    its user name, port and final dot. The path loses needless escapes and the segments ``.`` and
+    ``..``, and is at least ``/`` where there is a host.
     """
     ranked = sorted(rules, key=lambda rule: (-rule.priority, rule.verdict != "block"))
     automaton = _Automaton([rule.glob for rule in ranked])
@@ -140,5 +158,26 @@ def judge_urls(
         return pa.StructArray.from_arrays(fields, ["rule", "verdict"])
 
     host, path = (F.regexp_extract(text_or_empty(url_column), _HOST_AND_PATH, part) for part in (1, 2))
+    if normalize:
+        host, path = _bare_host(host), F.when((host != "") & (path == ""), "/").otherwise(_plain_path(path))
     split = pages.withColumns({"host": F.translate(host, _UPPER, _UPPER.lower()), "path": path})
     return with_fields(split, judge(F.concat(F.lit("."), "host", "path")))
+
+
+def _bare_host(host: Column) -> Column:
+    return F.regexp_replace(F.substring_index(host, "@", -1), r"\.?(?::[0-9]*+)?\z", "")
+
+
+def _plain_path(path: Column) -> Column:
+    def step(kept: Column, segment: Column) -> Column:
+        parent = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1)))
+        return F.when(segment == "..", parent).when(segment == ".", kept).otherwise(F.array_append(kept, segment))
+
+    def without_dot_segments(decoded: Column) -> Column:
+        segments = F.split(F.regexp_replace(decoded, r"/\.\.?\z", "$0/"), "/")
+        resolved = F.array_join(F.aggregate(segments, F.array().cast("array<string>"), step), "/")
+        return F.when(decoded.contains("/."), resolved).otherwise(decoded)
+
+    # Decoding would also undo all other escapes, and read + as a space.
+    guarded = F.replace(F.regexp_replace(path, f"%(?!{_NEEDLESS_ESCAPE})", "%25"), F.lit("+"), F.lit("%2B"))
+    return let(F.url_decode(guarded), without_dot_segments)

@@ -1,4 +1,4 @@
-"""URL rules against Python's regular expressions."""
+"""URL rules against Python's regular expressions. The addresses and logins are made up for the tests."""
 
 import random
 import re
@@ -6,7 +6,7 @@ import re
 import pytest
 
 from firmscope.llm.jobs import SITE_RULES
-from firmscope.llm.url_filter import Rule, judge_urls, site_rule
+from firmscope.llm.url_filter import UNWANTED, Rule, judge_urls, site_rule
 from tests.llm.support import cluttered
 from tests.support import records, rows_frame, tuples
 
@@ -45,6 +45,31 @@ def test_the_longest_site_rule_wins(spark):
     assert {row[0]: row[1:] for row in judged} == expected
 
 
+def test_other_spellings_of_an_address_meet_its_rule(spark):
+    expected = {
+        "http://me:pass@word@Example.com.:8080/en/a": ("example.com", "/en/a", "block"),
+        "http://example.com/%65%6E/a+b%2Fc%20%zz%2565%": ("example.com", "/en/a+b%2Fc%20%zz%2565%", "block"),
+        "http://example.com/../de/./%2e%2E/en//x/..": ("example.com", "/en//", "block"),
+        "http://example.com/en/../.well-known/...": ("example.com", "/.well-known/...", "allow"),
+        "http://[::1]:80?a": ("[::1]", "/", "allow"),
+        None: ("", "", "allow"),
+    }
+    judged = judge_urls(cluttered(pages(spark, expected)), SITE_RULES, normalize=True)
+    assert {row[0]: row[1:] for row in tuples(judged, "url", "host", "path", "verdict")} == expected
+
+
+def test_the_blocklist_decides_where_no_site_rule_fits(spark):
+    expected = {
+        "http://best-casino.test": ("*casino*", "block"),
+        "http://ads.shop.test/a": ("*.ads.*/**", "block"),
+        "http://shop.test/get/setup.exe?v=2": ("**/*.exe", "block"),
+        "http://casino.example.com/de/": ("com/", "allow"),
+        "http://roads.oil-spills.test/casino/ads.html": (None, "allow"),
+    }
+    judged = judge_urls(pages(spark, expected), SITE_RULES + UNWANTED)
+    assert {row[0]: row[1:] for row in tuples(judged, "url", "rule", "verdict")} == expected
+
+
 def test_hundreds_of_globs_match_like_regular_expressions(spark):
     draw = random.Random(12)
     globs = [
