@@ -19,7 +19,11 @@ logger = logging.getLogger(__name__)
 
 
 class EnrichedSignups(BatchJob):
-    """Signups enriched as they arrive, each appended once. The logs are resolved once, up front."""
+    """Signups enriched as they arrive, each appended once.
+
+    A batch resolves the log entries of its own rows and skips the files outside their id range, so
+    a start without new signups reads no log.
+    """
 
     sources = ["signups"]
     schema = f"row_id bigint, country string, domain string, {RESULT_SCHEMA}, processed boolean"
@@ -34,19 +38,18 @@ class EnrichedSignups(BatchJob):
         profile: Profile = GAPFILL,
     ):
         super().__init__(spark, inbox, root)
-        lookups = logged_lookups(fetch_log, reply_log)
-        records = finish_records(lookups, fetch_log, profile)
-        self.records = materialize(records.sortWithinPartitions("row_id"))
+        self.fetch_log, self.reply_log, self.profile = fetch_log, reply_log, profile
 
     def plan(self, signups: DataFrame) -> DataFrame:
         return prepare(signups.drop("signed_up_at"))
 
     def tables_for(self, batch: DataFrame, batch_no: int) -> dict[str, DataFrame]:
-        # A stream-static join would shuffle all records again for every batch.
+        # A stream-static join would shuffle both whole logs for every batch.
         arrived, found = materialize_measured(batch, extent=id_extent(F.col("row_id")))
-        records, counted = materialize_measured(
-            keep_ids(self.records, todo_rows(arrived), "row_id", found["extent"]), n_rows=F.count("*")
-        )
+        extent, todo = found["extent"], todo_rows(arrived)
+        lookups = logged_lookups(*(keep_ids(log, todo, "row_id", extent) for log in (self.fetch_log, self.reply_log)))
+        pages = self.fetch_log.where(F.col("row_id").between(extent.lowest, extent.highest))
+        records, counted = materialize_measured(finish_records(lookups, pages, self.profile), n_rows=F.count("*"))
         logger.info("processing %d rows", counted["n_rows"])
         return {"signups": apply_records(arrived, records)}
 

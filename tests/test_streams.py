@@ -8,10 +8,12 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from firmscope.plans.answers_sql import CALL_OUTCOMES
 from firmscope.plans.common_sql import present
 from firmscope.plans.lists_sql import FINISHED_ROWS
+from firmscope.sources.scratch import materialize
 from firmscope.sources.tables import table_path
 from firmscope.streaming import calls, calls_sql, signups, sites, sites_sql
 from firmscope.streaming.history import History
@@ -104,6 +106,17 @@ def test_signups_are_appended_once_and_reported(spark, tmp_path, caplog):
     assert caplog.messages[:2] == ["processing 1 rows", "batch 0 is saved; 2 rows arrived"]
 
 
+def test_signups_resolve_no_log_entries_of_other_rows(spark, tmp_path):
+    unreadable = F.when(F.col("row_id") == 2, F.raise_error("resolved a row of another list")).otherwise(F.col("reply"))
+    fetch_log = materialize(frame(spark, "fetch_log", [fetched(row_id) for row_id in (1, 2, 3)]))
+    reply_log = materialize(frame(spark, "reply_log", [replied(row_id, 1, {}) for row_id in (1, 2, 3)]))
+    logs = fetch_log, reply_log.withColumn("reply", unreadable)
+    job = signups.EnrichedSignups(spark, f"{tmp_path}/inbox", f"{tmp_path}/job", *logs)
+    deliver(job, signups=[signup(1, "a.test"), signup(3, "a.test")])
+    deliver(job, signups=[])
+    assert tuples(job.read(), "row_id", "processed") == [(1, True), (3, True)]
+
+
 def test_a_domain_is_queued_by_its_first_batch_only(spark, tmp_path):
     known = frame(spark, "domain_list", [listed(1, "done.test", "Other"), listed(2, "open.test")])
     job = signups.NewDomains(spark, f"{tmp_path}/inbox", f"{tmp_path}/job", known)
